@@ -1,0 +1,58 @@
+"""Joins and collects that stay safe when a key is hot or a table is larger than expected."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SLICE = 1000
+MAX_SLICES = 20_000
+MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_BYTES = 256 << 20
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """Join rows whose keys may be very unevenly filled to a table with few rows per key.
+
+    The rows of a hot key, null included, are salted into slices, and the lookup rows of that key
+    are repeated for each slice. Other keys join as usual. Only the hashes of the ``MAX_HOT_KEYS``
+    largest keys are broadcast; any further key holds less than a ten-thousandth of the rows.
+
+    The key columns of ``rows`` are read an extra time, so pass rows that are cheap to read.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"Repeated lookup rows would show up in a {how} join")
+    keys = [on] if isinstance(on, str) else list(on)
+    needed = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
+    hot = (
+        rows.groupBy(F.xxhash64(*keys).alias("_key"))
+        .count()
+        .where(F.col("count") > rows_per_slice)
+        .orderBy(F.desc("count"), "_key")
+        .limit(MAX_HOT_KEYS)
+        .select("_key", needed.alias("_slices"))
+    )
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def salted(side: DataFrame, salt) -> DataFrame:
+        marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_slices")
+
+    # The partition number also separates rows that are exact copies, and survives a task retry.
+    left = salted(rows, F.pmod(F.spark_partition_id(), slices))
+    right = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    """The rows as an Arrow table that is fit to broadcast, or None if there are too many."""
+    table = rows.limit(max_rows + 1).toArrow()
+    fits = table.num_rows <= max_rows and table.nbytes <= MAX_BROADCAST_BYTES
+    return table.combine_chunks() if fits else None
