@@ -1,6 +1,7 @@
 """Checks, text forms and arithmetic for vectors held as ``array<float>``."""
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,9 +51,8 @@ def norm(vector: ColumnOrName) -> Column:
 def cosine(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The cosine in double precision; 0 if either vector is zero, null if either is null."""
     dot = _sum(F.zip_with(left, right, lambda x, y: x.cast("double") * y))
-    return let(
-        norm(left) * norm(right), lambda length: F.when(length == 0, 0.0).otherwise(dot / length)
-    )
+    # The product of the lengths of two float vectors is either zero or far above this floor.
+    return dot / F.greatest(norm(left) * norm(right), F.lit(sys.float_info.min))
 
 
 def squared_distance(left: ColumnOrName, right: ColumnOrName) -> Column:

@@ -145,7 +145,7 @@ class IvfIndex:
 
         An append with the ``label`` of a finished one is skipped without reading anything.
         """
-        if not self.cells:
+        if not self.cells and not rows.isEmpty():
             raise ValueError("The index was built from no rows and has no cell to add to")
         known = self.rows().where(F.col("batch") == batch).select("id")
         self._store(rows.join(known, "id", "left_anti"), batch, label)

@@ -176,13 +176,10 @@ def reembed(corpus: DataFrame, source: CoverSource, encoder: ImageEncoder, outpu
     """
     old = F.when(is_valid_vector("image_embedding"), F.col("image_embedding"))
     moved = with_cover_vectors(corpus, source, encoder, output="new").withColumns(
-        {
-            "image_embedding": F.col("new"),
-            "new_norm": norm("new"),
-            "cos_old_new": cosine(old, "new"),
-        }
+        {"new_norm": norm("new"), "cos_old_new": cosine(old, "new")}
     )
-    stored = write_table(moved.select(*corpus.columns, "new_norm", "cos_old_new"), output)
+    replaced = moved.withColumn("image_embedding", F.col("new"))
+    stored = write_table(replaced.select(*corpus.columns, "new_norm", "cos_old_new"), output)
     status = F.when(F.col("new_norm").isNull(), "no_picture").otherwise("replaced")
     return (
         corpus.select("cover_id")

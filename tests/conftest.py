@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.brute_force import Tables
 from tests.made_up_tables import write_awkward_tables, write_empty_tables
 
 
@@ -42,3 +43,8 @@ def empty_tables(tmp_path_factory) -> str:
 def folder(request) -> str:
     """Each folder of input tables in turn."""
     return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture(scope="session")
+def tables(folder) -> Tables:
+    return Tables(folder)
