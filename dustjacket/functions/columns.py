@@ -33,3 +33,8 @@ def fingerprint(*values: ColumnOrName) -> Column:
     # Spark's hash skips nulls, so which values are null is hashed as well.
     parts = [*values, *(F.isnull(value) for value in values)]
     return F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low"))
+
+
+def hash_below(hashed: ColumnOrName, share: float) -> Column:
+    """True for that share of the values of a 64-bit hash. A smaller share picks a subset."""
+    return as_column(hashed) <= min(int(share * 2**64), 2**64 - 1) - 2**63

@@ -95,19 +95,29 @@ def _undo_filters(filters: np.ndarray, lines: np.ndarray, pixel_bytes: int) -> n
     height, width = pixels.shape[:2]
     framed = np.pad(pixels.astype(np.int16), ((1, 0), (1, 0), (0, 0)))
     flat = framed.reshape(-1, pixel_bytes)
+    masks = {kind: (filters == kind).astype(np.int16)[:, None] for kind in used - {0}}
     for diagonal in range(height + width - 1):
         top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
         corner, up, left, here = (
             flat[diagonal + offset :: width][top:bottom] for offset in (0, 1, width + 1, width + 2)
         )
-        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-        paeth = np.where(to_up <= to_corner, up, corner)
-        paeth = np.where(to_left <= np.minimum(to_up, to_corner), left, paeth)
-        here += filters[top:bottom, None].choose([0, left, up, (left + up) >> 1, paeth])
+        for kind, lines_of_kind in masks.items():
+            here += _prediction(kind, left, up, corner) * lines_of_kind[top:bottom]
         here &= 255
     return framed[1:, 1:].astype(np.uint8).reshape(lines.shape)
 
 
+def _prediction(kind: int, left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    if kind < 3:
+        return left if kind == 1 else up
+    if kind == 3:
+        return (left + up) >> 1
+    rise, run = up - corner, left - corner
+    to_left, to_up, to_corner = abs(rise), abs(run), abs(rise + run)
+    otherwise = np.where(to_up <= to_corner, up, corner)
+    return np.where(to_left <= np.minimum(to_up, to_corner), left, otherwise)
+
+
 def _decode_bmp(body: bytes) -> np.ndarray:
     start, header, width, signed_height, _, depth = struct.unpack_from("<IIiiHH", body, 10)
     height = abs(signed_height)

@@ -6,8 +6,9 @@ dictionaries of Arrow columns, made of the requested ``keys`` of the query, the
 the row, and whatever the matcher measures.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,25 @@ import pyarrow.compute as pc
 from dustjacket.kernels.arrays import occurrence, pieces, row_codes, spans, to_matrix, value_codes
 from dustjacket.kernels.metrics import SLACK, SQUARED_DISTANCE, Metric, squared_lengths
 
-_ROWS_AT_ONCE = 2048
-_QUERIES_AT_ONCE = 512
+ROWS_AT_ONCE = 2048
+QUERIES_AT_ONCE = 512
+
+# Fewer rows span fewer cells, so less is computed for cells that a query does not probe.
+_CELL_ROWS_AT_ONCE = 512
 _HITS_BEFORE_MERGE = 50_000
 
 
+class _Pairs(NamedTuple):
+    """Queries and rows by position, and what each pair costs. A lower row wins a tie."""
+
+    query: np.ndarray
+    row: np.ndarray
+    cost: np.ndarray
+
+
 @dataclass(frozen=True)
 class BestMatches:
-    """Keeps, for each query, its ``wanted`` best rows, as ``score`` and ``rank``.
+    """Keeps, for each query, its ``wanted`` best rows, with their ``score`` and ``rank``.
 
     ``ties`` are the row columns that order equal scores. Of the rows that agree in all
     ``distinct`` columns, which may include ``score``, only the best counts. With ``unlike``, a row
@@ -31,128 +43,129 @@ class BestMatches:
     """
 
     metric: Metric
-    keys: tuple[str, ...]
-    carry: tuple[str, ...]
-    ties: tuple[str, ...]
-    distinct: tuple[str, ...] = ()
+    keys: Sequence[str]
+    carry: Sequence[str]
+    ties: Sequence[str]
+    distinct: Sequence[str] = ()
     unlike: str | None = None
 
     def __call__(self, queries: pa.Table, corpus: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        vectors = self.metric.prepare_queries(to_matrix(queries["query_vector"]))
         wanted = np.asarray(queries["wanted"])
         found, held, merged = [], 0, 0
-        for piece in pieces(corpus, _ROWS_AT_ONCE):
-            rows, points = self._contenders(piece, wanted.max())
-            for chosen, allowed in self._blocks(queries, wanted, rows):
-                query, row, cost = self._search(vectors[chosen], wanted[chosen], rows, points, allowed)
-                hits = rows.select(self.carry).take(row).append_column("_query", chosen[query])
-                found.append(pa.table(hits.append_column("_cost", cost)))
-                held += len(row)
+        for hits in self._hits_per_block(queries, wanted, corpus):
+            found.append(hits)
+            held += hits.num_rows
             if held > 2 * merged + _HITS_BEFORE_MERGE:
                 found = [self._merge(found, wanted)[0]]
                 held = merged = found[0].num_rows
         if held:
             hits, rank = self._merge(found, wanted)
             yield {
-                **{name: queries[name].take(hits["_query"]) for name in self.keys},
+                **take(queries, self.keys, hits["_query"]),
                 **{name: hits[name] for name in self.carry},
                 "score": self.metric.flip(np.asarray(hits["_cost"])),
                 "rank": rank.astype(np.int32),
             }
 
-    def _contenders(self, rows: pa.RecordBatch, wanted: int) -> tuple[pa.RecordBatch, np.ndarray]:
-        """The rows in tie order, less the copies of a vector that earlier copies always beat."""
-        matrix = to_matrix(rows["vector"])
-        copy_of = row_codes(matrix)
-        kept = self._tie_order(rows)
+    def _hits_per_block(
+        self, queries: pa.Table, wanted: np.ndarray, corpus: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.Table]:
+        vectors = self.metric.prepare_queries(to_matrix(queries["query_vector"]))
+        size = _CELL_ROWS_AT_ONCE if "cells" in queries.column_names else ROWS_AT_ONCE
+        for piece, matrix, finite in _finite_rows(corpus, size):
+            contenders = self._contenders(piece, matrix, finite, wanted.max())
+            rows = piece.drop_columns("vector").take(contenders)
+            points, groups = self.metric.prepare_corpus(matrix[contenders]), self._groups(rows)
+            for chosen, barred in self._blocks(queries, wanted, rows):
+                best = self._search(vectors[chosen], wanted[chosen], points, groups, barred)
+                carried = take(piece, self.carry, contenders[best.row])
+                yield pa.table({**carried, "_query": chosen[best.query], "_cost": best.cost})
+
+    def _contenders(
+        self, rows: pa.RecordBatch, matrix: np.ndarray, finite: np.ndarray, wanted: int
+    ) -> np.ndarray:
+        """The finite rows in tie order, less the copies of a vector that earlier copies beat."""
+        copy_of, order = row_codes(matrix), self._tie_order(rows)
+        kept = order[np.isin(order, finite)]
         if self.distinct:
             groups = [group[kept] for group in self._groups(rows)]
             kept = kept[occurrence(copy_of[kept], *groups) == 0]
         if self.unlike:
             # A query passes over one label, so with twice the copies enough are always left.
-            labels = value_codes(rows[self.unlike])
-            kept = kept[occurrence(copy_of[kept], labels[kept]) < wanted]
+            kept = kept[occurrence(copy_of[kept], value_codes(rows[self.unlike])[kept]) < wanted]
             wanted *= 2
-        kept = kept[occurrence(copy_of[kept]) < wanted]
-        needed = rows if "vector" in self.carry else rows.drop_columns("vector")
-        return needed.take(kept), self.metric.prepare_corpus(matrix[kept])
+        return kept[occurrence(copy_of[kept]) < wanted]
 
     def _blocks(
         self, queries: pa.Table, wanted: np.ndarray, rows: pa.RecordBatch
-    ) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
-        """Sets of queries that concern these rows, each with the pairs that may match."""
-        concerned = np.arange(queries.num_rows)
-        probed = cell = None
+    ) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """Sets of queries that concern these rows, each with masks of pairs that may not match."""
+        concerned, rules = np.arange(queries.num_rows), []
         if "cells" in queries.column_names:
             probed, cell = _probed_cells(queries["cells"], rows["cell"])
             concerned = concerned[probed.any(axis=1)]
+            rules.append(lambda chosen: (~probed[chosen]).take(cell, axis=1))
         if self.unlike:
-            labels = value_codes(rows[self.unlike])
+            label = value_codes(rows[self.unlike])
             shunned = _positions(queries["unlike"], rows[self.unlike].unique())
+            rules.append(lambda chosen: shunned[chosen, None] == label)
         # One query that wants very many hits must not widen the search of all the others.
-        scale = np.log2(wanted[concerned]).astype(int) // 3
-        for alike in (concerned[scale == value] for value in np.unique(scale)):
-            for chosen in (alike[span] for span in spans(len(alike), _QUERIES_AT_ONCE)):
-                allowed = None if probed is None else probed[chosen][:, cell]
-                if self.unlike:
-                    differs = shunned[chosen, None] != labels
-                    allowed = differs if allowed is None else allowed & differs
-                yield chosen, allowed
+        magnitude = np.log10(wanted[concerned]).astype(int)
+        for alike in (concerned[magnitude == value] for value in np.unique(magnitude)):
+            for span in spans(len(alike), QUERIES_AT_ONCE):
+                yield alike[span], [rule(alike[span]) for rule in rules]
 
     def _search(
         self,
         vectors: np.ndarray,
         wanted: np.ndarray,
-        rows: pa.RecordBatch,
         points: np.ndarray,
-        allowed: np.ndarray | None,
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The best pairs of one block, as positions of queries and rows, and their costs."""
+        groups: list[np.ndarray],
+        barred: list[np.ndarray],
+    ) -> _Pairs:
+        """The hits within one block. Only pairs that can be hits are measured exactly."""
         floor = self.metric.floor(vectors, points)
-        if allowed is not None:
-            np.putmask(floor, ~allowed, np.inf)
-        groups = self._groups(rows)
+        for mask in barred:
+            np.putmask(floor, mask, np.inf)
 
-        def best(query, row, cost):
-            kept, rank = self._best(query, cost, row, [group[row] for group in groups], wanted)
-            return query[kept], row[kept], cost[kept], rank
+        def measure(query: np.ndarray, row: np.ndarray) -> _Pairs:
+            floor[query, row] = np.inf
+            return _Pairs(query, row, self.metric.cost_of_pairs(vectors, points, query, row))
 
-        # Measure the most promising pairs first. The last hit among them sets a bar.
+        # The most promising pairs come first. The last hit among them sets a bar for the rest.
         width = min(len(points), wanted.max() * (2 if self.distinct else 1))
         promising = np.argpartition(floor, width - 1, axis=1)[:, :width]
         query, column = np.nonzero(np.take_along_axis(floor, promising, axis=1) < np.inf)
-        row = promising[query, column]
-        floor[query, row] = np.inf
-        cost = self.metric.cost_of_pairs(vectors, points, query, row)
-        query, row, cost, rank = best(query, row, cost)
+        best, rank = self._best(measure(query, promising[query, column]), groups, wanted)
         bar, bar_row = np.full(len(vectors), np.finfo(float).max), np.zeros(len(vectors), int)
-        last = rank == wanted[query]
-        bar[query[last]], bar_row[query[last]] = cost[last], row[last]
+        last = rank == wanted[best.query]
+        bar[best.query[last]], bar_row[best.query[last]] = best.cost[last], best.row[last]
 
-        # Any other pair whose floor is under the bar, or level and earlier, could still be a hit.
-        other_query, other_row = np.nonzero(floor <= bar[:, None])
-        under = floor[other_query, other_row] < bar[other_query]
-        possible = under | (other_row < bar_row[other_query])
-        other_query, other_row = other_query[possible], other_row[possible]
-        other_cost = self.metric.cost_of_pairs(vectors, points, other_query, other_row)
-        return best(np.r_[query, other_query], np.r_[row, other_row], np.r_[cost, other_cost])[:3]
+        query, row = positions_where(floor <= bar[:, None])
+        can_win = (floor[query, row] < bar[query]) | (row < bar_row[query])
+        rivals = measure(query[can_win], row[can_win])
+        return self._best(_Pairs(*map(np.concatenate, zip(best, rivals))), groups, wanted)[0]
 
     def _merge(self, found: list[pa.Table], wanted: np.ndarray) -> tuple[pa.Table, np.ndarray]:
         hits = pa.concat_tables(found).combine_chunks()
-        query, cost = np.asarray(hits["_query"]), np.asarray(hits["_cost"])
-        tie = np.argsort(self._tie_order(hits))
-        kept, rank = self._best(query, cost, tie, self._groups(hits), wanted)
-        return hits.take(kept), rank
-
-    def _best(self, query, cost, tie, groups, wanted) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the pairs that are hits, and their ranks."""
-        order = np.lexsort((tie, cost, query))
+        order = self._tie_order(hits)
+        query, cost = (np.asarray(hits[name])[order] for name in ("_query", "_cost"))
+        groups = [group[order] for group in self._groups(hits)]
+        best, rank = self._best(_Pairs(query, np.arange(len(order)), cost), groups, wanted)
+        return hits.take(order[best.row]), rank
+
+    def _best(
+        self, pairs: _Pairs, groups: list[np.ndarray], wanted: np.ndarray
+    ) -> tuple[_Pairs, np.ndarray]:
+        """The pairs that are hits, and their ranks."""
+        order = np.lexsort((pairs.row, pairs.cost, pairs.query))
         if self.distinct:
-            same = [query, *groups, *([cost] if "score" in self.distinct else [])]
+            same = [pairs.query, *(group[pairs.row] for group in groups)]
+            same += [pairs.cost] if "score" in self.distinct else []
             order = order[occurrence(*(key[order] for key in same)) == 0]
-        rank = occurrence(query[order]) + 1
-        is_hit = rank <= wanted[query[order]]
-        return order[is_hit], rank[is_hit]
+        rank = occurrence(pairs.query[order]) + 1
+        is_hit = rank <= wanted[pairs.query[order]]
+        return _Pairs(*(values[order[is_hit]] for values in pairs)), rank[is_hit]
 
     def _groups(self, rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
         return [value_codes(rows[name]) for name in self.distinct if name != "score"]
@@ -168,23 +181,23 @@ class MatchesWithin:
     """Yields every pair whose ``score`` is at least as good as ``limit``."""
 
     metric: Metric
-    keys: tuple[str, ...]
-    carry: tuple[str, ...]
+    keys: Sequence[str]
+    carry: Sequence[str]
     limit: float
 
     def __call__(self, queries: pa.Table, corpus: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         vectors = self.metric.prepare_queries(to_matrix(queries["query_vector"]))
         bar = self.metric.flip(self.limit)
-        for rows in pieces(corpus, _ROWS_AT_ONCE):
-            points = self.metric.prepare_corpus(to_matrix(rows["vector"]))
-            for span in spans(len(vectors), _QUERIES_AT_ONCE):
-                query, row = np.nonzero(self.metric.floor(vectors[span], points) <= bar)
+        for rows, matrix, finite in _finite_rows(corpus, ROWS_AT_ONCE):
+            points = self.metric.prepare_corpus(matrix[finite])
+            for span in spans(len(vectors), QUERIES_AT_ONCE):
+                query, row = positions_where(self.metric.floor(vectors[span], points) <= bar)
                 query += span.start
                 cost = self.metric.cost_of_pairs(vectors, points, query, row)
                 within = cost <= bar
                 yield {
-                    **{name: queries[name].take(query[within]) for name in self.keys},
-                    **{name: rows[name].take(row[within]) for name in self.carry},
+                    **take(queries, self.keys, query[within]),
+                    **take(rows, self.carry, finite[row[within]]),
                     "score": self.metric.flip(cost[within]),
                 }
 
@@ -197,7 +210,7 @@ class CountCloser:
     the lower ``id_column`` is the nearer.
     """
 
-    keys: tuple[str, ...]
+    keys: Sequence[str]
     id_column: str
 
     def __call__(self, queries: pa.Table, corpus: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -206,14 +219,14 @@ class CountCloser:
         bar = metric.cost(vectors, metric.prepare_corpus(to_matrix(queries["mark_vector"])))
         mark_id = np.asarray(queries["mark_id"])
         closer = np.zeros(len(vectors), np.int64)
-        for rows in pieces(corpus, _ROWS_AT_ONCE):
-            points = metric.prepare_corpus(to_matrix(rows["vector"]))
-            ids, lengths = np.asarray(rows[self.id_column]), squared_lengths(points)
-            for span in spans(len(vectors), _QUERIES_AT_ONCE):
+        for rows, matrix, finite in _finite_rows(corpus, ROWS_AT_ONCE):
+            points = metric.prepare_corpus(matrix[finite])
+            ids, lengths = np.asarray(rows[self.id_column])[finite], squared_lengths(points)
+            for span in spans(len(vectors), QUERIES_AT_ONCE):
                 margin = bar[span, None] - metric.floor(vectors[span], points)
                 certain = margin > 2 * SLACK * (squared_lengths(vectors[span])[:, None] + lengths)
                 closer[span] += certain.sum(axis=1)
-                query, row = np.nonzero((margin >= 0) & ~certain)
+                query, row = positions_where((margin >= 0) & ~certain)
                 query += span.start
                 cost = metric.cost_of_pairs(vectors, points, query, row)
                 ahead = (cost < bar[query]) | ((cost == bar[query]) & (ids[row] < mark_id[query]))
@@ -221,6 +234,27 @@ class CountCloser:
         yield {**{name: queries[name] for name in self.keys}, "closer": closer}
 
 
+def take(rows: pa.Table | pa.RecordBatch, columns: Sequence[str], positions: np.ndarray) -> dict:
+    """The values of some columns at the given positions, by column name."""
+    return {name: rows[name].take(positions) for name in columns}
+
+
+def positions_where(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero`` for a matrix, by way of the flat search, which is many times faster."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
+def _finite_rows(
+    corpus: Iterable[pa.RecordBatch], size: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Pieces of the corpus, each with its vectors and the positions of the finite ones."""
+    for rows in pieces(corpus, size):
+        matrix = to_matrix(rows["vector"])
+        finite = np.flatnonzero(np.isfinite(matrix).all(axis=1))
+        if len(finite):
+            yield rows, matrix, finite
+
+
 def _probed_cells(cells: pa.ChunkedArray, row_cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Which of the rows' distinct cells each query probes, and each row's position among them."""
     present = row_cells.unique()

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, FloatType, LongType, StringType, Struct
 from dustjacket.functions.vectors import DIMENSION, is_valid_vector
 from dustjacket.operators.ivf import DEFAULT_PROBES, IvfIndex
 from dustjacket.operators.kmeans import DEFAULT_CELLS
+from dustjacket.sources.folders import Folder, NewFolder
 from dustjacket.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -31,8 +32,9 @@ class VectorCollection:
             raise ValueError(f"A collection name may hold letters, digits and '_': {name!r}")
         self.spark = spark
         self.name = name
-        self._path = f"{root.rstrip('/')}/{name}"
-        self._table = StoredTable(spark, f"{self._path}/rows")
+        self._table = StoredTable(spark, f"{root}/{name}/rows")
+        self._indexes = f"{root}/{name}/indexes"
+        self._own_indexes: list[NewFolder] = []
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -67,8 +69,7 @@ class VectorCollection:
         ]
         empty = self.spark.createDataFrame([], StructType([*fields, *extra_fields])).limit(0)
         self._table.replace(empty)
-        for folder in self._table.discard_superseded():
-            log.info("%s is no longer part of collection %s and can be deleted", folder, self.name)
+        self._discard_old_files()
         return dropped
 
     def verdict(self) -> Column:
@@ -109,14 +110,27 @@ class VectorCollection:
     def index(self) -> IvfIndex:
         """The stored index: built on first use, and brought up to date after later inserts."""
         rows = self.rows().withColumnRenamed("image_embedding", "vector")
-        versions = self._table.versions()
-        for version in versions:
-            index = IvfIndex(self.spark, f"{self._path}/index-{version}")
-            if index.exists() and (version == versions[-1] or index.cells):
-                if version != versions[-1]:
-                    index.append(rows, self.name, label=f"version-{versions[-1]}")
+        *earlier, current = self._table.versions()
+        for version in earlier:
+            index = IvfIndex(self.spark, f"{self._indexes}/{version}")
+            if index.exists() and index.cells:
+                index.append(rows, self.name, label=f"version-{current}")
                 return index
-        return index.build(rows, self.name, self._setting("image_embedding", "index_cells"))
+        path = f"{self._indexes}/{current}"
+        if not Folder(self.spark, path).exists():
+            self._own_indexes.append(NewFolder(self.spark, path))
+        index = IvfIndex(self.spark, path)
+        if not index.exists():
+            index.build(rows, self.name, self._setting("image_embedding", "index_cells"))
+        return index
+
+    def _discard_old_files(self) -> None:
+        """Remove the dropped files that this object wrote, and name those of earlier runs."""
+        while self._own_indexes:
+            self._own_indexes.pop().remove()
+        indexes = [f"{self._indexes}/{name}" for name in Folder(self.spark, self._indexes).children()]
+        for folder in self._table.discard_superseded() + indexes:
+            log.info("%s is no longer part of collection %s and can be deleted", folder, self.name)
 
     def _setting(self, field: str, name: str) -> int:
         return self.rows().schema[field].metadata[name]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustjacket.functions.columns import fingerprint
-from dustjacket.operators.skew import lookup_join
+from dustjacket.operators.joins import lookup_join
 from dustjacket.sources.scratch import materialize_measured
 
 BLOCK_ITEMS = 64

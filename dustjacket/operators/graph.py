@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustjacket.operators.skew import lookup_join
+from dustjacket.operators.joins import lookup_join
 from dustjacket.sources.scratch import materialize, materialize_measured
 
 LINKS_PER_TASK = 500_000

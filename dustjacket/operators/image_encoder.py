@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dustjacket.kernels.arrays import to_lists
+from dustjacket.operators.joins import collect_if_small
 from dustjacket.operators.pictures import USABLE, Decoded, map_pictures
-from dustjacket.operators.skew import collect_if_small
 
 GRID = 4
 CHANNELS = ("red", "green", "blue")

@@ -8,17 +8,18 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustjacket.functions.columns import once
 from dustjacket.kernels.arrays import spans, to_lists, to_matrix
 from dustjacket.kernels.metrics import SQUARED_DISTANCE, nearest_centroid
+from dustjacket.operators.joins import collect_if_small
 from dustjacket.operators.kmeans import DEFAULT_CELLS, MAX_CELLS, cluster
 from dustjacket.operators.neighbours import nearest
 from dustjacket.operators.pairing import FEW_QUERIES, Pairing, is_among
-from dustjacket.operators.skew import collect_if_small
 from dustjacket.sources.stored import StoredTable
 
 DEFAULT_PROBES = 16
@@ -28,7 +29,7 @@ _VECTORS_AT_ONCE = 2048
 
 
 class Cells:
-    """The centroids of an index, as a table of ``cell``, ``centroid``, ``members`` and ``shelf``.
+    """The centroids of an index, as a table of ``cell``, ``centroid`` and ``shelf``.
 
     A shelf is a run of adjacent cells that share a folder on storage. A cell of ``shelf_rows``
     members or more has a shelf to itself; smaller ones are put together to avoid tiny files.
@@ -47,7 +48,6 @@ class Cells:
         columns = {
             "cell": np.arange(len(sizes), dtype=np.int32),
             "centroid": to_lists(centroids),
-            "members": sizes,
             "shelf": _shelve(sizes, shelf_rows),
         }
         return cls(rows.sparkSession, pa.table(columns))
@@ -76,27 +76,27 @@ class Cells:
 
         return rows.withColumn("_place", once(place("vector"))).select(*rows.columns, "_place.*")
 
-    def nearest_to(self, vector: str, count: int) -> Column:
-        """The ``count`` cells nearest to a vector, nearest first, as structs of their facts."""
+    def probe(self, queries: DataFrame, count: int) -> DataFrame:
+        """Add the ``count`` ``cells`` nearest to each ``query_vector``, nearest first.
+
+        ``shelves`` holds the shelf of each of those cells, in the same order.
+        """
         shared = self._shared
 
-        @F.arrow_udf("array<struct<cell int, members bigint, shelf int>>")
-        def probe(vectors: pa.Array) -> pa.Array:
+        @F.arrow_udf("cells array<int>, shelves array<int>")
+        def nearest_cells(vectors: pa.Array) -> pa.Array:
             cells, points = shared.value, to_matrix(vectors).astype(np.float64)
-            centroids = np.asarray(cells["centroid"].combine_chunks().flatten())
-            centroids = centroids.reshape(-1, points.shape[1])
-            chosen = np.concatenate(
-                [
-                    SQUARED_DISTANCE.floor(points[span], centroids).argsort(kind="stable")[:, :count]
-                    for span in spans(len(points), _VECTORS_AT_ONCE)
-                ]
-            )
-            names = ["cell", "members", "shelf"]
-            facts = [np.asarray(cells[name])[chosen.ravel()] for name in names]
-            offsets = np.arange(len(chosen) + 1, dtype=np.int32) * chosen.shape[1]
-            return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(facts, names))
-
-        return probe(vector)
+            centroids = np.asarray(pc.list_flatten(cells["centroid"])).reshape(-1, points.shape[1])
+            orders = [
+                SQUARED_DISTANCE.floor(points[span], centroids).argsort()[:, :count].astype(np.int32)
+                for span in spans(len(points), _VECTORS_AT_ONCE)
+            ]
+            chosen = np.concatenate(orders)
+            columns = [to_lists(chosen), to_lists(np.asarray(cells["shelf"])[chosen])]
+            return pa.StructArray.from_arrays(columns, ["cells", "shelves"])
+
+        probing = queries.withColumn("_near", once(nearest_cells("query_vector")))
+        return probing.select(*queries.columns, "_near.*")
 
     @cached_property
     def _shared(self) -> Broadcast:
@@ -176,12 +176,7 @@ class IvfIndex:
         are probed, so there are ``k`` hits if the index has as many rows. Probing every cell gives
         the exact answer.
         """
-        near = self.cells.nearest_to("query_vector", max(probes, k))
-        probing = queries.withColumn("_near", once(near)).select(
-            *queries.columns,
-            F.col("_near.cell").alias("cells"),
-            F.array_distinct("_near.shelf").alias("shelves"),
-        )
+        probing = self.cells.probe(queries, max(probes, k))
         corpus = self.rows().select(*columns, "vector", "cell", "shelf")
         return nearest(probing, corpus, k, SQUARED_DISTANCE, ties=columns, pairing=pairing)
 

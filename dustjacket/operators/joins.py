@@ -1,15 +1,21 @@
-"""Joins and collects that stay safe when a key is hot or a table is larger than expected."""
+"""Joins that stay safe when a key is hot, and broadcasts whose size is bounded or checked."""
 
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dustjacket.sources.scratch import materialize_measured
+
 ROWS_PER_SLICE = 1000
 MAX_SLICES = 20_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 256 << 20
+MAX_BROADCAST_IDS = 1_000_000
+
+# A Bloom filter has at most 2**22 words of 64 bits.
+_BLOOM_WORD_BITS = 22
 
 
 def lookup_join(
@@ -17,6 +23,8 @@ def lookup_join(
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
+    *,
+    holds_vectors: bool = False,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Join rows whose keys may be very unevenly filled to a table with few rows per key.
@@ -25,11 +33,15 @@ def lookup_join(
     are repeated for each slice. Other keys join as usual. Only the hashes of the ``MAX_HOT_KEYS``
     largest keys are broadcast; any further key holds less than a ten-thousandth of the rows.
 
-    The key columns of ``rows`` are read an extra time, so pass rows that are cheap to read.
+    The key columns of ``rows`` are read an extra time, so pass rows that are cheap to read. Say if
+    the lookup ``holds_vectors``: the planner takes an array for one element, and might broadcast a
+    table a hundred times larger than it thinks.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Repeated lookup rows would show up in a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"The keys {keys} must have the same types on both sides")
     needed = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
     hot = (
         rows.groupBy(F.xxhash64(*keys).alias("_key"))
@@ -41,16 +53,38 @@ def lookup_join(
     )
     slices = F.coalesce("_slices", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_slices")
 
     # The partition number also separates rows that are exact copies, and survives a task retry.
     left = salted(rows, F.pmod(F.spark_partition_id(), slices))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    if holds_vectors:
+        right = right.hint("merge")
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def likely_matching(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``, and some others, found without shuffling them.
+
+    Put this before a join to keep heavy rows that have no partner out of its shuffle. It is a Bloom
+    filter of fixed size, which lets more strangers through once there are tens of millions of keys.
+    """
+    word = F.shiftrightunsigned(F.xxhash64(on), 64 - _BLOOM_WORD_BITS)
+    # A shift counts only the lowest six bits of its distance.
+    bits = F.expr(f"shiftleft(1L, hash(`{on}`)) | shiftleft(1L, shiftright(hash(`{on}`), 6))")
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_marked, "left_semi")
+
+
+def broadcast_if_small(ids: DataFrame, max_rows: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """A table of ids and numbers, counted and marked for a broadcast join or else a merge join."""
+    stored, measured = materialize_measured(ids, "ids", rows=F.count("*"))
+    return stored.hint("broadcast" if measured["rows"] <= max_rows else "merge")
+
+
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """The rows as an Arrow table that is fit to broadcast, or None if there are too many."""
     table = rows.limit(max_rows + 1).toArrow()

@@ -8,9 +8,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dustjacket.functions.columns import hash_below
 from dustjacket.kernels.arrays import to_matrix
 from dustjacket.kernels.metrics import SQUARED_DISTANCE, nearest_centroid
 from dustjacket.operators.moments import sum_of_matrices
@@ -69,12 +70,7 @@ def cluster(rows: DataFrame, max_cells: int = DEFAULT_CELLS, tolerance: float =
     return clustering
 
 
-def hash_below(column: str, share: float):
-    """True for that share of the values of a 64-bit hash."""
-    return F.col(column) <= min(int(share * 2**64), 2**64 - 1) - 2**63
-
-
-def _weighted_lottery():
+def _weighted_lottery() -> Column:
     """An order by ``hash`` in which a vector comes early in proportion to its ``weight``."""
     ticket = (F.pmod(F.xxhash64("hash"), F.lit(2**40)) + 1) / 2**40
     return -F.log(ticket) / F.col("weight")

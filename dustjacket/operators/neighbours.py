@@ -1,7 +1,8 @@
 """Similarity joins between a table of queries and a corpus.
 
 Queries have a ``query_vector`` and are identified by their other columns. Corpus rows have a
-``vector``, and their other columns are carried into the result. All vectors must be valid.
+``vector``, and their other columns are carried into the result. Query vectors must be valid;
+a corpus vector must have the same length, and is passed over unless all its numbers are finite.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from dustjacket.functions.vectors import is_valid_vector
+from dustjacket.functions.vectors import DIMENSION, is_valid_vector
 from dustjacket.kernels.matching import BestMatches, CountCloser, MatchesWithin
 from dustjacket.kernels.metrics import COSINE, Metric
 from dustjacket.operators.pairing import FEW_QUERIES, Pairing, match
@@ -25,6 +26,12 @@ def as_corpus(rows: DataFrame, *columns: str | Column, vector: str = "image_embe
     return rows.where(is_valid_vector(vector)).select(*columns, F.col(vector).alias("vector"))
 
 
+def searchable(rows: DataFrame, *columns: str, vector: str = "image_embedding") -> DataFrame:
+    """``as_corpus`` for rows that go straight into a search, which checks finiteness far faster."""
+    fitting = rows.where(F.array_size(vector) == DIMENSION)
+    return fitting.select(*columns, F.col(vector).alias("vector"))
+
+
 def as_queries(rows: DataFrame, *keys: str | Column, vector: str = "query_vector") -> DataFrame:
     """The rows that have a valid vector, as queries identified by the given columns."""
     return rows.where(is_valid_vector(vector)).select(*keys, F.col(vector).alias("query_vector"))
@@ -54,25 +61,26 @@ def nearest(
         unlike: A corpus column. Rows where it equals the query's ``unlike`` are passed over.
         keep_vector: Whether hits keep their ``vector``.
     """
-    keys = _keys(queries)
+    keys = query_keys(queries)
     carry = tuple(name for name in corpus.columns if name not in ("vector", "cell", "shelf"))
     carry += ("vector",) if keep_vector else ()
     k = F.col(k).cast("bigint") if isinstance(k, str) else k
     found = match(
         queries.where(F.lit(k) > 0).withColumn("wanted", F.lit(k + skip).cast("bigint")),
         corpus,
-        BestMatches(metric, keys, carry, tuple(ties), tuple(distinct), unlike),
+        BestMatches(metric, keys, carry, ties, distinct, unlike),
         _schema(queries, keys, corpus, carry).add("score", DoubleType()).add("rank", IntegerType()),
         pairing,
     )
-    if found.final:
+    if found.whole_side == "corpus":
         hits = found.rows.where(F.col("rank") > skip).withColumn("rank", F.col("rank") - skip)
     else:
         order = [-F.col("score") if metric.higher_is_better else F.col("score"), *ties]
         hits = first_per_key(found.rows, [*keys, *distinct], order) if distinct else found.rows
-        # Merging copies has already spread each query over the tasks, where a constant k cuts it.
-        spread = distinct and isinstance(k, int)
-        hits = top_k(hits, keys, order, k, skip, salt_by=() if spread else ties)
+        # When every task reports on every query, the lists are merged in two stages. The shuffle
+        # that merged copies serves as the first if k is a constant.
+        in_two_stages = found.whole_side == "queries" and not (distinct and isinstance(k, int))
+        hits = top_k(hits, keys, order, k, skip, salt_by=ties if in_two_stages else ())
     return hits.select(*keys, "rank", *carry, "score")
 
 
@@ -84,7 +92,7 @@ def within(
     pairing: Pairing = FEW_QUERIES,
 ) -> DataFrame:
     """Every pair whose ``score`` is at least as good as ``limit``; none is missed."""
-    keys, carry = _keys(queries), tuple(name for name in corpus.columns if name != "vector")
+    keys, carry = query_keys(queries), tuple(name for name in corpus.columns if name != "vector")
     schema = _schema(queries, keys, corpus, carry).add("score", DoubleType())
     return match(queries, corpus, MatchesWithin(metric, keys, carry, limit), schema, pairing).rows
 
@@ -97,7 +105,7 @@ def distance_rank(
     Queries give the row as ``mark_vector`` and ``mark_id``. Rows ahead of it are counted where
     they lie; nothing is sorted.
     """
-    keys = _keys(queries)
+    keys = query_keys(queries)
     schema = _schema(queries, keys, corpus, ()).add("closer", LongType())
     corpus = corpus.select(id_column, "vector")
     counts = match(queries, corpus, CountCloser(keys, id_column), schema, pairing).rows
@@ -115,8 +123,9 @@ def title_listing(titles: Column) -> Column:
     return F.coalesce(F.array_join(lines, ""), F.lit(""))
 
 
-def _keys(queries: DataFrame) -> tuple[str, ...]:
-    return tuple(name for name in queries.columns if name not in _STEERING)
+def query_keys(queries: DataFrame) -> list[str]:
+    """The columns that identify a query."""
+    return [name for name in queries.columns if name not in _STEERING]
 
 
 def _schema(

@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dustjacket.operators.skew import collect_if_small
-from dustjacket.sources.scratch import materialize
+from dustjacket.operators.joins import collect_if_small
+from dustjacket.sources.scratch import checkpoint
 
 Matcher = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[dict]]
+Side = Literal["queries", "corpus"]
 
 # The table of block counts has one row per shelf and is broadcast.
 MAX_SHELVES = 1 << 20
@@ -32,7 +33,7 @@ _OUTPUT_BATCH_ROWS = 10_000
 class Pairing(NamedTuple):
     """How the two sides meet. The defaults suit vectors of about 2 KB."""
 
-    small_side: Literal["queries", "corpus", None] = "queries"
+    small_side: Side | None = "queries"
     max_broadcast_rows: int = 32_768
     block_rows: int = 16_384
 
@@ -43,44 +44,41 @@ BOTH_LARGE = Pairing(small_side=None)
 
 
 class Matched(NamedTuple):
-    """A matcher's output. It is ``final`` if each query met the whole corpus in one call."""
+    """What the matcher yielded, and which side every call saw in full, if any."""
 
     rows: DataFrame
-    final: bool
+    whole_side: Side | None
 
 
 def match(
     queries: DataFrame, corpus: DataFrame, matcher: Matcher, schema: StructType, pairing: Pairing
 ) -> Matched:
     """Run the matcher so that each query meets each corpus row on its shelves exactly once."""
-    names = schema.names
 
     def run(block: pa.Table, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in matcher(block, rows) if block.num_rows else ():
-            yield from pa.table(columns).select(names).to_batches(_OUTPUT_BATCH_ROWS)
-
-    spark = corpus.sparkSession
-    sides = {"queries": queries, "corpus": corpus}
-    small = None
-    if pairing.small_side:
-        small = collect_if_small(sides[pairing.small_side], pairing.max_broadcast_rows)
-    if small is None:
-        return Matched(_in_tiles(queries, corpus, run, schema, pairing.block_rows), final=False)
-    if small.num_rows == 0:
-        return Matched(spark.createDataFrame([], schema), final=True)
-
-    shared = spark.sparkContext.broadcast(small)
-    if pairing.small_side == "queries":
-        for column, listed in (("shelf", "shelves"), ("cell", "cells")):
-            if listed in small.column_names:
-                corpus = corpus.where(is_among(column, pc.list_flatten(small[listed]).unique()))
-        return Matched(corpus.mapInArrow(lambda rows: run(shared.value, rows), schema), final=False)
-
-    def against_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from run(pa.table(batch), shared.value.to_batches())
+            yield from pa.table(columns).select(schema.names).to_batches(_OUTPUT_BATCH_ROWS)
 
-    return Matched(queries.mapInArrow(against_corpus, schema), final=True)
+    context = corpus.sparkSession.sparkContext
+    if pairing.small_side == "queries":
+        block = collect_if_small(queries, pairing.max_broadcast_rows)
+        if block is not None:
+            shared = context.broadcast(block)
+            found = _needed(corpus, block).mapInArrow(lambda rows: run(shared.value, rows), schema)
+            return Matched(found, "queries")
+        queries = checkpoint(queries)
+    elif pairing.small_side == "corpus":
+        block = collect_if_small(corpus, pairing.max_broadcast_rows)
+        if block is not None:
+            shared = context.broadcast(block.to_batches())
+
+            def against_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    yield from run(pa.table(batch), shared.value)
+
+            return Matched(queries.mapInArrow(against_corpus, schema), "corpus")
+        corpus = checkpoint(corpus)
+    return Matched(_in_tiles(queries, corpus, run, schema, pairing.block_rows), None)
 
 
 def is_among(column: str, numbers: Iterable[int]) -> Column:
@@ -89,12 +87,19 @@ def is_among(column: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
 
 
+def _needed(corpus: DataFrame, queries: pa.Table) -> DataFrame:
+    """The part of the corpus that these queries can match, as filters that reach the scan."""
+    for column, listed in (("shelf", "shelves"), ("cell", "cells")):
+        if listed in queries.column_names:
+            corpus = corpus.where(is_among(column, pc.list_flatten(queries[listed]).unique()))
+    return corpus.where(F.lit(queries.num_rows > 0))
+
+
 def _in_tiles(
     queries: DataFrame, corpus: DataFrame, run: Callable, schema: StructType, block_rows: int
 ) -> DataFrame:
-    queries = materialize(queries, "queries")
     if "shelf" in corpus.columns:
-        queries = queries.withColumn("shelf", F.explode("shelves")).drop("shelves")
+        queries = queries.withColumn("shelf", F.explode(F.array_distinct("shelves"))).drop("shelves")
     else:
         queries, corpus = queries.withColumn("shelf", F.lit(0)), corpus.withColumn("shelf", F.lit(0))
 

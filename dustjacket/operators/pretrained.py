@@ -6,6 +6,7 @@ once for all its rows, on a GPU where ONNX Runtime finds one.
 """
 
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import PurePosixPath
@@ -58,33 +59,11 @@ class PretrainedEncoder:
 
         @F.arrow_udf(ENCODED_TEXT)
         def encode_texts(texts: pa.Array) -> pa.Array:
-            return self._encode_texts(texts.fill_null("").to_pylist())
+            return encode_in_windows(texts.to_pylist(), self._tokenizer, self._run_text)
 
         encoded = rows.withColumn("_encoded", once(encode_texts(text)))
         return spread_encoded(encoded, rows.columns, output)
 
-    def _encode_texts(self, texts: list[str]) -> pa.StructArray:
-        n_tokens = np.zeros(len(texts), np.int32)
-        # Windows of equal length go through the network together, so none needs padding.
-        by_length = defaultdict(list)
-        for number, encoding in enumerate(self._tokenizer.encode_batch(texts)):
-            for window in (encoding, *encoding.overflowing):
-                tokens = window.special_tokens_mask.count(0)
-                n_tokens[number] += tokens
-                if tokens:
-                    by_length[len(window.ids)].append((number, tokens, window.ids))
-        sums = defaultdict(float)
-        for windows in by_length.values():
-            for span in spans(len(windows), _WINDOWS_AT_ONCE):
-                numbers, tokens, ids = zip(*windows[span])
-                for number, weight, vector in zip(numbers, tokens, self._run_text(np.array(ids))):
-                    sums[number] += weight * vector.astype(np.float64)
-        means = np.array([sums[number] / n_tokens[number] for number in sorted(sums)], ndmin=2)
-        vectors = to_lists(means.astype(np.float32), n_tokens > 0)
-        return pa.StructArray.from_arrays(
-            [n_tokens, n_tokens, vectors], ["n_tokens", "n_known", "embedding"]
-        )
-
     def _run_text(self, ids: np.ndarray) -> np.ndarray:
         available = {"input_ids": ids, "attention_mask": np.ones_like(ids)}
         feed = {entry.name: available[entry.name] for entry in self._text.get_inputs()}
@@ -102,15 +81,37 @@ class PretrainedEncoder:
     def _tokenizer(self):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(self._file("tokenizer.json"))
-        tokenizer.no_padding()
-        tokenizer.enable_truncation(CONTEXT_TOKENS)
-        return tokenizer
+        return Tokenizer.from_file(self._file("tokenizer.json"))
 
     def _file(self, name: str) -> str:
         return SparkFiles.get(f"{self.folder_name}/{name}")
 
 
+def encode_in_windows(
+    texts: list[str | None], tokenizer, network: Callable[[np.ndarray], np.ndarray]
+) -> pa.StructArray:
+    """Within a task: each text's token count, and the mean of its windows' vectors by their tokens."""
+    tokenizer.no_padding()
+    tokenizer.enable_truncation(CONTEXT_TOKENS)
+    n_tokens = np.zeros(len(texts), np.int32)
+    # Windows of equal length go through the network together, so none needs padding.
+    by_length = defaultdict(list)
+    for number, encoding in enumerate(tokenizer.encode_batch([text or "" for text in texts])):
+        for window in (encoding, *encoding.overflowing):
+            if tokens := window.special_tokens_mask.count(0):
+                n_tokens[number] += tokens
+                by_length[len(window.ids)].append((number, tokens, window.ids))
+    sums = defaultdict(float)
+    for windows in by_length.values():
+        for span in spans(len(windows), _WINDOWS_AT_ONCE):
+            numbers, weights, ids = zip(*windows[span])
+            for number, weight, vector in zip(numbers, weights, network(np.array(ids))):
+                sums[number] += weight * vector.astype(np.float64)
+    means = np.array([sums[number] / n_tokens[number] for number in sorted(sums)], ndmin=2)
+    columns = [n_tokens, n_tokens, to_lists(means.astype(np.float32), n_tokens > 0)]
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "embedding"])
+
+
 def _open_network(path: str):
     import onnxruntime
 

@@ -14,20 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dustjacket.functions.vectors import squared_distance
 from dustjacket.kernels.arrays import pieces, spans, to_matrix
+from dustjacket.kernels.matching import QUERIES_AT_ONCE, ROWS_AT_ONCE, positions_where, take
 from dustjacket.kernels.metrics import SLACK, SQUARED_DISTANCE, squared_lengths
-from dustjacket.functions.vectors import squared_distance
+from dustjacket.operators.joins import broadcast_if_small, lookup_join
+from dustjacket.operators.neighbours import query_keys
 from dustjacket.operators.pairing import FEW_QUERIES, Pairing, match
 from dustjacket.operators.ranking import top_k
-from dustjacket.operators.skew import lookup_join
-from dustjacket.sources.scratch import materialize
+from dustjacket.sources.scratch import checkpoint, materialize
 
 _BITS = 3
 _TOP_LEVEL = 2**_BITS - 1
 # Lowest number, step between levels, and squared length of the error, as doubles.
 _HEADER_BYTES = 24
-_ROWS_AT_ONCE = 2048
-_QUERIES_AT_ONCE = 512
 
 
 def quantize(vector: str) -> Column:
@@ -54,17 +54,15 @@ def search_codes(
     up to some standard ``deviations`` either way. Every row that could be among the nearest within
     those margins is a candidate, however many there are, and is measured on its full vector.
     """
-    keys = tuple(name for name in queries.columns if name != "query_vector")
+    keys = query_keys(queries)
     bounds = StructType.fromDDL("id bigint, low double, high double")
     schema = StructType([*queries.select(*keys).schema, *bounds])
     estimated = match(queries, codes, _Plausible(keys, k, deviations), schema, pairing).rows
     estimated = materialize(estimated, "estimates")
     bars = top_k(estimated, keys, ["high"], k).groupBy(*keys).agg(F.max("high").alias("bar"))
-    candidates = materialize(
-        lookup_join(estimated, bars, keys).where(F.col("low") <= F.col("bar")).select(*keys, "id"),
-        "candidates",
-    )
-    pairs = lookup_join(candidates, queries, keys, "inner").join(corpus, "id")
+    plausible = lookup_join(estimated, bars, keys).where(F.col("low") <= F.col("bar"))
+    candidates = corpus.join(broadcast_if_small(plausible.select(*keys, "id")), "id")
+    pairs = lookup_join(checkpoint(candidates), queries, keys, holds_vectors=True)
     measured = pairs.select(*keys, "id", squared_distance("query_vector", "vector").alias("score"))
     return top_k(measured, keys, ["score", "id"], k)
 
@@ -73,7 +71,7 @@ def search_codes(
 class _Plausible:
     """Yields the rows whose least likely distance is within the k-th greatest likely one so far."""
 
-    keys: tuple[str, ...]
+    keys: list[str]
     k: int
     deviations: float
 
@@ -81,9 +79,9 @@ class _Plausible:
         vectors = SQUARED_DISTANCE.prepare_queries(to_matrix(queries["query_vector"]))
         width = vectors.shape[1]
         best_highs = np.full((len(vectors), self.k), np.inf)
-        for rows in pieces(codes, _ROWS_AT_ONCE):
+        for rows in pieces(codes, ROWS_AT_ONCE):
             described, error = _decode(rows["code"], width)
-            for span in spans(len(vectors), _QUERIES_AT_ONCE):
+            for span in spans(len(vectors), QUERIES_AT_ONCE):
                 distance = np.maximum(SQUARED_DISTANCE.floor(vectors[span], described), 0)
                 # The error points in no particular direction: on average it adds its own squared
                 # length, and its product with the true difference has this standard deviation.
@@ -92,9 +90,9 @@ class _Plausible:
                 low, high = distance - error - margin, distance - error + margin
                 highs = np.partition(np.c_[best_highs[span], high], self.k - 1, axis=1)
                 best_highs[span] = highs[:, : self.k]
-                query, row = np.nonzero(low <= highs[:, self.k - 1, None])
+                query, row = positions_where(low <= highs[:, self.k - 1, None])
                 yield {
-                    **{name: queries[name].take(query + span.start) for name in self.keys},
+                    **take(queries, self.keys, query + span.start),
                     "id": rows["id"].take(row),
                     "low": low[query, row],
                     "high": high[query, row],

@@ -12,13 +12,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dustjacket.functions.columns import fingerprint
-from dustjacket.operators.kmeans import hash_below
+from dustjacket.functions.columns import fingerprint, hash_below
+from dustjacket.operators.joins import lookup_join
 from dustjacket.operators.neighbours import in_rank_order, nearest
-from dustjacket.operators.pairing import BOTH_LARGE, MAX_SHELVES, SMALL_CORPUS
+from dustjacket.operators.pairing import BOTH_LARGE, FEW_QUERIES, MAX_SHELVES, SMALL_CORPUS, Pairing
 from dustjacket.operators.ranking import top_k
-from dustjacket.operators.skew import lookup_join
-from dustjacket.sources.scratch import materialize, materialize_measured
+from dustjacket.sources.scratch import checkpoint, materialize, materialize_measured
 
 _MAX_CELL_VECTORS = 512
 _MIN_CELL_VECTORS = 16
@@ -38,83 +37,78 @@ def similar_rows(
     Returns ``id``, ``rank``, ``similar_id`` and the true cosine as ``score``. A row looks in its
     ``probes`` nearest cells; if those hold fewer than ``k`` candidates, it looks everywhere.
     """
-    grouped = corpus.withColumn("group", fingerprint("vector", "label"))
-    # Rows with one vector and label ask the same question, and only the first k can be an answer.
-    points, measured = materialize_measured(
-        top_k(grouped, ["group"], ["id"], k)
-        .withColumnRenamed("rank", "copy")
-        .withColumn("hash", F.xxhash64("vector")),
-        "points",
-        vectors=F.approx_count_distinct("hash"),
-    )
-    vectors = measured["vectors"]
+    rows = corpus.withColumn("point", fingerprint("vector", "label"))
+    points = checkpoint(_merge_copies(rows, k))
+    n_points, n_vectors = points.agg(F.count("*"), F.approx_count_distinct("hash")).first()
     if cell_vectors is None:
-        cell_vectors = min(max(math.isqrt(vectors) // 2, _MIN_CELL_VECTORS), _MAX_CELL_VECTORS)
+        cell_vectors = min(max(math.isqrt(n_vectors) // 2, _MIN_CELL_VECTORS), _MAX_CELL_VECTORS)
+    height = max(math.ceil(math.log(max(n_vectors, 1) / max_top_leaders, cell_vectors)), 1)
     cores = corpus.sparkSession.sparkContext.defaultParallelism
-    shelves = min(max(vectors // _SHELF_ROWS, cores), MAX_SHELVES)
-
-    distinct = points.where(F.col("copy") == 1).select("hash", "vector").dropDuplicates(["hash"])
-    height = max(math.ceil(math.log(max(vectors, 1) / max_top_leaders, cell_vectors)), 1)
-    shares = [cell_vectors**-level for level in range(height, 0, -1)]
-    cells = _descend(distinct, shares, probes, shelves)
-    placed = materialize(lookup_join(points, cells, "hash"), "placed")
+    shelves = min(max(n_vectors // _SHELF_ROWS, cores), MAX_SHELVES)
+    for level in range(height, 0, -1):
+        points = _descend(points, cell_vectors**-level, probes, shelves)
 
-    questions = placed.where(F.col("copy") == 1).select(
-        "group", F.col("vector").alias("query_vector"), F.col("label").alias("unlike"), "cells"
+    questions = points.select(
+        "point", F.col("vector").alias("query_vector"), F.col("label").alias("unlike"), "cells"
     )
-    # A question rules out one label, so the first 2k rows of a vector always leave it enough.
-    candidates = top_k(placed, ["hash"], ["id"], 2 * k).select("id", "label", "vector", "cells")
-    near = nearest(
-        _probing(questions, shelves),
-        _shelved(candidates, shelves),
-        k,
-        ties=["id"],
-        unlike="label",
-        pairing=BOTH_LARGE,
+    # A question rules out one label, so the first k + 1 points of a vector always leave it enough.
+    candidates = top_k(points, ["hash"], ["id"], k + 1).select("id", "ids", "label", "vector", "cells")
+    hits, measured = materialize_measured(
+        _answer(_probing(questions, shelves), _shelved(candidates, shelves), k, BOTH_LARGE),
+        "hits",
+        answered=F.count_if(F.col("rank") == k),
     )
-    hits = _completed(near.drop("label"), questions.drop("cells"), candidates.drop("cells"), k)
-    answers = hits.withColumnRenamed("id", "similar_id")
-    return lookup_join(grouped.select("id", "group"), answers, "group", "inner").drop("group")
-
-
-def _descend(vectors: DataFrame, shares: list[float], probes: int, shelves: int) -> DataFrame:
-    """For each distinct vector's ``hash``, the hashes of its nearest lowest leaders as ``cells``."""
-    cells = None
-    for share in shares:
-        level = vectors if cells is None else materialize(vectors.join(cells, "hash"), "level")
-        queries = level.withColumnRenamed("vector", "query_vector")
-        leaders = level.where(hash_below("hash", share)).withColumnRenamed("hash", "leader")
-        pairing = SMALL_CORPUS
-        if cells is not None:
-            queries, leaders = _probing(queries, shelves), _shelved(leaders, shelves)
-            pairing = BOTH_LARGE
-        found = nearest(queries, leaders, probes, ties=["leader"], pairing=pairing)
-        cells = found.groupBy("hash").agg(in_rank_order("leader").alias("cells"))
-    return cells
-
-
-def _completed(hits: DataFrame, questions: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Replace the hits of questions that got fewer than ``k`` by those of an exact search."""
-    hits = materialize(hits, "hits")
-    answered = hits.where(F.col("rank") == k).select("group")
-    unanswered, measured = materialize_measured(
-        questions.select("group").join(answered, "group", "left_anti"), "open", rows=F.count("*")
+    if measured["answered"] < n_points:
+        answered = hits.where(F.col("rank") == k).select("point")
+        again = questions.drop("cells").join(answered, "point", "left_anti")
+        exact = _answer(again, candidates.drop("cells"), k, FEW_QUERIES)
+        hits = hits.join(answered, "point", "left_semi").unionByName(exact)
+    members = materialize(rows.select("id", "point"), "members")
+    return lookup_join(members, hits, "point", "inner").select("id", "rank", "similar_id", "score")
+
+
+def _merge_copies(rows: DataFrame, k: int) -> DataFrame:
+    """One point per vector and label. Its rows ask the same, and only its first ``ids`` can win."""
+    merged = (
+        top_k(rows, ["point"], ["id"], k)
+        .groupBy("point")
+        .agg(
+            F.min("id").alias("id"),
+            F.collect_list("id").alias("ids"),
+            F.first("label").alias("label"),
+            F.first("vector").alias("vector"),
+        )
     )
-    if not measured["rows"]:
-        return hits
-    again = questions.join(unanswered, "group", "left_semi")
-    exact = nearest(again, candidates, k, ties=["id"], unlike="label").drop("label")
-    return hits.join(unanswered, "group", "left_anti").unionByName(exact)
+    return merged.withColumn("hash", F.xxhash64("vector"))
+
+
+def _descend(points: DataFrame, share: float, probes: int, shelves: int) -> DataFrame:
+    """Set ``cells`` to the nearest of this share's leaders, among those in the cells so far."""
+    cells = ["cells"] if "cells" in points.columns else []
+    queries = points.select("point", F.col("vector").alias("query_vector"), *cells)
+    leaders = points.where(hash_below("hash", share)).select("hash", "vector", *cells)
+    leaders, pairing = leaders.dropDuplicates(["hash"]), SMALL_CORPUS
+    if cells:
+        queries, leaders, pairing = _probing(queries, shelves), _shelved(leaders, shelves), BOTH_LARGE
+    found = nearest(queries, leaders, probes, ties=["hash"], pairing=pairing)
+    routes = materialize(found.groupBy("point").agg(in_rank_order("hash").alias("cells")), "routes")
+    return checkpoint(points.drop("cells").join(routes, "point", "left"))
+
+
+def _answer(questions: DataFrame, candidates: DataFrame, k: int, pairing: Pairing) -> DataFrame:
+    """The best rows of each question, which are among the rows of its best points."""
+    found = nearest(questions, candidates, k, ties=["id"], unlike="label", pairing=pairing)
+    as_rows = found.select("point", F.explode("ids").alias("similar_id"), "score")
+    return top_k(as_rows, ["point"], [F.desc("score"), "similar_id"], k)
 
 
 def _probing(queries: DataFrame, shelves: int) -> DataFrame:
-    needed = F.transform("cells", lambda cell: _shelf(cell, shelves))
-    return queries.withColumn("shelves", F.array_distinct(needed))
+    return queries.withColumn("shelves", F.transform("cells", lambda cell: _shelf(cell, shelves)))
 
 
-def _shelved(rows: DataFrame, shelves: int) -> DataFrame:
-    """Put each row into the first of its ``cells``."""
-    in_cells = rows.withColumn("cell", F.col("cells")[0]).drop("cells")
+def _shelved(points: DataFrame, shelves: int) -> DataFrame:
+    """Put each point into the first of its ``cells``."""
+    in_cells = points.withColumn("cell", F.col("cells")[0]).drop("cells")
     return in_cells.withColumn("shelf", _shelf(F.col("cell"), shelves))
 
 

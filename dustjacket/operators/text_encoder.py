@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dustjacket.functions.columns import ColumnOrName, as_column, fingerprint, once
 from dustjacket.functions.text import words
 from dustjacket.kernels.arrays import to_lists, to_matrix
-from dustjacket.operators.skew import collect_if_small, lookup_join
+from dustjacket.operators.joins import collect_if_small, lookup_join
 
 ENCODED_TEXT = "n_tokens int, n_known int, embedding array<float>"
 MAX_BROADCAST_TOKENS = 100_000

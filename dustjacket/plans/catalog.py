@@ -3,14 +3,15 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dustjacket.functions.columns import fingerprint
 from dustjacket.functions.json_text import json_list, plain_description
 from dustjacket.functions.text import calendar_date, revision_number
 from dustjacket.operators.editions import EDITION_FIELDS, parse_editions, with_fields
 from dustjacket.operators.graph import follow_pointers
-from dustjacket.operators.skew import lookup_join
+from dustjacket.operators.joins import lookup_join
 from dustjacket.operators.versions import (
     REDIRECT_TYPE,
     VERSION_ORDER,
@@ -21,8 +22,9 @@ from dustjacket.operators.versions import (
     version_fault,
 )
 from dustjacket.sources.dump_files import DUMP_COLUMNS
+from dustjacket.sources.quarantine import PART, split_parts, with_part, write_with_quarantine
 from dustjacket.sources.scratch import materialize
-from dustjacket.sources.stored import StoredTable, write_with_quarantine
+from dustjacket.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -68,15 +70,15 @@ def typed_editions(dump: DataFrame) -> DataFrame:
 
 
 class EditionStore:
-    """The current version of every record, stored below a path, and the rows that were rejected.
+    """The current version of every record, and beside them the rows that were rejected.
 
     Deletions and redirects are kept as records, so that an older edit that arrives late cannot
-    bring an edition back. Merging the same rows again changes neither table.
+    bring an edition back. A merge is one write that covers both parts, and merging the same rows
+    again changes neither.
     """
 
-    def __init__(self, spark, path: str):
-        self.records = StoredTable(spark, f"{path}/records")
-        self.rejected = StoredTable(spark, f"{path}/rejected")
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = StoredTable(spark, path)
 
     def load_dump(self, dump: DataFrame) -> None:
         self._merge(dump_records(dump))
@@ -91,19 +93,28 @@ class EditionStore:
             .when(F.col("in_dump"), "updated")
             .otherwise("inserted")
         )
-        live = self.records.read().where(is_edition())
+        live = split_parts(self._table.read()).accepted.where(is_edition())
         return live.select("record_key", "revision", action.alias("action"), "json_column")
 
+    def rejected(self) -> DataFrame:
+        """One copy of every row that was no version of a record, with the ``reason``."""
+        return split_parts(self._table.read()).quarantine
+
     def _merge(self, records: DataFrame) -> None:
-        judged = with_fields(records).withColumn("reason", version_fault()).drop("well_formed")
-        self.rejected.add_distinct(judged.dropna(subset="reason"))
-        versions = judged.where(F.col("reason").isNull()).select(
-            "record_key", *VERSION_ORDER, F.col("change_id").isNull().alias("in_dump")
+        content = (*VERSION_ORDER, "revision_text", "reason")
+        judged = with_fields(records).withColumns(
+            {"reason": version_fault(), "in_dump": F.col("change_id").isNull()}
         )
-        winners = self.records.together_with(versions).groupBy("record_key").agg(
-            F.max(F.struct(*VERSION_ORDER)).alias("winner"), F.max("in_dump").alias("in_dump")
+        rows = with_part(judged.select("record_key", *content, "in_dump"), F.isnull("reason"))
+        # A rejected row competes with nothing but its own copies.
+        copies = F.when(F.isnotnull("reason"), fingerprint(*content))
+        merged = (
+            self._table.together_with(rows)
+            .groupBy(PART, "record_key", copies)
+            .agg(F.max(F.struct(*content)).alias("winner"), F.max("in_dump").alias("in_dump"))
+            .select("record_key", "winner.*", "in_dump", PART)
         )
-        self.records.replace(winners.select("record_key", "winner.*", "in_dump"))
+        self._table.replace(merged, partition_by=[PART])
 
 
 def resolve_redirects(dump: DataFrame, changes: DataFrame, corpus: DataFrame) -> DataFrame:

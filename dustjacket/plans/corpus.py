@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dustjacket.functions.batched import batched_cosine, batched_squared_length
 from dustjacket.functions.columns import fingerprint
 from dustjacket.functions.json_text import plain_description
-from dustjacket.functions.vectors import cosine, format_vector, is_valid_vector, norm, vector_status
+from dustjacket.functions.vectors import format_vector, is_valid_vector, norm, vector_status
 from dustjacket.operators.editions import ISBN_FIELDS, edition_isbns
 from dustjacket.operators.image_encoder import ImageEncoder
-from dustjacket.operators.skew import lookup_join
+from dustjacket.operators.joins import broadcast_if_small, lookup_join
 from dustjacket.operators.versions import current_records, is_edition
 from dustjacket.plans.covers import with_cover_vectors
 from dustjacket.sources.cover_service import CoverSource
 from dustjacket.sources.csv_files import read_csv, write_csv
-from dustjacket.sources.scratch import materialize, materialize_measured
-from dustjacket.sources.stored import StoredTable, write_table, write_with_quarantine
+from dustjacket.sources.quarantine import PART, split_parts, with_part, write_with_quarantine
+from dustjacket.sources.scratch import materialize_measured
+from dustjacket.sources.stored import StoredTable, write_table
 from dustjacket.sources.vector_files import with_parsed_vectors
 
 PAIR = ("edition_key", "isbn_single")
@@ -36,8 +38,7 @@ def import_export(export: DataFrame, output: str) -> DataFrame:
         "image_embedding",
         F.when(~is_valid, F.col("image_embedding_str")).alias("bad_vector"),
     )
-    accepted, _ = write_with_quarantine(typed, is_valid, output)
-    return accepted.drop("bad_vector")
+    return write_with_quarantine(typed, is_valid, output).accepted.drop("bad_vector")
 
 
 def export_corpus(corpus: DataFrame, output: str) -> DataFrame:
@@ -89,57 +90,57 @@ def merge_copies(corpus: DataFrame, output: str) -> DataFrame:
         )
         .drop("content")
     )
-    return write_table(corpus.drop("copies", "editions").join(groups, "cover_id"), output)
+    kept = corpus.drop("copies", "editions").join(broadcast_if_small(groups), "cover_id")
+    return write_table(kept, output)
 
 
 class PairStore:
-    """A stored corpus with one vector per edition and ISBN, and the rows that were rejected."""
+    """A stored corpus with one vector per edition and ISBN, and beside it the rejected rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.vectors = StoredTable(spark, f"{path}/vectors")
-        self.rejected = StoredTable(spark, f"{path}/rejected")
+        self._table = StoredTable(spark, path)
 
-    def load_corpus(self, corpus: DataFrame) -> None:
-        """Store each pair's valid row with the highest ``cover_id``."""
-        rows = self._sound(corpus.withColumn("export_id", F.lit(None).cast("bigint")))
-        self.vectors.replace(self._one_per_pair(rows.withColumn("is_new", F.lit(False))))
+    def merge_corpus(self, corpus: DataFrame) -> None:
+        """Let each pair's valid row with the highest ``cover_id`` replace what is stored."""
+        self._merge(corpus.withColumn("export_id", F.lit(None).cast("bigint")))
 
     def merge_export(self, export: DataFrame) -> None:
         """Let each pair's valid row with the highest ``export_id`` replace what is stored.
 
-        A pair keeps its ``cover_id``. ``action`` says whether this merge ``inserted``, ``updated``
-        or ``kept`` it.
+        A pair keeps the ``cover_id`` it had.
         """
-        parsed = with_parsed_vectors(export).withColumn("cover_id", F.lit(None).cast("bigint"))
-        new = self._sound(parsed).withColumn("is_new", F.lit(True))
-        old = self.vectors.read().drop("action").withColumn("is_new", F.lit(False))
-        self.vectors.replace(self._one_per_pair(old.unionByName(new)))
-
-    def _sound(self, rows: DataFrame) -> DataFrame:
-        reason = F.when(F.col("edition_key").isNull() | F.col("isbn_single").isNull(), "no_pair").when(
-            ~is_valid_vector("image_embedding"), "bad_vector"
+        self._merge(with_parsed_vectors(export).withColumn("cover_id", F.lit(None).cast("bigint")))
+
+    def vectors(self) -> DataFrame:
+        """The pairs. ``action`` says if the last merge ``inserted``, ``updated`` or ``kept`` each."""
+        return split_parts(self._table.read()).accepted.drop("reason")
+
+    def rejected(self) -> DataFrame:
+        """The rows that had ``no_pair`` or a ``bad_vector``, as their ``reason`` says."""
+        return split_parts(self._table.read()).quarantine.drop("action")
+
+    def _merge(self, rows: DataFrame) -> None:
+        content = ("export_id", *DETAILS, "image_embedding", "reason")
+        no_pair = F.isnull("edition_key") | F.isnull("isbn_single")
+        reason = F.when(no_pair, "no_pair").when(~is_valid_vector("image_embedding"), "bad_vector")
+        new = rows.withColumn("reason", reason).select(
+            *PAIR, F.lit("new").alias("action"), "cover_id", *content
         )
-        rows = rows.select(*PAIR, "export_id", "cover_id", *DETAILS, "image_embedding")
-        self.rejected.add_distinct(
-            rows.withColumn("reason", reason).dropna(subset="reason").drop("image_embedding")
+        is_new = F.col("action") == "new"
+        action = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated")
+        # A rejected row competes with nothing but its own copies.
+        copies = F.when(F.isnotnull("reason"), fingerprint("cover_id", *content))
+        merged = (
+            self._table.together_with(with_part(new, F.isnull("reason")))
+            .groupBy(PART, *PAIR, copies)
+            .agg(
+                action.otherwise("kept").alias("action"),
+                F.max("cover_id").alias("cover_id"),
+                F.max_by(F.struct(*content), F.struct(is_new, "export_id", "cover_id")).alias("winner"),
+            )
+            .select(*PAIR, "action", "cover_id", "winner.*", PART)
         )
-        return rows.where(reason.isNull())
-
-    @staticmethod
-    def _one_per_pair(rows: DataFrame) -> DataFrame:
-        survivor = F.max_by(
-            F.struct("export_id", *DETAILS, "image_embedding"),
-            F.struct("is_new", "export_id", "cover_id"),
-        )
-        action = (
-            F.when(F.bool_and("is_new"), "inserted")
-            .when(F.bool_or("is_new"), "updated")
-            .otherwise("kept")
-        )
-        merged = rows.groupBy(*PAIR).agg(
-            action.alias("action"), F.max("cover_id").alias("cover_id"), survivor.alias("survivor")
-        )
-        return merged.select(*PAIR, "action", "cover_id", "survivor.*")
+        self._table.replace(merged, partition_by=[PART])
 
 
 def prune_stale(corpus: StoredTable, dump: DataFrame, changes: DataFrame) -> DataFrame:
@@ -176,7 +177,7 @@ def reembed(corpus: DataFrame, source: CoverSource, encoder: ImageEncoder, outpu
     """
     old = F.when(is_valid_vector("image_embedding"), F.col("image_embedding"))
     moved = with_cover_vectors(corpus, source, encoder, output="new").withColumns(
-        {"new_norm": norm("new"), "cos_old_new": cosine(old, "new")}
+        {"new_norm": F.sqrt(batched_squared_length("new")), "cos_old_new": batched_cosine(old, "new")}
     )
     replaced = moved.withColumn("image_embedding", F.col("new"))
     stored = write_table(replaced.select(*corpus.columns, "new_norm", "cos_old_new"), output)

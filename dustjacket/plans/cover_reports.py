@@ -13,9 +13,9 @@ from dustjacket.operators.editions import (
     has_both_isbn_lists,
     with_fields,
 )
+from dustjacket.operators.joins import lookup_join
 from dustjacket.operators.pictures import inspect_pictures, is_usable
 from dustjacket.operators.ranking import last_per_key
-from dustjacket.operators.skew import lookup_join
 from dustjacket.sources.cover_service import (
     FIRST_SERVER_ERROR,
     RESPONSE_ORDER,

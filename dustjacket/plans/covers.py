@@ -9,8 +9,8 @@ from dustjacket.functions.isbn import COVER_URL
 from dustjacket.functions.vectors import format_vector
 from dustjacket.operators.editions import explode_isbns
 from dustjacket.operators.image_encoder import ImageEncoder, embed_pictures
+from dustjacket.operators.joins import lookup_join
 from dustjacket.operators.pictures import is_usable
-from dustjacket.operators.skew import lookup_join
 from dustjacket.sources.cover_service import CoverSource, ResponseLog
 from dustjacket.sources.csv_files import read_csv, write_csv
 from dustjacket.sources.scratch import materialize, materialize_measured
@@ -18,6 +18,7 @@ from dustjacket.sources.stored import StoredTable, write_table
 
 log = logging.getLogger(__name__)
 
+CHUNKS = 16
 COVER_COLUMNS = (
     "title",
     "publish_date",
@@ -37,7 +38,7 @@ def fetch_covers(
 ) -> DataFrame:
     """Store the body of every cover URL of the editions in a new table, and describe each."""
     urls = explode_isbns(editions, template=template).groupBy("image_url").count()
-    fetched = source.fetch(urls.withColumnRenamed("count", "listings"))
+    fetched = source.fetch(materialize(urls.withColumnRenamed("count", "listings"), "urls"))
     return write_table(fetched, output).select(
         "image_url",
         "listings",
@@ -49,19 +50,15 @@ def fetch_covers(
 
 
 def with_cover_vectors(
-    rows: DataFrame,
-    source: CoverSource,
-    encoder: ImageEncoder,
-    how: str = "inner",
-    output: str = "image_embedding",
+    rows: DataFrame, source: CoverSource, encoder: ImageEncoder, output: str = "image_embedding"
 ) -> DataFrame:
-    """Add the vector of the picture at each row's ``image_url``, for rows that are cheap to read.
+    """The rows whose ``image_url`` yields a usable picture, with that picture's vector.
 
-    Rows without a usable picture are dropped, or get a null vector if ``how`` is ``left``.
+    The rows are read more than once.
     """
     fetched = source.fetch(rows.select("image_url").dropna().distinct())
-    vectors = embed_pictures(fetched, encoder, output).where(is_usable())
-    return lookup_join(rows, vectors.select("image_url", output), "image_url", how)
+    vectors = embed_pictures(fetched, encoder, output).where(is_usable()).select("image_url", output)
+    return lookup_join(rows, vectors, "image_url", "inner", holds_vectors=True)
 
 
 def embed_covers(
@@ -101,7 +98,7 @@ def embed_in_chunks(
     source: CoverSource,
     encoder: ImageEncoder,
     finished: StoredTable,
-    chunks: int = 16,
+    chunks: int = CHUNKS,
     stop_after: int | None = None,
     template: str = COVER_URL,
 ) -> DataFrame:
@@ -111,23 +108,25 @@ def embed_in_chunks(
     stopped, or told to ``stop_after`` some chunks, loses at most the chunk it was working on.
     Returns everything stored so far, with the ``run_number`` that stored each row.
     """
-    pending, run_number = explode_isbns(editions, template=template).select("image_url").distinct(), 1
+    urls, run_number = explode_isbns(editions, template=template).select("image_url").distinct(), 1
     if finished.exists():
-        pending = pending.join(finished.read(), "image_url", "left_anti")
+        urls = urls.join(finished.read(), "image_url", "left_anti")
         run_number += finished.read().agg(F.max("run_number")).first()[0] or 0
-    ranges = materialize(pending, "pending").repartitionByRange(chunks, "image_url")
-    work, measured = materialize_measured(
-        ranges.withColumn("chunk", F.spark_partition_id()), "work", chunks=F.collect_set("chunk")
-    )
-    # With nothing to do, a first run still creates the table.
-    todo = sorted(measured["chunks"]) or ([] if finished.exists() else [0])
+    position = F.xxhash64("image_url")
+    pending, measured = materialize_measured(urls, "pending", low=F.min(position), high=F.max(position))
+    if measured["low"] is None and finished.exists():
+        return finished.read()
+
+    # The chunks divide the range of hashes that occur, so neither the first nor the last is empty.
+    low, high = measured["low"] or 0, measured["high"] or 0
+    width = (high - low) // chunks + 1
     outcome = F.when(is_usable(), "embedded").otherwise(F.col("outcome")).alias("outcome")
-    for done, chunk in enumerate(todo[:stop_after], start=1):
-        fetched = source.fetch(work.where(F.col("chunk") == chunk).drop("chunk"))
+    for number, start in enumerate(range(low, high + 1, width)[:stop_after], start=1):
+        chunk = pending.where(position.between(start, min(start + width - 1, high)))
         finished.append(
-            embed_pictures(fetched, encoder).select(
+            embed_pictures(source.fetch(chunk), encoder).select(
                 "image_url", outcome, "image_embedding", F.lit(run_number).alias("run_number")
             )
         )
-        log.info("Run %d stored chunk %d of %d", run_number, done, len(todo))
+        log.info("Run %d stored chunk %d of %d", run_number, number, chunks)
     return finished.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from dustjacket.functions.isbn import COVER_URL
 from dustjacket.operators.editions import RECENT_FICTION, Criteria
 from dustjacket.operators.image_encoder import ImageEncoder
-from dustjacket.operators.neighbours import as_corpus, nearest
+from dustjacket.operators.neighbours import nearest, searchable
 from dustjacket.operators.text_encoder import TextEncoder
 from dustjacket.plans.covers import embed_covers
 from dustjacket.plans.search import COPIES, sentence_queries
@@ -51,7 +51,7 @@ def dump_to_search(
     covers = stage("vectors", lambda: embed_covers(editions, source, image_encoder, template=template))
     found = nearest(
         sentence_queries(sentences, text_encoder),
-        as_corpus(covers, *_COVER_IDENTITY),
+        searchable(covers, *_COVER_IDENTITY),
         hits,
         skip=skip,
         ties=_COVER_IDENTITY,

@@ -1,23 +1,30 @@
 """Jobs around the vector collection and the inverted-file index."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustjacket.functions.columns import once
 from dustjacket.kernels.metrics import SQUARED_DISTANCE
 from dustjacket.operators.collection import LOADED, VectorCollection
 from dustjacket.operators.ivf import DEFAULT_PROBES, Cells, IvfIndex
 from dustjacket.operators.kmeans import DEFAULT_CELLS
-from dustjacket.operators.neighbours import as_corpus, in_rank_order, nearest, title_listing
+from dustjacket.operators.neighbours import (
+    as_corpus,
+    in_rank_order,
+    nearest,
+    query_keys,
+    title_listing,
+)
 from dustjacket.operators.quantized import quantize, search_codes
 from dustjacket.operators.ranking import top_k
 from dustjacket.operators.self_join import similar_rows
 from dustjacket.operators.text_encoder import TextEncoder
 from dustjacket.plans.search import sentence_queries
-from dustjacket.sources.scratch import materialize
-from dustjacket.sources.stored import write_table, write_with_quarantine
+from dustjacket.sources.quarantine import write_with_quarantine
+from dustjacket.sources.scratch import checkpoint
+from dustjacket.sources.stored import write_table
 from dustjacket.sources.vector_files import with_parsed_vectors
 
 PROBE_LEVELS = (1, 2, 4, 8, 16, 32, DEFAULT_CELLS)
@@ -89,6 +96,7 @@ def train_centroids(corpus: DataFrame, output: str, max_cells: int = DEFAULT_CEL
     rows = indexable(corpus)
     cells = Cells.learn(rows, max_cells)
     measured = cells.assign(rows).groupBy("cell").agg(
+        F.count("*").alias("members"),
         F.sum("sq_distance").alias("sq_distance_sum"),
         F.min_by("id", F.struct("sq_distance", "id")).alias("nearest_cover_id"),
     )
@@ -112,38 +120,28 @@ def recall_curve(
     A query's cells are split into rings, those that each level adds to the one before and those
     beyond the last. Every ring is searched once, so all levels and the true answer cost one scan.
     """
-    keys = [name for name in queries.columns if name != "query_vector"]
+    keys = query_keys(queries)
+    per_level = [*keys, "nprobe"]
     edges = sorted({0, *levels, max(*levels, len(index.cells))})
-    everything = edges[-1]
-
-    def ring(inner: int, outer: int):
-        cells = F.slice("near", inner + 1, outer - inner)
-        return F.struct(F.lit(outer).alias("ring"), cells.alias("in_ring"))
+    rings = checkpoint(_rings(index.cells.probe(queries, edges[-1]), edges))
+    # A ring counts towards its own level and all higher ones.
+    nprobe = F.explode(F.filter(F.lit(edges), lambda level: level >= F.col("ring")))
 
-    rings = materialize(
-        queries.withColumn("near", once(index.cells.nearest_to("query_vector", everything)))
-        .select(*queries.columns, F.inline(F.array(*map(ring, edges, edges[1:]))))
-        .where(F.size("in_ring") > 0),
-        "rings",
-    )
-    probing = rings.withColumns(
-        {"cells": F.col("in_ring.cell"), "shelves": F.array_distinct("in_ring.shelf")}
-    ).drop("in_ring")
     rows = index.rows().select("id", "vector", "cell", "shelf")
-    ring_hits = nearest(probing, rows, k, SQUARED_DISTANCE, ties=["id"])
-
-    reaching = F.explode(F.filter(F.lit(edges), lambda level: level >= F.col("ring")))
-    per_level = [*keys, "nprobe"]
-    found = materialize(
-        top_k(ring_hits.withColumn("nprobe", reaching), per_level, ["score", "id"], k)
+    ring_hits = nearest(rings, rows, k, SQUARED_DISTANCE, ties=["id"])
+    found = checkpoint(
+        top_k(ring_hits.withColumn("nprobe", nprobe), per_level, ["score", "id"], k)
         .groupBy(*per_level)
-        .agg(in_rank_order("id").alias("ids"), in_rank_order("score").alias("distances")),
-        "found",
+        .agg(in_rank_order("id").alias("ids"), in_rank_order("score").alias("distances"))
     )
-    truth = found.where(F.col("nprobe") == everything).select(*keys, F.col("distances").alias("truth"))
-    ring_rows = F.aggregate("in_ring.members", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    scanned = rings.withColumn("nprobe", reaching).groupBy(*per_level).agg(
-        F.sum(ring_rows).alias("scanned")
+    truth = found.where(F.col("nprobe") == edges[-1]).select(*keys, F.col("distances").alias("truth"))
+    # There is one size for each cell, and an index has a bounded number of those.
+    scanned = (
+        rings.withColumn("cell", F.explode("cells"))
+        .join(F.broadcast(rows.groupBy("cell").count()), "cell")
+        .withColumn("nprobe", nprobe)
+        .groupBy(*per_level)
+        .agg(F.sum("count").alias("scanned"))
     )
     right = F.filter("distances", lambda distance: distance <= F.array_max("truth"))
     return (
@@ -177,3 +175,15 @@ def as_cover_hits(hits: DataFrame) -> DataFrame:
     """Hits among ``indexable`` rows, ending in ``rank``, ``cover_id`` and ``sq_distance``."""
     keys = [name for name in hits.columns if name not in ("rank", "id", "score")]
     return hits.select(*keys, "rank", F.col("id").alias("cover_id"), F.col("score").alias("sq_distance"))
+
+
+def _rings(probing: DataFrame, edges: Sequence[int]) -> DataFrame:
+    """One query per stretch of cells between two edges, with the outer edge as its ``ring``."""
+    stretches = (
+        F.struct(
+            F.lit(outer).alias("ring"),
+            *(F.slice(name, inner + 1, outer - inner).alias(name) for name in ("cells", "shelves")),
+        )
+        for inner, outer in pairwise(edges)
+    )
+    return probing.select(*query_keys(probing), "query_vector", F.inline(F.array(*stretches)))

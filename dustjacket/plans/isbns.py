@@ -8,7 +8,7 @@ from dustjacket.functions.isbn import COVER_URL, check_isbn, combine_isbns, cove
 from dustjacket.functions.json_text import json_list
 from dustjacket.operators.editions import ISBN_FIELDS, edition_isbns, with_fields
 from dustjacket.operators.graph import connected_components
-from dustjacket.operators.skew import lookup_join
+from dustjacket.operators.joins import lookup_join
 from dustjacket.sources.scratch import materialize
 
 

@@ -14,17 +14,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dustjacket.functions.batched import batched_cosine, batched_squared_length
 from dustjacket.functions.json_text import plain_description
 from dustjacket.functions.text import mentions
-from dustjacket.functions.vectors import cosine, squared_distance
 from dustjacket.operators.editions import RECENT_FICTION, with_fields
+from dustjacket.operators.joins import lookup_join
 from dustjacket.operators.linear import linear_discriminant, principal_components, ridge_regression
 from dustjacket.operators.moments import moments
 from dustjacket.operators.neighbours import as_corpus
-from dustjacket.operators.skew import lookup_join
 from dustjacket.operators.text_encoder import TextEncoder
 from dustjacket.plans.quality import described_covers
-from dustjacket.sources.scratch import materialize, materialize_measured
+from dustjacket.sources.scratch import checkpoint, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -49,10 +49,11 @@ def fiction_from_covers(corpus: DataFrame, dump: DataFrame) -> Scored:
         .groupBy("edition_key")
         .agg(F.bool_or(mentions("subjects", "fiction")).alias("label"))
     )
-    labelled = lookup_join(corpus.select("cover_id", "edition_key", "image_embedding"), labels, "edition_key")
-    covers = materialize(as_corpus(labelled, "cover_id", "label", _labelled_split()), "labelled")
+    covers = corpus.select("cover_id", "edition_key", "image_embedding")
+    labelled = lookup_join(covers, labels, "edition_key")
+    covers = checkpoint(as_corpus(labelled, "cover_id", "label", _labelled_split()))
     train = covers.where(F.col("split") == "train")
-    fitted = moments(train.withColumn("target", F.array(F.col("label").cast("double"))), "vector", "target")
+    fitted = moments(train.withColumn("target", F.array(F.col("label").cast("int"))), "vector", "target")
     chance = F.lit(_UNDECIDED)
     if fitted:
         chance = 1 / (1 + F.exp(-linear_discriminant(fitted)("vector")[0]))
@@ -96,7 +97,7 @@ def reduce_vectors(corpus: DataFrame, model_output: str, dimensions: int = 64) -
     if fitted:
         projection = principal_components(fitted, dimensions)
         projection.save(corpus.sparkSession, model_output)
-        reduced, sq_length = projection("vector"), squared_distance("vector", F.lit(fitted.mean_x))
+        reduced, sq_length = projection("vector"), batched_squared_length("vector", fitted.mean_x)
     return covers.select("cover_id", reduced.alias("reduced"), sq_length.alias("sq_length"))
 
 
@@ -117,8 +118,8 @@ def text_to_cover_map(
     return pairs.withColumn("mapped", mapped).select(
         "cover_id",
         "split",
-        cosine("text_embedding", "vector").alias("cos_before"),
-        cosine("mapped", "vector").alias("cos_after"),
+        batched_cosine("text_embedding", "vector").alias("cos_before"),
+        batched_cosine("mapped", "vector").alias("cos_after"),
     )
 
 

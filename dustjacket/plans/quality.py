@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dustjacket.functions.batched import batched_cosine
 from dustjacket.functions.json_text import plain_description
-from dustjacket.functions.vectors import cosine
 from dustjacket.kernels.metrics import SQUARED_DISTANCE
 from dustjacket.operators.editions import distinct_subjects, with_fields
-from dustjacket.operators.neighbours import as_corpus, distance_rank, in_rank_order, nearest
+from dustjacket.operators.joins import likely_matching
+from dustjacket.operators.neighbours import (
+    as_corpus,
+    as_queries,
+    distance_rank,
+    in_rank_order,
+    nearest,
+    query_keys,
+    searchable,
+)
 from dustjacket.operators.pairing import SMALL_CORPUS
 from dustjacket.operators.text_encoder import TextEncoder
 from dustjacket.plans.search import sentence_queries
@@ -33,7 +42,7 @@ def description_fit(corpus: DataFrame, encoder: TextEncoder, min_cosine: float =
     columns = ("cover_id", "edition_key", "title")
     return (
         described_covers(corpus, encoder, *columns)
-        .select(*columns, cosine("vector", "text_embedding").alias("cos_sim"))
+        .select(*columns, batched_cosine("vector", "text_embedding").alias("cos_sim"))
         .withColumn("suspect", F.col("cos_sim") < min_cosine)
     )
 
@@ -44,8 +53,8 @@ def metric_agreement(queries: DataFrame, corpus: DataFrame, depth: int = 15) ->
     ``shared`` counts the covers in the first ``depth`` of both, and ``l2_rank_of_best_cosine`` is
     where the best cover by cosine stands in the whole ranking by distance.
     """
-    keys = [name for name in queries.columns if name != "query_vector"]
-    queries, covers = materialize(queries, "queries"), as_corpus(corpus, "cover_id")
+    keys = query_keys(queries)
+    queries, covers = materialize(queries, "queries"), searchable(corpus, "cover_id")
     by_cosine = materialize(nearest(queries, covers, depth, keep_vector=True), "by-cosine")
     by_distance = nearest(queries, covers, depth, SQUARED_DISTANCE)
     marks = by_cosine.where(F.col("rank") == 1).select(
@@ -70,23 +79,13 @@ def metric_agreement(queries: DataFrame, corpus: DataFrame, depth: int = 15) ->
     )
 
 
-def common_subjects(dump: DataFrame, percent: float = COMMON_PERCENT) -> DataFrame:
-    """Each ``subject`` that at least ``percent`` of all dump lines list."""
-    # Every line also counts under a null subject, which gives the total in the same pass.
-    listed = F.explode(F.array_append(distinct_subjects(), None)).alias("subject")
-    counts, measured = materialize_measured(
-        with_fields(dump, "subjects").select(listed).groupBy("subject").count(),
-        "subjects",
-        lines=F.max("count"),
-    )
-    is_common = F.col("count") * 100 >= percent * (measured["lines"] or 0)
-    return counts.dropna().where(is_common).select("subject")
-
-
-def tag_covers(corpus: DataFrame, dump: DataFrame, encoder: TextEncoder, tags: int = 3) -> DataFrame:
+def tag_covers(
+    corpus: DataFrame, dump: DataFrame, encoder: TextEncoder, tags: int = 3
+) -> DataFrame:
     """For every cover, the common subjects whose names are most like it by ``cos_sim``."""
-    covers = as_corpus(corpus, "cover_id").withColumnRenamed("vector", "query_vector")
-    subjects = _subject_queries(dump, encoder).withColumnRenamed("query_vector", "vector")
+    covers = as_queries(corpus, "cover_id", vector="image_embedding")
+    subjects = _common_subjects(_subject_lists(dump), encoder)
+    subjects = subjects.withColumnRenamed("query_vector", "vector")
     found = nearest(covers, subjects, tags, ties=["subject"], pairing=SMALL_CORPUS)
     return found.withColumnRenamed("score", "cos_sim")
 
@@ -95,19 +94,18 @@ def subject_precision(
     corpus: DataFrame, dump: DataFrame, encoder: TextEncoder, depth: int = 15
 ) -> DataFrame:
     """Search for each common subject, and count the hits whose edition lists that subject."""
-    subjects = materialize(_subject_queries(dump, encoder), "subject-queries")
-    hits = materialize(nearest(subjects, as_corpus(corpus, "cover_id", "edition_key"), depth), "hits")
-    pair = ["edition_key", "subject"]
+    lists = materialize(_subject_lists(dump, "edition_key"), "subject-lists")
+    subjects = _common_subjects(lists, encoder)
+    hits = nearest(subjects, searchable(corpus, "cover_id", "edition_key"), depth)
+    hits = materialize(hits, "hits")
     confirmed = (
-        with_fields(dump, "edition_key", "subjects")
-        .select("edition_key", F.explode(distinct_subjects()).alias("subject"))
+        likely_matching(lists, hits, "edition_key")
+        .select("edition_key", F.explode("listed").alias("subject"), F.lit(True).alias("is_relevant"))
         .distinct()
-        .join(hits, pair, "left_semi")
-        .withColumn("is_relevant", F.lit(True))
     )
     return (
         subjects.select("subject")
-        .join(hits.join(confirmed, pair, "left"), "subject", "left")
+        .join(hits.join(confirmed, ["edition_key", "subject"], "left"), "subject", "left")
         .groupBy("subject")
         .agg(
             F.count("rank").cast("int").alias("hits"),
@@ -118,5 +116,16 @@ def subject_precision(
     )
 
 
-def _subject_queries(dump: DataFrame, encoder: TextEncoder) -> DataFrame:
-    return sentence_queries(common_subjects(dump).withColumn("sentence", F.col("subject")), encoder)
+def _subject_lists(dump: DataFrame, *fields: str) -> DataFrame:
+    return with_fields(dump, "subjects", *fields).select(*fields, distinct_subjects().alias("listed"))
+
+
+def _common_subjects(lists: DataFrame, encoder: TextEncoder) -> DataFrame:
+    """As queries, the subjects that are on at least ``COMMON_PERCENT`` of the lists."""
+    # Every list also counts under a null subject, which gives the total in the same pass.
+    listed = F.explode(F.array_append("listed", None)).alias("subject")
+    counts, measured = materialize_measured(
+        lists.select(listed).groupBy("subject").count(), "subjects", lists=F.max("count")
+    )
+    common = counts.dropna().where(F.col("count") * 100 >= COMMON_PERCENT * (measured["lists"] or 0))
+    return sentence_queries(common.select("subject", F.col("subject").alias("sentence")), encoder)

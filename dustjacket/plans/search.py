@@ -12,8 +12,14 @@ from dustjacket.functions.json_text import plain_description
 from dustjacket.functions.vectors import DIMENSION, cosine
 from dustjacket.kernels.metrics import SQUARED_DISTANCE, MeanOfTwoCosines
 from dustjacket.operators.image_encoder import ImageEncoder, embed_pictures
-from dustjacket.operators.neighbours import as_corpus, as_queries, nearest, within
-from dustjacket.operators.skew import lookup_join
+from dustjacket.operators.joins import lookup_join
+from dustjacket.operators.neighbours import (
+    as_queries,
+    nearest,
+    query_keys,
+    searchable,
+    within,
+)
 from dustjacket.operators.text_encoder import TextEncoder
 
 # One book listed under several ISBNs shows up as rows of one title and one score.
@@ -50,20 +56,20 @@ def search_covers(
 
     Copies are merged before anything is skipped, so they take up no places.
     """
-    candidates = as_corpus(corpus, "cover_id", *columns)
+    candidates = searchable(corpus, "cover_id", *columns)
     found = nearest(queries, candidates, hits, skip=skip, distinct=COPIES if merge_copies else ())
     return found.withColumnRenamed("score", "cos_sim")
 
 
 def closest_covers(queries: DataFrame, corpus: DataFrame, hits: int = 3) -> DataFrame:
     """The covers truly nearest to each query by ``sq_distance``, copies included."""
-    found = nearest(queries, as_corpus(corpus, "cover_id", "title"), hits, SQUARED_DISTANCE)
+    found = nearest(queries, searchable(corpus, "cover_id", "title"), hits, SQUARED_DISTANCE)
     return found.withColumnRenamed("score", "sq_distance")
 
 
 def alike_covers(queries: DataFrame, corpus: DataFrame, min_cosine: float = 0.65) -> DataFrame:
     """Every pair of a query and a cover whose ``cos_sim`` is at least ``min_cosine``."""
-    pairs = within(queries, as_corpus(corpus, "cover_id", "title"), min_cosine)
+    pairs = within(queries, searchable(corpus, "cover_id", "title"), min_cosine)
     return pairs.withColumnRenamed("score", "cos_sim")
 
 
@@ -74,7 +80,7 @@ def search_editions(
     keys = editions.select("edition_key").dropna().distinct()
     covers = corpus.select("edition_key", "cover_id", "title", "image_embedding")
     covers = lookup_join(covers, keys, "edition_key", "left_semi")
-    candidates = as_corpus(covers, "edition_key", "cover_id", "title")
+    candidates = searchable(covers, "edition_key", "cover_id", "title")
     found = nearest(queries, candidates, hits, distinct=["edition_key"])
     return found.withColumnRenamed("score", "cos_sim")
 
@@ -86,8 +92,8 @@ def search_covers_and_descriptions(
 
     A book whose description has no vector is ranked by its cover alone.
     """
-    keys = [name for name in queries.columns if name != "query_vector"]
-    covers = as_corpus(corpus, "cover_id", "title", "description")
+    keys = query_keys(queries)
+    covers = searchable(corpus, "cover_id", "title", "description")
     books = encoder.embed(covers, plain_description("description"), "text_vector").select(
         "cover_id",
         "title",
@@ -99,7 +105,7 @@ def search_covers_and_descriptions(
     def with_half(start: int) -> Column:
         return cosine("query_vector", F.slice("vector", start, DIMENSION))
 
-    return found.join(queries, keys).select(
+    return found.join(queries.hint("merge"), keys).select(
         *keys,
         "rank",
         "cover_id",

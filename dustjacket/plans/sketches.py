@@ -15,6 +15,7 @@ from dustjacket.operators.editions import (
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
+_MERGING_TASKS = 512
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -73,9 +74,15 @@ def frequent_subjects(dump: DataFrame, min_share: float = 0.001) -> DataFrame:
     occurrences = with_fields(dump, "subjects").select(
         F.explode(F.array_compact(json_list("subjects"))).alias("subject")
     )
-    summary = occurrences.agg(
-        F.expr(f"approx_top_k(subject, {reportable}, {counters})").alias("leaders"),
-        F.count("*").alias("total"),
+    # Sketches are merged in two stages, so that no task receives those of all the others.
+    merged = occurrences.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
+        F.expr(f"approx_top_k_accumulate(subject, {counters})").alias("sketch"),
+        F.count("*").alias("occurrences"),
+    )
+    combined = f"approx_top_k_combine(sketch, {counters})"
+    summary = merged.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate({combined}, {reportable})").alias("leaders"),
+        F.sum("occurrences").alias("total"),
     )
     leaders = summary.select(F.inline("leaders").alias("subject", "estimate"), "total")
     return leaders.where(F.col("estimate") >= 0.75 * min_share * F.col("total"))

@@ -3,3 +3,15 @@
 Whatever a job stores goes to a new folder in the shared scratch space. The ``*_sql`` modules state
 the same results in DuckDB's SQL, where SQL can, and the tests compare the two.
 """
+
+AREAS = (
+    "catalog",
+    "covers",
+    "corpus",
+    "search",
+    "index",
+    "learning",
+    "streams",
+    "edition_steps",
+    "vector_steps",
+)

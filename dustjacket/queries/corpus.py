@@ -7,7 +7,6 @@ from dustjacket.plans import corpus, quality
 from dustjacket.queries import inputs
 from dustjacket.sources.scratch import scratch_path
 from dustjacket.sources.stored import StoredTable
-from dustjacket.sources.tables import read_table
 
 
 def build_search_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,9 +35,9 @@ def dedup_search_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_cover_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """One vector per edition and ISBN, after merging the export into the stored corpus."""
     store = corpus.PairStore(spark, scratch_path(spark, "pairs"))
-    store.load_corpus(inputs.corpus(spark, folder))
-    store.merge_export(read_table(spark, folder, "embedding_export"))
-    return store.vectors.read().select(
+    store.merge_corpus(inputs.corpus(spark, folder))
+    store.merge_export(inputs.export(spark, folder))
+    return store.vectors().select(
         *corpus.PAIR, "action", "cover_id", "export_id", "title", norm("image_embedding").alias("norm")
     )
 

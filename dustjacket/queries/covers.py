@@ -72,7 +72,7 @@ def resume_cover_embedding(spark: SparkSession, folder: str) -> DataFrame:
     editions, source = inputs.selected(spark, folder), inputs.responses(spark, folder)
     encoder, path = inputs.image_encoder(spark, folder), scratch_path(spark, "embedded-covers")
     covers.embed_in_chunks(editions, source, encoder, StoredTable(spark, path), 2, stop_after=1)
-    return covers.embed_in_chunks(editions, source, encoder, StoredTable(spark, path), 2)
+    return covers.embed_in_chunks(editions, source, encoder, StoredTable(spark, path), 1)
 
 
 def sql_cover_functions(spark: SparkSession, folder: str) -> DataFrame:

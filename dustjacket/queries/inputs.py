@@ -18,7 +18,7 @@ from dustjacket.sources.vector_files import with_parsed_vectors
 
 
 def dump(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "edition_dump", spread=True)
+    return read_table(spark, folder, "edition_dump")
 
 
 def changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +33,12 @@ def responses(spark: SparkSession, folder: str) -> ResponseLog:
     return ResponseLog(read_table(spark, folder, "cover_responses"))
 
 
+def export(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "embedding_export", spread=True)
+
+
 def exported_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    return with_parsed_vectors(read_table(spark, folder, "embedding_export"))
+    return with_parsed_vectors(export(spark, folder))
 
 
 def dump_from_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,9 +50,9 @@ def dump_from_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """The embedding export in the form it is handed over in: written as CSV and read from it."""
-    export, path = read_table(spark, folder, "embedding_export"), scratch_path(spark, "export")
-    write_csv(export, path)
-    return read_csv(spark, path, export.schema)
+    rows, path = export(spark, folder), scratch_path(spark, "export")
+    write_csv(rows, path)
+    return read_csv(spark, path, rows.schema)
 
 
 def selected(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from dustjacket.functions.vectors import cosine, is_valid_vector, norm, squared_distance
 from dustjacket.kernels.metrics import SQUARED_DISTANCE
 from dustjacket.operators.ivf import Cells
+from dustjacket.operators.joins import lookup_join
 from dustjacket.operators.neighbours import as_corpus, in_rank_order, title_listing, within
 from dustjacket.operators.pictures import decode_pictures, inspect_pictures, is_usable
 from dustjacket.operators.ranking import first_per_key, last_per_key
-from dustjacket.operators.skew import lookup_join
 from dustjacket.plans import indexing, search
 from dustjacket.plans.corpus import PAIR
 from dustjacket.plans.covers import export_covers
@@ -70,7 +70,7 @@ def vectors_through_text(spark: SparkSession, folder: str) -> DataFrame:
 def export_as_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV export opened as a corpus; ``norm`` is null where the text is no valid vector."""
     path = scratch_path(spark, "export")
-    write_csv(read_table(spark, folder, "embedding_export"), path)
+    write_csv(inputs.export(spark, folder), path)
     corpus = read_corpus(spark, path, "csv")
     return corpus.select("cover_id", "title", "image_url", norm("image_embedding").alias("norm"))
 

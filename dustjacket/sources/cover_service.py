@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dustjacket.kernels.arrays import pieces
+from dustjacket.operators.joins import likely_matching
 from dustjacket.operators.ranking import last_per_key
 
 RESPONSE_ORDER = ("fetched_at", "response_id")
@@ -30,6 +31,7 @@ class CoverSource(Protocol):
         """Add ``http_status``, ``body`` and ``error`` to rows with distinct ``image_url`` values.
 
         Every row comes back. ``error`` is null whenever there is a body, whatever the status.
+        The rows may be read more than once, so pass rows that are cheap to read.
         """
 
 
@@ -46,7 +48,8 @@ class ResponseLog:
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """As for any source; ``response_id`` is added too, null for a URL never fetched."""
-        answered = urls.join(self.latest(), "image_url", "left")
+        relevant = ResponseLog(likely_matching(self.responses, urls, "image_url"))
+        answered = urls.join(relevant.latest().hint("merge"), "image_url", "left")
         return answered.withColumn("error", F.when(F.col("body").isNull(), "no_answer"))
 
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 _FORMAT = {
     "header": True,
     "escape": '"',
+    # Left unset, this would be the NUL character, which then vanishes from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

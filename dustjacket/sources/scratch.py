@@ -36,6 +36,14 @@ def materialize_measured(
     return materialize(observed, purpose), observation.get
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Spark's own rows, which is faster for vectors that are read whole."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

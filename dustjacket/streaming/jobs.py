@@ -1,14 +1,10 @@
 """The streaming jobs. None has a watermark: a row counts however late it comes.
 
-Jobs that drop repeated deliveries keep every id they have seen in Spark's state store. Run them
-with the RocksDB state store, which the command line sets, so that the ids stay off the heap.
+For the same reason, the jobs that drop repeated deliveries keep every id they have seen.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from dustjacket.functions.columns import fingerprint
 from dustjacket.functions.text import mentions
@@ -21,30 +17,19 @@ from dustjacket.operators.editions import (
     with_fields,
 )
 from dustjacket.operators.image_encoder import ImageEncoder, embed_pictures
+from dustjacket.operators.joins import lookup_join
 from dustjacket.operators.neighbours import in_rank_order, title_listing
 from dustjacket.operators.pictures import is_usable
 from dustjacket.operators.ranking import first_per_key, top_k
-from dustjacket.operators.skew import lookup_join
 from dustjacket.operators.text_encoder import TextEncoder
 from dustjacket.operators.versions import is_edition, version_fault
 from dustjacket.plans.search import asks_by_text, closest_covers, search_covers, sentence_queries
 from dustjacket.sources.cover_service import FIRST_SERVER_ERROR, RESPONSE_ORDER, THROTTLED
-from dustjacket.streaming.sinks import Sink, SummarySink, UpsertSink
+from dustjacket.streaming.sinks import Sink, StreamJob, SummarySink, UpsertSink
 
 _NOT_FOUND = 404
 
 
-class StreamJob(NamedTuple):
-    """A stream wired to its sink. Give ``writer`` a trigger and start it, or call ``catch_up``."""
-
-    writer: DataStreamWriter
-    sink: Sink
-
-    def catch_up(self) -> None:
-        """Go on from the saved progress, process everything that has arrived, and stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
-
-
 def year_counts(dump: DataFrame, path: str) -> StreamJob:
     """Keep the number of English ``editions`` per year, and of ``fiction`` among them."""
     counts = (
@@ -53,7 +38,7 @@ def year_counts(dump: DataFrame, path: str) -> StreamJob:
         .agg(F.count("*").alias("editions"), F.count_if(mentions("subjects", "fiction")).alias("fiction"))
     )
     sink = UpsertSink(dump.sparkSession, path, ["year"], ["editions"])
-    return StreamJob(sink.writer(counts, "update"), sink)
+    return StreamJob(sink, counts, "update")
 
 
 def embedding_queue(changes: DataFrame, path: str, criteria: Criteria = RECENT_FICTION) -> StreamJob:
@@ -62,7 +47,7 @@ def embedding_queue(changes: DataFrame, path: str, criteria: Criteria = RECENT_F
         "change_id", "record_key", "revision", "title", "number_of_pages", "year"
     )
     sink = Sink(changes.sparkSession, path)
-    return StreamJob(sink.writer(passing.dropDuplicates(["change_id"])), sink)
+    return StreamJob(sink, passing.dropDuplicates(["change_id"]))
 
 
 def edition_states(changes: DataFrame, path: str) -> StreamJob:
@@ -76,7 +61,7 @@ def edition_states(changes: DataFrame, path: str) -> StreamJob:
         .select("record_key", "change_id", "revision", is_edition().alias("live"), "title")
     )
     sink = UpsertSink(changes.sparkSession, path, ["record_key"], ["revision", "change_id"])
-    return StreamJob(sink.writer(states), sink)
+    return StreamJob(sink, states)
 
 
 def cover_vectors(responses: DataFrame, path: str, encoder: ImageEncoder) -> StreamJob:
@@ -87,7 +72,7 @@ def cover_vectors(responses: DataFrame, path: str, encoder: ImageEncoder) -> Str
         .select("image_url", *RESPONSE_ORDER, "image_embedding")
     )
     sink = UpsertSink(responses.sparkSession, path, ["image_url"], RESPONSE_ORDER)
-    return StreamJob(sink.writer(vectors), sink)
+    return StreamJob(sink, vectors)
 
 
 def fetch_health(responses: DataFrame, path: str) -> StreamJob:
@@ -113,7 +98,7 @@ def fetch_health(responses: DataFrame, path: str) -> StreamJob:
         )
     )
     sink = UpsertSink(responses.sparkSession, path, ["fetch_day", "fetch_hour"], ["responses"])
-    return StreamJob(sink.writer(hours, "update"), sink)
+    return StreamJob(sink, hours, "update")
 
 
 def saved_searches(covers: DataFrame, path: str, queries: DataFrame, hits: int = 15) -> StreamJob:
@@ -131,7 +116,7 @@ def saved_searches(covers: DataFrame, path: str, queries: DataFrame, hits: int =
         return search_covers(queries, batch, hits, skip=0, columns=("title",))
 
     sink = SummarySink(covers.sparkSession, path, best)
-    return StreamJob(sink.writer(covers, per_batch=search), sink)
+    return StreamJob(sink, covers, per_batch=search)
 
 
 def text_answers(
@@ -155,4 +140,4 @@ def text_answers(
         "request_id", "query_text", fingerprint("query_text").alias("question")
     )
     sink = Sink(requests.sparkSession, path)
-    return StreamJob(sink.writer(asked.dropDuplicates(["request_id"]), per_batch=answer), sink)
+    return StreamJob(sink, asked.dropDuplicates(["request_id"]), per_batch=answer)

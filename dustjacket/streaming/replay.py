@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dustjacket.sources.dump_files import stream_dump, write_dump
 from dustjacket.sources.folders import Folder
 from dustjacket.sources.scratch import scratch_path
-from dustjacket.streaming.jobs import StreamJob
+from dustjacket.streaming.sinks import StreamJob
 
 DELIVERIES = 3
 

@@ -4,49 +4,39 @@ Spark saves which input belongs to each micro-batch and replays a batch that did
 write here is labelled with the batch number, so a replayed batch is recognised and skipped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from dustjacket.operators.ranking import last_per_key
 from dustjacket.sources.stored import StoredTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# State that only grows belongs on the executors' disks, and only its changes on shared storage.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class Sink:
-    """A table and the saved progress of the stream that feeds it, side by side below one path."""
+    """Appends every batch to a table. The stream's progress is saved beside that table."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, f"{path}/table")
-        self._progress = f"{path}/progress"
-
-    def writer(
-        self, stream: DataFrame, output_mode: str = "append", per_batch: Transform | None = None
-    ) -> DataStreamWriter:
-        """A writer that still needs a trigger and a start. ``per_batch`` runs on each micro-batch."""
-
-        def on_batch(batch: DataFrame, number: int) -> None:
-            label = f"batch-{number}"
-            if self.table.has(label):
-                # Stateful steps only save their state when the batch is actually computed.
-                batch.write.format("noop").mode("append").save()
-                return
-            batch.persist()
-            try:
-                self._store(per_batch(batch) if per_batch else batch, label)
-            finally:
-                batch.unpersist()
-
-        writer = stream.writeStream.option("checkpointLocation", self._progress)
-        return writer.outputMode(output_mode).foreachBatch(on_batch)
+        self.progress = f"{path}/progress"
 
     def read(self) -> DataFrame:
         """The result so far."""
         return self.table.read()
 
-    def _store(self, rows: DataFrame, label: str) -> None:
+    def store(self, rows: DataFrame, label: str) -> None:
         self.table.append(rows, label)
 
 
@@ -71,7 +61,7 @@ class UpsertSink(Sink):
     def read(self) -> DataFrame:
         return last_per_key(self.table.read(), self._keys, self._order)
 
-    def _store(self, rows: DataFrame, label: str) -> None:
+    def store(self, rows: DataFrame, label: str) -> None:
         if len(self.table.versions()) < self._merge_every:
             self.table.append(last_per_key(rows, self._keys, self._order), label)
         else:
@@ -87,6 +77,52 @@ class SummarySink(Sink):
         super().__init__(spark, path)
         self._combine = combine
 
-    def _store(self, rows: DataFrame, label: str) -> None:
+    def store(self, rows: DataFrame, label: str) -> None:
         self.table.discard_superseded()
         self.table.replace(self._combine(self.table.together_with(rows)), label)
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream wired to its sink. ``per_batch`` is batch work to do on each micro-batch first."""
+
+    sink: Sink
+    stream: DataFrame
+    output_mode: str = "append"
+    per_batch: Transform | None = None
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Go on from the saved progress, under a trigger as ``DataStreamWriter`` takes it."""
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        with _unless_set(self.stream.sparkSession, _STATE_DEFAULTS):
+            return writer.trigger(**trigger).start(checkpointLocation=self.sink.progress)
+
+    def catch_up(self) -> None:
+        """Process everything that has arrived, and stop."""
+        self.start(availableNow=True).awaitTermination()
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        label = f"batch-{number}"
+        if self.sink.table.has(label):
+            # Stateful steps only save their state when the batch is actually computed.
+            batch.write.format("noop").mode("append").save()
+        elif self.per_batch:
+            try:
+                self.sink.store(self.per_batch(batch.persist()), label)
+            finally:
+                batch.unpersist()
+        else:
+            self.sink.store(batch, label)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, just long enough for a stream to copy them."""
+    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)

@@ -91,9 +91,7 @@ class Tables:
         return pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
 
     def sql(self, statement: str) -> list[dict]:
-        result = run_sql(self.folder, statement)
-        names = [column[0] for column in result.description]
-        return [dict(zip(names, row)) for row in result.fetchall()]
+        return run_sql(self.folder, statement).to_pylist()
 
     @cached_property
     def editions(self) -> list[dict]:

@@ -2,20 +2,22 @@
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dustjacket.sources.tables import SCHEMAS
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    return [tuple(row.values()) for row in result.toArrow().to_pylist()]
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-    return connection.execute(sql)
+def run_sql(folder: str, sql: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | list[tuple], expected, tolerance: float = 1e-9) -> None:

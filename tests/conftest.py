@@ -48,3 +48,18 @@ def folder(request) -> str:
 @pytest.fixture(scope="session")
 def tables(folder) -> Tables:
     return Tables(folder)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings until the end of the test."""
+    changed = []
+
+    def change(values: dict) -> None:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)

@@ -1,26 +1,23 @@
 """Every query that has a SQL statement of the same name gives that statement's rows."""
 
-import inspect
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from dustjacket.cli import named_queries
 from tests.comparing import assert_same_rows, run_sql
 
-AREAS = ("catalog", "corpus", "covers", "edition_steps", "index", "search", "streams", "vector_steps")
-
 
 def stated_queries():
-    for area in AREAS:
-        statements = vars(import_module(f"dustjacket.queries.{area}_sql"))
-        module = import_module(f"dustjacket.queries.{area}")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
+    for name, query in named_queries().items():
+        statements = f"{query.__module__}_sql"
+        if find_spec(statements) and (sql := getattr(import_module(statements), name.upper(), None)):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
 def test_query_matches_its_sql(spark, folder, query, sql):
     result, expected = query(spark, folder), run_sql(folder, sql)
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result, expected.fetchall())
+    assert result.columns == expected.column_names
+    assert_same_rows(result, rows_of(expected))
