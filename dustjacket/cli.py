@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dustjacket.functions.isbn import COVER_URL
 from dustjacket.operators.collection import VectorCollection
@@ -87,7 +86,7 @@ def search_sentences(spark: SparkSession, args: Arguments) -> None:
 
 def search_pictures(spark: SparkSession, args: Arguments) -> None:
     """Search a corpus exactly, by picture."""
-    files = spark.read.load(args.pictures, "binaryFile").select("path", F.col("content").alias("body"))
+    files = spark.read.load(args.pictures, "binaryFile").selectExpr("path", "content AS body")
     _show_covers(spark, args, search.picture_queries(files, _image_encoder(spark, args)))
 
 
@@ -140,7 +139,8 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     if table == "edition_dump":
         arriving = stream_dump(spark, args.inbox)
     else:
-        arriving = spark.readStream.schema(SCHEMAS[table]).parquet(args.inbox, recursiveFileLookup=True)
+        reader = spark.readStream.schema(SCHEMAS[table])
+        arriving = reader.parquet(args.inbox, recursiveFileLookup=True)
     job = make_job(arriving, args.work)
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
@@ -206,7 +206,7 @@ _OPTIONS = {
     "--hits": {"type": int, "default": 15},
     "--skip": {"type": int, "default": 1, "help": "how many of the best matches to pass over"},
     "--probes": {"type": int, "default": DEFAULT_PROBES, "help": "index cells to search"},
-    "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '1 minute'; else catch up and stop"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, such as every '1 minute'"},
     "--save": {"metavar": "FOLDER", "help": "write the result as Parquet instead of showing it"},
 }
 _CRITERIA = "--no-header --language --require --exclude --min-pages --min-year"
@@ -277,5 +277,6 @@ def _sentences(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _show_covers(spark: SparkSession, args: Arguments, queries: DataFrame) -> None:
     stored = read_corpus(spark, args.corpus, args.format)
-    found = search.search_covers(queries, stored, args.hits, args.skip, columns=("title", "image_url"))
+    shown = ("title", "image_url")
+    found = search.search_covers(queries, stored, args.hits, args.skip, columns=shown)
     found.orderBy(found.columns[0], "rank").show(_SHOWN_ROWS, truncate=False)

@@ -31,11 +31,11 @@ def value_codes(values: ArrowColumn) -> np.ndarray:
     return np.asarray(values.dictionary_encode(null_encoding="encode").indices)
 
 
-def row_codes(matrix: np.ndarray) -> np.ndarray:
-    """``value_codes`` for the rows of a matrix."""
+def rows_as_bytes(matrix: np.ndarray) -> pa.FixedSizeBinaryArray:
+    """The bytes of each row of a matrix as one value, without copying them."""
     data = pa.py_buffer(np.ascontiguousarray(matrix))
     row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
-    return value_codes(pa.Array.from_buffers(row_type, len(matrix), [None, data]))
+    return pa.Array.from_buffers(row_type, len(matrix), [None, data])
 
 
 def occurrence(*keys: np.ndarray) -> np.ndarray:

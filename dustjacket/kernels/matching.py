@@ -14,7 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dustjacket.kernels.arrays import occurrence, pieces, row_codes, spans, to_matrix, value_codes
+from dustjacket.kernels.arrays import (
+    occurrence,
+    pieces,
+    rows_as_bytes,
+    spans,
+    to_matrix,
+    value_codes,
+)
 from dustjacket.kernels.metrics import SLACK, SQUARED_DISTANCE, Metric, squared_lengths
 
 ROWS_AT_ONCE = 2048
@@ -85,7 +92,7 @@ class BestMatches:
         self, rows: pa.RecordBatch, matrix: np.ndarray, finite: np.ndarray, wanted: int
     ) -> np.ndarray:
         """The finite rows in tie order, less the copies of a vector that earlier copies beat."""
-        copy_of, order = row_codes(matrix), self._tie_order(rows)
+        copy_of, order = value_codes(rows_as_bytes(matrix)), self._tie_order(rows)
         kept = order[np.isin(order, finite)]
         if self.distinct:
             groups = [group[kept] for group in self._groups(rows)]

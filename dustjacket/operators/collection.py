@@ -91,11 +91,7 @@ class VectorCollection:
         refusal = F.raise_error(F.concat(F.lit(f"Refused by {self.name}: "), self.verdict()))
         new_id = F.when(self.verdict() == LOADED, F.monotonically_increasing_id() + first_id)
         numbered = rows.withColumn("id", new_id.otherwise(refusal))
-        self._table.append(
-            numbered.select(
-                *(F.col(field.name).alias(field.name, metadata=field.metadata) for field in stored.schema)
-            )
-        )
+        self._table.append(numbered.to(stored.schema))
 
     def search(
         self,
@@ -128,7 +124,8 @@ class VectorCollection:
         """Remove the dropped files that this object wrote, and name those of earlier runs."""
         while self._own_indexes:
             self._own_indexes.pop().remove()
-        indexes = [f"{self._indexes}/{name}" for name in Folder(self.spark, self._indexes).children()]
+        names = Folder(self.spark, self._indexes).children()
+        indexes = [f"{self._indexes}/{name}" for name in names]
         for folder in self._table.discard_superseded() + indexes:
             log.info("%s is no longer part of collection %s and can be deleted", folder, self.name)
 

@@ -11,7 +11,7 @@ BLOCK_ITEMS = 64
 
 
 def frequent_pairs(baskets: DataFrame, min_count: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """Pairs ``first`` < ``second`` found ``together`` in ``min_count`` baskets or more, and ``lift``.
+    """Pairs ``first`` < ``second`` ``together`` in ``min_count`` baskets or more, with ``lift``.
 
     ``items`` holds each basket's distinct items. Nothing is capped; the work is kept down exactly:
 

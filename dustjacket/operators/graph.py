@@ -100,7 +100,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one task's links by a link from each node to the least one that they connect it to."""
+    """Replace one task's links by a link from each node to the least one they connect it to."""
     held = list(batches)
     if not held:
         return

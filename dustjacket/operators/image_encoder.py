@@ -71,7 +71,9 @@ def embed_pictures(
     return map_pictures(rows, describe, f"outcome string, {output} array<float>")
 
 
-def encode_pictures(pictures: Iterator[Decoded], encoder: ImageEncoder) -> tuple[pa.Array, pa.Array]:
+def encode_pictures(
+    pictures: Iterator[Decoded], encoder: ImageEncoder
+) -> tuple[pa.Array, pa.Array]:
     """Within a task: the outcome and the vector or null of each picture, encoded in batches."""
     outcomes, waiting, vectors = [], [], []
     for outcome, pixels in pictures:

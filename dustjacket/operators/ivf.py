@@ -88,7 +88,7 @@ class Cells:
             cells, points = shared.value, to_matrix(vectors).astype(np.float64)
             centroids = np.asarray(pc.list_flatten(cells["centroid"])).reshape(-1, points.shape[1])
             orders = [
-                SQUARED_DISTANCE.floor(points[span], centroids).argsort()[:, :count].astype(np.int32)
+                _nearest_first(points[span], centroids, count)
                 for span in spans(len(points), _VECTORS_AT_ONCE)
             ]
             chosen = np.concatenate(orders)
@@ -187,6 +187,10 @@ class IvfIndex:
         self._vectors.append(arranged, label, partition_by=["shelf"] if self.cells else [])
 
 
+def _nearest_first(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
+    return SQUARED_DISTANCE.floor(points, centroids).argsort()[:, :count].astype(np.int32)
+
+
 def _shelve(sizes: np.ndarray, shelf_rows: int) -> np.ndarray:
     shelves, shelf, filled = [], 0, 0
     for size in sizes:

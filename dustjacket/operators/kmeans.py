@@ -33,7 +33,9 @@ class Clustering(NamedTuple):
     cost: float
 
 
-def cluster(rows: DataFrame, max_cells: int = DEFAULT_CELLS, tolerance: float = 0.009) -> Clustering:
+def cluster(
+    rows: DataFrame, max_cells: int = DEFAULT_CELLS, tolerance: float = 0.009
+) -> Clustering:
     """Cluster the ``vector`` column until a further step would gain less than ``tolerance``.
 
     There is a cell for every ten distinct vectors, up to ``max_cells``. No cell is empty, and

@@ -21,7 +21,9 @@ from dustjacket.operators.ranking import first_per_key, top_k
 _STEERING = ("query_vector", "cells", "shelves", "unlike", "mark_vector", "mark_id")
 
 
-def as_corpus(rows: DataFrame, *columns: str | Column, vector: str = "image_embedding") -> DataFrame:
+def as_corpus(
+    rows: DataFrame, *columns: str | Column, vector: str = "image_embedding"
+) -> DataFrame:
     """The rows that have a valid vector, as a corpus that carries the given columns."""
     return rows.where(is_valid_vector(vector)).select(*columns, F.col(vector).alias("vector"))
 

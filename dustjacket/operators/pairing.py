@@ -98,10 +98,10 @@ def _needed(corpus: DataFrame, queries: pa.Table) -> DataFrame:
 def _in_tiles(
     queries: DataFrame, corpus: DataFrame, run: Callable, schema: StructType, block_rows: int
 ) -> DataFrame:
-    if "shelf" in corpus.columns:
-        queries = queries.withColumn("shelf", F.explode(F.array_distinct("shelves"))).drop("shelves")
-    else:
-        queries, corpus = queries.withColumn("shelf", F.lit(0)), corpus.withColumn("shelf", F.lit(0))
+    if "shelf" not in corpus.columns:
+        queries = queries.withColumn("shelves", F.lit([0]))
+        corpus = corpus.withColumn("shelf", F.lit(0))
+    queries = queries.withColumn("shelf", F.explode(F.array_distinct("shelves"))).drop("shelves")
 
     def count_blocks(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("shelf").agg(F.ceil(F.count("*") / block_rows).alias(f"{name}_blocks"))

@@ -90,7 +90,7 @@ class PretrainedEncoder:
 def encode_in_windows(
     texts: list[str | None], tokenizer, network: Callable[[np.ndarray], np.ndarray]
 ) -> pa.StructArray:
-    """Within a task: each text's token count, and the mean of its windows' vectors by their tokens."""
+    """Within a task: each text's token count, and its windows' vectors averaged by token count."""
     tokenizer.no_padding()
     tokenizer.enable_truncation(CONTEXT_TOKENS)
     n_tokens = np.zeros(len(texts), np.int32)
@@ -127,5 +127,6 @@ def _bicubic_weights(length: int, side: int) -> np.ndarray:
     centres = (length - side) / 2 + (np.arange(INPUT_SIDE) + 0.5) * scale
     # When shrinking, the kernel widens so that every source pixel counts.
     x = np.abs(np.arange(length) + 0.5 - centres[:, None]) / max(scale, 1)
-    weights = np.select([x < 1, x < 2], [(1.5 * x - 2.5) * x * x + 1, ((2.5 - 0.5 * x) * x - 4) * x + 2])
+    near, far = np.polyval([1.5, -2.5, 0, 1], x), np.polyval([-0.5, 2.5, -4, 2], x)
+    weights = np.select([x < 1, x < 2], [near, far])
     return (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)

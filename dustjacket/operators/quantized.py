@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dustjacket.functions.vectors import squared_distance
-from dustjacket.kernels.arrays import pieces, spans, to_matrix
+from dustjacket.kernels.arrays import pieces, rows_as_bytes, spans, to_matrix
 from dustjacket.kernels.matching import QUERIES_AT_ONCE, ROWS_AT_ONCE, positions_where, take
 from dustjacket.kernels.metrics import SLACK, SQUARED_DISTANCE, squared_lengths
 from dustjacket.operators.joins import broadcast_if_small, lookup_join
@@ -106,8 +106,7 @@ def _encode(vectors: np.ndarray) -> pa.Array:
     header = np.c_[lowest, step, squared_lengths(lowest + step * levels - vectors)]
     planes = [np.packbits(levels & (1 << bit), axis=1) for bit in range(_BITS)]
     codes = np.hstack([np.ascontiguousarray(header, "<f8").view(np.uint8), *planes])
-    fixed = pa.Array.from_buffers(pa.binary(codes.shape[1]), len(codes), [None, pa.py_buffer(codes)])
-    return fixed.cast(pa.binary())
+    return rows_as_bytes(codes).cast(pa.binary())
 
 
 def _decode(codes: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -52,7 +52,7 @@ def similar_rows(
         "point", F.col("vector").alias("query_vector"), F.col("label").alias("unlike"), "cells"
     )
     # A question rules out one label, so the first k + 1 points of a vector always leave it enough.
-    candidates = top_k(points, ["hash"], ["id"], k + 1).select("id", "ids", "label", "vector", "cells")
+    candidates = top_k(points, ["hash"], ["id"], k + 1).drop("point", "hash", "rank")
     hits, measured = materialize_measured(
         _answer(_probing(questions, shelves), _shelved(candidates, shelves), k, BOTH_LARGE),
         "hits",
@@ -89,7 +89,8 @@ def _descend(points: DataFrame, share: float, probes: int, shelves: int) -> Data
     leaders = points.where(hash_below("hash", share)).select("hash", "vector", *cells)
     leaders, pairing = leaders.dropDuplicates(["hash"]), SMALL_CORPUS
     if cells:
-        queries, leaders, pairing = _probing(queries, shelves), _shelved(leaders, shelves), BOTH_LARGE
+        queries, leaders = _probing(queries, shelves), _shelved(leaders, shelves)
+        pairing = BOTH_LARGE
     found = nearest(queries, leaders, probes, ties=["hash"], pairing=pairing)
     routes = materialize(found.groupBy("point").agg(in_rank_order("hash").alias("cells")), "routes")
     return checkpoint(points.drop("cells").join(routes, "point", "left"))

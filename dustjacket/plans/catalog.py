@@ -36,7 +36,10 @@ class ValidatedDump(NamedTuple):
 
 
 def validate_dump(dump: DataFrame, output: str) -> ValidatedDump:
-    """Store sound edition records and a quarantine that gives the first fault of every other line."""
+    """Store the sound edition records, and every other line in a quarantine with its first fault.
+
+    Repeated lines and keys are no fault.
+    """
     reason = (
         F.when(F.coalesce("record_key", F.lit("")) == "", "no_key")
         .when(revision_number("revision").isNull(), "bad_revision")

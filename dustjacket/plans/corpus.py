@@ -112,7 +112,7 @@ class PairStore:
         self._merge(with_parsed_vectors(export).withColumn("cover_id", F.lit(None).cast("bigint")))
 
     def vectors(self) -> DataFrame:
-        """The pairs. ``action`` says if the last merge ``inserted``, ``updated`` or ``kept`` each."""
+        """The pairs. ``action`` is what the last merge did: ``inserted``, ``updated``, ``kept``."""
         return split_parts(self._table.read()).accepted.drop("reason")
 
     def rejected(self) -> DataFrame:
@@ -127,6 +127,7 @@ class PairStore:
             *PAIR, F.lit("new").alias("action"), "cover_id", *content
         )
         is_new = F.col("action") == "new"
+        precedence = F.struct(is_new, "export_id", "cover_id")
         action = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated")
         # A rejected row competes with nothing but its own copies.
         copies = F.when(F.isnotnull("reason"), fingerprint("cover_id", *content))
@@ -136,7 +137,7 @@ class PairStore:
             .agg(
                 action.otherwise("kept").alias("action"),
                 F.max("cover_id").alias("cover_id"),
-                F.max_by(F.struct(*content), F.struct(is_new, "export_id", "cover_id")).alias("winner"),
+                F.max_by(F.struct(*content), precedence).alias("winner"),
             )
             .select(*PAIR, "action", "cover_id", "winner.*", PART)
         )
@@ -144,7 +145,7 @@ class PairStore:
 
 
 def prune_stale(corpus: StoredTable, dump: DataFrame, changes: DataFrame) -> DataFrame:
-    """Delete the rows whose edition or ISBN has left the catalog, and return them with a ``reason``.
+    """Delete the rows whose edition or ISBN has left the catalog; return them with a ``reason``.
 
     That is ``unknown_edition``, ``withdrawn`` or ``isbn_gone``.
     """
@@ -170,14 +171,19 @@ def prune_stale(corpus: StoredTable, dump: DataFrame, changes: DataFrame) -> Dat
     return stale
 
 
-def reembed(corpus: DataFrame, source: CoverSource, encoder: ImageEncoder, output: str) -> DataFrame:
+def reembed(
+    corpus: DataFrame, source: CoverSource, encoder: ImageEncoder, output: str
+) -> DataFrame:
     """Store a new corpus under another image model, and report how far each vector moved.
 
     Rows without a usable picture are left out of it and have the ``status`` ``no_picture``.
     """
     old = F.when(is_valid_vector("image_embedding"), F.col("image_embedding"))
     moved = with_cover_vectors(corpus, source, encoder, output="new").withColumns(
-        {"new_norm": F.sqrt(batched_squared_length("new")), "cos_old_new": batched_cosine(old, "new")}
+        {
+            "new_norm": F.sqrt(batched_squared_length("new")),
+            "cos_old_new": batched_cosine(old, "new"),
+        }
     )
     replaced = moved.withColumn("image_embedding", F.col("new"))
     stored = write_table(replaced.select(*corpus.columns, "new_norm", "cos_old_new"), output)

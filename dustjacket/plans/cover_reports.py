@@ -13,7 +13,7 @@ from dustjacket.operators.editions import (
     has_both_isbn_lists,
     with_fields,
 )
-from dustjacket.operators.joins import lookup_join
+from dustjacket.operators.joins import likely_matching, lookup_join
 from dustjacket.operators.pictures import inspect_pictures, is_usable
 from dustjacket.operators.ranking import last_per_key
 from dustjacket.sources.cover_service import (
@@ -26,10 +26,12 @@ from dustjacket.sources.cover_service import (
 from dustjacket.sources.scratch import materialize
 
 
-def coverage_by_year(editions: DataFrame, source: CoverSource, template: str = COVER_URL) -> DataFrame:
+def coverage_by_year(
+    editions: DataFrame, source: CoverSource, template: str = COVER_URL
+) -> DataFrame:
     """Per year, the ``selected`` editions by the first thing that keeps them from a vector.
 
-    That is ``no_isbn``, ``no_cover`` or having only ``one_list`` of ISBNs; the rest are ``embedded``.
+    That is ``no_isbn``, ``no_cover`` or only ``one_list`` of ISBNs; the rest are ``embedded``.
     """
     # Editions that are alike in everything that matters here are judged once.
     kinds = editions.groupBy(
@@ -73,7 +75,8 @@ def backlog(
     """
     pair = ["edition_key", "isbn_single"]
     embedded = corpus.where(is_valid_vector("image_embedding")).select(*pair).distinct()
-    listed = explode_isbns(editions, template=template).select(*pair, "image_url").dropna().distinct()
+    listings = explode_isbns(editions, template=template)
+    listed = listings.select(*pair, "image_url").dropna().distinct()
     waiting = materialize(listed.join(embedded, pair, "left_anti"), "waiting")
     status = F.col("http_status")
     state = (
@@ -111,6 +114,7 @@ def stock_pictures(
         .where(F.col("titles") >= min_titles),
         "shared",
     )
-    bodies = digested.select("body_sha256", "body").distinct().join(shared, "body_sha256", "left_semi")
+    candidates = likely_matching(digested.select("body_sha256", "body"), shared, "body_sha256")
+    bodies = candidates.distinct().join(shared, "body_sha256", "left_semi")
     sizes = inspect_pictures(bodies).where(is_usable()).select("body_sha256", "width", "height")
     return shared.join(sizes, "body_sha256")

@@ -57,7 +57,8 @@ def with_cover_vectors(
     The rows are read more than once.
     """
     fetched = source.fetch(rows.select("image_url").dropna().distinct())
-    vectors = embed_pictures(fetched, encoder, output).where(is_usable()).select("image_url", output)
+    usable = embed_pictures(fetched, encoder, output).where(is_usable())
+    vectors = usable.select("image_url", output)
     return lookup_join(rows, vectors, "image_url", "inner", holds_vectors=True)
 
 
@@ -78,7 +79,7 @@ def embed_covers(
 
 
 def export_covers(covers: DataFrame, output: str) -> DataFrame:
-    """Write covers as CSV with the vector in ``image_embedding_str``, and return what was written."""
+    """Write covers as CSV with the vector in ``image_embedding_str``, and read them back."""
     text = covers.withColumn("image_embedding_str", format_vector("image_embedding"))
     text = text.drop("image_embedding")
     write_csv(text, output)
@@ -113,7 +114,9 @@ def embed_in_chunks(
         urls = urls.join(finished.read(), "image_url", "left_anti")
         run_number += finished.read().agg(F.max("run_number")).first()[0] or 0
     position = F.xxhash64("image_url")
-    pending, measured = materialize_measured(urls, "pending", low=F.min(position), high=F.max(position))
+    pending, measured = materialize_measured(
+        urls, "pending", low=F.min(position), high=F.max(position)
+    )
     if measured["low"] is None and finished.exists():
         return finished.read()
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -48,7 +49,8 @@ def dump_to_search(
         return table.read()
 
     editions = stage("selection", lambda: selection(dump, criteria).distinct())
-    covers = stage("vectors", lambda: embed_covers(editions, source, image_encoder, template=template))
+    embed = partial(embed_covers, editions, source, image_encoder, template=template)
+    covers = stage("vectors", embed)
     found = nearest(
         sentence_queries(sentences, text_encoder),
         searchable(covers, *_COVER_IDENTITY),

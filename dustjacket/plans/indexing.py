@@ -92,7 +92,7 @@ def search_titles(
 
 
 def train_centroids(corpus: DataFrame, output: str, max_cells: int = DEFAULT_CELLS) -> DataFrame:
-    """Learn and store centroids; return them with each cell's size, spread and most typical cover."""
+    """Learn and store centroids, with each cell's size, spread and most typical cover."""
     rows = indexable(corpus)
     cells = Cells.learn(rows, max_cells)
     measured = cells.assign(rows).groupBy("cell").agg(
@@ -104,7 +104,7 @@ def train_centroids(corpus: DataFrame, output: str, max_cells: int = DEFAULT_CEL
 
 
 def cell_growth(index: IvfIndex, batch: str) -> DataFrame:
-    """Each centroid with the ``new_rows`` that one batch gave its cell and the ``old_rows`` beside."""
+    """Each centroid with the ``new_rows`` that one batch gave its cell, and its ``old_rows``."""
     is_new = F.col("batch") == batch
     counts = index.rows().groupBy("cell").agg(
         F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows")
@@ -134,7 +134,8 @@ def recall_curve(
         .groupBy(*per_level)
         .agg(in_rank_order("id").alias("ids"), in_rank_order("score").alias("distances"))
     )
-    truth = found.where(F.col("nprobe") == edges[-1]).select(*keys, F.col("distances").alias("truth"))
+    exhaustive = found.where(F.col("nprobe") == edges[-1])
+    truth = exhaustive.select(*keys, F.col("distances").alias("truth"))
     # There is one size for each cell, and an index has a bounded number of those.
     scanned = (
         rings.withColumn("cell", F.explode("cells"))
@@ -165,7 +166,9 @@ def write_codes(corpus: DataFrame, output: str) -> DataFrame:
     return write_table(indexable(corpus).select("id", quantize("vector").alias("code")), output)
 
 
-def search_compressed(queries: DataFrame, codes: DataFrame, corpus: DataFrame, hits: int = 3) -> DataFrame:
+def search_compressed(
+    queries: DataFrame, codes: DataFrame, corpus: DataFrame, hits: int = 3
+) -> DataFrame:
     """Near covers chosen from the stored codes, with their true ``sq_distance``."""
     vectors = corpus.select(F.col("cover_id").alias("id"), F.col("image_embedding").alias("vector"))
     return as_cover_hits(search_codes(queries, codes, vectors, hits))
@@ -174,7 +177,8 @@ def search_compressed(queries: DataFrame, codes: DataFrame, corpus: DataFrame, h
 def as_cover_hits(hits: DataFrame) -> DataFrame:
     """Hits among ``indexable`` rows, ending in ``rank``, ``cover_id`` and ``sq_distance``."""
     keys = [name for name in hits.columns if name not in ("rank", "id", "score")]
-    return hits.select(*keys, "rank", F.col("id").alias("cover_id"), F.col("score").alias("sq_distance"))
+    ordered = hits.select(*keys, "rank", "id", "score")
+    return ordered.withColumnsRenamed({"id": "cover_id", "score": "sq_distance"})
 
 
 def _rings(probing: DataFrame, edges: Sequence[int]) -> DataFrame:

@@ -7,30 +7,25 @@ of one book on one side.
 import logging
 from typing import NamedTuple
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustjacket.functions.batched import batched_cosine, batched_squared_length
 from dustjacket.functions.json_text import plain_description
 from dustjacket.functions.text import mentions
-from dustjacket.operators.editions import RECENT_FICTION, with_fields
+from dustjacket.operators.editions import with_fields
 from dustjacket.operators.joins import lookup_join
 from dustjacket.operators.linear import linear_discriminant, principal_components, ridge_regression
 from dustjacket.operators.moments import moments
+from dustjacket.operators.naive_bayes import hashed_words, score_documents
 from dustjacket.operators.neighbours import as_corpus
 from dustjacket.operators.text_encoder import TextEncoder
 from dustjacket.plans.quality import described_covers
-from dustjacket.sources.scratch import checkpoint, materialize_measured
+from dustjacket.sources.scratch import checkpoint, materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
-_WORD_BUCKETS = 1 << 16
-_UNDECIDED = 0.5
-
 
 class Scored(NamedTuple):
     """Rows with ``label``, ``split`` and ``score``, and the area under the ROC curve on test rows.
@@ -49,41 +44,29 @@ def fiction_from_covers(corpus: DataFrame, dump: DataFrame) -> Scored:
         .groupBy("edition_key")
         .agg(F.bool_or(mentions("subjects", "fiction")).alias("label"))
     )
-    covers = corpus.select("cover_id", "edition_key", "image_embedding")
-    labelled = lookup_join(covers, labels, "edition_key")
+    vectors = corpus.select("cover_id", "edition_key", "image_embedding")
+    labelled = lookup_join(vectors, labels, "edition_key")
     covers = checkpoint(as_corpus(labelled, "cover_id", "label", _labelled_split()))
-    train = covers.where(F.col("split") == "train")
-    fitted = moments(train.withColumn("target", F.array(F.col("label").cast("int"))), "vector", "target")
-    chance = F.lit(_UNDECIDED)
-    if fitted:
-        chance = 1 / (1 + F.exp(-linear_discriminant(fitted)("vector")[0]))
-    return _evaluated(covers.select("cover_id", "label", "split", chance.alias("score")))
+    train = covers.where(_is_in("train")).withColumn("target", F.array(F.col("label").cast("int")))
+    fitted = moments(train, "vector", "target")
+    log_odds = linear_discriminant(fitted)("vector")[0] if fitted else F.lit(0)
+    return _evaluated(covers.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("vector"))
 
 
 def audience_from_text(dump: DataFrame) -> Scored:
-    """Score every edition's chance of being for children, by naive Bayes on the words it uses."""
-    for_children = F.greatest(*(mentions("subjects", term) for term in RECENT_FICTION.excluded_terms))
-    text = F.lower(F.concat_ws(" ", "title", plain_description("description")))
-    # Hashing bounds both the model and the word set of an edition with very many lines.
-    bucket = F.when(F.col("word").isNotNull(), F.pmod(F.hash("word"), F.lit(_WORD_BUCKETS << 4)))
-    editions, measured = materialize_measured(
+    """Score every edition's chance of being for children from its titles and descriptions."""
+    for_children = mentions("subjects", "juvenile") | mentions("subjects", "children")
+    words = hashed_words(F.concat_ws(" ", "title", plain_description("description")))
+    editions = (
         with_fields(dump, "edition_key", "title", "description", "subjects")
         .dropna(subset="edition_key")
         .withColumn("label", for_children)
-        .withColumn("word", F.explode_outer(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)))
+        .withColumn("word", F.explode_outer(words))
         .groupBy("edition_key")
-        .agg(F.bool_or("label").alias("label"), F.collect_set(bucket).alias("words"))
-        .select("*", _labelled_split()),
-        "editions",
-        labels=F.collect_set(F.when(F.col("split") == "train", F.col("label"))),
+        .agg(F.bool_or("label").alias("label"), F.collect_set("word").alias("words"))
+        .select("*", _labelled_split())
     )
-    chance = F.lit(_UNDECIDED)
-    if len(measured["labels"]) == 2:
-        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True)
-        editions = hashing.transform(editions).withColumn("target", F.col("label").cast("double"))
-        model = NaiveBayes(labelCol="target").fit(editions.where(F.col("split") == "train"))
-        editions, chance = model.transform(editions), vector_to_array(F.col("probability"))[1]
-    return _evaluated(editions.select("edition_key", "label", "split", chance.alias("score")))
+    return _evaluated(score_documents(materialize(editions, "editions"), _is_in("train")))
 
 
 def reduce_vectors(corpus: DataFrame, model_output: str, dimensions: int = 64) -> DataFrame:
@@ -92,9 +75,8 @@ def reduce_vectors(corpus: DataFrame, model_output: str, dimensions: int = 64) -
     ``sq_length`` is the centred vector's squared length before the projection.
     """
     covers = as_corpus(corpus, "cover_id")
-    fitted = moments(covers, "vector")
     reduced, sq_length = F.lit(None).cast("array<double>"), F.lit(None).cast("double")
-    if fitted:
+    if fitted := moments(covers, "vector"):
         projection = principal_components(fitted, dimensions)
         projection.save(corpus.sparkSession, model_output)
         reduced, sq_length = projection("vector"), batched_squared_length("vector", fitted.mean_x)
@@ -108,18 +90,18 @@ def text_to_cover_map(
 
     Returns each described cover's cosine with its description before and after the map.
     """
-    pairs = described_covers(corpus, encoder, "cover_id", "edition_key").withColumn("split", _split())
-    fitted = moments(pairs.where(F.col("split") == "train"), "text_embedding", "vector")
+    pairs = described_covers(corpus, encoder, "cover_id", "edition_key")
+    pairs = pairs.withColumn("split", _split())
     mapped = F.lit(None).cast("array<double>")
-    if fitted:
+    if fitted := moments(pairs.where(_is_in("train")), "text_embedding", "vector"):
         mapping = ridge_regression(fitted, penalty)
         mapping.save(corpus.sparkSession, model_output)
         mapped = mapping("text_embedding")
-    return pairs.withColumn("mapped", mapped).select(
+    return pairs.select(
         "cover_id",
         "split",
         batched_cosine("text_embedding", "vector").alias("cos_before"),
-        batched_cosine("mapped", "vector").alias("cos_after"),
+        batched_cosine(mapped, "vector").alias("cos_after"),
     )
 
 
@@ -131,14 +113,16 @@ def _labelled_split() -> Column:
     return F.when(F.col("label").isNull(), "unlabelled").otherwise(_split()).alias("split")
 
 
+def _is_in(split: str) -> Column:
+    return F.col("split") == split
+
+
 def _evaluated(scored: DataFrame) -> Scored:
-    is_test = F.col("split") == "test"
-    scored, measured = materialize_measured(
-        scored, "scores", labels=F.collect_set(F.when(is_test, F.col("label")))
-    )
+    test_labels = F.collect_set(F.when(_is_in("test"), F.col("label")))
+    scored, measured = materialize_measured(scored, "scores", labels=test_labels)
     auc = None
     if len(measured["labels"]) == 2:
-        test = scored.where(is_test).select("score", F.col("label").cast("double"))
+        test = scored.where(_is_in("test")).select("score", F.col("label").cast("double"))
         auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(test)
     log.info("Area under the ROC curve on the test rows: %s", auc)
     return Scored(scored, auc)

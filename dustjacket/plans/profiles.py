@@ -51,11 +51,13 @@ def rank_subjects(dump: DataFrame, language: str = ENGLISH) -> DataFrame:
 
 def catalog_profile(dump: DataFrame, language: str = ENGLISH) -> DataFrame:
     """The counts by year and by subject in one pass, as ``dimension``, ``value`` and ``count``."""
-    values = F.concat(F.array(F.col("year").cast("string")), F.coalesce(json_list("subjects"), F.array()))
+    subjects = F.coalesce(json_list("subjects"), F.array())
+    values = F.concat(F.array(F.col("year").cast("string")), subjects)
+    dimension = F.when(F.col("position") == 0, "year").otherwise("subject")
     return (
         in_language(dump, "publish_date", "subjects", language=language)
         .select(F.posexplode(values).alias("position", "value"))
-        .groupBy(F.when(F.col("position") == 0, "year").otherwise("subject").alias("dimension"), "value")
+        .groupBy(dimension.alias("dimension"), "value")
         .count()
     )
 
@@ -65,12 +67,10 @@ def top_subjects_by_year(dump: DataFrame, k: int = 10, language: str = ENGLISH)
     dated = in_language(dump, "publish_date", "subjects", language=language).dropna(subset="year")
     # Every edition also counts under a null subject, which gives the year's total in the same pass.
     subjects = F.explode(F.array_append(distinct_subjects(), None)).alias("subject")
-    counts = materialize(
-        dated.select("year", subjects).groupBy("year", "subject").agg(F.count("*").alias("editions")),
-        "subjects",
-    )
+    per_subject = dated.select("year", subjects).groupBy("year", "subject")
+    counts = materialize(per_subject.agg(F.count("*").alias("editions")), "subjects")
     # Years have four digits, so there are at most 10,000 totals to broadcast.
-    totals = counts.where(F.col("subject").isNull()).select("year", F.col("editions").alias("total"))
+    totals = counts.where(F.isnull("subject")).select("year", F.col("editions").alias("total"))
     leaders = top_k(counts.dropna(subset="subject"), ["year"], [F.desc("editions"), "subject"], k)
     share = (F.col("editions") / F.col("total")).alias("share")
     return leaders.join(F.broadcast(totals), "year").select(
@@ -93,7 +93,8 @@ def language_year_profile(dump: DataFrame) -> DataFrame:
             F.count_if(mentions("subjects", "fiction")).alias("fiction"),
         )
     )
-    with_totals = per_year.groupingSets([["language", "year"], ["language"]], "language", "year").agg(
+    levels = [["language", "year"], ["language"]]
+    with_totals = per_year.groupingSets(levels, "language", "year").agg(
         (F.grouping("year") == 1).alias("is_total"),
         F.sum("editions").alias("editions"),
         F.sum("fiction").alias("fiction"),

@@ -100,8 +100,9 @@ def subject_precision(
     hits = materialize(hits, "hits")
     confirmed = (
         likely_matching(lists, hits, "edition_key")
-        .select("edition_key", F.explode("listed").alias("subject"), F.lit(True).alias("is_relevant"))
+        .select("edition_key", F.explode("listed").alias("subject"))
         .distinct()
+        .withColumn("is_relevant", F.lit(True))
     )
     return (
         subjects.select("subject")
@@ -117,7 +118,8 @@ def subject_precision(
 
 
 def _subject_lists(dump: DataFrame, *fields: str) -> DataFrame:
-    return with_fields(dump, "subjects", *fields).select(*fields, distinct_subjects().alias("listed"))
+    editions = with_fields(dump, "subjects", *fields)
+    return editions.select(*fields, distinct_subjects().alias("listed"))
 
 
 def _common_subjects(lists: DataFrame, encoder: TextEncoder) -> DataFrame:
@@ -127,5 +129,6 @@ def _common_subjects(lists: DataFrame, encoder: TextEncoder) -> DataFrame:
     counts, measured = materialize_measured(
         lists.select(listed).groupBy("subject").count(), "subjects", lists=F.max("count")
     )
-    common = counts.dropna().where(F.col("count") * 100 >= COMMON_PERCENT * (measured["lists"] or 0))
+    total = measured["lists"] or 0
+    common = counts.dropna().where(F.col("count") * 100 >= COMMON_PERCENT * total)
     return sentence_queries(common.select("subject", F.col("subject").alias("sentence")), encoder)

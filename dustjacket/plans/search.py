@@ -27,7 +27,9 @@ COPIES = ("title", "score")
 DEFAULT_HITS = 4
 
 
-def sentence_queries(sentences: DataFrame, encoder: TextEncoder, text: str = "sentence") -> DataFrame:
+def sentence_queries(
+    sentences: DataFrame, encoder: TextEncoder, text: str = "sentence"
+) -> DataFrame:
     """The rows whose text has a vector, as queries identified by their other columns."""
     keys = [name for name in sentences.columns if name != text]
     return as_queries(encoder.embed(sentences, text, "query_vector"), *keys)
@@ -139,9 +141,11 @@ def answer_requests(
         fingerprint(asks_by_text(), "query_text").alias("question"),
         F.coalesce("top_k", F.lit(DEFAULT_HITS)).alias("top_k"),
     ).where(F.col("top_k") > 0)
-    questions = asked.groupBy("question", "by_text", "query_text").agg(F.max("top_k").alias("depth"))
+    depth = F.max("top_k").alias("depth")
+    questions = asked.groupBy("question", "by_text", "query_text").agg(depth)
     by_text = questions.where("by_text").select("question", "depth", "query_text")
-    by_picture = questions.where("NOT by_text").join(pictures, F.col("query_text") == F.col("query_url"))
+    pictures = pictures.withColumnRenamed("query_url", "query_text")
+    by_picture = questions.where("NOT by_text").join(pictures, "query_text")
     queries = sentence_queries(by_text, text_encoder, "query_text").unionByName(
         picture_queries(by_picture.select("question", "depth", "body"), image_encoder)
     )

@@ -56,9 +56,10 @@ def read_selection(spark: SparkSession, path: str) -> DataFrame:
 
 
 def funnel(dump: DataFrame, criteria: Criteria = RECENT_FICTION) -> DataFrame:
-    """Per test, the lines ``remaining`` after it and all before it, and those passing it ``alone``."""
+    """Per test, the lines ``remaining`` after all tests so far, and those passing it ``alone``."""
     tests = {"all": F.lit(True), **criteria.tests()}
-    verdicts = parse_editions(dump, *CRITERIA_FIELDS).select(F.array(*tests.values()).alias("passed"))
+    editions = parse_editions(dump, *CRITERIA_FIELDS)
+    verdicts = editions.select(F.array(*tests.values()).alias("passed"))
     alone = [F.col("passed")[stage] for stage in range(len(tests))]
     stages = (
         F.struct(
@@ -91,10 +92,11 @@ def audit_terms(dump: DataFrame, criteria: Criteria = RECENT_FICTION) -> DataFra
         .groupBy("term", "subject")
         .agg(F.count("*").alias("editions"), F.count_if(F.col("causes") == 1).alias("sole_cause"))
     )
-    whole_word = F.coalesce(
-        *(F.when(F.col("term") == term, mentions("subject", term, whole_word=True)) for term in terms)
+    as_word = (
+        F.when(F.col("term") == term, mentions("subject", term, whole_word=True)) for term in terms
     )
-    return counts.select("term", "subject", whole_word.alias("whole_word"), "editions", "sole_cause")
+    whole_word = F.coalesce(*as_word).alias("whole_word")
+    return counts.select("term", "subject", whole_word, "editions", "sole_cause")
 
 
 def threshold_grid(
@@ -113,20 +115,16 @@ def threshold_grid(
         raise ValueError(f"The grid must have 1 to 63 combinations, not {len(grid)}")
     loosest = replace(criteria, min_pages=min(page_thresholds), min_year=min(year_thresholds))
 
-    def bits(column: str, thresholds: Sequence[int], axis: int):
-        """The combinations whose threshold on this axis the column reaches."""
-        reached = (
-            F.when(F.col(column) >= level, sum(1 << i for i, at in enumerate(grid) if at[axis] <= level))
-            for level in sorted(thresholds, reverse=True)
-        )
-        return F.coalesce(*reached).cast("bigint")
-
-    satisfied = bits("number_of_pages", page_thresholds, 0).bitwiseAND(bits("year", year_thresholds, 1))
+    bits = " + ".join(
+        f"if(number_of_pages >= {pages:d} AND year >= {year:d}, {1 << bit}L, 0L)"
+        for bit, (pages, year) in enumerate(grid)
+    )
     # A null ISBN stands for the edition itself. Those rows are counted per pattern of bits.
     is_edition_row = F.col("isbn").isNull()
     merged = (
         select_editions(dump, *ISBN_FIELDS, criteria=loosest)
-        .select(satisfied.alias("bits"), F.explode(F.array_append(edition_isbns(), None)).alias("isbn"))
+        .withColumn("bits", F.expr(bits))
+        .withColumn("isbn", F.explode(F.array_append(edition_isbns(), None)))
         .groupBy("isbn", F.when(is_edition_row, F.col("bits")))
         .agg(F.bit_or("bits").alias("bits"), F.count_if(is_edition_row).alias("editions"))
     )
@@ -142,8 +140,10 @@ def threshold_grid(
     return merged.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
 
 
-def movements(dump: DataFrame, changes: DataFrame, criteria: Criteria = RECENT_FICTION) -> DataFrame:
-    """The records that ``entered`` or ``left`` the selection through the changes, or ``changed`` in it.
+def movements(
+    dump: DataFrame, changes: DataFrame, criteria: Criteria = RECENT_FICTION
+) -> DataFrame:
+    """The records that have ``entered``, ``left`` or ``changed`` in the selection since the dump.
 
     Only a new title or ISBN list is a change, as nothing else calls for embedding again.
     """

@@ -50,9 +50,12 @@ def catalog_cardinalities(dump: DataFrame, language: str = ENGLISH) -> DataFrame
     )
 
 
-def page_quantiles(dump: DataFrame, rank_error: float = 0.001, language: str = ENGLISH) -> DataFrame:
+def page_quantiles(
+    dump: DataFrame, rank_error: float = 0.001, language: str = ENGLISH
+) -> DataFrame:
     """Per year, the editions with a page count and four quantiles of it, within ``rank_error``."""
-    quantiles = F.percentile_approx("number_of_pages", list(_QUANTILES.values()), int(1 / rank_error))
+    shares, accuracy = list(_QUANTILES.values()), int(1 / rank_error)
+    quantiles = F.percentile_approx("number_of_pages", shares, accuracy)
     per_year = (
         in_language(dump, "publish_date", "number_of_pages", language=language)
         .dropna(subset="number_of_pages")

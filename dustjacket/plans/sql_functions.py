@@ -51,7 +51,8 @@ def _register_body_lookup(spark: SparkSession, source: ResponseLog | LiveService
 
     @F.arrow_udf("binary")
     def download_cover(urls: pa.Array) -> pa.Array:
-        return pa.array([answer.body for answer in source.download_all(urls.to_pylist())], pa.binary())
+        answers = source.download_all(urls.to_pylist())
+        return pa.array([answer.body for answer in answers], pa.binary())
 
     spark.udf.register("download_cover", download_cover)
     return "download_cover(url)"

@@ -11,7 +11,8 @@ from dustjacket.sources.stored import StoredTable
 
 def build_search_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV export of embeddings as a typed, stored corpus."""
-    return corpus.import_export(inputs.export_from_files(spark, folder), scratch_path(spark, "corpus"))
+    export = inputs.export_from_files(spark, folder)
+    return corpus.import_export(export, scratch_path(spark, "corpus"))
 
 
 def export_vectors_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,9 +38,8 @@ def upsert_cover_vectors(spark: SparkSession, folder: str) -> DataFrame:
     store = corpus.PairStore(spark, scratch_path(spark, "pairs"))
     store.merge_corpus(inputs.corpus(spark, folder))
     store.merge_export(inputs.export(spark, folder))
-    return store.vectors().select(
-        *corpus.PAIR, "action", "cover_id", "export_id", "title", norm("image_embedding").alias("norm")
-    )
+    stored = store.vectors().withColumn("norm", norm("image_embedding"))
+    return stored.select(*corpus.PAIR, "action", "cover_id", "export_id", "title", "norm")
 
 
 def prune_stale_vectors(spark: SparkSession, folder: str) -> DataFrame:

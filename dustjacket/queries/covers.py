@@ -27,9 +27,8 @@ COVER_VECTOR_PER_ISBN = """
 
 def fetch_covers(spark: SparkSession, folder: str) -> DataFrame:
     """Each cover URL of the selected editions, answered from the response log and stored."""
-    return covers.fetch_covers(
-        inputs.selected(spark, folder), inputs.responses(spark, folder), scratch_path(spark, "bodies")
-    )
+    editions, source = inputs.selected(spark, folder), inputs.responses(spark, folder)
+    return covers.fetch_covers(editions, source, scratch_path(spark, "bodies"))
 
 
 def fetch_covers_live(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,9 +92,8 @@ def cover_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def embedding_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """The selected editions' ISBNs that still lack a vector, and what each is waiting for."""
-    return cover_reports.backlog(
-        inputs.selected(spark, folder), inputs.corpus(spark, folder), inputs.responses(spark, folder)
-    )
+    editions, corpus = inputs.selected(spark, folder), inputs.corpus(spark, folder)
+    return cover_reports.backlog(editions, corpus, inputs.responses(spark, folder))
 
 
 def stock_cover_pictures(spark: SparkSession, folder: str) -> DataFrame:

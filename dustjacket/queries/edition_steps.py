@@ -164,7 +164,8 @@ def shard_sizes(spark: SparkSession, folder: str) -> DataFrame:
     fields, path = edition_fields(spark, folder), scratch_path(spark, "shards")
     write_csv(fields, path, SHARDS)
     written = read_csv(spark, path, fields.schema)
-    return written.groupBy(F.substring("_metadata.file_name", 6, 5).cast("int").alias("shard")).count()
+    shard = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    return written.groupBy(shard.alias("shard")).count()
 
 
 def _fields(spark: SparkSession, folder: str, *fields: str) -> DataFrame:

@@ -25,7 +25,8 @@ PUBLICATION_YEARS = f"WITH {DUMP_EDITIONS} SELECT edition_key, publish_date, yea
 
 PAGE_COUNTS = f"""
 WITH {DUMP_EDITIONS}
-SELECT edition_key, pages_text AS number_of_pages, editions.number_of_pages AS pages FROM editions"""
+SELECT edition_key, pages_text AS number_of_pages, editions.number_of_pages AS pages
+FROM editions"""
 
 PLAIN_DESCRIPTIONS = f"""
 WITH {DUMP_EDITIONS} SELECT edition_key, {PLAIN_DESCRIPTION} AS description FROM editions"""
@@ -33,7 +34,7 @@ WITH {DUMP_EDITIONS} SELECT edition_key, {PLAIN_DESCRIPTION} AS description FROM
 COMBINED_ISBNS = f"""
 WITH {DUMP_EDITIONS}
 SELECT edition_key,
-    coalesce(array_to_string([coalesce(isbn, '') FOR isbn IN listed_isbns], '|'), '') AS from_either,
+    coalesce(array_to_string([coalesce(x, '') FOR x IN listed_isbns], '|'), '') AS from_either,
     CASE WHEN both_lists THEN from_either END AS from_both
 FROM editions"""
 

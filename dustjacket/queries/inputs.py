@@ -42,7 +42,7 @@ def exported_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dump_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The dump in the form it is published in: written as tab-separated files and read from them."""
+    """The dump as it is published: written as tab-separated files and read from them."""
     path = scratch_path(spark, "dump")
     write_dump(dump(spark, folder), path)
     return read_dump(spark, path)
@@ -70,7 +70,8 @@ def text_encoder(spark: SparkSession, folder: str) -> MeanTokenEncoder:
 
 def sentences(spark: SparkSession, folder: str) -> DataFrame:
     """The saved sentences as queries."""
-    return sentence_queries(read_table(spark, folder, "query_sentences"), text_encoder(spark, folder))
+    saved = read_table(spark, folder, "query_sentences")
+    return sentence_queries(saved, text_encoder(spark, folder))
 
 
 def probes(spark: SparkSession, folder: str) -> DataFrame:

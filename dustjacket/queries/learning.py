@@ -9,7 +9,8 @@ from dustjacket.sources.scratch import scratch_path
 
 def learn_fiction_from_covers(spark: SparkSession, folder: str) -> DataFrame:
     """Each cover's chance of being fiction, judged by its vector alone."""
-    return learning.fiction_from_covers(inputs.corpus(spark, folder), inputs.dump(spark, folder)).rows
+    corpus, dump = inputs.corpus(spark, folder), inputs.dump(spark, folder)
+    return learning.fiction_from_covers(corpus, dump).rows
 
 
 def learn_audience_from_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,9 +31,8 @@ def search_without_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_within_selection(spark: SparkSession, folder: str) -> DataFrame:
     """For each sentence, the 15 editions of recent fiction whose covers are most alike."""
-    return search.search_editions(
-        inputs.sentences(spark, folder), inputs.corpus(spark, folder), inputs.selected(spark, folder)
-    )
+    corpus, editions = inputs.corpus(spark, folder), inputs.selected(spark, folder)
+    return search.search_editions(inputs.sentences(spark, folder), corpus, editions)
 
 
 def search_covers_and_descriptions(spark: SparkSession, folder: str) -> DataFrame:

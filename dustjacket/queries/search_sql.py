@@ -41,7 +41,8 @@ WITH descriptions AS (SELECT cover_id, {PLAIN_DESCRIPTION} AS text FROM cover_ve
 texts AS (SELECT text FROM descriptions UNION SELECT sentence FROM query_sentences),
 {ENCODED_TEXTS},
 queries AS (
-    SELECT query_id, text_vector AS query_vector FROM query_sentences JOIN encoded ON text = sentence
+    SELECT query_id, text_vector AS query_vector
+    FROM query_sentences JOIN encoded ON text = sentence
 ),
 {SCORED_COVERS},
 described AS (

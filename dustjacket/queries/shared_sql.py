@@ -5,7 +5,9 @@ PAYLOAD = "CASE WHEN json_type(TRY_CAST(json_column AS JSON)) = 'OBJECT' THEN js
 
 # Continues a WITH clause that has defined `records`; defines `editions`.
 EDITIONS_OF_RECORDS = f"""
-payloads AS MATERIALIZED (SELECT *, row_number() OVER () AS line, {PAYLOAD} AS payload FROM records),
+payloads AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS line, {PAYLOAD} AS payload FROM records
+),
 fields AS (
     SELECT *, payload ->> 'key' AS edition_key, payload ->> 'title' AS title,
         payload ->> 'isbn_10' AS isbn_10, payload ->> 'isbn_13' AS isbn_13,

@@ -37,7 +37,7 @@ def materialize_measured(
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Spark's own rows, which is faster for vectors that are read whole."""
+    """Like ``materialize``, but in Spark's own row format, which is much faster for vectors."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_folder(rows.sparkSession))

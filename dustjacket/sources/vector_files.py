@@ -9,7 +9,7 @@ from dustjacket.sources.csv_files import read_csv
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV export as text columns and an ``export_id``, which is assigned if the files have none."""
+    """A CSV export as text columns and an ``export_id``, assigned here if the files have none."""
     export = read_csv(spark, path)
     numbered = "export_id" in export.columns
     export_id = F.col("export_id").cast("bigint") if numbered else F.monotonically_increasing_id()

@@ -32,16 +32,19 @@ _NOT_FOUND = 404
 
 def year_counts(dump: DataFrame, path: str) -> StreamJob:
     """Keep the number of English ``editions`` per year, and of ``fiction`` among them."""
+    is_fiction = mentions("subjects", "fiction")
     counts = (
         in_language(dump, "publish_date", "subjects")
         .groupBy("year")
-        .agg(F.count("*").alias("editions"), F.count_if(mentions("subjects", "fiction")).alias("fiction"))
+        .agg(F.count("*").alias("editions"), F.count_if(is_fiction).alias("fiction"))
     )
     sink = UpsertSink(dump.sparkSession, path, ["year"], ["editions"])
     return StreamJob(sink, counts, "update")
 
 
-def embedding_queue(changes: DataFrame, path: str, criteria: Criteria = RECENT_FICTION) -> StreamJob:
+def embedding_queue(
+    changes: DataFrame, path: str, criteria: Criteria = RECENT_FICTION
+) -> StreamJob:
     """Append each edit that meets the criteria to a queue, once however often it is delivered."""
     passing = select_editions(changes.where(is_edition()), "title", criteria=criteria).select(
         "change_id", "record_key", "revision", "title", "number_of_pages", "year"
@@ -122,7 +125,7 @@ def saved_searches(covers: DataFrame, path: str, queries: DataFrame, hits: int =
 def text_answers(
     requests: DataFrame, path: str, corpus: DataFrame, encoder: TextEncoder, hits: int = 3
 ) -> StreamJob:
-    """Append, once per text request, the ``titles`` of the nearest covers and the first one's id."""
+    """Append, once per text request, the ``titles`` of the nearest covers and the best one's id."""
     titled = corpus.where(F.length("title") <= MAX_TITLE_LENGTH)
 
     def answer(batch: DataFrame) -> DataFrame:

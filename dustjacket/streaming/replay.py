@@ -5,6 +5,7 @@ delivery and stops when it has caught up, exactly as under a scheduler.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +27,15 @@ def replay(rows: DataFrame, make_job: JobFactory, deliveries: int = DELIVERIES)
         part.write.parquet(path, partitionBy=partition_by)
 
     def stream(path: str) -> DataFrame:
-        return rows.sparkSession.readStream.schema(rows.schema).parquet(path, recursiveFileLookup=True)
+        reader = rows.sparkSession.readStream.schema(rows.schema)
+        return reader.parquet(path, recursiveFileLookup=True)
 
     return _replay(rows, make_job, deliveries, write, stream)
 
 
 def replay_dump(dump: DataFrame, make_job: JobFactory, deliveries: int = DELIVERIES) -> DataFrame:
     """``replay`` with the rows delivered as dump files."""
-    return _replay(dump, make_job, deliveries, write_dump, lambda path: stream_dump(dump.sparkSession, path))
+    return _replay(dump, make_job, deliveries, write_dump, partial(stream_dump, dump.sparkSession))
 
 
 def _replay(

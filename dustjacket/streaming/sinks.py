@@ -117,7 +117,7 @@ class StreamJob:
 
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a stream to copy them."""
+    """Apply the settings that the session leaves open, just until a stream has copied them."""
     open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in open_settings:
         spark.conf.set(name, defaults[name])

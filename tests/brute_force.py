@@ -108,7 +108,9 @@ class Tables:
     @cached_property
     def covers(self) -> list[dict]:
         """The corpus rows that have a valid ``vector``, by id."""
-        rows = self.sql(f"SELECT *, {PLAIN_DESCRIPTION} AS text FROM cover_vectors ORDER BY cover_id")
+        rows = self.sql(
+            f"SELECT *, {PLAIN_DESCRIPTION} AS text FROM cover_vectors ORDER BY cover_id"
+        )
         return [
             {**row, "vector": np.array(row["image_embedding"])}
             for row in rows

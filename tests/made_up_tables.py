@@ -4,6 +4,7 @@ import json
 import math
 import random
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -35,7 +36,8 @@ TEXTS = [
 SUBJECTS = [
     *["Fiction"] * 8,
     *["Mystery", "MYSTERY", "mystery.", "Poetry", "Sea"] * 2,
-    *["Nonfiction", "Non-fiction", "Grandchildren", "Juvenile FICTION", "", None, "Sea \N{OPEN BOOK}"],
+    *["Nonfiction", "Non-fiction", "Grandchildren", "Juvenile FICTION"],
+    *["", None, "Sea \N{OPEN BOOK}"],
 ]
 FILLER_ISBN = "0000000000"
 ISBNS = [
@@ -43,6 +45,33 @@ ISBNS = [
     *["0-306-40615-2", "080442957X", "080442957x", "978 0 306 40615 7", "12345", " ", "", None],
 ]
 BROKEN_PAYLOADS = [None, "", " ", "17", "null", '[{"key": "a"}]', "{'key': 'a'}", '{"key": "a"} x']
+ENGLISH = [{"key": "/languages/eng"}]
+ODD_LANGUAGES = [
+    [],
+    "/languages/eng",
+    [{"key": "/languages/fre"}, *ENGLISH * 2],
+    ["/languages/ENG"],
+]
+ODD_PUBLISH_DATES = ["2010", "2009", "1999, c2012", "12345", "n.d.", 2021, "٢٠١٥"]
+ODD_PAGES = [99, 100, 100.5, " +450 ", "xii, 300", "1e2", 10**11, -5]
+ODD_REVISIONS = [None, "", "002", "1.0", " 1", "1\n", "-1", "1234567890"]
+ODD_TIMES = [
+    None,
+    "2020-02-29",
+    "2021-02-29",
+    "0000-01-01",
+    "2021-3-4",
+    "2021-03-04 05:06",
+    "1500-01-01T",
+]
+ODD_NUMBERS = ["+1.5E-3", " 1", "1e39", "1f", "0x1", "[1"]
+STRAY_LINES = [
+    ("record_type", "record_key", "revision", "last_modified", "json_column"),
+    (None,) * 5,
+    ("",) * 5,
+    (" ", None, None, None, "\t"),
+    ("#", "a\0\x1bt", "1", "", "{}"),
+]
 GROWING_TABLES = (
     "edition_dump",
     "edition_changes",
@@ -63,7 +92,7 @@ _TYPES = {
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
-    """Tables in which one key, ISBN, URL, title, vector and request each hold a third of the rows."""
+    """Tables where one key, ISBN, URL, title, vector and request each hold a third of the rows."""
     return write_tables(folder, _Maker(seed).tables())
 
 
@@ -96,18 +125,16 @@ class _Maker:
 
     def tables(self) -> dict[str, list[tuple]]:
         sentences = [*TEXTS, *(self.sentence() for _ in range(8))]
-        grid = [(x, y, colour) for x in range(4) for y in range(4) for colour in ("red", "green", "blue")]
-        header = ("record_type", "record_key", "revision", "last_modified", "json_column")
-        strays = [header, (None,) * 5, ("",) * 5, (" ", None, None, None, "\t"), ("#", "a\0\x1bt", "1", "", "{}")]
+        grid = product(range(4), range(4), ("red", "green", "blue"))
         return {
-            "edition_dump": self.repeated([self.dump_line() for _ in range(400)]) + strays,
+            "edition_dump": self.repeated([self.dump_line() for _ in range(400)]) + STRAY_LINES,
             "edition_changes": self.repeated([self.change(number) for number in range(150)]),
             "cover_responses": self.repeated([self.response(number) for number in range(350)]),
-            "cover_vectors": [self.cover(number) for number in self.random.sample(range(-9, 999), 260)],
+            "cover_vectors": [self.cover(n) for n in self.random.sample(range(-9, 999), 260)],
             "embedding_export": [self.exported(number) for number in range(90)],
-            "search_requests": self.repeated([self.request(number, sentences) for number in range(70)]),
+            "search_requests": self.repeated([self.request(n, sentences) for n in range(70)]),
             "query_sentences": list(enumerate(sentences)),
-            "query_images": [(f"picture-{number}", body) for number, body in enumerate(self.bodies)],
+            "query_images": [(f"picture-{n}", body) for n, body in enumerate(self.bodies)],
             "query_vectors": list(enumerate([*self.odd_vectors(), *self.good_vectors[:9]])),
             "text_weights": [(word, weights.tolist()) for word, weights in self.words.items()],
             "image_weights": [(str(cell), *cell, self.topical_vector()) for cell in grid],
@@ -136,11 +163,14 @@ class _Maker:
         return datetime(2024, 6, 1, 20) + timedelta(minutes=30 * self.random.randrange(16))
 
     def sentence(self) -> str:
-        return " ".join(self.random.choices([*WORDS, "SEA", "unknown"], k=self.pick([1, 3, 5, 300])))
+        length = self.pick([1, 3, 5, 300])
+        return " ".join(self.random.choices([*WORDS, "SEA", "unknown"], k=length))
 
     def description(self):
         text = self.sentence()
-        return self.pick([text, {"value": text}, {"value": None}, {"value": [text]}, self.pick(TEXTS)])
+        return self.pick(
+            [text, {"value": text}, {"value": None}, {"value": [text]}, self.pick(TEXTS)]
+        )
 
     def topical_vector(self) -> list[float]:
         vector = self.words[self.pick(WORDS)] + self.numbers.normal(0, 0.2, 512)
@@ -148,29 +178,37 @@ class _Maker:
 
     def odd_vectors(self) -> list:
         first, tail = self.good_vectors[0], self.good_vectors[0][1:]
-        invalid = [None, [], tail, [*first, 1.0], *([x, *tail] for x in (None, math.nan, math.inf, -math.inf))]
-        return [*invalid, [0.0] * 512, [-0.0] * 512, [2 * x for x in first], [first[0] + 0.01, *tail]]
+        not_finite = [[x, *tail] for x in (None, math.nan, math.inf, -math.inf)]
+        valid = [[0.0] * 512, [-0.0] * 512, [2 * x for x in first], [first[0] + 0.01, *tail]]
+        return [None, [], tail, [*first, 1.0], *not_finite, *valid]
 
     def vector(self):
         return self.hot(self.good_vectors[0], [*self.good_vectors, *self.odd_vectors()])
 
     def payload(self, key: str | None) -> str | None:
-        english = [{"key": "/languages/eng"}]
         members = {
             "key": self.mostly(key, [key, self.key()]),
             "title": self.title(),
-            "publish_date": self.mostly("May 2015", ["2010", "2009", "1999, c2012", "12345", "n.d.", 2021, "٢٠١٥"]),
-            "number_of_pages": self.mostly(320, [99, 100, 100.5, " +450 ", "xii, 300", "1e2", 10**11, -5]),
-            "languages": self.mostly(english, [[], "/languages/eng", [{"key": "/languages/fre"}, *english * 2], ["/languages/ENG"]]),
-            "subjects": self.mostly(self.random.choices(SUBJECTS, k=self.pick([2, 3, 5])), [[], "Fiction; Sea", SUBJECTS, '["Fiction"]']),
-            "isbn_13": self.mostly([self.pick(ISBNS)], [[], "9780000000001", [self.isbn(), self.isbn()], [9780000000002]]),
+            "publish_date": self.mostly("May 2015", ODD_PUBLISH_DATES),
+            "number_of_pages": self.mostly(320, ODD_PAGES),
+            "languages": self.mostly(ENGLISH, ODD_LANGUAGES),
+            "subjects": self.mostly(
+                self.random.choices(SUBJECTS, k=self.pick([2, 3, 5])),
+                [[], "Fiction; Sea", SUBJECTS, '["Fiction"]'],
+            ),
+            "isbn_13": self.mostly(
+                [self.pick(ISBNS)],
+                [[], "9780000000001", [self.isbn(), self.isbn()], [9780000000002]],
+            ),
             "isbn_10": self.mostly([self.isbn()], [None, []]),
             "description": self.description(),
             "genres": self.pick([None, ["Novel", None, {"a": [1, True]}], False]),
             "location": self.pick([None, key, self.key(), self.key()]),
         }
         kept = {name: value for name, value in members.items() if self.random.random() < 0.95}
-        text = json.dumps(kept, ensure_ascii=self.pick([True, False]), indent=self.mostly(None, [1, "\t"]))
+        text = json.dumps(
+            kept, ensure_ascii=self.pick([True, False]), indent=self.mostly(None, [1, "\t"])
+        )
         return self.mostly(text, [text[:-9], *[text.replace("/", "\\/")] * 12, *BROKEN_PAYLOADS])
 
     def record_type(self) -> str | None:
@@ -178,9 +216,9 @@ class _Maker:
 
     def dump_line(self) -> tuple:
         key = self.key()
-        revision = self.mostly(self.pick("123"), [None, "", "002", "1.0", " 1", "1\n", "-1", "1234567890"])
-        odd_dates = [None, "2020-02-29", "2021-02-29", "0000-01-01", "2021-3-4", "2021-03-04 05:06", "1500-01-01T"]
-        return self.record_type(), key, revision, self.mostly("2021-03-04T23:59:59", odd_dates), self.payload(key)
+        revision = self.mostly(self.pick("123"), ODD_REVISIONS)
+        record_type, modified = self.record_type(), self.mostly("2021-03-04T23:59:59", ODD_TIMES)
+        return record_type, key, revision, modified, self.payload(key)
 
     def change(self, number: int) -> tuple:
         key, revision = self.key(), self.pick([None, 1, 2, 3, 3, 4])
@@ -218,14 +256,16 @@ class _Maker:
 
     def cover(self, number: int) -> tuple:
         isbn = self.isbn()
-        return number, self.key(), isbn, self.title(), self.stored_description(), url_of(isbn), self.vector()
+        key, title, description = self.key(), self.title(), self.stored_description()
+        return number, key, isbn, title, description, url_of(isbn), self.vector()
 
     def exported(self, number: int) -> tuple:
         vector, isbn = self.vector(), self.isbn()
         text = vector and ",".join(map(str, vector))
         tail = ",0" * 511
-        spellings = [None, "", *(f"{first}{tail}" for first in ("+1.5E-3", " 1", "1e39", "1f", "0x1", "[1")), f"1{tail}\n"]
-        details = (self.title(), "2015", self.key(), None, self.stored_description(), "", "320", None)
+        spellings = [None, "", *(first + tail for first in ODD_NUMBERS), f"1{tail}\n"]
+        title, key, description = self.title(), self.key(), self.stored_description()
+        details = (title, "2015", key, None, description, "", "320", None)
         return number, *details, isbn, url_of(isbn), self.mostly(text or None, spellings)
 
     def request(self, number: int, sentences: list) -> tuple:

@@ -59,7 +59,9 @@ def bmp(pixels, top_down=False, palette=None) -> bytes:
     data = b"".join(lines if top_down else reversed(lines))
     colours = b"" if palette is None else b"".join(bytes([*entry[::-1], 0]) for entry in palette)
     start = 54 + len(colours)
-    header = struct.pack("<IiiHHI20x", 40, width, -height if top_down else height, 1, 8 * per_pixel, 0)
+    header = struct.pack(
+        "<IiiHHI20x", 40, width, -height if top_down else height, 1, 8 * per_pixel, 0
+    )
     return struct.pack("<2sI4xI", b"BM", start + len(data), start) + header + colours + data
 
 

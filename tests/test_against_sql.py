@@ -6,13 +6,14 @@ from importlib.util import find_spec
 import pytest
 
 from dustjacket.cli import named_queries
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
 def stated_queries():
     for name, query in named_queries().items():
         statements = f"{query.__module__}_sql"
-        if find_spec(statements) and (sql := getattr(import_module(statements), name.upper(), None)):
+        sql = find_spec(statements) and getattr(import_module(statements), name.upper(), None)
+        if sql:
             yield pytest.param(query, sql, id=name)
 
 

@@ -28,7 +28,9 @@ def test_approx_catalog_cardinalities(spark, folder, tables):
         for key in ((True, None), (False, row["year"])) if row["english"] else ():
             groups[key].append(([row["title"]], row["isbns"], row["subject_list"] or []))
     result = rows_of(catalog.approx_catalog_cardinalities(spark, folder))
-    assert_same_rows([row[:3] for row in result], [(*key, len(rows)) for key, rows in groups.items()])
+    assert_same_rows(
+        [row[:3] for row in result], [(*key, len(rows)) for key, rows in groups.items()]
+    )
     for row in result:
         for kind, estimate in enumerate(row[3:]):
             exact = len({value for lists in groups[row[:2]] for value in lists[kind]} - {None})

@@ -36,7 +36,8 @@ def test_profiles(spark, work, awkward_tables, capsys):
         ("subjects", "subject string, count long, rank long", catalog_sql.PROFILE_CATALOG_SUBJECTS),
     ):
         main([f"profile-{name}", f"{work}/dump", f"{work}/{name}"])
-        assert_same_rows(read_csv(spark, f"{work}/{name}", schema), rows_of(run_sql(awkward_tables, sql)))
+        report = read_csv(spark, f"{work}/{name}", schema)
+        assert_same_rows(report, rows_of(run_sql(awkward_tables, sql)))
     assert "|2015|" in capsys.readouterr().out
 
 

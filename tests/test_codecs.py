@@ -28,7 +28,8 @@ def test_png(colour, filters, interlaced):
 
 @pytest.mark.parametrize("depth", [1, 2, 4, 8])
 def test_png_with_few_bits(depth):
-    levels, palette = RANDOM.integers(0, 2**depth, (5, 11, 1)), RANDOM.integers(0, 256, (2**depth, 3))
+    levels = RANDOM.integers(0, 2**depth, (5, 11, 1))
+    palette = RANDOM.integers(0, 256, (2**depth, 3))
     looked_up = decode_picture(png(levels, PALETTE, (1, 4), palette, depth))
     np.testing.assert_array_equal(looked_up, palette[levels[:, :, 0]])
     grey = decode_picture(png(levels, GREY, depth=depth))
@@ -37,7 +38,9 @@ def test_png_with_few_bits(depth):
 
 def test_png_with_sixteen_bits():
     samples = RANDOM.integers(0, 2**16, (4, 5, 3))
-    np.testing.assert_array_equal(decode_picture(png(samples, filters=(4,), depth=16)), samples >> 8)
+    np.testing.assert_array_equal(
+        decode_picture(png(samples, filters=(4,), depth=16)), samples >> 8
+    )
 
 
 @pytest.mark.parametrize("top_down", [False, True])

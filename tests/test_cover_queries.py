@@ -62,7 +62,9 @@ def embedded_listings(tables) -> list[dict]:
 
 
 def test_embed_covers(spark, folder, tables):
-    expected = [[row[name] for name in (*COVER_COLUMNS, "vector")] for row in embedded_listings(tables)]
+    expected = [
+        [row[name] for name in (*COVER_COLUMNS, "vector")] for row in embedded_listings(tables)
+    ]
     assert_same_rows(covers.embed_covers(spark, folder), expected, FLOAT32)
 
 
@@ -127,7 +129,9 @@ def test_embedding_backlog(spark, folder, tables):
     listed = {(row["edition_key"], isbn) for row in tables.selected for isbn in row["isbns"]}
     done = {(row["edition_key"], row["isbn_single"]) for row in tables.covers}
     expected = [
-        (key, isbn, url_of(isbn), state(url_of(isbn))) for key, isbn in listed - done if key is not None
+        (key, isbn, url_of(isbn), state(url_of(isbn)))
+        for key, isbn in listed - done
+        if key is not None
     ]
     assert_same_rows(covers.embedding_backlog(spark, folder), expected)
 
@@ -139,7 +143,8 @@ def test_stock_cover_pictures(spark, folder, tables):
             titles[tables.body_at(url)] |= {edition["title"]} - {None}
             urls[tables.body_at(url)].add(url)
     expected = [
-        (sha256(body).hexdigest(), len(titles[body]), len(at), min(at), *pixels_of(body).shape[1::-1])
+        (sha256(body).hexdigest(), len(titles[body]), len(at), min(at))
+        + pixels_of(body).shape[1::-1]
         for body, at in urls.items()
         if outcome_of(body) == "usable" and len(titles[body]) >= 3
     ]
@@ -178,8 +183,7 @@ def test_answer_search_requests(spark, folder, tables):
         query = tables.text_vector(text) if by_text else tables.image_vector(bodies.get(text))
         if query is not None:
             hits = merged_ranking(query, tables.covers)[1:][: 4 if k is None else max(k, 0)]
-            expected |= {
-                (request["request_id"], rank, row["cover_id"], row["title"], row["image_url"], score)
-                for rank, (row, score) in enumerate(hits, start=1)
-            }
+            for rank, (row, score) in enumerate(hits, start=1):
+                details = (row["cover_id"], row["title"], row["image_url"])
+                expected.add((request["request_id"], rank, *details, score))
     assert_same_rows(search.answer_search_requests(spark, folder), expected, FLOAT32)

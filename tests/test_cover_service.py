@@ -60,11 +60,17 @@ def test_a_failed_download_costs_only_its_own_row(spark, tmp_path):
     urls = [(name, (tmp_path / name).as_uri()) for name in ("small", "large", "absent")]
     service = LiveService(schemes=("file",), max_bytes=4)
     fetched = service.fetch(spark.createDataFrame(urls, "name string, image_url string"))
-    expected = [("small", b"1234", None), ("large", None, "too_large"), ("absent", None, "no_answer")]
+    expected = [
+        ("small", b"1234", None),
+        ("large", None, "too_large"),
+        ("absent", None, "no_answer"),
+    ]
     assert_same_rows(fetched.select("name", "body", "error"), expected)
 
 
-def test_the_live_query_reports_on_every_url_of_the_configured_service(spark, awkward_tables, settings):
+def test_the_live_query_reports_on_every_url_of_the_configured_service(
+    spark, awkward_tables, settings
+):
     settings({COVER_URL_SETTING: "unserved-https://covers.example/b/isbn/{isbn}.jpg"})
     logged = rows_of(fetch_covers(spark, awkward_tables))
     expected = [(f"unserved-{url}", n, None, None, None, "bad_url") for url, n, *_ in logged]

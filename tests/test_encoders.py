@@ -1,4 +1,4 @@
-"""Text encoding by broadcast and by join, linear maps, and the pretrained network's input handling."""
+"""Text encoding by broadcast and by join, linear maps, and the pretrained network's inputs."""
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,8 @@ def test_a_vocabulary_too_large_to_broadcast_gives_the_same_vectors(spark, awkwa
 def test_a_stored_map_applies_to_new_vectors(spark, tmp_path):
     AffineMap(np.array([[1.0, 2.0]]), np.ones(2), np.array([10.0])).save(spark, f"{tmp_path}/map")
     rows = spark.createDataFrame([([2.0, 3.0],), (None,)], "vector array<float>")
-    assert rows_of(rows.select(AffineMap.load(spark, f"{tmp_path}/map")("vector"))) == [([15.0],), (None,)]
+    mapping = AffineMap.load(spark, f"{tmp_path}/map")
+    assert rows_of(rows.select(mapping("vector"))) == [([15.0],), (None,)]
 
 
 def test_the_discriminant_recovers_the_true_log_odds(spark):
@@ -54,13 +55,18 @@ def test_pictures_are_cropped_to_their_centre_and_normalised(size):
 def test_long_texts_are_read_whole_in_windows():
     tokenizer = Tokenizer(models.WordLevel({"<s>": 0, "</s>": 1, "sea": 2, "salt": 3}, "<s>"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
-    tokenizer.post_processor = processors.TemplateProcessing("<s> $A </s>", None, [("<s>", 0), ("</s>", 1)])
+    tokenizer.post_processor = processors.TemplateProcessing(
+        "<s> $A </s>", None, [("<s>", 0), ("</s>", 1)]
+    )
 
     def share_of_each_word(ids):
         assert ids.shape[1] <= 77 and (ids[:, 0] == 0).all() and (ids[:, -1] == 1).all()
         return np.stack([(ids[:, 1:-1] == word).mean(axis=1) for word in (2, 3)], axis=1)
 
-    encoded = pretrained.encode_in_windows(["sea " * 190 + "salt " * 10, " ", "salt"], tokenizer, share_of_each_word)
+    def encode(*texts):
+        encoded = pretrained.encode_in_windows(texts, tokenizer, share_of_each_word)
+        return [tuple(text.values()) for text in encoded.to_pylist()]
+
     expected = [(200, 200, [0.95, 0.05]), (0, 0, None), (1, 1, [0.0, 1.0])]
-    assert_same_rows([tuple(text.values()) for text in encoded.to_pylist()], expected, 1e-6)
-    assert pretrained.encode_in_windows([""], tokenizer, share_of_each_word)[0]["embedding"].as_py() is None
+    assert_same_rows(encode("sea " * 190 + "salt " * 10, " ", "salt"), expected, 1e-6)
+    assert encode(None) == [(0, 0, None)]

@@ -77,7 +77,8 @@ def test_json_list(spark):
 
 
 def test_member_shapes(spark):
-    document = '{"s": "17", "n": -1e3, "b": false, "a": [], "o": {"x": 1, "x": 2}, "": null, "s": "[]"}'
+    document = """{"s": "17", "n": -1e3, "b": false, "a": [],
+        "o": {"x": 1, "x": 2}, "": null, "s": "[]"}"""
     (found,) = evaluate(spark, json_text.member_shapes, [document])
     shapes = {"s": "string", "n": "number", "b": "boolean", "a": "array", "o": "object", "": "null"}
     assert [tuple(entry.values()) for entry in found] == list(shapes.items())
@@ -85,7 +86,7 @@ def test_member_shapes(spark):
 
 def test_plain_description(spark):
     unchanged = [None, "", "plain", '{"value": null}', '{"text": "a"}', '{"value": "a"} and more']
-    cases = {' {"value": "a"}': "a", '{"value": [1, 2]}': "[1,2]", **{same: same for same in unchanged}}
+    cases = {' {"value": "a"}': "a", '{"value": [1, 2]}': "[1,2]"} | dict(zip(unchanged, unchanged))
     assert_gives(spark, json_text.plain_description, cases)
 
 
@@ -106,13 +107,19 @@ def test_revision_number(spark):
 
 
 def test_calendar_date(spark):
-    good = dict.fromkeys(["2020-02-29", "2020-02-29T", "2020-02-29T23:59-12:00\n"], date(2020, 2, 29))
-    bad = dict.fromkeys([None, "2021-02-29", "0000-01-01", "2020-2-9", "2020-02-29 1", "2020-02-29\n"])
+    good = dict.fromkeys(
+        ["2020-02-29", "2020-02-29T", "2020-02-29T23:59-12:00\n"], date(2020, 2, 29)
+    )
+    bad = dict.fromkeys(
+        [None, "2021-02-29", "0000-01-01", "2020-2-9", "2020-02-29 1", "2020-02-29\n"]
+    )
     assert_gives(spark, text.calendar_date, good | bad)
 
 
 def test_terms_are_literal_and_ignore_case(spark):
-    assert_gives(spark, lambda c: text.mentions(c, "c++ é"), {"C++ É": True, "cc é": False, None: None})
+    assert_gives(
+        spark, lambda c: text.mentions(c, "c++ é"), {"C++ É": True, "cc é": False, None: None}
+    )
     whole = {"Non-FICTION": True, "Nonfiction": False, "fictions, fiction2": True}
     assert_gives(spark, lambda c: text.mentions(c, "fiction", whole_word=True), whole)
 
@@ -148,7 +155,8 @@ def test_cover_url(spark):
 
 
 def test_parse_vector(spark):
-    bad = ["", "1", "1,2,3", "1,", "1, 2", "[1,2]", "1,NaN", "1,1e39", "1,2f", "1,0x2", "1,2\n", None]
+    bad = [None, "1", "[1,2]", *(f"1,{x}" for x in ("", "2,3", " 2", "NaN", "1e39", "2f", "2\n"))]
+    bad += ["", "1,0x2"]
     cases = {"-1.5,+2E1": [-1.5, 20.0], ".5,1.": [0.5, 1.0], **dict.fromkeys(bad)}
     assert_gives(spark, lambda column: vectors.parse_vector(column, 2), cases)
 
@@ -174,7 +182,7 @@ def test_vector_status_and_validity(spark):
 
 @pytest.mark.parametrize("cosine", [vectors.cosine, batched_cosine])
 def test_cosine(spark, cosine):
-    values = [[3.0, 4.0], [3 * 2.0**120, 4 * 2.0**120], [3 * 2.0**-140, 4 * 2.0**-140], [0.0, 0.0], None]
+    values = [*([3 * scale, 4 * scale] for scale in (1.0, 2.0**120, 2.0**-140, 0.0)), None]
     found = evaluate(spark, lambda c: cosine(c, F.lit([2.0, 0.0])), values, "array<float>")
     assert found == [0.6, 0.6, 0.6, 0.0, None]
 
@@ -189,9 +197,12 @@ def test_squared_distance(spark):
         lambda column: vectors.squared_distance(column, F.lit([1.0, 1.0])),
         lambda column: batched_squared_length(column, np.ones(2)),
     ):
-        assert evaluate(spark, distance, [[4.0, 5.0], [1.0, 1.0], None], "array<float>") == [25, 0, None]
+        found = evaluate(spark, distance, [[4.0, 5.0], [1.0, 1.0], None], "array<float>")
+        assert found == [25, 0, None]
 
 
 def test_fingerprints_tell_where_a_null_stands(spark):
-    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", ""), ("a", None)], "x string, y string")
+    rows = spark.createDataFrame(
+        [("a", None), (None, "a"), ("a", ""), ("a", None)], "x string, y string"
+    )
     assert rows.select(fingerprint("x", "y")).distinct().count() == 3

@@ -25,7 +25,9 @@ def clustered(count: int, seed: int = 0) -> np.ndarray:
 
 
 def frame(spark, vectors: np.ndarray, names=("id", "vector")):
-    return spark.createDataFrame(pa.table([np.arange(len(vectors)), to_lists(vectors)], list(names)))
+    return spark.createDataFrame(
+        pa.table([np.arange(len(vectors)), to_lists(vectors)], list(names))
+    )
 
 
 @pytest.fixture(scope="module")

@@ -81,7 +81,8 @@ def test_build_ivf_index(spark, folder, tables):
     assert len(np.unique(np.c_[points + 0.0, cell], axis=0)) == len(np.unique(points + 0.0, axis=0))
     means = [points[cell == number].mean(axis=0) for number in set(cell)]
     after_a_step = squared_distances(points, means).min(axis=1, initial=np.inf).sum()
-    assert 0.99 * sum(row[2] for row in placed) <= after_a_step <= sum(row[2] for row in placed) + 1e-6
+    cost = sum(row[2] for row in placed)
+    assert 0.99 * cost <= after_a_step <= cost + 1e-6
 
 
 def test_append_to_ivf_index(spark, folder, tables):
@@ -109,7 +110,9 @@ def test_ivf_knn_join(spark, folder, tables):
 
 
 def test_compressed_index_search(spark, folder, tables):
-    lists = ranked_lists(rows_of(index.compressed_index_search(spark, folder)), tables.probes, tables)
+    lists = ranked_lists(
+        rows_of(index.compressed_index_search(spark, folder)), tables.probes, tables
+    )
     assert recall(lists, tables.probes, tables.covers) >= 0.9
 
 
@@ -128,7 +131,8 @@ def test_titles_through_the_index(spark, folder, tables, query, source, id_colum
     ]
     title = {row[id_column]: row["title"] for row in rows}
     result = sorted(rows_of(query(spark, folder)))
-    assert [row[0] for row in result] == sorted(row["query_id"] for row in tables.rows("query_sentences"))
+    asked = sorted(row["query_id"] for row in tables.rows("query_sentences"))
+    assert [row[0] for row in result] == asked
     assert all(titles == "".join(f"{title[hit]}\n\n" for hit in ids) for _, ids, titles in result)
     assert recall({key: ids for key, ids, _ in result}, tables.sentences, rows, id_column) >= 0.8
 
@@ -140,7 +144,9 @@ def test_ivf_recall_curve(spark, folder, tables):
     assert set(curves) == (set(tables.probes) if tables.covers else set())
     ids = [row["cover_id"] for row in tables.covers]
     for probe_id, curve in curves.items():
-        distance = dict(zip(ids, squared_distances([tables.probes[probe_id]], tables.cover_matrix)[0]))
+        distance = dict(
+            zip(ids, squared_distances([tables.probes[probe_id]], tables.cover_matrix)[0])
+        )
         truth = sorted(ids, key=distance.get)[:3]
         levels, scanned, lists, recalls = map(list, zip(*curve))
         assert levels == [1, 2, 4, 8, 16, 32, 768]

@@ -79,5 +79,7 @@ def test_learn_text_to_cover_map(spark, folder, tables):
     features = np.vstack([*(pair[2] for pair in train), 10 * np.eye(512, 513)])
     targets = np.vstack([*(pair[3] for pair in train), np.zeros((512, 512))])
     fitted = np.linalg.lstsq(features, targets)[0]
-    expected = [(key, split, cosine(x[:-1], y), cosine(x @ fitted, y)) for key, split, x, y in pairs]
+    expected = [
+        (key, split, cosine(x[:-1], y), cosine(x @ fitted, y)) for key, split, x, y in pairs
+    ]
     assert_same_rows(learning.learn_text_to_cover_map(spark, folder), expected, 1e-7)

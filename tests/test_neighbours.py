@@ -72,13 +72,17 @@ def test_best_matches_within_a_task(seed, metric, distinct, unlike, in_cells, ba
     queries = queries.append_column("wanted", [[1, 2, 3, 5, 12, 2**31]])
     if in_cells:
         queries = queries.append_column("cells", [[[0], [1, 2], [], [2, 0, 1], [7], [0, 1]]])
-        corpus = corpus.append_column("cell", [[hash(v[0]) % 3 for v in corpus["vector"].to_pylist()]])
+        corpus = corpus.append_column(
+            "cell", [[hash(v[0]) % 3 for v in corpus["vector"].to_pylist()]]
+        )
     expected = []
     for query in queries.to_pylist():
         rows = [row for row in corpus.to_pylist() if not in_cells or row["cell"] in query["cells"]]
         rows = [row for row in rows if not unlike or row["title"] != query["unlike"]]
         hits = ranking(metric, query, rows, distinct)[: query["wanted"]]
-        expected += [(query["query"], hit["cover_id"], hit["score"], n) for n, hit in enumerate(hits, 1)]
+        expected += [
+            (query["query"], hit["cover_id"], hit["score"], n) for n, hit in enumerate(hits, 1)
+        ]
     matcher = BestMatches(metric, ["query"], ["cover_id", "title"], ["cover_id"], distinct, unlike)
     found = [pa.table(part) for part in matcher(queries, corpus.to_batches(batch_rows))]
     rows = [tuple(row.values()) for part in found for row in part.drop_columns("title").to_pylist()]
@@ -89,12 +93,14 @@ def test_best_matches_within_a_task(seed, metric, distinct, unlike, in_cells, ba
 def sides(spark):
     queries, corpus = make_sides(1, 40, 90)
     queries = queries.drop_columns("unlike")
-    frames = spark.createDataFrame(queries).repartition(3), spark.createDataFrame(corpus).repartition(4)
+    frames = [spark.createDataFrame(side).repartition(4) for side in (queries, corpus)]
     return *frames, queries.to_pylist(), corpus.to_pylist()
 
 
 @pytest.mark.parametrize("pairing", PAIRINGS.values(), ids=PAIRINGS)
-@pytest.mark.parametrize(("metric", "distinct"), [(COSINE, ("title", "score")), (SQUARED_DISTANCE, ())])
+@pytest.mark.parametrize(
+    ("metric", "distinct"), [(COSINE, ("title", "score")), (SQUARED_DISTANCE, ())]
+)
 def test_nearest(sides, pairing, metric, distinct):
     queries, corpus, query_rows, corpus_rows = sides
     expected = [
@@ -130,7 +136,9 @@ def test_distance_rank(sides, pairing):
         for rank, hit in enumerate(ranking(SQUARED_DISTANCE, query, corpus_rows), start=1)
         if hit["cover_id"] == query["query"]
     ]
-    assert_same_rows(distance_rank(queries.join(marks, "query"), corpus, "cover_id", pairing), expected)
+    assert_same_rows(
+        distance_rank(queries.join(marks, "query"), corpus, "cover_id", pairing), expected
+    )
 
 
 def test_rows_that_are_not_finite_are_passed_over(spark):
@@ -150,7 +158,9 @@ def test_ties_between_centroids_go_to_the_first():
 def test_codes_lead_to_the_true_neighbours(sides, pairing):
     queries, corpus = sides[0], sides[1].select(F.col("cover_id").alias("id"), "vector")
     codes = corpus.select("id", quantize("vector").alias("code"))
-    found = search_codes(queries, codes, corpus, 3, pairing=pairing).select("query", "rank", "score")
+    found = search_codes(queries, codes, corpus, 3, pairing=pairing).select(
+        "query", "rank", "score"
+    )
     exact = nearest(queries, corpus, 3, SQUARED_DISTANCE, ties=["id"]).drop("id")
     assert_same_rows(found, rows_of(exact))
 
@@ -160,24 +170,37 @@ def test_a_code_takes_under_an_eighth_of_its_vector(spark):
     assert len(rows.select(quantize("vector")).first()[0]) <= 512 * 4 / 8
 
 
-@pytest.mark.parametrize("pyramid", [{}, {"cell_vectors": 5, "max_top_leaders": 12}], ids=["flat", "tall"])
+@pytest.mark.parametrize(
+    "pyramid", [{}, {"cell_vectors": 5, "max_top_leaders": 12}], ids=["flat", "tall"]
+)
 def test_similar_rows(spark, pyramid):
     dice = np.random.default_rng(0)
-    vectors = dice.normal(size=(30, 16))[dice.integers(0, 30, 1500)] + dice.normal(0, 0.3, (1500, 16))
+    centres = dice.normal(size=(30, 16))
+    vectors = centres[dice.integers(0, 30, 1500)] + dice.normal(0, 0.3, (1500, 16))
     vectors[::3] = vectors[0]
     labels = np.where(dice.random(1500) < 1 / 3, 0, dice.integers(0, 400, 1500))
-    table = pa.table({"id": np.arange(1500), "label": labels, "vector": to_lists(vectors.astype("f"))})
+    table = pa.table(
+        {"id": np.arange(1500), "label": labels, "vector": to_lists(vectors.astype("f"))}
+    )
     found = sorted(rows_of(similar_rows(spark.createDataFrame(table), 4, **pyramid)))
-    assert [hit[:2] for hit in found] == [(row, rank) for row in range(1500) for rank in (1, 2, 3, 4)]
+    assert [hit[:2] for hit in found] == [
+        (row, rank) for row in range(1500) for rank in (1, 2, 3, 4)
+    ]
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = np.where(labels[:, None] != labels, unit @ unit.T, -np.inf)
-    assert [hit[3] for hit in found] == pytest.approx([cosines[hit[0], hit[2]] for hit in found], abs=1e-6)
+    assert [hit[3] for hit in found] == pytest.approx(
+        [cosines[hit[0], hit[2]] for hit in found], abs=1e-6
+    )
     fourth = np.sort(cosines)[:, -4]
     assert np.mean([hit[3] >= fourth[hit[0]] - 1e-6 for hit in found]) >= 0.9
 
 
 def test_similar_rows_look_everywhere_when_their_cells_hold_only_their_own_label(spark):
     vectors = np.random.default_rng(0).normal(size=(600, 8)).astype(np.float32)
-    table = pa.table({"id": np.arange(600), "label": np.arange(600) < 3, "vector": to_lists(vectors)})
+    table = pa.table(
+        {"id": np.arange(600), "label": np.arange(600) < 3, "vector": to_lists(vectors)}
+    )
     found = similar_rows(spark.createDataFrame(table), 4, probes=1)
-    assert_same_rows(found.groupBy("id").count(), [(row, 4 if row < 3 else 3) for row in range(600)])
+    assert_same_rows(
+        found.groupBy("id").count(), [(row, 4 if row < 3 else 3) for row in range(600)]
+    )

@@ -29,7 +29,9 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, how):
-    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key long, name string")
+    lookup = spark.createDataFrame(
+        [(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key long, name string"
+    )
     expected = rows_of(skewed.join(lookup, "key", how))
     assert_same_rows(lookup_join(skewed, lookup, "key", how, rows_per_slice=100), expected)
 
@@ -53,14 +55,17 @@ def test_likely_matching_keeps_all_partners_and_few_strangers(spark):
 
 
 def test_a_side_is_broadcast_only_within_its_bound(spark):
-    assert "BroadcastHashJoin" in plan_of(spark.range(9).join(broadcast_if_small(spark.range(5), 5), "id"))
-    assert "SortMergeJoin" in plan_of(spark.range(9).join(broadcast_if_small(spark.range(6), 5), "id"))
+    for rows, strategy in ((5, "BroadcastHashJoin"), (6, "SortMergeJoin")):
+        side = broadcast_if_small(spark.range(rows), max_rows=5)
+        assert strategy in plan_of(spark.range(9).join(side, "id"))
     assert collect_if_small(spark.range(5), 5).num_rows == 5
     assert collect_if_small(spark.range(6), 5) is None
 
 
 def test_nulls_are_least_among_winners(spark):
-    rows = spark.createDataFrame([(1, None, "z"), (1, 1, "a"), (None, 2, "b")], "k int, v int, x string")
+    rows = spark.createDataFrame(
+        [(1, None, "z"), (1, 1, "a"), (None, 2, "b")], "k int, v int, x string"
+    )
     assert_same_rows(last_per_key(rows, ["k"], ["v"]), [(1, 1, "a"), (None, 2, "b")])
     assert_same_rows(first_per_key(rows, ["k"], ["v"]), [(1, None, "z"), (None, 2, "b")])
 
@@ -75,17 +80,22 @@ def test_top_k(skewed, salt_by):
 def test_rank_by_count(spark):
     counts = [1, 1, 1, 2, 3, 3, 4, 7, 8, 8, 2**40, 2**40 + 1]
     ranked = rank_by_count(spark.createDataFrame([(count,) for count in counts], "count long"))
-    assert_same_rows(ranked, [(count, 1 + sum(other > count for other in counts)) for count in counts])
+    assert_same_rows(
+        ranked, [(count, 1 + sum(other > count for other in counts)) for count in counts]
+    )
 
 
 @pytest.mark.parametrize("block_items", [3, 64])
 def test_frequent_pairs(spark, block_items):
     dice = random.Random(0)
-    baskets = [dice.sample(range(60), dice.choice([0, 1, 2, 4, 25])) for _ in range(40)] + [[98, 99]] * 3
+    baskets = [dice.sample(range(60), dice.choice([0, 1, 2, 4, 25])) for _ in range(40)]
+    baskets += [[98, 99]] * 3
     support = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     filled = sum(map(bool, baskets))
-    expected = [(a, b, n, n * filled / support[a] / support[b]) for (a, b), n in pairs.items() if n >= 3]
+    expected = [
+        (a, b, n, n * filled / support[a] / support[b]) for (a, b), n in pairs.items() if n >= 3
+    ]
     rows = spark.createDataFrame([(basket,) for basket in baskets], "items array<int>")
     assert_same_rows(frequent_pairs(rows, 3, block_items), expected)
 
@@ -100,7 +110,9 @@ def test_connected_components(spark, links_per_task):
         *zip(ring, ring[1:] + ring[:1]),
         *[pair, pair[::-1], pair],
     ]
-    expected = [(n, min(group)) for group in (chain, star, ring, pair) for n in group if n != min(group)]
+    expected = [
+        (n, min(group)) for group in (chain, star, ring, pair) for n in group if n != min(group)
+    ]
     graph = spark.createDataFrame(links, "node string, parent string")
     assert_same_rows(connected_components(graph, links_per_task), expected)
 
@@ -109,6 +121,10 @@ def test_follow_pointers(spark):
     chain = [(node, node - 1, 1, "end" if node == 1 else None) for node in range(1, 71)]
     endless = [(100, 100), (101, 102), (102, 103), (103, 101), (104, 101)]
     steps = chain + [(node, target, 1, None) for node, target in endless]
-    walks = follow_pointers(spark.createDataFrame(steps, "node int, target int, hops int, outcome string"))
+    walks = follow_pointers(
+        spark.createDataFrame(steps, "node int, target int, hops int, outcome string")
+    )
     assert_same_rows(walks.dropna(), [(node, 0, node, "end") for node in range(1, 71)])
-    assert_same_rows(walks.where("outcome IS NULL").select("node"), [(node,) for node, _ in endless])
+    assert_same_rows(
+        walks.where("outcome IS NULL").select("node"), [(node,) for node, _ in endless]
+    )

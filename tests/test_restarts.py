@@ -46,9 +46,12 @@ def given(spark, awkward_tables):
 def test_an_embedding_run_goes_on_where_it_was_stopped(spark, given, tmp_path):
     def run(source, name="work"):
         table = StoredTable(spark, f"{tmp_path}/{name}")
-        return covers.embed_in_chunks(given(inputs.selected), source, given(inputs.image_encoder), table, 3)
+        return covers.embed_in_chunks(
+            given(inputs.selected), source, given(inputs.image_encoder), table, 3
+        )
 
-    first, second = WatchedSource(given(inputs.responses), 2), WatchedSource(given(inputs.responses))
+    log = given(inputs.responses)
+    first, second = WatchedSource(log, fetches_left=2), WatchedSource(log)
     with pytest.raises(Stopped):
         run(first)
     finished = run(second)
@@ -91,7 +94,8 @@ def test_changes_may_be_merged_in_any_order_and_again(spark, given, tmp_path):
     EditionStore(spark, f"{tmp_path}/b").merge_changes(changes)
     assert_same_rows(piecemeal.editions(), rows_of(once.editions()))
     assert_same_rows(piecemeal.rejected(), rows_of(once.rejected()))
-    assert {row.reason for row in once.rejected().collect()} == {"no_key", "bad_revision", "bad_payload"}
+    reasons = {row.reason for row in once.rejected().collect()}
+    assert reasons == {"no_key", "bad_revision", "bad_payload"}
 
 
 def test_merging_an_export_again_keeps_titles_and_vectors(spark, given, tmp_path):
@@ -108,7 +112,9 @@ def test_pruning_leaves_the_other_rows_and_then_finds_nothing(spark, given, tmp_
     table = StoredTable(spark, str(tmp_path))
     table.replace(given(inputs.corpus))
     stale = corpus.prune_stale(table, given(inputs.dump), given(inputs.changes))
-    assert_same_rows(table.read(), rows_of(given(inputs.corpus).join(stale, "cover_id", "left_anti")))
+    assert_same_rows(
+        table.read(), rows_of(given(inputs.corpus).join(stale, "cover_id", "left_anti"))
+    )
     assert corpus.prune_stale(table, given(inputs.dump), given(inputs.changes)).isEmpty()
 
 
@@ -121,9 +127,17 @@ STREAMS = {
     streams.stream_year_counts: ("edition_dump", jobs.year_counts, {}),
     streams.stream_select_fiction: ("edition_changes", jobs.embedding_queue, {}),
     streams.stream_edition_upserts: ("edition_changes", jobs.edition_states, {}),
-    streams.stream_embed_covers: ("cover_responses", jobs.cover_vectors, {"encoder": inputs.image_encoder}),
+    streams.stream_embed_covers: (
+        "cover_responses",
+        jobs.cover_vectors,
+        {"encoder": inputs.image_encoder},
+    ),
     streams.stream_fetch_health: ("cover_responses", jobs.fetch_health, {}),
-    streams.stream_saved_searches: ("cover_vectors", jobs.saved_searches, {"queries": inputs.sentences}),
+    streams.stream_saved_searches: (
+        "cover_vectors",
+        jobs.saved_searches,
+        {"queries": inputs.sentences},
+    ),
     streams.stream_search_requests: (
         "search_requests",
         jobs.text_answers,
@@ -163,7 +177,9 @@ def test_a_stream_survives_stops_before_and_after_a_write(spark, given, tmp_path
 def test_upserts_are_settled_on_storage_from_time_to_time(spark, tmp_path):
     sink = UpsertSink(spark, str(tmp_path), ["key"], ["version"], merge_every=2)
     for number, version in enumerate([1, 9, 3, 4, 5, 6]):
-        rows = spark.createDataFrame([("hot", version), (str(number), 0)], "key string, version int")
+        rows = spark.createDataFrame(
+            [("hot", version), (str(number), 0)], "key string, version int"
+        )
         sink.store(rows, f"batch-{number}")
     assert_same_rows(sink.read(), [("hot", 9), *((str(number), 0) for number in range(6))])
     assert len(sink.table.versions()) == 2 and len(list((tmp_path / "table").iterdir())) == 4

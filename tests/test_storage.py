@@ -19,8 +19,9 @@ from dustjacket.sources.stored import StoredTable
 from dustjacket.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows, rows_of
 
-CHARACTERS = [*'at-,"\\# \t\n\r\0\x1b', "\N{BYTE ORDER MARK}", "\N{OPEN BOOK}", "\N{LINE SEPARATOR}"]
-TEXTS = [None, "\\N", "null", "007", *("".join(c) for n in range(4) for c in product(CHARACTERS, repeat=n))]
+CHARACTERS = 'at-,"\\# \t\n\r\0\x1b\N{BYTE ORDER MARK}\N{OPEN BOOK}\N{LINE SEPARATOR}'
+TEXTS = ["".join(letters) for length in range(4) for letters in product(CHARACTERS, repeat=length)]
+TEXTS += [None, "\\N", "null", "007"]
 
 
 def garbled_rows(width: int) -> list[tuple]:
@@ -50,7 +51,9 @@ def test_a_dump_written_elsewhere_is_read_as_it_is(spark, tmp_path):
 
 def test_csv_keeps_every_row_and_character(spark, tmp_path):
     rows = garbled_rows(3)
-    written = write_csv(spark.createDataFrame(rows, "a string, b string, c string"), f"{tmp_path}/csv")
+    written = write_csv(
+        spark.createDataFrame(rows, "a string, b string, c string"), f"{tmp_path}/csv"
+    )
     assert written == len(rows)
     assert_same_rows(read_csv(spark, f"{tmp_path}/csv"), rows)
 
@@ -101,7 +104,9 @@ def test_a_labelled_write_happens_once(spark, tmp_path):
 def test_unfinished_writes_are_never_read(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).replace(spark.range(2))
     with pytest.raises(PySparkException, match="stopped"):
-        StoredTable(spark, str(tmp_path)).replace(spark.range(1).where(F.raise_error("stopped").isNull()))
+        StoredTable(spark, str(tmp_path)).replace(
+            spark.range(1).where(F.raise_error("stopped").isNull())
+        )
     StoredTable(spark, str(tmp_path)).replace(spark.range(5), "again")
     next(tmp_path.glob("*again/_SUCCESS")).unlink()
     table = StoredTable(spark, str(tmp_path))
@@ -123,7 +128,9 @@ def test_only_folders_of_the_same_run_are_discarded(spark, tmp_path):
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(name.startswith(shared) for name in materialize(spark.range(9), "numbers").inputFiles())
+    assert all(
+        name.startswith(shared) for name in materialize(spark.range(9), "numbers").inputFiles()
+    )
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
