@@ -18,15 +18,12 @@ _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
 def json_members(text: ColumnOrName, names: Sequence[str]) -> Column:
-    """A struct of the named top-level members; null unless the text is a well-formed object."""
+    """The named top-level members as an array; null unless the text is a well-formed object."""
     parsed = _parse(text, StructType([StructField(name, StringType()) for name in names]))
-    return let(
-        parsed,
-        lambda members: F.when(
-            members.isNotNull(),
-            F.struct(*(_unescape_surrogates(members[name]).alias(name) for name in names)),
-        ),
+    members = let(
+        parsed, lambda found: F.when(found.isNotNull(), F.array(*(found[name] for name in names)))
     )
+    return F.transform(members, _unescape_surrogates)
 
 
 def json_map(text: ColumnOrName) -> Column:
@@ -42,7 +39,7 @@ def json_list(text: ColumnOrName) -> Column:
 def plain_description(text: ColumnOrName) -> Column:
     """The ``value`` member of a description that is a JSON object, else the text itself."""
     text = as_column(text)
-    return F.coalesce(F.when(text.contains("{"), json_members(text, ["value"])["value"]), text)
+    return F.coalesce(F.when(text.contains("{"), json_members(text, ["value"])[0]), text)
 
 
 def member_shapes(text: ColumnOrName) -> Column:

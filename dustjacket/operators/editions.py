@@ -68,9 +68,9 @@ def with_fields(records: DataFrame, *fields: str) -> DataFrame:
     ``edition_key`` is the payload's ``key``. ``well_formed`` tells whether the payload is a JSON
     object; where it is not, every field is null.
     """
-    members = {name: "key" if name == "edition_key" else name for name in fields}
-    payload = json_members("json_column", list(members.values()) or ["key"])
-    columns = {name: F.col("_payload")[member] for name, member in members.items()}
+    members = ["key" if name == "edition_key" else name for name in dict.fromkeys(fields)]
+    payload = json_members("json_column", members or ["key"])
+    columns = {name: F.col("_payload")[index] for index, name in enumerate(dict.fromkeys(fields))}
     return (
         records.withColumn("_payload", once(payload))
         .withColumns({**columns, "well_formed": F.col("_payload").isNotNull()})

@@ -1,10 +1,14 @@
-"""Approximate nearest neighbours of every row of a corpus among all its other rows.
+"""Approximate nearest neighbours of every row of a corpus among the rows with another label.
 
 A fixed number of cells would make this quadratic. Here the cells keep a fixed size instead: a
 random share of the vectors act as leaders, a share of those as their leaders, and so on until the
 top ones are few enough to broadcast. Every vector descends this pyramid along its most similar
 leaders, so the work per vector grows only with the pyramid's height (Chierichetti and others,
 "Finding Near Neighbors Through Cluster Pruning", 2007).
+
+A crowd of alike rows with one label must not hide everything else from its members. A row
+therefore follows at most one leader per label, and where its nearest leader has another label than
+its own, it can also be found under its second.
 """
 
 import math
@@ -15,8 +19,8 @@ from pyspark.sql import functions as F
 from dustjacket.functions.columns import fingerprint, hash_below
 from dustjacket.operators.joins import lookup_join
 from dustjacket.operators.neighbours import in_rank_order, nearest
-from dustjacket.operators.pairing import BOTH_LARGE, FEW_QUERIES, MAX_SHELVES, SMALL_CORPUS, Pairing
-from dustjacket.operators.ranking import top_k
+from dustjacket.operators.pairing import BOTH_LARGE, MAX_SHELVES, SMALL_CORPUS
+from dustjacket.operators.ranking import first_per_key, top_k
 from dustjacket.sources.scratch import checkpoint, materialize, materialize_measured
 
 _MAX_CELL_VECTORS = 512
@@ -28,14 +32,14 @@ _SHELF_ROWS = 2048
 def similar_rows(
     corpus: DataFrame,
     k: int,
-    probes: int = 8,
+    probes: int = 5,
     cell_vectors: int | None = None,
     max_top_leaders: int = _MAX_TOP_LEADERS,
 ) -> DataFrame:
     """For each row of ``id``, ``label`` and ``vector``, ``k`` similar rows with another label.
 
-    Returns ``id``, ``rank``, ``similar_id`` and the true cosine as ``score``. A row looks in its
-    ``probes`` nearest cells; if those hold fewer than ``k`` candidates, it looks everywhere.
+    Returns ``id``, ``rank``, ``similar_id`` and the true cosine as ``score``. A row looks in
+    ``probes`` cells; if those hold fewer than ``k`` candidates, it looks everywhere.
     """
     rows = corpus.withColumn("point", fingerprint("vector", "label"))
     points = checkpoint(_merge_copies(rows, k))
@@ -45,26 +49,23 @@ def similar_rows(
     height = max(math.ceil(math.log(max(n_vectors, 1) / max_top_leaders, cell_vectors)), 1)
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     shelves = min(max(n_vectors // _SHELF_ROWS, cores), MAX_SHELVES)
+    placed = points
     for level in range(height, 0, -1):
-        points = _descend(points, cell_vectors**-level, probes, shelves)
+        placed = _descend(placed, cell_vectors**-level, probes, shelves)
 
-    questions = points.select(
-        "point", F.col("vector").alias("query_vector"), F.col("label").alias("unlike"), "cells"
-    )
     # A question rules out one label, so the first k + 1 points of a vector always leave it enough.
-    candidates = top_k(points, ["hash"], ["id"], k + 1).drop("point", "hash", "rank")
+    candidates = top_k(placed, ["hash"], ["id"], k + 1).drop("point", "hash", "rank")
+    near = _search_cells(placed, candidates, k, shelves, distinct=["id"], unlike="label")
     hits, measured = materialize_measured(
-        _answer(_probing(questions, shelves), _shelved(candidates, shelves), k, BOTH_LARGE),
-        "hits",
-        answered=F.count_if(F.col("rank") == k),
+        _best_rows(near, k).where(F.size("best") == k), "hits", points=F.count("*")
     )
-    if measured["answered"] < n_points:
-        answered = hits.where(F.col("rank") == k).select("point")
-        again = questions.drop("cells").join(answered, "point", "left_anti")
-        exact = _answer(again, candidates.drop("cells"), k, FEW_QUERIES)
-        hits = hits.join(answered, "point", "left_semi").unionByName(exact)
+    if measured["points"] < n_points:
+        rest = _questions(points.join(hits, "point", "left_anti"))
+        exact = nearest(rest, candidates.drop("cells", "homes"), k, ties=["id"], unlike="label")
+        hits = hits.unionByName(_best_rows(exact, k))
+
     members = materialize(rows.select("id", "point"), "members")
-    return lookup_join(members, hits, "point", "inner").select("id", "rank", "similar_id", "score")
+    return lookup_join(members, hits, "point", "inner").select("id", F.inline("best"))
 
 
 def _merge_copies(rows: DataFrame, k: int) -> DataFrame:
@@ -74,7 +75,7 @@ def _merge_copies(rows: DataFrame, k: int) -> DataFrame:
         .groupBy("point")
         .agg(
             F.min("id").alias("id"),
-            F.collect_list("id").alias("ids"),
+            F.sort_array(F.collect_list("id")).alias("ids"),
             F.first("label").alias("label"),
             F.first("vector").alias("vector"),
         )
@@ -83,35 +84,46 @@ def _merge_copies(rows: DataFrame, k: int) -> DataFrame:
 
 
 def _descend(points: DataFrame, share: float, probes: int, shelves: int) -> DataFrame:
-    """Set ``cells`` to the nearest of this share's leaders, among those in the cells so far."""
-    cells = ["cells"] if "cells" in points.columns else []
-    queries = points.select("point", F.col("vector").alias("query_vector"), *cells)
-    leaders = points.where(hash_below("hash", share)).select("hash", "vector", *cells)
-    leaders, pairing = leaders.dropDuplicates(["hash"]), SMALL_CORPUS
-    if cells:
-        queries, leaders = _probing(queries, shelves), _shelved(leaders, shelves)
-        pairing = BOTH_LARGE
-    found = nearest(queries, leaders, probes, ties=["hash"], pairing=pairing)
-    routes = materialize(found.groupBy("point").agg(in_rank_order("hash").alias("cells")), "routes")
-    return checkpoint(points.drop("cells").join(routes, "point", "left"))
+    """Go down to the level where this share of the vectors lead a cell, named by their ``hash``.
+
+    Each point gets the ``cells`` it will look in, and the ``homes`` where others can find it.
+    """
+    leaders = first_per_key(points.where(hash_below("hash", share)), ["hash"], ["id"])
+    found = _search_cells(points, leaders.drop("point", "ids"), probes, shelves, distinct=["label"])
+    routes = found.groupBy("point").agg(
+        in_rank_order("hash").alias("cells"), F.min_by("label", "rank").alias("nearest_label")
+    )
+    n_homes = F.when(F.col("label").eqNullSafe(F.col("nearest_label")), 1).otherwise(2)
+    return checkpoint(
+        points.drop("cells")
+        .join(materialize(routes, "routes"), "point", "left")
+        .withColumn("homes", F.slice("cells", F.lit(1), n_homes))
+        .drop("nearest_label")
+    )
 
 
-def _answer(questions: DataFrame, candidates: DataFrame, k: int, pairing: Pairing) -> DataFrame:
-    """The best rows of each question, which are among the rows of its best points."""
-    found = nearest(questions, candidates, k, ties=["id"], unlike="label", pairing=pairing)
-    as_rows = found.select("point", F.explode("ids").alias("similar_id"), "score")
-    return top_k(as_rows, ["point"], [F.desc("score"), "similar_id"], k)
+def _search_cells(points: DataFrame, others: DataFrame, k: int, shelves: int, **rules) -> DataFrame:
+    """Each point's ``k`` nearest others at home in its cells; above the first level, of all."""
+    questions, pairing = _questions(points), SMALL_CORPUS
 
+    def shelf(cell: Column) -> Column:
+        return F.pmod(cell, F.lit(shelves)).cast("int")
 
-def _probing(queries: DataFrame, shelves: int) -> DataFrame:
-    return queries.withColumn("shelves", F.transform("cells", lambda cell: _shelf(cell, shelves)))
+    if "cells" in points.columns:
+        questions = questions.withColumn("shelves", F.transform("cells", shelf))
+        others = others.withColumn("cell", F.explode("homes")).drop("cells", "homes")
+        others, pairing = others.withColumn("shelf", shelf(F.col("cell"))), BOTH_LARGE
+    return nearest(questions, others, k, ties=["id"], pairing=pairing, **rules)
 
 
-def _shelved(points: DataFrame, shelves: int) -> DataFrame:
-    """Put each point into the first of its ``cells``."""
-    in_cells = points.withColumn("cell", F.col("cells")[0]).drop("cells")
-    return in_cells.withColumn("shelf", _shelf(F.col("cell"), shelves))
+def _questions(points: DataFrame) -> DataFrame:
+    renamed = points.withColumnsRenamed({"vector": "query_vector", "label": "unlike"})
+    return renamed.drop("id", "ids", "hash", "homes")
 
 
-def _shelf(cell: Column, shelves: int) -> Column:
-    return F.pmod(cell, F.lit(shelves)).cast("int")
+def _best_rows(best_points: DataFrame, k: int) -> DataFrame:
+    """For each point, its ``best`` rows, which are among the rows of its best points."""
+    as_rows = best_points.select("point", F.explode("ids").alias("similar_id"), "score")
+    ranked = top_k(as_rows, ["point"], [F.desc("score"), "similar_id"], k)
+    best = F.collect_list(F.struct("rank", "similar_id", "score"))
+    return ranked.groupBy("point").agg(best.alias("best"))

@@ -1,5 +1,7 @@
 """Working space on storage that every executor can reach and that outlives any of them."""
 
+import atexit
+import shutil
 import tempfile
 from uuid import uuid4
 
@@ -51,5 +53,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dustjacket-"))
+    own_folder = tempfile.mkdtemp(prefix="dustjacket-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()

@@ -50,8 +50,8 @@ def test_members_and_elements_read_alike_in_any_spelling(spark, values, ascii_on
 
     def every_way(column):
         member = json_text.json_members(column, ["a", "list"])
-        element = json_text.json_list(member["list"])[0]
-        return F.array(member["a"], json_text.json_map(column)["a"], element)
+        element = json_text.json_list(member[1])[0]
+        return F.array(member[0], json_text.json_map(column)["a"], element)
 
     documents = [spell({"a": value, "list": [value]}) for value in values]
     assert evaluate(spark, every_way, documents) == [[as_member_text(v)] * 3 for v in values]
@@ -60,7 +60,7 @@ def test_members_and_elements_read_alike_in_any_spelling(spark, values, ascii_on
 def test_text_that_spells_an_escape_is_not_decoded_twice(spark):
     value = ["\\" + "uD83D", "\N{OPEN BOOK}\\"]
     cases = {json.dumps({"a": value}): as_member_text(value)}
-    assert_gives(spark, lambda column: json_text.json_members(column, ["a"])["a"], cases)
+    assert_gives(spark, lambda column: json_text.json_members(column, ["a"])[0], cases)
 
 
 @pytest.mark.parametrize(

@@ -204,3 +204,13 @@ def test_similar_rows_look_everywhere_when_their_cells_hold_only_their_own_label
     assert_same_rows(
         found.groupBy("id").count(), [(row, 4 if row < 3 else 3) for row in range(600)]
     )
+
+
+def test_a_crowd_of_one_label_does_not_hide_its_neighbours(spark):
+    dice = np.random.default_rng(0)
+    vectors, labels = dice.normal(size=(2400, 6)).astype(np.float32), np.arange(2400)
+    vectors[:800], labels[:800] = vectors[0] + 0.01 * vectors[:800], -1
+    table = pa.table({"id": np.arange(2400), "label": labels, "vector": to_lists(vectors)})
+    found = similar_rows(spark.createDataFrame(table), 4).where("id < 800")
+    hits, lowest_id, worst = found.agg(F.count("*"), F.min("similar_id"), F.min("score")).first()
+    assert hits == 800 * 4 and lowest_id >= 800 and worst > 0.8
