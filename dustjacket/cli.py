@@ -16,7 +16,7 @@ from dustjacket.operators.ivf import DEFAULT_PROBES
 from dustjacket.operators.pretrained import PretrainedEncoder
 from dustjacket.operators.text_encoder import MeanTokenEncoder, TextEncoder
 from dustjacket.plans import corpus, covers, end_to_end, indexing, profiles, search, selection
-from dustjacket.queries import AREAS
+from dustjacket.queries import AREAS, inputs
 from dustjacket.sources.cover_service import CoverSource, LiveService, ResponseLog
 from dustjacket.sources.csv_files import write_csv
 from dustjacket.sources.dump_files import read_dump, stream_dump
@@ -135,13 +135,15 @@ def run_all(spark: SparkSession, args: Arguments) -> None:
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table in the work folder current from the files that arrive in an inbox."""
-    table, make_job = _STREAMS[args.job]
+    table, make_job, *needs = _STREAMS[args.job]
+    if needs and not args.tables:
+        raise SystemExit(f"The stream {args.job} needs --tables")
     if table == "edition_dump":
         arriving = stream_dump(spark, args.inbox)
     else:
         reader = spark.readStream.schema(SCHEMAS[table])
         arriving = reader.parquet(args.inbox, recursiveFileLookup=True)
-    job = make_job(arriving, args.work)
+    job = make_job(arriving, args.work, *(read(spark, args.tables) for read in needs))
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
@@ -168,11 +170,15 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+# For each stream: the table whose rows arrive, the job, and what else the job takes.
 _STREAMS = {
     "year-counts": ("edition_dump", jobs.year_counts),
     "embedding-queue": ("edition_changes", jobs.embedding_queue),
     "edition-states": ("edition_changes", jobs.edition_states),
     "fetch-health": ("cover_responses", jobs.fetch_health),
+    "cover-vectors": ("cover_responses", jobs.cover_vectors, inputs.image_encoder),
+    "saved-searches": ("cover_vectors", jobs.saved_searches, inputs.sentences),
+    "text-answers": ("search_requests", jobs.text_answers, inputs.corpus, inputs.text_encoder),
 }
 
 _OPTIONS = {
@@ -206,6 +212,7 @@ _OPTIONS = {
     "--hits": {"type": int, "default": 15},
     "--skip": {"type": int, "default": 1, "help": "how many of the best matches to pass over"},
     "--probes": {"type": int, "default": DEFAULT_PROBES, "help": "index cells to search"},
+    "--tables": {"help": "a folder with the models, sentences and corpus that stand still"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as every '1 minute'"},
     "--save": {"metavar": "FOLDER", "help": "write the result as Parquet instead of showing it"},
 }
@@ -224,7 +231,7 @@ _COMMANDS = {
     load_collection: "root name export output",
     search_collection: "root name sentences --model --probes",
     run_all: f"dump work sentences {_CRITERIA} {_COVERS} --hits --skip",
-    stream: "job inbox work --every",
+    stream: "job inbox work --tables --every",
     query: "query tables --save",
 }
 

@@ -153,7 +153,7 @@ class IvfIndex:
     def rows(self, cells: Iterable[int] | None = None) -> DataFrame:
         """The stored rows with ``batch``, ``cell``, ``sq_distance`` and ``shelf``.
 
-        Given ``cells``, only their shelves are opened, and within a shelf only their pages.
+        Given ``cells``, only the folders of their shelves are opened.
         """
         rows = self._vectors.read()
         if cells is None:

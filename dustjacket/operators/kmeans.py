@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustjacket.functions.columns import hash_below
@@ -60,9 +60,10 @@ def cluster(
         .persist()
     )
     try:
-        cells = min(max_cells, math.ceil(warm_up.count() / VECTORS_PER_CELL))
-        candidates = min(cells * _SEED_CANDIDATES_PER_CELL, MAX_CELLS)
-        seeds = _seeds(warm_up.orderBy(_weighted_lottery()).limit(candidates).toArrow(), cells)
+        distinct = warm_up.count()
+        cells = min(max_cells, math.ceil(distinct / VECTORS_PER_CELL))
+        candidates = _draw(warm_up, distinct, min(cells * _SEED_CANDIDATES_PER_CELL, MAX_CELLS))
+        seeds = _seeds(candidates, cells)
         clustering = _settle(warm_up.drop("hash"), seeds, tolerance)
     finally:
         warm_up.unpersist()
@@ -72,10 +73,14 @@ def cluster(
     return clustering
 
 
-def _weighted_lottery() -> Column:
-    """An order by ``hash`` in which a vector comes early in proportion to its ``weight``."""
-    ticket = (F.pmod(F.xxhash64("hash"), F.lit(2**40)) + 1) / 2**40
-    return -F.log(ticket) / F.col("weight")
+def _draw(points: DataFrame, n_points: int, count: int) -> np.ndarray:
+    """A repeatable draw of ``count`` vectors, with chances in proportion to their ``weight``."""
+    uniform = (F.pmod(F.xxhash64("hash"), F.lit(2**40)) + 1) / 2**40
+    waiting_time = -F.log(uniform) / F.col("weight")
+    # Well over that many arrive by this time, so later ones need not leave their tasks.
+    early = points.where(waiting_time < (1.5 * count + 50) / n_points)
+    drawn = early.orderBy(waiting_time).limit(count).toArrow()
+    return to_matrix(drawn["vector"]).astype(np.float64)
 
 
 def _settle(points: DataFrame, centroids: np.ndarray, tolerance: float) -> Clustering:
@@ -108,9 +113,8 @@ def _step(points: DataFrame, centroids: np.ndarray) -> tuple[Clustering, np.ndar
     return Clustering(centroids[used], sizes.astype(np.int64), costs.sum()), sums / sizes[:, None]
 
 
-def _seeds(candidates: pa.Table, cells: int) -> np.ndarray:
+def _seeds(points: np.ndarray, cells: int) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007) over a few candidates per cell."""
-    points = to_matrix(candidates["vector"]).astype(np.float64)
     distances = np.maximum(SQUARED_DISTANCE.floor(points, points), 0)
     random = np.random.default_rng(0)
     chosen, to_chosen = [0], distances[0]
@@ -126,6 +130,7 @@ def _seeds(candidates: pa.Table, cells: int) -> np.ndarray:
 
 
 def _nearest_neighbour_path(stops: list[int], distances: np.ndarray) -> list[int]:
+    """The stops in an order that always moves on to the nearest one not yet visited."""
     path, left = stops[:1], stops[1:]
     while left:
         path.append(left.pop(distances[path[-1], left].argmin()))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from dustjacket.functions.columns import fingerprint
 from dustjacket.functions.vectors import DIMENSION, is_valid_vector
 from dustjacket.kernels.matching import BestMatches, CountCloser, MatchesWithin
 from dustjacket.kernels.metrics import COSINE, Metric
@@ -67,12 +68,16 @@ def nearest(
     carry = tuple(name for name in corpus.columns if name not in ("vector", "cell", "shelf"))
     carry += ("vector",) if keep_vector else ()
     k = F.col(k).cast("bigint") if isinstance(k, str) else k
+    thinned = None
+    if isinstance(k, int) and not distinct and not unlike:
+        thinned = top_k(corpus, [fingerprint("vector")], ties, k + skip).drop("rank")
     found = match(
         queries.where(F.lit(k) > 0).withColumn("wanted", F.lit(k + skip).cast("bigint")),
         corpus,
         BestMatches(metric, keys, carry, ties, distinct, unlike),
         _schema(queries, keys, corpus, carry).add("score", DoubleType()).add("rank", IntegerType()),
         pairing,
+        thinned,
     )
     if found.whole_side == "corpus":
         hits = found.rows.where(F.col("rank") > skip).withColumn("rank", F.col("rank") - skip)

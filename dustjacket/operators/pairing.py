@@ -14,7 +14,7 @@ from typing import Literal, NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,9 +51,18 @@ class Matched(NamedTuple):
 
 
 def match(
-    queries: DataFrame, corpus: DataFrame, matcher: Matcher, schema: StructType, pairing: Pairing
+    queries: DataFrame,
+    corpus: DataFrame,
+    matcher: Matcher,
+    schema: StructType,
+    pairing: Pairing,
+    thinned: DataFrame | None = None,
 ) -> Matched:
-    """Run the matcher so that each query meets each corpus row on its shelves exactly once."""
+    """Run the matcher so that each query meets each corpus row on its shelves exactly once.
+
+    ``thinned`` is the corpus without rows that cannot matter. Making it costs a shuffle, so it is
+    only used for tiles, where every row is shuffled repeatedly.
+    """
 
     def run(block: pa.Table, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in matcher(block, rows) if block.num_rows else ():
@@ -77,7 +86,7 @@ def match(
                     yield from run(pa.table(batch), shared.value)
 
             return Matched(queries.mapInArrow(against_corpus, schema), "corpus")
-        corpus = checkpoint(corpus)
+    corpus = corpus if thinned is None else thinned
     return Matched(_in_tiles(queries, corpus, run, schema, pairing.block_rows), None)
 
 
@@ -109,10 +118,11 @@ def _in_tiles(
     # A crowded shelf gets more blocks on the side that crowds it, so no tile outgrows a task.
     grid = count_blocks(queries, "query").join(count_blocks(corpus, "corpus"), "shelf")
 
-    def deal(side: DataFrame, own: str, other: str):
+    def deal(side: DataFrame, own: str, other: str) -> GroupedData:
         """Put each row into one block of its own side, and repeat it for each of the other's."""
         block = F.pmod(F.xxhash64(*side.columns), F.col(f"{own}_blocks"))
         repeats = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_blocks") - 1))
+        # The aliases keep the two sides apart when both come from the same table.
         dealt = side.join(F.broadcast(grid), "shelf").select(
             *(F.col(name).alias(name) for name in side.columns),
             block.alias(f"{own}_block"),

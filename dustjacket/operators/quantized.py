@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dustjacket.functions.vectors import squared_distance
-from dustjacket.kernels.arrays import pieces, rows_as_bytes, spans, to_matrix
+from dustjacket.kernels.arrays import (
+    occurrence,
+    pieces,
+    rows_as_bytes,
+    spans,
+    to_matrix,
+    value_codes,
+)
 from dustjacket.kernels.matching import QUERIES_AT_ONCE, ROWS_AT_ONCE, positions_where, take
 from dustjacket.kernels.metrics import SLACK, SQUARED_DISTANCE, squared_lengths
 from dustjacket.operators.joins import broadcast_if_small, lookup_join
@@ -69,7 +76,10 @@ def search_codes(
 
 @dataclass(frozen=True)
 class _Plausible:
-    """Yields the rows whose least likely distance is within the k-th greatest likely one so far."""
+    """Yields a ``low`` and a ``high`` estimate of the distance for rows that may be hits.
+
+    A row is left out once ``k`` others have a high estimate below its low one.
+    """
 
     keys: list[str]
     k: int
@@ -79,7 +89,10 @@ class _Plausible:
         vectors = SQUARED_DISTANCE.prepare_queries(to_matrix(queries["query_vector"]))
         width = vectors.shape[1]
         best_highs = np.full((len(vectors), self.k), np.inf)
-        for rows in pieces(codes, ROWS_AT_ONCE):
+        for piece in pieces(codes, ROWS_AT_ONCE):
+            # Codes that agree down to the last digit of their error are copies of one vector.
+            by_id = piece.sort_by("id")
+            rows = by_id.filter(occurrence(value_codes(by_id["code"])) < self.k)
             described, error = _decode(rows["code"], width)
             for span in spans(len(vectors), QUERIES_AT_ONCE):
                 distance = np.maximum(SQUARED_DISTANCE.floor(vectors[span], described), 0)

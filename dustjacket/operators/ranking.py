@@ -28,7 +28,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
 
 def top_k(
     rows: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[ColumnOrName],
     order: Sequence[ColumnOrName],
     k: int | Column,
     skip: int = 0,

@@ -84,6 +84,16 @@ def test_stream(spark, work, awkward_tables):
     assert_same_rows(StoredTable(spark, f"{work}/stream/table").read(), expected)
 
 
+def test_a_stream_that_needs_further_tables(spark, work, awkward_tables):
+    inputs.corpus(spark, awkward_tables).write.parquet(f"{work}/arriving-covers")
+    command = ["stream", "saved-searches", f"{work}/arriving-covers", f"{work}/hits"]
+    with pytest.raises(SystemExit, match="--tables"):
+        main(command)
+    main([*command, "--tables", awkward_tables])
+    expected = rows_of(run_sql(awkward_tables, streams_sql.STREAM_SAVED_SEARCHES))
+    assert_same_rows(StoredTable(spark, f"{work}/hits/table").read(), expected)
+
+
 def test_query(spark, work, awkward_tables):
     main(["query", "selection_funnel", awkward_tables, "--save", f"{work}/funnel"])
     assert spark.read.parquet(f"{work}/funnel").count() == 7
