@@ -62,7 +62,7 @@ def principal_components(moments: Moments, dimensions: int) -> AffineMap:
 
 def ridge_regression(moments: Moments, penalty: float) -> AffineMap:
     """Least squares plus ``penalty`` times the squared weights. The offset is not penalised."""
-    weights = np.linalg.solve(moments.xx + penalty * np.eye(len(moments.xx)), moments.xy)
+    weights = _solve_symmetric(moments.xx + penalty * np.eye(len(moments.xx)), moments.xy)
     return AffineMap(np.ascontiguousarray(weights.T), moments.mean_x, moments.mean_y)
 
 
@@ -81,4 +81,11 @@ def linear_discriminant(moments: Moments) -> AffineMap:
     within_classes = moments.xx - spread * np.outer(gap, gap)
     covariance = (within_classes + width * variance * np.eye(width)) / (count + width)
     midpoint = moments.mean_x + (0.5 - share) * gap
-    return AffineMap(np.linalg.solve(covariance, gap)[None, :], midpoint, np.array([prior]))
+    return AffineMap(_solve_symmetric(covariance, gap)[None, :], midpoint, np.array([prior]))
+
+
+def _solve_symmetric(matrix: np.ndarray, right_side: np.ndarray) -> np.ndarray:
+    # With some OpenBLAS builds np.linalg.solve never returns if it is the first threaded call
+    # after a fork, and starting Spark's JVM is one.
+    values, directions = np.linalg.eigh(matrix)
+    return (directions / values) @ (directions.T @ right_side)

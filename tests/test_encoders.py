@@ -1,5 +1,9 @@
 """Text encoding by broadcast and by join, linear maps, and the pretrained network's inputs."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -31,6 +35,20 @@ def test_a_stored_map_applies_to_new_vectors(spark, tmp_path):
     assert rows_of(rows.select(mapping("vector"))) == [([15.0],), (None,)]
 
 
+def test_fitting_returns_right_after_a_fork():
+    script = """
+import os
+import numpy as np
+from dustjacket.operators.linear import Moments, ridge_regression
+if os.fork() == 0:
+    os._exit(0)
+ridge_regression(Moments(1, np.zeros(512), np.zeros(512), np.eye(512), np.eye(512)), 100)
+"""
+    subprocess.run(
+        [sys.executable, "-c", script], cwd=Path(__file__).parents[1], timeout=60, check=True
+    )
+
+
 def test_the_discriminant_recovers_the_true_log_odds(spark):
     dice = np.random.default_rng(0)
     label = (dice.random((20_000, 1)) < 0.2).astype(float)
