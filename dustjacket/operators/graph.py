@@ -3,41 +3,25 @@
 Every pass is written to shared scratch space, so a lost executor costs only part of one pass.
 """
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustjacket.operators.joins import lookup_join
 from dustjacket.sources.scratch import materialize, materialize_measured
 
-LINKS_PER_TASK = 500_000
-
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For links between a ``node`` and a ``parent``: each node with the least node it can reach.
 
     The result has the same columns. The least node of a group has no row of its own.
 
     Passes alternate the large-star and small-star steps of Kiveris and others, "Connected
-    Components in MapReduce and Beyond", 2014. Before each, every task joins up whatever the links
-    in its own bounded share allow.
+    Components in MapReduce and Beyond", 2014, until every group is a star around its least node.
     """
-    links, state = _stored(_pointing_down(links))
-    while state["links"]:
-        tasks = math.ceil(state["links"] / links_per_task)
-        shares = links.repartitionByRange(tasks, "node", "parent")
-        links = materialize(shares.mapInArrow(_join_up, links.schema), "joined")
-        if tasks == 1:
-            break
-        before = state
-        links, state = _stored(_small_star(materialize(_large_star(links), "stars")))
-        if state == before:
-            break
+    links = materialize(_pointing_down(links).distinct(), "links")
+    while not _are_stars(links):
+        links = materialize(_large_star(links).distinct(), "links")
+        links = materialize(_small_star(links).distinct(), "links")
     return links
 
 
@@ -70,11 +54,6 @@ def follow_pointers(steps: DataFrame) -> DataFrame:
     return walks
 
 
-def _stored(links: DataFrame) -> tuple[DataFrame, dict]:
-    checksum = F.bit_xor(F.xxhash64("node", "parent"))
-    return materialize_measured(links.distinct(), "links", links=F.count("*"), checksum=checksum)
-
-
 def _pointing_down(links: DataFrame) -> DataFrame:
     """The links without loops, each from its greater end to its lesser."""
     return links.where(F.col("node") != F.col("parent")).select(
@@ -82,6 +61,15 @@ def _pointing_down(links: DataFrame) -> DataFrame:
     )
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a parent takes part in no other link."""
+    ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
+    roles = ends.groupBy("end").agg(
+        F.max("is_child").alias("is_child"), F.count("*").alias("links")
+    )
+    return not roles.where((F.col("is_child") == 1) & (F.col("links") > 1)).count()
+
+
 def _least_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("least"))
 
@@ -89,7 +77,7 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand the children of every node on to that node's least parent."""
     above = lookup_join(links, _least_parents(links).withColumnRenamed("node", "parent"), "parent")
-    return above.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
+    return above.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -97,22 +85,3 @@ def _small_star(links: DataFrame) -> DataFrame:
     attached = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     beside = lookup_join(links, _least_parents(links), "node")
     return beside.select(attached.alias("node"), F.col("least").alias("parent"))
-
-
-def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one task's links by a link from each node to the least one they connect it to."""
-    held = list(batches)
-    if not held:
-        return
-    links = pa.Table.from_batches(held)
-    names = pa.chunked_array(links["node"].chunks + links["parent"].chunks).unique().sort()
-    ends = np.stack([np.asarray(pc.index_in(end, value_set=names)) for end in links.columns])
-    root = np.arange(len(names))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    members = np.flatnonzero(root != np.arange(len(names)))
-    yield pa.record_batch({"node": names.take(members), "parent": names.take(root[members])})

@@ -100,8 +100,7 @@ def test_frequent_pairs(spark, block_items):
     assert_same_rows(frequent_pairs(rows, 3, block_items), expected)
 
 
-@pytest.mark.parametrize("links_per_task", [60, 10_000])
-def test_connected_components(spark, links_per_task):
+def test_connected_components(spark):
     names = [f"n{number:03d}" for number in random.Random(0).sample(range(500), 500)]
     chain, star, ring, pair = names[:250], names[250:420], names[420:498], names[498:]
     links = [
@@ -114,7 +113,7 @@ def test_connected_components(spark, links_per_task):
         (n, min(group)) for group in (chain, star, ring, pair) for n in group if n != min(group)
     ]
     graph = spark.createDataFrame(links, "node string, parent string")
-    assert_same_rows(connected_components(graph, links_per_task), expected)
+    assert_same_rows(connected_components(graph), expected)
 
 
 def test_follow_pointers(spark):
