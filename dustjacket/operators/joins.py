@@ -25,6 +25,7 @@ def lookup_join(
     how: str = "left",
     *,
     holds_vectors: bool = False,
+    key_counts: DataFrame | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Join rows whose keys may be very unevenly filled to a table with few rows per key.
@@ -33,9 +34,9 @@ def lookup_join(
     are repeated for each slice. Other keys join as usual. Only the hashes of the ``MAX_HOT_KEYS``
     largest keys are broadcast; any further key holds less than a ten-thousandth of the rows.
 
-    The key columns of ``rows`` are read an extra time, so pass rows that are cheap to read. Say if
-    the lookup ``holds_vectors``: the planner takes an array for one element, and might broadcast a
-    table a hundred times larger than it thinks.
+    The key columns of ``rows`` are read an extra time, so pass rows that are cheap to read, or
+    ``key_counts`` with the ``count`` of each key. Say if the lookup ``holds_vectors``: the planner
+    takes an array for one element, and might broadcast a table far larger than it thinks.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Repeated lookup rows would show up in a {how} join")
@@ -43,10 +44,14 @@ def lookup_join(
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The keys {keys} must have the same types on both sides")
     needed = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
+    hashed = F.xxhash64(*keys).alias("_key")
+    if key_counts is None:
+        counts = rows.groupBy(hashed).count()
+    else:
+        large = key_counts.where(F.col("count") > rows_per_slice)
+        counts = large.groupBy(hashed).agg(F.sum("count").alias("count"))
     hot = (
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .count()
-        .where(F.col("count") > rows_per_slice)
+        counts.where(F.col("count") > rows_per_slice)
         .orderBy(F.desc("count"), "_key")
         .limit(MAX_HOT_KEYS)
         .select("_key", needed.alias("_slices"))
@@ -85,6 +90,24 @@ def broadcast_if_small(ids: DataFrame, max_rows: int = MAX_BROADCAST_IDS) -> Dat
     return stored.hint("broadcast" if measured["rows"] <= max_rows else "merge")
 
 
+def attach(
+    rows: DataFrame,
+    facts: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    max_rows: int = MAX_BROADCAST_IDS,
+) -> DataFrame:
+    """Join a table of fixed-width ``facts`` about each key to rows whose keys may be hot.
+
+    The facts are stored and counted. Up to ``max_rows`` they are broadcast and the rows stay where
+    they are; beyond that the two meet in a ``lookup_join``.
+    """
+    stored, measured = materialize_measured(facts, "facts", rows=F.count("*"))
+    if measured["rows"] > max_rows:
+        return lookup_join(rows, stored, on, how)
+    return rows.join(F.broadcast(stored), on if isinstance(on, str) else list(on), how)
+
+
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """The rows as an Arrow table that is fit to broadcast, or None if there are too many."""
     table = rows.limit(max_rows + 1).toArrow()

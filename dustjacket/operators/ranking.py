@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dustjacket.functions.columns import ColumnOrName
+from dustjacket.sources.scratch import materialize
 
 _TOP_K_SLICES = 256
 
@@ -51,6 +52,26 @@ def top_k(
     return kept.withColumn("rank", F.col("rank") - skip)
 
 
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Add each row's position from 0 in a total ``order``; every task sorts one range of it."""
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges, "ranges")
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    earlier = totals_before(ranges, "_range", F.lit(1), "_earlier")
+    position = (F.col("_earlier") + within - 1).alias(name)
+    return ranges.join(F.broadcast(earlier), "_range").select(*rows.columns, position)
+
+
+def totals_before(rows: DataFrame, partition: str, value: ColumnOrName, name: str) -> DataFrame:
+    """For each number of a Spark ``partition``, the sum of ``value`` over all lower numbers.
+
+    The running sum sees one row per partition, and the result is as small.
+    """
+    totals = rows.groupBy(partition).agg(F.sum(value).alias(name))
+    running = F.sum(name).over(Window.orderBy(partition))
+    return totals.withColumn(name, running - F.col(name))
+
+
 def rank_by_count(counts: DataFrame, column: str = "count") -> DataFrame:
     """Add ``rank``: one plus the number of rows with a higher count, so that ties share a rank.
 

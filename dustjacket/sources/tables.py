@@ -31,13 +31,14 @@ _SMALLEST_SPLIT = 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """One input table under its known schema.
+    """One input table under its known schema, or else under that of its files.
 
     ``spread`` is for jobs that do much work per row: a table too small for its scan to occupy
     every core is dealt out to all of them. A large table is never shuffled for this.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    table = reader.parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if spread and Folder(spark, path).size() < cores * _SMALLEST_SPLIT // 2:
         return table.repartition(cores, table.columns[0])
