@@ -154,13 +154,17 @@ def _shared_counts(texts: DataFrame, width: int, n_entries: int) -> DataFrame:
                 sets = incidence.shingle_sets(some, width)
                 yield incidence.column_blocks(sets, incidence.fingerprints(sets)[0], blocks)
 
+    def count_shared(block: pa.Table) -> pa.Table:
+        return incidence.count_shared(block, blocks)
+
     return (
         texts.select("text")
         .mapInArrow(transpose, incidence.COLUMN_BLOCK_SCHEMA)
         .groupBy("block")
-        .applyInArrow(incidence.count_shared, "owner long, shared long")
-        .groupBy(F.col("owner").alias("high"))
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(count_shared, "block long, owners array<long>, shared array<long>")
+        .groupBy("block")
+        .applyInArrow(incidence.total_shared, "owner long, shared long")
+        .withColumnRenamed("owner", "high")
     )
 
 

@@ -70,8 +70,8 @@ def column_blocks(sets: Ragged, owners: np.ndarray, blocks: int) -> pa.RecordBat
     )
 
 
-def count_shared(block: pa.Table) -> pa.Table:
-    """Per owner, its entries of one column block that another row has too.
+def count_shared(block: pa.Table, row_blocks: int) -> pa.Table:
+    """Per owner, its entries of one column block that another row has too, packed by row block.
 
     Keys that collide can only raise a count, so it is safe as an upper bound on any overlap.
     """
@@ -84,7 +84,22 @@ def count_shared(block: pa.Table) -> pa.Table:
     is_first = starts_run(entries[:, 1])
     is_alone = is_first & np.append(is_first[1:], True)
     shared = withheld + np.bincount(entries[~is_alone, 0], minlength=len(sent))
-    return pa.table({"owner": owners[shared > 0], "shared": shared[shared > 0]})
+    owners, shared = _sum_by_owner(owners[shared > 0], shared[shared > 0])
+    order = np.argsort(owners % row_blocks)
+    row_block, sizes = np.unique(owners % row_blocks, return_counts=True)
+    return pa.table(
+        {
+            "block": row_block,
+            "owners": Ragged.from_lengths(owners[order], sizes).to_arrow(),
+            "shared": Ragged.from_lengths(shared[order], sizes).to_arrow(),
+        }
+    )
+
+
+def total_shared(row_block: pa.Table) -> pa.Table:
+    """Each owner's sum of what ``count_shared`` found in all column blocks."""
+    columns = (Ragged.from_arrow(row_block[name]).values for name in ("owners", "shared"))
+    return pa.table(list(_sum_by_owner(*columns)), ["owner", "shared"])
 
 
 def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
@@ -127,6 +142,11 @@ def least_reachable(count: int, ends: np.ndarray) -> np.ndarray:
     return root
 
 
+def _sum_by_owner(owners: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, numbers = np.unique(owners, return_inverse=True)
+    return distinct, np.bincount(numbers, counts).astype(np.int64)
+
+
 def _panel(rows: np.ndarray, places: np.ndarray, height: int, width: int) -> np.ndarray:
     inside = (places >= 0) & (places < width)
     panel = np.zeros((height, width), np.float32)
