@@ -1,19 +1,24 @@
-"""Turning a downloaded body into RGB pixels.
+"""Turning a downloaded body into RGB pixels, a band of lines at a time.
 
-PNG and plain BMP need only zlib and NumPy. Every other format, JPEG among them, is left to Pillow
-where it is installed, and counts as undecodable where it is not.
+PNG and plain BMP need only zlib and NumPy. Every other format, JPEG among them, is left to Pillow.
+No size is refused: a header that claims too much fails when its data runs out.
 """
 
 import io
 import struct
 import zlib
+from collections.abc import Callable, Iterator
 from importlib.util import find_spec
+from typing import NamedTuple
 
 import numpy as np
 
-# A small file can claim a huge picture. Beyond this size it is refused instead of inflated.
-MAX_PIXELS = 100_000_000
+from dustjacket.kernels.arrays import spans
 
+_BAND_PIXELS = 1 << 21
+
+# The markers at the start of a JPEG, before its pixel data and at its end.
+_JPEG_START, _JPEG_SCAN, _JPEG_END = b"\xff\xd8\xff", b"\xff\xda", b"\xff\xd9"
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel by PNG colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
 _PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
@@ -32,40 +37,88 @@ _PNG_PASSES = {
 }
 
 
-def decode_picture(body: bytes) -> np.ndarray | None:
-    """The pixels as height x width x 3 bytes, or None unless the body decodes completely.
+class Band(NamedTuple):
+    """Some ``lines`` and ``columns`` of a picture, and the red, green and blue of their pixels."""
+
+    lines: range
+    columns: range
+    pixels: np.ndarray
+
+
+class Picture(NamedTuple):
+    """The bands cover every pixel once. They are decoded as they are asked for."""
+
+    width: int
+    height: int
+    bands: Iterator[Band]
+
+
+class MissingDecoder(RuntimeError):
+    """Pictures that may well be sound cannot be read with what is installed."""
+
+
+def require_jpeg_decoder() -> None:
+    if find_spec("PIL") is None:
+        raise MissingDecoder("JPEG covers cannot be read unless every machine has pillow")
+
+
+def whole_raster(picture: Picture) -> np.ndarray:
+    """All pixels as height x width x 3 bytes."""
+    bands = list(picture.bands)
+    raster = np.empty((picture.height, picture.width, 3), np.uint8)
+    for lines, columns, pixels in bands:
+        raster[lines.start : lines.stop : lines.step, columns.start :: columns.step] = pixels
+    return raster
+
+
+def decode_picture[T](body: bytes, summarise: Callable[[Picture], T] = whole_raster) -> T | None:
+    """What ``summarise`` makes of all bands, or None unless the body decodes completely.
 
     Grey is repeated, a palette is looked up, alpha is dropped and no colour correction is applied.
+    Without Pillow, a complete JPEG raises ``MissingDecoder`` rather than pass for a broken file.
     """
     try:
         if body.startswith(_PNG_SIGNATURE):
-            return _decode_png(body)
+            return summarise(_open_png(body))
         if body.startswith(b"BM") and body[30:34] == bytes(4):
-            return _decode_bmp(body)
+            return summarise(_open_bmp(body))
+        return summarise(_open_with_pillow(body))
     except (ValueError, LookupError, struct.error, zlib.error):
         return None
-    return _decode_with_pillow(body)
 
 
-def _decode_png(body: bytes) -> np.ndarray:
+def _open_png(body: bytes) -> Picture:
     chunks = _png_chunks(body)
     width, height, depth, colour, _, _, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     _check_shape(width, height, depth, (1, 2, 4, 8, 16))
     per_pixel = _PNG_SAMPLES[colour]
-    samples = np.empty((height, width, per_pixel), np.uint8)
-    passes = [samples[y::dy, x::dx] for x, y, dx, dy in _PNG_PASSES[interlace]]
-    passes = [(part, 1 + (part[0].size * depth + 7) // 8) for part in passes if part.size]
-    length = sum(len(part) * stride for part, stride in passes)
-    data = io.BytesIO(zlib.decompressobj().decompress(chunks[b"IDAT"], length))
-    for part, stride in passes:
-        lines = np.frombuffer(data.read(len(part) * stride), np.uint8).reshape(len(part), stride)
-        lines = _undo_filters(lines[:, 0], lines[:, 1:], max(1, per_pixel * depth // 8))
-        part[:] = _unpack(lines, depth, part[0].size).reshape(part.shape)
-    if colour == 3:
-        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[:, :, 0]]
-    if per_pixel < 3:
-        return np.repeat(samples[:, :, :1] * (255 // (2 ** min(depth, 8) - 1)), 3, axis=2)
-    return samples[:, :, :3]
+
+    def as_rgb(samples: np.ndarray) -> np.ndarray:
+        if colour == 3:
+            return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[:, :, 0]]
+        if per_pixel < 3:
+            return np.repeat(samples[:, :, :1] * (255 // (2 ** min(depth, 8) - 1)), 3, axis=2)
+        return samples[:, :, :3]
+
+    def bands() -> Iterator[Band]:
+        inflater, packed = zlib.decompressobj(), chunks[b"IDAT"]
+        for x, y, dx, dy in _PNG_PASSES[interlace]:
+            columns, above = range(x, width, dx), np.uint8(0)
+            stride = 1 + (len(columns) * per_pixel * depth + 7) // 8
+            for lines in _in_bands(range(y, height, dy), columns):
+                data = inflater.decompress(packed, len(lines) * stride)
+                packed = inflater.unconsumed_tail
+                data = np.frombuffer(data, np.uint8).reshape(len(lines), stride)
+                data = _undo_filters(data[:, 0], data[:, 1:], above, max(1, per_pixel * depth // 8))
+                samples, above = _unpack(data, depth, len(columns) * per_pixel), data[-1]
+                yield Band(lines, columns, as_rgb(samples.reshape(len(lines), -1, per_pixel)))
+
+    return Picture(width, height, bands())
+
+
+def _in_bands(lines: range, columns: range) -> Iterator[range]:
+    if columns:
+        yield from (lines[some] for some in spans(len(lines), -(-_BAND_PIXELS // len(columns))))
 
 
 def _png_chunks(body: bytes) -> dict[bytes, bytearray]:
@@ -81,19 +134,24 @@ def _png_chunks(body: bytes) -> dict[bytes, bytearray]:
     return chunks
 
 
-def _undo_filters(filters: np.ndarray, lines: np.ndarray, pixel_bytes: int) -> np.ndarray:
+def _undo_filters(
+    filters: np.ndarray, lines: np.ndarray, above: np.ndarray, pixel_bytes: int
+) -> np.ndarray:
     """Add back what each line's PNG filter predicted from the pixels to the left and above."""
     used = set(filters.tobytes())
     if used == {0}:
         return lines
     if max(used) > 4:
         raise ValueError("unknown filter")
+    if used == {2}:
+        return above + lines.cumsum(axis=0, dtype=np.uint8)
     pixels = lines.reshape(len(lines), -1, pixel_bytes)
-    if used in ({1}, {2}):
-        return pixels.cumsum(axis=int(used == {1}), dtype=np.uint8).reshape(lines.shape)
+    if used == {1}:
+        return pixels.cumsum(axis=1, dtype=np.uint8).reshape(lines.shape)
     # Pixels on one diagonal do not depend on each other, so each diagonal is one array operation.
     height, width = pixels.shape[:2]
     framed = np.pad(pixels.astype(np.int16), ((1, 0), (1, 0), (0, 0)))
+    framed[0, 1:].flat = above
     flat = framed.reshape(-1, pixel_bytes)
     masks = {kind: (filters == kind).astype(np.int16)[:, None] for kind in used - {0}}
     for diagonal in range(height + width - 1):
@@ -118,32 +176,44 @@ def _prediction(kind: int, left: np.ndarray, up: np.ndarray, corner: np.ndarray)
     return np.where(to_left <= np.minimum(to_up, to_corner), left, otherwise)
 
 
-def _decode_bmp(body: bytes) -> np.ndarray:
+def _open_bmp(body: bytes) -> Picture:
     start, header, width, signed_height, _, depth = struct.unpack_from("<IIiiHH", body, 10)
     height = abs(signed_height)
     _check_shape(width, height, depth, (1, 4, 8, 24, 32))
     stride = (width * depth + 31) // 32 * 4
-    lines = np.frombuffer(body, np.uint8, height * stride, start).reshape(height, stride)
-    if depth <= 8:
+    data = np.frombuffer(body, np.uint8)[start : start + height * stride].reshape(height, stride)
+
+    def as_rgb(lines: np.ndarray) -> np.ndarray:
+        if depth > 8:
+            return lines[:, : width * depth // 8].reshape(len(lines), width, -1)[:, :, 2::-1]
         palette = np.frombuffer(body[14 + header : start], np.uint8).reshape(-1, 4)
-        blue_first = palette[_unpack(lines, depth, width)]
-    else:
-        blue_first = lines[:, : width * depth // 8].reshape(height, width, -1)
-    return blue_first[:: -1 if signed_height > 0 else 1, :, 2::-1]
+        return palette[:, 2::-1][_unpack(lines, depth, width)]
+
+    return _from_lines(data[:: -1 if signed_height > 0 else 1], width, as_rgb)
 
 
-def _decode_with_pillow(body: bytes) -> np.ndarray | None:
+def _open_with_pillow(body: bytes) -> Picture:
+    if body.startswith(_JPEG_START) and _JPEG_END in body.partition(_JPEG_SCAN)[2]:
+        require_jpeg_decoder()
     if body.lstrip().startswith(b"<") or find_spec("PIL") is None:
-        return None
+        raise ValueError("not a picture")
     from PIL import Image
 
+    Image.MAX_IMAGE_PIXELS = None
     try:
         with Image.open(io.BytesIO(body)) as image:
-            if image.width * image.height > MAX_PIXELS:
-                return None
-            return np.asarray(image.convert("RGB"))
-    except (OSError, ValueError, SyntaxError, Image.DecompressionBombError):
-        return None
+            return _from_lines(np.asarray(image.convert("RGB")), image.width, np.asarray)
+    except (OSError, SyntaxError) as failure:
+        raise ValueError("not a picture") from failure
+
+
+def _from_lines(data: np.ndarray, width: int, as_rgb: Callable) -> Picture:
+    columns = range(width)
+    bands = (
+        Band(lines, columns, as_rgb(data[lines.start : lines.stop]))
+        for lines in _in_bands(range(len(data)), columns)
+    )
+    return Picture(width, len(data), bands)
 
 
 def _unpack(lines: np.ndarray, depth: int, count: int) -> np.ndarray:
@@ -155,5 +225,5 @@ def _unpack(lines: np.ndarray, depth: int, count: int) -> np.ndarray:
 
 
 def _check_shape(width: int, height: int, depth: int, known_depths: tuple[int, ...]) -> None:
-    if min(width, height) < 1 or width * height > MAX_PIXELS or depth not in known_depths:
+    if min(width, height) < 1 or depth not in known_depths:
         raise ValueError(f"unsupported picture: {width} x {height}, {depth} bits")

@@ -1,6 +1,6 @@
 """Turning pictures into vectors."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,12 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dustjacket.kernels.arrays import to_lists
+from dustjacket.kernels.codecs import Picture
 from dustjacket.operators.joins import collect_if_small
-from dustjacket.operators.pictures import USABLE, Decoded, map_pictures
+from dustjacket.operators.pictures import USABLE, Bodies, classify, map_pictures
 
 GRID = 4
 CHANNELS = ("red", "green", "blue")
 
+_IN_CELL = np.eye(GRID)
 _PICTURES_AT_ONCE = 64
 _MAX_WEIGHT_ROWS = 4096
 
@@ -22,7 +24,7 @@ _MAX_WEIGHT_ROWS = 4096
 class ImageEncoder(Protocol):
     """An image model. It is sent to the tasks, so it must be small or load itself there."""
 
-    def prepare(self, pixels: np.ndarray) -> np.ndarray:
+    def prepare(self, picture: Picture) -> np.ndarray:
         """The model's input for one picture, of the same shape for pictures of any size."""
 
     def encode(self, inputs: np.ndarray) -> np.ndarray:
@@ -47,11 +49,9 @@ class GridImageEncoder:
             weights[row["grid_y"], row["grid_x"], CHANNELS.index(row["channel"])] += row["weights"]
         return cls(weights.reshape(-1, weights.shape[-1]))
 
-    def prepare(self, pixels: np.ndarray) -> np.ndarray:
+    def prepare(self, picture: Picture) -> np.ndarray:
         """Each cell's channel means, from -0.5 to 0.5; 0 for the empty cells of a tiny picture."""
-        (top, heights), (left, widths) = map(_grid_lines, pixels.shape[:2])
-        sums = np.add.reduceat(np.add.reduceat(pixels, top, dtype=np.int64), left, axis=1)
-        areas = np.outer(heights, widths)[:, :, None]
+        sums, areas = weighted_sums(picture, _grid_weights)
         return ((sums / np.maximum(areas, 1) / 255 - 0.5) * (areas > 0)).ravel()
 
     def encode(self, inputs: np.ndarray) -> np.ndarray:
@@ -64,22 +64,21 @@ def embed_pictures(
 ) -> DataFrame:
     """Add the ``outcome`` of decoding ``body``, and its vector if it is a usable picture."""
 
-    def describe(pictures: Iterator[Decoded]) -> dict[str, pa.Array]:
-        outcomes, vectors = encode_pictures(pictures, encoder)
+    def describe(bodies: Bodies) -> dict[str, pa.Array]:
+        outcomes, vectors = encode_pictures(bodies, encoder)
         return {"outcome": outcomes, output: vectors}
 
     return map_pictures(rows, describe, f"outcome string, {output} array<float>")
 
 
-def encode_pictures(
-    pictures: Iterator[Decoded], encoder: ImageEncoder
-) -> tuple[pa.Array, pa.Array]:
+def encode_pictures(bodies: Bodies, encoder: ImageEncoder) -> tuple[pa.Array, pa.Array]:
     """Within a task: the outcome and the vector or null of each picture, encoded in batches."""
     outcomes, waiting, vectors = [], [], []
-    for outcome, pixels in pictures:
+    for body in bodies:
+        outcome, prepared = classify(body, encoder.prepare)
         outcomes.append(outcome)
         if outcome == USABLE:
-            waiting.append(encoder.prepare(pixels))
+            waiting.append(prepared)
         if len(waiting) == _PICTURES_AT_ONCE:
             vectors.append(encoder.encode(np.stack(waiting)))
             waiting = []
@@ -89,7 +88,22 @@ def encode_pictures(
     return pa.array(outcomes, pa.string()), to_lists(matrix, np.array(outcomes) == USABLE)
 
 
-def _grid_lines(length: int) -> tuple[list[int], list[int]]:
-    """Where each cell starts along one side, and how many pixels it spans."""
-    edges = [-(-cell * length // GRID) for cell in range(GRID + 1)]
-    return [min(edge, length - 1) for edge in edges[:-1]], [b - a for a, b in zip(edges, edges[1:])]
+def weighted_sums(
+    picture: Picture, weights: Callable[[np.ndarray, int], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Shrink a picture band by band to a square of colour sums, and the total weight in each.
+
+    ``weights(positions, length)`` says how much these positions along a side of that length count
+    towards each position of the result.
+    """
+    sums = totals = 0
+    for lines, columns, pixels in picture.bands:
+        down = weights(np.arange(lines.start, lines.stop, lines.step), picture.height)
+        across = weights(np.arange(columns.start, columns.stop, columns.step), picture.width)
+        sums += across @ (down @ pixels.reshape(len(lines), -1)).reshape(len(down), -1, 3)
+        totals += down.sum(axis=1)[:, None, None] * across.sum(axis=1)[:, None]
+    return sums, totals
+
+
+def _grid_weights(positions: np.ndarray, length: int) -> np.ndarray:
+    return _IN_CELL.take(positions * GRID // length, axis=1)

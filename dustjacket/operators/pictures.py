@@ -9,30 +9,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustjacket.functions.columns import once
-from dustjacket.kernels.codecs import decode_picture
+from dustjacket.kernels.codecs import Picture, decode_picture, whole_raster
 
 NO_BODY = "no_body"
 UNDECODABLE = "undecodable"
 PLACEHOLDER = "placeholder"
 USABLE = "usable"
 
-Decoded = tuple[str, np.ndarray | None]
+Bodies = Iterator[bytes | None]
 
 
 def map_pictures(
-    rows: DataFrame, describe: Callable[[Iterator[Decoded]], dict[str, pa.Array]], schema: str
+    rows: DataFrame, describe: Callable[[Bodies], dict[str, pa.Array]], schema: str
 ) -> DataFrame:
-    """Decode ``body`` and add the columns that ``describe`` makes of the pictures.
+    """Add the columns that ``describe`` makes of each distinct ``body`` in a batch.
 
-    ``describe`` gets the outcome and pixels of each distinct body in a batch, decoded one at a time
-    so that large pictures do not pile up. Only the bodies cross into Python, and a bad body
-    affects nothing but its own row.
+    Only the bodies cross into Python, and a bad body affects nothing but its own row.
     """
 
     @F.arrow_udf(schema)
     def decode(bodies: pa.Array) -> pa.Array:
         distinct = bodies.dictionary_encode(null_encoding="encode")
-        columns = describe(classify(body.as_py()) for body in distinct.dictionary)
+        columns = describe(body.as_py() for body in distinct.dictionary)
         return pa.StructArray.from_arrays(columns.values(), list(columns)).take(distinct.indices)
 
     return rows.withColumn("_picture", once(decode("body"))).select(*rows.columns, "_picture.*")
@@ -58,36 +56,38 @@ def is_usable() -> Column:
     return F.col("outcome").eqNullSafe(USABLE)
 
 
-def classify(body: bytes | None) -> Decoded:
-    """Within a task: the outcome of decoding one body, and its pixels if it has any."""
+def classify[T](body: bytes | None, summarise: Callable[[Picture], T]) -> tuple[str, T | None]:
+    """Within a task: the outcome of decoding one body, and its summary if it has pixels."""
     if not body:
         return NO_BODY, None
-    pixels = decode_picture(body)
-    if pixels is None:
-        return UNDECODABLE, None
-    return (PLACEHOLDER if pixels.shape[:2] == (1, 1) else USABLE), pixels
+
+    def judged(picture: Picture) -> tuple[str, T]:
+        return PLACEHOLDER if picture.width == picture.height == 1 else USABLE, summarise(picture)
+
+    return decode_picture(body, judged) or (UNDECODABLE, None)
 
 
 def _describe_each(
-    pictures: Iterator[Decoded], facts: Callable[[np.ndarray], list], types: dict[str, pa.DataType]
+    bodies: Bodies, facts: Callable[[Picture], list], types: dict[str, pa.DataType]
 ) -> dict[str, pa.Array]:
     """The outcome and size of each picture, followed by its ``facts`` under the given names."""
     types = {"outcome": pa.string(), "width": pa.int32(), "height": pa.int32(), **types}
     columns = {name: [] for name in types}
-    for outcome, pixels in pictures:
-        known = [] if pixels is None else [pixels.shape[1], pixels.shape[0], *facts(pixels)]
-        for column, value in zip_longest(columns.values(), [outcome, *known]):
+    for body in bodies:
+        outcome, known = classify(body, lambda seen: [seen.width, seen.height, *facts(seen)])
+        for column, value in zip_longest(columns.values(), [outcome, *(known or ())]):
             column.append(value)
     return {name: pa.array(values, types[name]) for name, values in columns.items()}
 
 
-def _mean_colours(pictures: Iterator[Decoded]) -> dict[str, pa.Array]:
-    def means(pixels: np.ndarray) -> list[float]:
-        return (pixels.sum(axis=0, dtype=np.int64).sum(axis=0) / (pixels.size // 3)).tolist()
+def _mean_colours(bodies: Bodies) -> dict[str, pa.Array]:
+    def means(picture: Picture) -> list[float]:
+        sums = sum(band.pixels.sum(axis=0, dtype=np.int64).sum(axis=0) for band in picture.bands)
+        return (sums / (picture.width * picture.height)).tolist()
 
     names = ("mean_red", "mean_green", "mean_blue")
-    return _describe_each(pictures, means, dict.fromkeys(names, pa.float64()))
+    return _describe_each(bodies, means, dict.fromkeys(names, pa.float64()))
 
 
-def _rasters(pictures: Iterator[Decoded]) -> dict[str, pa.Array]:
-    return _describe_each(pictures, lambda pixels: [pixels.tobytes()], {"rgb": pa.binary()})
+def _rasters(bodies: Bodies) -> dict[str, pa.Array]:
+    return _describe_each(bodies, lambda seen: [whole_raster(seen).tobytes()], {"rgb": pa.binary()})

@@ -8,7 +8,7 @@ once for all its rows, on a GPU where ONNX Runtime finds one.
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import PurePosixPath
 
 import numpy as np
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from dustjacket.functions.columns import ColumnOrName, once
 from dustjacket.kernels.arrays import spans, to_lists
+from dustjacket.kernels.codecs import Picture
+from dustjacket.operators.image_encoder import weighted_sums
 from dustjacket.operators.text_encoder import ENCODED_TEXT, spread_encoded
 
 # The network's input size, and the channel means and deviations it was trained with.
@@ -44,12 +46,12 @@ class PretrainedEncoder:
         spark.sparkContext.addFile(folder, recursive=True)
         return cls(PurePosixPath(folder).name)
 
-    def prepare(self, pixels: np.ndarray) -> np.ndarray:
+    def prepare(self, picture: Picture) -> np.ndarray:
         """The central square, resized and normalised, channels first."""
-        side = min(pixels.shape[:2])
-        down, across = (_bicubic_weights(length, side) for length in pixels.shape[:2])
-        resized = np.clip(down @ pixels.transpose(2, 0, 1) @ across.T, 0, 255) / 255
-        return ((resized.T - CHANNEL_MEANS) / CHANNEL_DEVIATIONS).T.astype(np.float32)
+        weights = partial(_bicubic_weights, side=min(picture.width, picture.height))
+        resized = np.clip(np.divide(*weighted_sums(picture, weights)), 0, 255) / 255
+        normalised = (resized - CHANNEL_MEANS) / CHANNEL_DEVIATIONS
+        return normalised.transpose(2, 0, 1).astype(np.float32)
 
     def encode(self, inputs: np.ndarray) -> np.ndarray:
         return self._vision.run(["image_embeds"], {"pixel_values": inputs})[0]
@@ -121,12 +123,11 @@ def _open_network(path: str):
     return onnxruntime.InferenceSession(path, options, providers)
 
 
-def _bicubic_weights(length: int, side: int) -> np.ndarray:
-    """The matrix that resamples the central ``side`` of ``length`` pixels to the input size."""
+def _bicubic_weights(positions: np.ndarray, length: int, side: int) -> np.ndarray:
+    """The weights that resample the central ``side`` of ``length`` pixels to the input size."""
     scale = side / INPUT_SIDE
     centres = (length - side) / 2 + (np.arange(INPUT_SIDE) + 0.5) * scale
     # When shrinking, the kernel widens so that every source pixel counts.
-    x = np.abs(np.arange(length) + 0.5 - centres[:, None]) / max(scale, 1)
+    x = np.abs(positions + 0.5 - centres[:, None]) / max(scale, 1)
     near, far = np.polyval([1.5, -2.5, 0, 1], x), np.polyval([-0.5, 2.5, -4, 2], x)
-    weights = np.select([x < 1, x < 2], [near, far])
-    return (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
+    return np.select([x < 1, x < 2], [near, far]).astype(np.float32)

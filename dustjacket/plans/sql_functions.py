@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from dustjacket.functions.isbn import COVER_URL, split_template
 from dustjacket.operators.image_encoder import ImageEncoder, encode_pictures
-from dustjacket.operators.pictures import classify
 from dustjacket.sources.cover_service import LiveService, ResponseLog
 
 
@@ -22,12 +21,13 @@ def register_cover_functions(
     - ``encode_cover(body)``: a picture's vector; empty, never null, unless the picture is usable.
     - ``get_image_embedding(url)``: ``encode_cover`` of what the source answers for the URL.
 
-    Against a response log, the last one is a subquery that Spark plans as a join.
+    Against a response log, the last one is a subquery that Spark plans as a join. It shuffles the
+    log's bodies, so pass a log that is ``narrowed_to`` the URLs of interest.
     """
 
     @F.arrow_udf("array<float>")
     def encode_cover(bodies: pa.Array) -> pa.Array:
-        _, vectors = encode_pictures((classify(body.as_py()) for body in bodies), encoder)
+        _, vectors = encode_pictures((body.as_py() for body in bodies), encoder)
         return vectors.fill_null([])
 
     spark.udf.register("encode_cover", encode_cover)

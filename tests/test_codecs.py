@@ -1,13 +1,18 @@
 """Pictures are written by the tests' own encoder; the damaged ones are damaged on purpose."""
 
 import struct
+import tracemalloc
+import zlib
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dustjacket.kernels.codecs import decode_picture
+from dustjacket.kernels import codecs
+from dustjacket.kernels.codecs import MissingDecoder, decode_picture
+from dustjacket.operators.image_encoder import GridImageEncoder
+from dustjacket.operators.pictures import classify
 from tests.picture_files import GREY, GREY_ALPHA, PALETTE, RGB, RGBA, bmp, chunk, png
 
 RANDOM = np.random.default_rng(0)
@@ -16,6 +21,13 @@ CHANNELS = {GREY: [0, 0, 0], GREY_ALPHA: [0, 0, 0], RGB: [0, 1, 2], RGBA: [0, 1,
 SAMPLES = {GREY: 1, GREY_ALPHA: 2, RGB: 3, RGBA: 4}
 
 
+@pytest.fixture(params=[1, 30, 10**6])
+def any_bands(request, monkeypatch):
+    """Bands of one line, of a few, and of the whole picture."""
+    monkeypatch.setattr(codecs, "_BAND_PIXELS", request.param)
+
+
+@pytest.mark.usefixtures("any_bands")
 @pytest.mark.parametrize("colour", CHANNELS)
 @pytest.mark.parametrize("filters", [(0,), (1,), (2,), (3,), (4,), (4, 0, 3, 1, 2)])
 @pytest.mark.parametrize("interlaced", [False, True])
@@ -43,6 +55,7 @@ def test_png_with_sixteen_bits():
     )
 
 
+@pytest.mark.usefixtures("any_bands")
 @pytest.mark.parametrize("top_down", [False, True])
 def test_bmp(top_down):
     for size in SIZES:
@@ -58,6 +71,26 @@ def test_a_file_cut_anywhere_does_not_decode(write):
     assert all(decode_picture(body[:length]) is None for length in range(len(body)))
 
 
+def test_a_huge_picture_is_usable_and_never_held_whole():
+    header = struct.pack(">IIBBBBB", 10_001, 10_000, 1, GREY, 0, 0, 0)
+    lines = (b"\0" + b"\xff" * 1251) * 2500 + bytes(1252) * 7500
+    chunks = (b"IHDR", header), (b"IDAT", zlib.compress(lines)), (b"IEND", b"")
+    body = png(np.zeros((1, 1, 3), int))[:8] + b"".join(chunk(*part) for part in chunks)
+    tracemalloc.start()
+    outcome, cells = classify(body, GridImageEncoder(np.ones((48, 1))).prepare)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert outcome == "usable" and cells.tolist() == [0.5] * 12 + [-0.5] * 36 and peak < 10**8
+
+
+def test_a_complete_jpeg_is_not_called_broken_for_lack_of_a_decoder(monkeypatch):
+    monkeypatch.setattr(codecs, "find_spec", lambda name: None)
+    markers = b"\xff\xd8\xff\xe0 header \xff\xda pixels \xff\xd9"
+    with pytest.raises(MissingDecoder, match="pillow"):
+        decode_picture(markers)
+    assert decode_picture(markers[:-3]) is None
+
+
 def test_a_picture_that_claims_a_huge_size_is_refused():
     body = png(np.zeros((2, 2, 3), int))
     header = chunk(b"IHDR", struct.pack(">IIBBBBB", 100_000, 100_000, 8, RGB, 0, 0, 0))

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from dustjacket.kernels.arrays import to_lists
+from dustjacket.kernels.codecs import Band, Picture
 from dustjacket.operators import pretrained
 from dustjacket.operators.linear import AffineMap, linear_discriminant
 from dustjacket.operators.moments import moments
@@ -63,7 +64,8 @@ def test_the_discriminant_recovers_the_true_log_odds(spark):
 def test_pictures_are_cropped_to_their_centre_and_normalised(size):
     pixels = np.zeros((*size, 3), np.uint8)
     pixels[size[0] // 6 : -size[0] // 6, : size[1] // 2] = (255, 51, 0)
-    prepared = pretrained.PretrainedEncoder("unused").prepare(pixels)
+    bands = (Band(range(y, size[0], 2), range(size[1]), pixels[y::2]) for y in (0, 1))
+    prepared = pretrained.PretrainedEncoder("unused").prepare(Picture(size[1], size[0], bands))
     colours = prepared.transpose(1, 2, 0) * pretrained.CHANNEL_DEVIATIONS + pretrained.CHANNEL_MEANS
     assert prepared.shape == (3, 224, 224) and prepared.dtype == np.float32
     assert np.allclose(colours[:, :95], (1, 0.2, 0), atol=1e-5)
