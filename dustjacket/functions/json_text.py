@@ -1,7 +1,7 @@
 """Reading schemaless JSON without leaving the JVM.
 
 A member is read as text: a string is decoded, any other value becomes compact JSON text, and a
-JSON null or an absent member becomes null.
+JSON null or an absent member becomes null. Numbers keep their spelling.
 """
 
 from collections.abc import Sequence
@@ -17,23 +17,35 @@ _TEXT_MAP = MapType(StringType(), StringType())
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
+# Spark would respell a number with a fraction or an exponent, and -0. Such a number is parsed as a
+# string that starts with this mark, whose noncharacters Unicode keeps out of real text.
+_NUMBER_MARK = "﷐﷑"
+_VALUE_END = r"\s*+[,\]}]"
+_MAY_HOLD_FRAGILE_NUMBER = rf"[0-9](?:[.eE][-+0-9eE]++|(?<=-0)){_VALUE_END}"
+_FRAGILE_NUMBER = (
+    r"(?:-?+(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+|-0)"
+    rf"(?={_VALUE_END})"
+)
+_OTHER_TOKENS = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_FRAGILE_NUMBER})[-0-9][-+.eE0-9]*+)*+'
+
+
 def json_members(text: ColumnOrName, names: Sequence[str]) -> Column:
     """The named top-level members as an array; null unless the text is a well-formed object."""
     parsed = _parse(text, StructType([StructField(name, StringType()) for name in names]))
     members = let(
         parsed, lambda found: F.when(found.isNotNull(), F.array(*(found[name] for name in names)))
     )
-    return F.transform(members, _unescape_surrogates)
+    return F.transform(members, _as_written)
 
 
 def json_map(text: ColumnOrName) -> Column:
     """Every top-level member by name; null unless the text is a well-formed object."""
-    return F.transform_values(_parse(text, _TEXT_MAP), lambda _, value: _unescape_surrogates(value))
+    return F.transform_values(_parse(text, _TEXT_MAP), lambda _, value: _as_written(value))
 
 
 def json_list(text: ColumnOrName) -> Column:
     """The elements of a JSON array, nulls and repeats kept; null for any other text."""
-    return F.transform(_parse(text, ArrayType(StringType())), _unescape_surrogates)
+    return F.transform(_parse(text, ArrayType(StringType())), _as_written)
 
 
 def plain_description(text: ColumnOrName) -> Column:
@@ -76,13 +88,27 @@ def _parse(text: ColumnOrName, value_type: DataType) -> Column:
     Spark stops reading after the first complete value. As the first of two array elements, the
     text has to end exactly where the value does.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    wrapped = let(F.concat(F.lit("["), text, F.lit(",null]")), _mark_numbers)
     return let(
         F.from_json(wrapped, ArrayType(value_type), _STRICT),
         lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0)),
     )
 
 
+def _mark_numbers(text: Column) -> Column:
+    marked = F.regexp_replace(
+        text, rf"\G({_OTHER_TOKENS})({_FRAGILE_NUMBER})", f'$1"{_NUMBER_MARK}$2"'
+    )
+    return F.when(text.rlike(_MAY_HOLD_FRAGILE_NUMBER), marked).otherwise(text)
+
+
+def _as_written(value: Column) -> Column:
+    """A parsed value with its marked numbers, alone or nested, turned back into numbers."""
+    restored = _unescape_surrogates(value)
+    unmarked = F.regexp_replace(restored, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*+)"', "$1")
+    return F.when(value.contains(_NUMBER_MARK), unmarked).otherwise(restored)
+
+
 def _unescape_surrogates(value: Column) -> Column:
     """Restore emoji and the like, which Spark writes as ``\\uD83D\\uDCD6`` in nested JSON text.
 
