@@ -5,6 +5,15 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    FloatType,
+    IntegerType,
+    StringType,
+    StructType,
+)
 
 from dustjacket.sources.scratch import materialize_measured
 
@@ -13,6 +22,7 @@ MAX_SLICES = 20_000
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 256 << 20
 MAX_BROADCAST_IDS = 1_000_000
+MAX_BITMAP_WORDS = 1 << 23
 
 # A Bloom filter has at most 2**22 words of 64 bits.
 _BLOOM_WORD_BITS = 22
@@ -70,18 +80,30 @@ def lookup_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def likely_matching(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+def likely_matching(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
     """The rows whose key occurs in ``wanted``, and some others, found without shuffling them.
 
     Put this before a join to keep heavy rows that have no partner out of its shuffle. It is a Bloom
     filter of fixed size, which lets more strangers through once there are tens of millions of keys.
     """
-    word = F.shiftrightunsigned(F.xxhash64(on), 64 - _BLOOM_WORD_BITS)
-    # A shift counts only the lowest six bits of its distance.
-    bits = F.expr(f"shiftleft(1L, hash(`{on}`)) | shiftleft(1L, shiftright(hash(`{on}`), 6))")
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), is_marked, "left_semi")
+    return _bloom_join(rows, wanted, on, "left_semi")
+
+
+def surely_unmatched(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
+    """Exactly the rows that ``likely_matching`` leaves out."""
+    return _bloom_join(rows, wanted, on, "left_anti")
+
+
+def with_id_among(rows: DataFrame, ids: DataFrame, on: str) -> DataFrame:
+    """Exactly the rows whose integer id occurs in ``ids``, if possible without shuffling them.
+
+    The ids are packed into a bitmap. That is broadcast up to ``MAX_BITMAP_WORDS`` words, enough for
+    half a billion consecutive ids, and joined beyond.
+    """
+    word, bit = F.shiftright(on, 6).alias("_word"), F.expr(f"shiftleft(1L, int(`{on}` & 63))")
+    bitmap = ids.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = attach(rows.select("*", word), bitmap, "_word", "inner", MAX_BITMAP_WORDS)
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
 
 
 def broadcast_if_small(ids: DataFrame, max_rows: int = MAX_BROADCAST_IDS) -> DataFrame:
@@ -109,7 +131,49 @@ def attach(
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """The rows as an Arrow table that is fit to broadcast, or None if there are too many."""
-    table = rows.limit(max_rows + 1).toArrow()
-    fits = table.num_rows <= max_rows and table.nbytes <= MAX_BROADCAST_BYTES
-    return table.combine_chunks() if fits else None
+    """The rows as an Arrow table that is fit to broadcast, or None if they are too many or large.
+
+    They are measured where they lie and then read again, so pass rows that are cheap to read.
+    """
+    size = rows.agg(*(value.alias(name) for name, value in _size_of(rows).items())).first()
+    return _collect_within(rows, size.asDict(), max_rows)
+
+
+def store_and_collect_if_small(rows: DataFrame, max_rows: int) -> tuple[DataFrame, pa.Table | None]:
+    """Rows that are costly to compute: stored once, and what ``collect_if_small`` makes of them."""
+    stored, size = materialize_measured(rows, "side", **_size_of(rows))
+    return stored, _collect_within(stored, size, max_rows)
+
+
+def _collect_within(rows: DataFrame, size: dict, max_rows: int) -> pa.Table | None:
+    fits = size["n_rows"] <= max_rows and (size["n_bytes"] or 0) <= MAX_BROADCAST_BYTES
+    return rows.toArrow().combine_chunks() if fits else None
+
+
+def _size_of(rows: DataFrame) -> dict[str, Column]:
+    n_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
+    return {"n_rows": F.count("*"), "n_bytes": F.sum(F.lit(n_bytes))}
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
+    """Roughly the memory that a value takes; a plain number where the type fixes it."""
+    if isinstance(kind, StructType):
+        return sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.zeroifnull(F.octet_length(value)).cast("bigint")
+    if not isinstance(kind, ArrayType):
+        return 4 if isinstance(kind, (FloatType, IntegerType)) else 8
+    if isinstance(each := _bytes_of(value[0], kind.elementType), int):
+        return each * F.zeroifnull(F.array_size(value)).cast("bigint")
+    sizes = F.transform(value, lambda element: _bytes_of(element, kind.elementType))
+    return F.zeroifnull(F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, b: a + b))
+
+
+def _bloom_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    word = F.shiftrightunsigned(F.xxhash64(*keys), 64 - _BLOOM_WORD_BITS)
+    hashed = f"hash(`{'`, `'.join(keys)}`)"
+    # A shift counts only the lowest six bits of its distance.
+    bits = F.expr(f"shiftleft(1L, {hashed}) | shiftleft(1L, shiftright({hashed}, 6))")
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_marked, how)

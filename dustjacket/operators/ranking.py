@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dustjacket.functions.columns import ColumnOrName
+from dustjacket.functions.columns import ColumnOrName, fingerprint
+from dustjacket.operators.joins import lookup_join
 from dustjacket.sources.scratch import materialize
 
 _TOP_K_SLICES = 256
@@ -31,15 +32,15 @@ def top_k(
     rows: DataFrame,
     keys: Sequence[ColumnOrName],
     order: Sequence[ColumnOrName],
-    k: int | Column,
+    k: int,
     skip: int = 0,
     salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """The ``k`` rows of each key that follow its first ``skip``, numbered from 1 in ``rank``.
 
-    For a small constant ``k``, Spark cuts every group down before the shuffle. ``salt_by`` names
-    columns that vary within a group and adds a first cut per slice of the group, for a ``k`` that
-    differs between groups or for input that comes from very many tasks.
+    For a small ``k``, Spark cuts every group down before the shuffle. ``salt_by`` names
+    columns that vary within a group and adds a first cut per slice of the group, for input that
+    comes from very many tasks.
     """
 
     def leading(candidates: DataFrame, *group: ColumnOrName) -> DataFrame:
@@ -62,6 +63,26 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     return ranges.join(F.broadcast(earlier), "_range").select(*rows.columns, position)
 
 
+def number_by_content(rows: DataFrame, name: str) -> DataFrame:
+    """Add distinct numbers that depend on the table's rows, but not on their order or layout."""
+    # Equal rows may swap numbers unnoticed, so the task that read them can split a crowd of them.
+    order = {"_content": fingerprint(*rows.columns), "_origin": F.spark_partition_id()}
+    return number_rows(rows.withColumns(order), list(order), name).drop(*order)
+
+
+def top_k_of_any_depth(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: Column, skip: int = 0
+) -> DataFrame:
+    """``top_k`` for a ``k`` that may be huge for some keys: one key's rows can span many tasks."""
+    keyed = materialize(rows.withColumn("_group", fingerprint(*keys)), "unranked")
+    placed = materialize(number_rows(keyed, ["_group", *order], "_position"), "positions")
+    firsts = placed.groupBy("_group").agg(F.min("_position").alias("_first"))
+    placed = lookup_join(placed, firsts, "_group")
+    rank = F.col("_position") - F.col("_first") + 1 - skip
+    kept = placed.where(rank.between(1, k)).withColumn("rank", rank.cast("int"))
+    return kept.drop("_group", "_position", "_first")
+
+
 def totals_before(rows: DataFrame, partition: str, value: ColumnOrName, name: str) -> DataFrame:
     """For each number of a Spark ``partition``, the sum of ``value`` over all lower numbers.
 

@@ -63,7 +63,7 @@ class MeanTokenEncoder:
         )
         mean = F.sum(F.col("weight").cast("double") * F.col("count")) / F.sum("count")
         vectors = (
-            lookup_join(tokens, self._weights, "token", "inner")
+            lookup_join(tokens, self._weights, "token", "inner", holds_vectors=True)
             .select("_id", "count", F.posexplode("weights").alias("position", "weight"))
             .groupBy("_id", "position")
             .agg(F.sum("count").alias("known"), mean.cast("float").alias("mean"))
@@ -78,7 +78,8 @@ class MeanTokenEncoder:
             F.coalesce("_known", F.lit(0)).cast("int").alias("n_known"),
             F.col("_mean").alias("embedding"),
         )
-        return lookup_join(keyed, vectors, "_id").withColumn("_encoded", encoded)
+        joined = lookup_join(keyed, vectors, "_id", holds_vectors=True)
+        return joined.withColumn("_encoded", encoded)
 
 
 def spread_encoded(rows: DataFrame, keep: list[str], output: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import warnings
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,7 +16,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
     This cuts the lineage, lets several branches share one costly computation, and tells the
@@ -24,7 +25,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
     folder = NewFolder(spark, path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -49,9 +50,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    on_cluster = not context.master.startswith("local")
     if configured:
+        if on_cluster and configured.startswith("file:"):
+            warnings.warn(f"{configured} must be mounted on every machine of the cluster")
         return configured
-    if not context.master.startswith("local"):
+    if on_cluster:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     own_folder = tempfile.mkdtemp(prefix="dustjacket-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)

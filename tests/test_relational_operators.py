@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dustjacket.operators import joins
 from dustjacket.operators.cooccurrence import frequent_pairs
 from dustjacket.operators.graph import connected_components, follow_pointers
 from dustjacket.operators.joins import (
@@ -15,8 +16,16 @@ from dustjacket.operators.joins import (
     collect_if_small,
     likely_matching,
     lookup_join,
+    surely_unmatched,
+    with_id_among,
+)
+from dustjacket.operators.ranking import (
+    first_per_key,
+    last_per_key,
+    rank_by_count,
+    top_k,
+    top_k_of_any_depth,
 )
-from dustjacket.operators.ranking import first_per_key, last_per_key, rank_by_count, top_k
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 
@@ -54,6 +63,36 @@ def test_likely_matching_keeps_all_partners_and_few_strangers(spark):
     assert kept.count() < 20_100
 
 
+def test_surely_unmatched_rows_are_all_the_others(spark):
+    rows = spark.range(3000).selectExpr("nullif(id % 50, 7) AS a", "string(id) AS b")
+    wanted = rows.where("b < 100")
+    assert likely_matching(rows, wanted, "a", "b").count() == 100
+    assert surely_unmatched(rows, wanted, "a", "b").where("b >= 100").count() == 2900
+
+
+@pytest.mark.parametrize("max_words", [2, 1000])
+def test_rows_are_picked_exactly_by_id(spark, monkeypatch, max_words):
+    monkeypatch.setattr(joins, "MAX_BITMAP_WORDS", max_words)
+    picked = with_id_among(spark.range(-200, 200), spark.range(-500, 100, 7), "id")
+    assert_same_rows(picked, [(id,) for id in range(-500, 100, 7) if id >= -200])
+
+
+def test_bytes_are_counted_before_anything_is_collected(spark, monkeypatch):
+    rows = spark.range(3).selectExpr("array(named_struct('text', repeat('x', 100))) AS nested")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 299)
+    monkeypatch.setattr(type(rows), "toArrow", None)
+    assert collect_if_small(rows, 5) is None
+
+
+def test_deep_lists_are_ranked_across_tasks(skewed, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    depth = F.when(F.col("key") == 0, 2**31).otherwise(2)
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id"))) - 1
+    expected = skewed.withColumn("rank", rank).where(F.col("rank").between(1, depth))
+    ranked = top_k_of_any_depth(skewed, ["key"], [F.desc("id")], depth, 1)
+    assert_same_rows(ranked, rows_of(expected))
+
+
 def test_a_side_is_broadcast_only_within_its_bound(spark):
     for rows, strategy in ((5, "BroadcastHashJoin"), (6, "SortMergeJoin")):
         side = broadcast_if_small(spark.range(rows), max_rows=5)
