@@ -47,7 +47,7 @@ def coverage_by_year(
         ),
         "listings",
     )
-    pictures = inspect_pictures(source.fetch(listings.select("image_url").dropna().distinct()))
+    pictures = source.fetch(listings, inspect_pictures)
     fate = (
         F.when(F.count("image_url") == 0, "no_isbn")
         .when(~F.bool_or(is_usable()), "no_cover")
@@ -85,7 +85,7 @@ def backlog(
         .when(status.isNull() | (status == THROTTLED) | (status >= FIRST_SERVER_ERROR), "retry")
         .otherwise("no_cover")
     )
-    pictures = inspect_pictures(responses.fetch(waiting.select("image_url").distinct()))
+    pictures = responses.fetch(waiting, inspect_pictures)
     states = pictures.select("image_url", state.alias("state"))
     return lookup_join(waiting, states, "image_url").select(*pair, "image_url", "state")
 

@@ -1,8 +1,10 @@
 """From selected editions to cover vectors. Each distinct URL is downloaded and encoded once."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustjacket.functions.isbn import COVER_URL
@@ -11,7 +13,8 @@ from dustjacket.operators.editions import explode_isbns
 from dustjacket.operators.image_encoder import ImageEncoder, embed_pictures
 from dustjacket.operators.joins import lookup_join
 from dustjacket.operators.pictures import is_usable
-from dustjacket.sources.cover_service import CoverSource, ResponseLog
+from dustjacket.operators.ranking import number_by_content
+from dustjacket.sources.cover_service import CoverSource, ResponseLog, Step
 from dustjacket.sources.csv_files import read_csv, write_csv
 from dustjacket.sources.scratch import materialize, materialize_measured
 from dustjacket.sources.stored import StoredTable, write_table
@@ -36,17 +39,21 @@ COVER_COLUMNS = (
 def fetch_covers(
     editions: DataFrame, source: CoverSource, output: str, template: str = COVER_URL
 ) -> DataFrame:
-    """Store the body of every cover URL of the editions in a new table, and describe each."""
-    urls = explode_isbns(editions, template=template).groupBy("image_url").count()
-    fetched = source.fetch(materialize(urls.withColumnRenamed("count", "listings"), "urls"))
-    return write_table(fetched, output).select(
+    """Store the body of every cover URL of the editions in a new table, and describe each.
+
+    Later stages read that table as a ``ResponseLog``.
+    """
+    listings = explode_isbns(editions, template=template)
+    urls = materialize(listings.groupBy("image_url").agg(F.count("*").alias("listings")), "urls")
+    logged = {"response_id": F.monotonically_increasing_id(), "fetched_at": F.localtimestamp()}
+    described = write_table(source.fetch(urls).withColumns(logged), output).select(
         "image_url",
-        "listings",
         "http_status",
         F.length("body").cast("bigint").alias("n_bytes"),
         F.sha2("body", 256).alias("body_sha256"),
         "error",
     )
+    return urls.join(described, "image_url")
 
 
 def with_cover_vectors(
@@ -56,9 +63,8 @@ def with_cover_vectors(
 
     The rows are read more than once.
     """
-    fetched = source.fetch(rows.select("image_url").dropna().distinct())
-    usable = embed_pictures(fetched, encoder, output).where(is_usable())
-    vectors = usable.select("image_url", output)
+    embedded = source.fetch(rows, partial(embed_pictures, encoder=encoder, output=output))
+    vectors = embedded.where(is_usable()).select("image_url", output)
     return lookup_join(rows, vectors, "image_url", "inner", holds_vectors=True)
 
 
@@ -68,14 +74,33 @@ def embed_covers(
     encoder: ImageEncoder,
     require_both: bool = True,
     template: str = COVER_URL,
+    numbered: bool = False,
 ) -> DataFrame:
     """One row per edition and ISBN that has a usable cover, with its ``image_embedding``.
 
-    With ``require_both``, editions that lack one of the two ISBN lists are left out.
+    With ``require_both``, editions that lack one of the two ISBN lists are left out. ``numbered``
+    rows have an ``export_id`` as ``join_finished`` gives it.
     """
-    listings = explode_isbns(editions, require_both, template).select(*COVER_COLUMNS)
-    covers = with_cover_vectors(materialize(listings, "listings"), source, encoder)
-    return covers.select(*COVER_COLUMNS, "image_embedding")
+    listings = _listings(editions, require_both, template, numbered)
+    covers = with_cover_vectors(listings, source, encoder)
+    return covers.select(*listings.columns, "image_embedding")
+
+
+def join_finished(
+    editions: DataFrame, finished: DataFrame, require_both: bool = True, template: str = COVER_URL
+) -> DataFrame:
+    """The rows of ``embed_covers``, from what ``embed_in_chunks`` has stored for these editions.
+
+    No two rows share an ``export_id``, and the same editions get the same ids in any order. It is
+    an error if the embedding has not finished, as rows would be missing without a trace.
+    """
+    listings = _listings(editions, require_both, template, numbered=True)
+    urls = listings.select("image_url").distinct()
+    if missing := urls.join(finished, "image_url", "left_anti").count():
+        raise ValueError(f"{missing} cover URLs are yet to be embedded")
+    vectors = finished.select("image_url", "image_embedding").dropna()
+    covers = lookup_join(listings, vectors, "image_url", "inner", holds_vectors=True)
+    return covers.select(*listings.columns, "image_embedding")
 
 
 def export_covers(covers: DataFrame, output: str) -> DataFrame:
@@ -90,7 +115,7 @@ def export_covers(covers: DataFrame, output: str) -> DataFrame:
 
 def embed_current_pictures(responses: ResponseLog, encoder: ImageEncoder) -> DataFrame:
     """The vector of every URL whose latest response is a usable picture."""
-    embedded = embed_pictures(responses.latest(), encoder).where(is_usable())
+    embedded = responses.latest(partial(embed_pictures, encoder=encoder)).where(is_usable())
     return embedded.select("image_url", "response_id", "image_embedding")
 
 
@@ -113,7 +138,7 @@ def embed_in_chunks(
     if finished.exists():
         urls = urls.join(finished.read(), "image_url", "left_anti")
         run_number += finished.read().agg(F.max("run_number")).first()[0] or 0
-    position = F.xxhash64("image_url")
+    position = F.shiftrightunsigned(F.xxhash64("image_url"), 2)
     pending, measured = materialize_measured(
         urls, "pending", low=F.min(position), high=F.max(position)
     )
@@ -123,13 +148,33 @@ def embed_in_chunks(
     # The chunks divide the range of hashes that occur, so neither the first nor the last is empty.
     low, high = measured["low"] or 0, measured["high"] or 0
     width = (high - low) // chunks + 1
+    chunk = F.call_function("div", position - low, F.lit(width))
+    fetch_chunk = _chunk_fetcher(source, pending, chunk, partial(embed_pictures, encoder=encoder))
     outcome = F.when(is_usable(), "embedded").otherwise(F.col("outcome")).alias("outcome")
-    for number, start in enumerate(range(low, high + 1, width)[:stop_after], start=1):
-        chunk = pending.where(position.between(start, min(start + width - 1, high)))
-        finished.append(
-            embed_pictures(source.fetch(chunk), encoder).select(
-                "image_url", outcome, "image_embedding", F.lit(run_number).alias("run_number")
-            )
-        )
-        log.info("Run %d stored chunk %d of %d", run_number, number, chunks)
+    for number in range((high - low) // width + 1)[:stop_after]:
+        run = F.lit(run_number).alias("run_number")
+        finished.append(fetch_chunk(number).select("image_url", outcome, "image_embedding", run))
+        log.info("Run %d stored chunk %d of %d", run_number, number + 1, chunks)
     return finished.read()
+
+
+def _chunk_fetcher(
+    source: CoverSource, urls: DataFrame, chunk: Column, step: Step
+) -> Callable[[int], DataFrame]:
+    """Fetches one chunk by its number. A log is read once, and its bodies sorted into chunks."""
+    if not isinstance(source, ResponseLog):
+        return lambda number: source.fetch(urls.where(chunk == number), step)
+    wanted = source.narrowed_to(urls).responses.withColumn("chunk", chunk)
+    staged = materialize(wanted, "bodies", partition_by="chunk")
+
+    def from_staged(number: int) -> DataFrame:
+        return ResponseLog(staged.where(F.col("chunk") == number), is_settled=True).latest(step)
+
+    return from_staged
+
+
+def _listings(editions: DataFrame, require_both: bool, template: str, numbered: bool) -> DataFrame:
+    listings = explode_isbns(editions, require_both, template).select(*COVER_COLUMNS)
+    if not numbered:
+        return materialize(listings, "listings")
+    return number_by_content(listings, "export_id").select("export_id", *COVER_COLUMNS)

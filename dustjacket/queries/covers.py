@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from dustjacket.functions.isbn import COVER_URL
 from dustjacket.operators.editions import listed_isbns
+from dustjacket.operators.image_encoder import ImageEncoder
 from dustjacket.operators.pictures import inspect_pictures
 from dustjacket.plans import cover_reports, covers, selection
-from dustjacket.plans.sql_functions import register_cover_functions
 from dustjacket.queries import inputs
-from dustjacket.sources.cover_service import LiveService
-from dustjacket.sources.scratch import scratch_path
-from dustjacket.sources.stored import StoredTable
+from dustjacket.sources.cover_service import LiveService, ResponseLog
+from dustjacket.sources.scratch import materialize, scratch_path
+from dustjacket.sources.stored import StoredTable, write_table
 from dustjacket.sources.tables import read_table
 
 COVER_URL_SETTING = "spark.dustjacket.coverUrl"
@@ -58,28 +58,36 @@ def embed_images(spark: SparkSession, folder: str) -> DataFrame:
 
 def embed_covers(spark: SparkSession, folder: str) -> DataFrame:
     """The cover vectors of the selected editions, from CSV shards to a CSV export."""
-    shards = scratch_path(spark, "selection")
-    editions = selection.write_selection(inputs.dump(spark, folder), shards, shards=None)
-    embedded = covers.embed_covers(
-        editions, inputs.responses(spark, folder), inputs.image_encoder(spark, folder)
-    )
-    return covers.export_covers(embedded, scratch_path(spark, "cover-export"))
+    return _shards_to_export(spark, folder, require_both=True)
+
+
+def embed_covers_either_list(spark: SparkSession, folder: str) -> DataFrame:
+    """``embed_covers`` without losing the editions that have only one kind of ISBN list."""
+    return _shards_to_export(spark, folder, require_both=False)
+
+
+def fetch_embed_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The export of covers that were stored once, then encoded by a stopped and a resumed run."""
+    work, encoder = scratch_path(spark, "cover-stages"), inputs.image_encoder(spark, folder)
+    editions = write_table(selection.selection(inputs.dump(spark, folder)), f"{work}/selection")
+    covers.fetch_covers(editions, inputs.responses(spark, folder), f"{work}/bodies")
+    bodies = ResponseLog(spark.read.parquet(f"{work}/bodies"))
+    finished = _stopped_and_resumed(editions, bodies, encoder, f"{work}/vectors")
+    return covers.export_covers(covers.join_finished(editions, finished), f"{work}/export")
 
 
 def resume_cover_embedding(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome for every cover URL, stored by a run that stops early and one that finishes."""
     editions, source = inputs.selected(spark, folder), inputs.responses(spark, folder)
     encoder, path = inputs.image_encoder(spark, folder), scratch_path(spark, "embedded-covers")
-    covers.embed_in_chunks(editions, source, encoder, StoredTable(spark, path), 2, stop_after=1)
-    return covers.embed_in_chunks(editions, source, encoder, StoredTable(spark, path), 1)
+    return _stopped_and_resumed(editions, source, encoder, path)
 
 
 def sql_cover_functions(spark: SparkSession, folder: str) -> DataFrame:
     """The URL and vector of every ISBN of the selected editions, computed by SQL functions."""
-    register_cover_functions(
-        spark, inputs.responses(spark, folder), inputs.image_encoder(spark, folder)
-    )
     listings = inputs.selected(spark, folder).select(F.explode(listed_isbns()).alias("isbn_single"))
+    listings = materialize(listings, "listings")
+    inputs.register_functions_for(spark, folder, listings)
     return spark.sql(COVER_VECTOR_PER_ISBN, listings=listings)
 
 
@@ -100,3 +108,19 @@ def stock_cover_pictures(spark: SparkSession, folder: str) -> DataFrame:
     """Pictures that are served for three or more different titles."""
     responses = read_table(spark, folder, "cover_responses")
     return cover_reports.stock_pictures(inputs.dump(spark, folder), responses)
+
+
+def _shards_to_export(spark: SparkSession, folder: str, require_both: bool) -> DataFrame:
+    shards = scratch_path(spark, "selection")
+    editions = selection.write_selection(inputs.dump(spark, folder), shards, shards=None)
+    source, encoder = inputs.responses(spark, folder), inputs.image_encoder(spark, folder)
+    embedded = covers.embed_covers(editions, source, encoder, require_both, numbered=True)
+    return covers.export_covers(embedded, scratch_path(spark, "cover-export")).drop("export_id")
+
+
+def _stopped_and_resumed(
+    editions: DataFrame, source: ResponseLog, encoder: ImageEncoder, path: str
+) -> DataFrame:
+    spark = editions.sparkSession
+    covers.embed_in_chunks(editions, source, encoder, StoredTable(spark, path), 2, stop_after=1)
+    return covers.embed_in_chunks(editions, source, encoder, StoredTable(spark, path), 1)

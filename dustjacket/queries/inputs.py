@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dustjacket.functions.isbn import cover_url
 from dustjacket.operators.collection import VectorCollection
 from dustjacket.operators.editions import ISBN_FIELDS, select_editions
 from dustjacket.operators.image_encoder import GridImageEncoder
@@ -9,6 +10,7 @@ from dustjacket.operators.ivf import IvfIndex
 from dustjacket.operators.text_encoder import MeanTokenEncoder
 from dustjacket.plans.indexing import indexable
 from dustjacket.plans.search import sentence_queries, vector_queries
+from dustjacket.plans.sql_functions import register_cover_functions
 from dustjacket.sources.cover_service import ResponseLog
 from dustjacket.sources.csv_files import read_csv, write_csv
 from dustjacket.sources.dump_files import read_dump, write_dump
@@ -68,6 +70,13 @@ def text_encoder(spark: SparkSession, folder: str) -> MeanTokenEncoder:
     return MeanTokenEncoder(read_table(spark, folder, "text_weights"))
 
 
+def register_functions_for(spark: SparkSession, folder: str, listings: DataFrame) -> None:
+    """Register the SQL functions over the logged covers of the ``isbn_single`` of some rows."""
+    urls = listings.select(cover_url("isbn_single").alias("image_url"))
+    log = responses(spark, folder).narrowed_to(urls)
+    register_cover_functions(spark, log, image_encoder(spark, folder))
+
+
 def sentences(spark: SparkSession, folder: str) -> DataFrame:
     """The saved sentences as queries."""
     saved = read_table(spark, folder, "query_sentences")

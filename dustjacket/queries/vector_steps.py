@@ -13,7 +13,6 @@ from dustjacket.operators.ranking import first_per_key, last_per_key
 from dustjacket.plans import indexing, search
 from dustjacket.plans.corpus import PAIR
 from dustjacket.plans.covers import export_covers
-from dustjacket.plans.sql_functions import register_cover_functions
 from dustjacket.queries import inputs
 from dustjacket.sources.csv_files import write_csv
 from dustjacket.sources.scratch import scratch_path
@@ -29,29 +28,30 @@ CURRENT_VECTOR_SIZE_PER_ISBN = """
 def corpus_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """What downloading each corpus row's URL yields now; each URL is asked for once."""
     rows = inputs.corpus(spark, folder).select("cover_id", "image_url").dropna()
-    fetched = inputs.responses(spark, folder).fetch(rows.select("image_url").distinct())
-    answers = fetched.select("image_url", "http_status", F.length("body").alias("n_bytes"), "error")
+    fetched = inputs.responses(spark, folder).fetch(
+        rows, lambda answers: answers.withColumn("n_bytes", F.length("body"))
+    )
+    answers = fetched.select("image_url", "http_status", "n_bytes", "error")
     return lookup_join(rows, answers, "image_url")
 
 
 def current_rasters(spark: SparkSession, folder: str) -> DataFrame:
     """The RGB pixels of every URL whose latest body decodes."""
-    decoded = decode_pictures(inputs.responses(spark, folder).latest())
+    decoded = inputs.responses(spark, folder).latest(decode_pictures)
     return decoded.select("image_url", "width", "height", "rgb").dropna(subset="rgb")
 
 
 def usable_pictures(spark: SparkSession, folder: str) -> DataFrame:
     """The URLs whose latest body is a picture other than the 1x1 placeholder."""
-    pictures = inspect_pictures(inputs.responses(spark, folder).latest())
+    pictures = inputs.responses(spark, folder).latest(inspect_pictures)
     return pictures.where(is_usable()).select("image_url", "width", "height")
 
 
 def corpus_isbns_in_sql(spark: SparkSession, folder: str) -> DataFrame:
     """For each ISBN in the corpus, its URL and whether that still yields a vector, asked in SQL."""
-    register_cover_functions(
-        spark, inputs.responses(spark, folder), inputs.image_encoder(spark, folder)
-    )
-    return spark.sql(CURRENT_VECTOR_SIZE_PER_ISBN, corpus=inputs.corpus(spark, folder))
+    corpus = inputs.corpus(spark, folder)
+    inputs.register_functions_for(spark, folder, corpus)
+    return spark.sql(CURRENT_VECTOR_SIZE_PER_ISBN, corpus=corpus)
 
 
 def embedded_covers(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,4 +160,5 @@ def _stored_and_exported(spark: SparkSession, folder: str) -> DataFrame:
         return winners.select(*PAIR, F.col("vector").alias(name))
 
     old = newest(inputs.corpus(spark, folder), "cover_id", "old")
-    return old.join(newest(inputs.exported_vectors(spark, folder), "export_id", "new"), list(PAIR))
+    new = newest(inputs.exported_vectors(spark, folder), "export_id", "new")
+    return old.join(new.hint("merge"), list(PAIR))

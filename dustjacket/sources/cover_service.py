@@ -4,7 +4,8 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http.client import HTTPException
@@ -13,44 +14,69 @@ from typing import NamedTuple, Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from dustjacket.kernels.arrays import pieces
-from dustjacket.operators.joins import likely_matching
+from dustjacket.operators.joins import with_id_among
 from dustjacket.operators.ranking import last_per_key
+from dustjacket.sources.scratch import materialize
 
 RESPONSE_ORDER = ("fetched_at", "response_id")
 THROTTLED = 429
 FIRST_SERVER_ERROR = 500
 
-_URLS_AT_ONCE = 64
+_BYTES_PER_BATCH = 32 << 20
+_ANSWERS = pa.schema(
+    {"image_url": pa.string(), "http_status": pa.int32(), "body": pa.binary(), "error": pa.string()}
+)
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 class CoverSource(Protocol):
-    def fetch(self, urls: DataFrame) -> DataFrame:
-        """Add ``http_status``, ``body`` and ``error`` to rows with distinct ``image_url`` values.
+    def fetch(self, urls: DataFrame, step: Step | None = None) -> DataFrame:
+        """One row for each distinct ``image_url``, with ``http_status``, ``body`` and ``error``.
 
-        Every row comes back. ``error`` is null whenever there is a body, whatever the status.
-        The rows may be read more than once, so pass rows that are cheap to read.
+        ``error`` is null whenever there is a body, whatever the status. ``step`` adds columns row
+        by row. It runs where the bodies lie, and the result then has no ``body``, so that only
+        what was made of the bodies is ever shuffled.
         """
 
 
 @dataclass(frozen=True)
 class ResponseLog:
-    """Answers each URL with its latest logged response, so jobs can rerun without the network."""
-
-    responses: DataFrame
+    """Answers each URL with its latest logged response, so jobs can rerun without the network.
 
-    def latest(self) -> DataFrame:
-        """One row per URL. An older picture is no fallback for a newer failure."""
-        answers = self.responses.select("image_url", *RESPONSE_ORDER, "http_status", "body")
-        return last_per_key(answers, ["image_url"], RESPONSE_ORDER).drop("fetched_at")
+    An older picture is no fallback for a newer failure. A log ``is_settled`` if it holds nothing
+    but latest responses, though possibly copies of them.
+    """
 
-    def fetch(self, urls: DataFrame) -> DataFrame:
+    responses: DataFrame
+    is_settled: bool = False
+
+    def narrowed_to(self, urls: DataFrame) -> "ResponseLog":
+        """The settled log of these URLs. One that was never fetched gets a row of nulls."""
+        wanted = urls.select("image_url").dropna().distinct()
+        winners = materialize(wanted.join(self._winners(), "image_url", "left"), "winners")
+        unfetched = winners.where(F.isnull("response_id")).select("image_url")
+        found = with_id_among(self.responses, winners.dropna(), "response_id")
+        return ResponseLog(found.unionByName(unfetched, allowMissingColumns=True), is_settled=True)
+
+    def latest(self, step: Step | None = None) -> DataFrame:
+        """``fetch`` for every URL in the log."""
+        answers = self.responses.select("image_url", "response_id", "http_status", "body")
+        if not self.is_settled:
+            answers = with_id_among(answers, self._winners(), "response_id")
+        answers = answers.withColumn("error", F.when(F.isnull("body"), "no_answer"))
+        return (step(answers).drop("body") if step else answers).dropDuplicates(["image_url"])
+
+    def fetch(self, urls: DataFrame, step: Step | None = None) -> DataFrame:
         """As for any source; ``response_id`` is added too, null for a URL never fetched."""
-        relevant = ResponseLog(likely_matching(self.responses, urls, "image_url"))
-        answered = urls.join(relevant.latest().hint("merge"), "image_url", "left")
-        return answered.withColumn("error", F.when(F.col("body").isNull(), "no_answer"))
+        return self.narrowed_to(urls).latest(step)
+
+    def _winners(self) -> DataFrame:
+        """Which response is each URL's latest, found without reading a body."""
+        narrow = self.responses.select("image_url", *RESPONSE_ORDER)
+        return last_per_key(narrow, ["image_url"], RESPONSE_ORDER).drop("fetched_at")
 
 
 class Answer(NamedTuple):
@@ -73,29 +99,36 @@ class LiveService:
     timeout_seconds: float = 20
     attempts: int = 3
     first_pause_seconds: float = 1
-    max_bytes: int = 20 << 20
     schemes: tuple[str, ...] = ("http", "https")
     open_url: Callable = urllib.request.urlopen
 
-    def fetch(self, urls: DataFrame) -> DataFrame:
-        added = StructType.fromDDL("http_status int, body binary, error string")
+    def fetch(self, urls: DataFrame, step: Step | None = None) -> DataFrame:
+        """As for any source. The downloads are stored before a ``step``, which may be retried."""
         tasks = self.tasks or urls.sparkSession.sparkContext.defaultParallelism
-        dealt = urls.repartition(tasks, "image_url")
-        return dealt.mapInArrow(self._fetch_batches, StructType([*urls.schema, *added]))
+        dealt = urls.select("image_url").dropna().distinct().repartition(tasks, "image_url")
+        answers = dealt.mapInArrow(self._fetch_batches, from_arrow_schema(_ANSWERS))
+        return step(materialize(answers, "downloads")).drop("body") if step else answers
 
-    def download_all(self, urls: list[str | None]) -> list[Answer]:
-        """Within a task: the answers to some URLs, fetched side by side."""
+    def download_all(self, urls: Iterable[str | None]) -> Iterator[Answer]:
+        """Within a task: the answers to some URLs in turn, only a few of which are held at once."""
         with ThreadPoolExecutor(self.connections_per_task) as pool:
-            return list(pool.map(self._download, urls))
+            under_way = deque()
+            for url in urls:
+                under_way.append(pool.submit(self._download, url))
+                if len(under_way) == 4 * self.connections_per_task:
+                    yield under_way.popleft().result()
+            yield from (download.result() for download in under_way)
 
     def _fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, _URLS_AT_ONCE):
-            statuses, bodies, errors = zip(*self.download_all(batch["image_url"].to_pylist()))
-            yield (
-                batch.append_column("http_status", pa.array(statuses, pa.int32()))
-                .append_column("body", pa.array(bodies, pa.binary()))
-                .append_column("error", pa.array(errors, pa.string()))
-            )
+        for batch in batches:
+            urls, rows, held = batch["image_url"].to_pylist(), [], 0
+            for url, answer in zip(urls, self.download_all(urls)):
+                rows.append({"image_url": url, **answer._asdict()})
+                held += len(answer.body or b"")
+                if held >= _BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, _ANSWERS)
+                    rows, held = [], 0
+            yield pa.RecordBatch.from_pylist(rows, _ANSWERS)
 
     def _download(self, url: str | None) -> Answer:
         if not url or url.partition(":")[0].lower() not in self.schemes:
@@ -118,10 +151,7 @@ class LiveService:
             except urllib.error.HTTPError as error_page:
                 response = error_page
             with response:
-                body = response.read(self.max_bytes + 1)
-                if len(body) > self.max_bytes:
-                    return Answer(response.status, error="too_large")
-                return Answer(response.status, body)
+                return Answer(response.status, response.read())
         except (OSError, HTTPException, ValueError) as failure:
             timed_out = isinstance(getattr(failure, "reason", failure), TimeoutError)
             return Answer(error="timeout" if timed_out else "no_answer")

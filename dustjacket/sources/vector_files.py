@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from dustjacket.functions.columns import once
 from dustjacket.functions.vectors import parse_vector
+from dustjacket.operators.ranking import number_by_content
 from dustjacket.sources.csv_files import read_csv
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV export as text columns and an ``export_id``, assigned here if the files have none."""
+    """A CSV export as text columns and an ``export_id``.
+
+    Files without ids are numbered by content, so the same rows get the same ids in any layout.
+    """
     export = read_csv(spark, path)
-    numbered = "export_id" in export.columns
-    export_id = F.col("export_id").cast("bigint") if numbered else F.monotonically_increasing_id()
-    return export.withColumn("export_id", export_id)
+    if "export_id" in export.columns:
+        return export.withColumn("export_id", F.col("export_id").cast("bigint"))
+    return number_by_content(export, "export_id")
 
 
 def with_parsed_vectors(export: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from dustjacket.operators.image_encoder import GridImageEncoder
 from dustjacket.plans.sql_functions import register_cover_functions
 from dustjacket.queries.covers import COVER_URL_SETTING, fetch_covers, fetch_covers_live
 from dustjacket.sources.cover_service import Answer, LiveService
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.picture_files import png
 
 
@@ -44,28 +44,29 @@ def scripted_service(*outcomes) -> tuple[LiveService, list[str]]:
 )
 def test_only_passing_failures_are_tried_again(outcomes, answer):
     service, asked = scripted_service(*outcomes)
-    assert service.download_all(["https://covers.example/978 0.jpg"]) == [answer]
+    assert list(service.download_all(["https://covers.example/978 0.jpg"])) == [answer]
     assert asked == ["https://covers.example/978%200.jpg"] * len(outcomes)
 
 
 def test_local_files_are_refused_unless_allowed():
     service, asked = scripted_service()
-    assert service.download_all(["file:///covers/1.jpg", "", None]) == [Answer(error="bad_url")] * 3
+    answers = service.download_all(["file:///covers/1.jpg", "", None])
+    assert list(answers) == [Answer(error="bad_url")] * 3
     assert not asked
 
 
-def test_a_failed_download_costs_only_its_own_row(spark, tmp_path):
-    (tmp_path / "small").write_bytes(b"1234")
-    (tmp_path / "large").write_bytes(b"12345")
-    urls = [(name, (tmp_path / name).as_uri()) for name in ("small", "large", "absent")]
-    service = LiveService(schemes=("file",), max_bytes=4)
-    fetched = service.fetch(spark.createDataFrame(urls, "name string, image_url string"))
-    expected = [
-        ("small", b"1234", None),
-        ("large", None, "too_large"),
-        ("absent", None, "no_answer"),
-    ]
-    assert_same_rows(fetched.select("name", "body", "error"), expected)
+def test_bodies_of_any_size_arrive_whole_and_a_failure_costs_only_its_row(spark, tmp_path):
+    sizes = {tmp_path / str(size): size for size in (*range(40), 25 << 20, 26 << 20)}
+    for path, size in sizes.items():
+        path.write_bytes(bytes(size))
+    expected = [(path.as_uri(), size, None) for path, size in sizes.items()]
+    expected.append(((tmp_path / "absent").as_uri(), None, "no_answer"))
+    urls = spark.createDataFrame([row[:1] for row in expected * 2], "image_url string")
+    fetched = LiveService(tasks=1, schemes=("file",)).fetch(
+        urls, lambda answers: answers.selectExpr("*", "length(body) AS size")
+    )
+    assert "MapInArrow" not in plan_of(fetched)
+    assert_same_rows(fetched.select("image_url", "size", "error"), expected)
 
 
 def test_the_live_query_reports_on_every_url_of_the_configured_service(
