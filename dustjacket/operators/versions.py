@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dustjacket.functions.text import revision_number
 from dustjacket.operators.editions import parse_editions
+from dustjacket.operators.joins import likely_matching
 from dustjacket.operators.ranking import last_per_key
 
 EDITION_TYPE = "/type/edition"
@@ -54,6 +55,11 @@ def all_versions(dump: DataFrame, changes: DataFrame, *fields: str) -> DataFrame
     return versions.drop("revision_text", "well_formed")
 
 
+def edited_part(dump: DataFrame, changes: DataFrame) -> DataFrame:
+    """All dump rows of the keys that have changes, and of a few other keys. Nothing is shuffled."""
+    return likely_matching(dump, changes, "record_key")
+
+
 def current_records(dump: DataFrame, changes: DataFrame, *fields: str) -> DataFrame:
     """One row per ``record_key``: its winning version, which may be a deletion or redirect."""
     return last_per_key(all_versions(dump, changes, *fields), ["record_key"], VERSION_ORDER)

@@ -12,6 +12,7 @@ from dustjacket.functions.text import calendar_date, revision_number
 from dustjacket.operators.editions import EDITION_FIELDS, parse_editions, with_fields
 from dustjacket.operators.graph import follow_pointers
 from dustjacket.operators.joins import lookup_join
+from dustjacket.operators.keyed_table import KeyedTable
 from dustjacket.operators.versions import (
     REDIRECT_TYPE,
     VERSION_ORDER,
@@ -24,10 +25,11 @@ from dustjacket.operators.versions import (
 from dustjacket.sources.dump_files import DUMP_COLUMNS
 from dustjacket.sources.quarantine import PART, split_parts, with_part, write_with_quarantine
 from dustjacket.sources.scratch import materialize
-from dustjacket.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
+_CONTENT = (*VERSION_ORDER, "revision_text", "reason")
+
 
 class ValidatedDump(NamedTuple):
     accepted: DataFrame
@@ -76,12 +78,12 @@ class EditionStore:
     """The current version of every record, and beside them the rows that were rejected.
 
     Deletions and redirects are kept as records, so that an older edit that arrives late cannot
-    bring an edition back. A merge is one write that covers both parts, and merging the same rows
-    again changes neither.
+    bring an edition back. A merge is one write of its own rows that covers both parts, and merging
+    the same rows again changes neither.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path)
+        self._table = KeyedTable(spark, path, ["record_key"], _settle_records, [PART])
 
     def load_dump(self, dump: DataFrame) -> None:
         self._merge(dump_records(dump))
@@ -104,20 +106,21 @@ class EditionStore:
         return split_parts(self._table.read()).quarantine
 
     def _merge(self, records: DataFrame) -> None:
-        content = (*VERSION_ORDER, "revision_text", "reason")
         judged = with_fields(records).withColumns(
             {"reason": version_fault(), "in_dump": F.col("change_id").isNull()}
         )
-        rows = with_part(judged.select("record_key", *content, "in_dump"), F.isnull("reason"))
-        # A rejected row competes with nothing but its own copies.
-        copies = F.when(F.isnotnull("reason"), fingerprint(*content))
-        merged = (
-            self._table.together_with(rows)
-            .groupBy(PART, "record_key", copies)
-            .agg(F.max(F.struct(*content)).alias("winner"), F.max("in_dump").alias("in_dump"))
-            .select("record_key", "winner.*", "in_dump", PART)
-        )
-        self._table.replace(merged, partition_by=[PART])
+        rows = judged.select("record_key", *_CONTENT, "in_dump")
+        self._table.merge(with_part(rows, F.isnull("reason")))
+
+
+def _settle_records(rows: DataFrame) -> DataFrame:
+    # A rejected row competes with nothing but its own copies.
+    copies = F.when(F.isnotnull("reason"), fingerprint(*_CONTENT))
+    return (
+        rows.groupBy(PART, "record_key", copies)
+        .agg(F.max(F.struct(*_CONTENT)).alias("winner"), F.max("in_dump").alias("in_dump"))
+        .select("record_key", "winner.*", "in_dump", PART)
+    )
 
 
 def resolve_redirects(dump: DataFrame, changes: DataFrame, corpus: DataFrame) -> DataFrame:

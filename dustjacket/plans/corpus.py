@@ -10,6 +10,7 @@ from dustjacket.functions.vectors import format_vector, is_valid_vector, norm, v
 from dustjacket.operators.editions import ISBN_FIELDS, edition_isbns
 from dustjacket.operators.image_encoder import ImageEncoder
 from dustjacket.operators.joins import broadcast_if_small, lookup_join
+from dustjacket.operators.keyed_table import KeyedTable
 from dustjacket.operators.versions import current_records, is_edition
 from dustjacket.plans.covers import with_cover_vectors
 from dustjacket.sources.cover_service import CoverSource
@@ -22,6 +23,8 @@ from dustjacket.sources.vector_files import with_parsed_vectors
 PAIR = ("edition_key", "isbn_single")
 DETAILS = ("title", "description", "image_url")
 
+_CONTENT = ("export_id", *DETAILS, "image_embedding", "reason")
+
 
 def import_export(export: DataFrame, output: str) -> DataFrame:
     """Store exported rows as a typed corpus with plain descriptions, and return it.
@@ -98,7 +101,7 @@ class PairStore:
     """A stored corpus with one vector per edition and ISBN, and beside it the rejected rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path)
+        self._table = KeyedTable(spark, path, PAIR, _settle_pairs, [PART])
 
     def merge_corpus(self, corpus: DataFrame) -> None:
         """Let each pair's valid row with the highest ``cover_id`` replace what is stored."""
@@ -113,35 +116,42 @@ class PairStore:
 
     def vectors(self) -> DataFrame:
         """The pairs. ``action`` is what the last merge did: ``inserted``, ``updated``, ``kept``."""
-        return split_parts(self._table.read()).accepted.drop("reason")
+        last = self._table.merges()
+        action = (
+            F.when(F.col("last_merge") < last, "kept")
+            .when(F.col("first_merge") < last, "updated")
+            .otherwise("inserted")
+        )
+        pairs = split_parts(self._table.read()).accepted
+        return pairs.select(*PAIR, action.alias("action"), "cover_id", *_CONTENT).drop("reason")
 
     def rejected(self) -> DataFrame:
         """The rows that had ``no_pair`` or a ``bad_vector``, as their ``reason`` says."""
-        return split_parts(self._table.read()).quarantine.drop("action")
+        return split_parts(self._table.read()).quarantine.drop("first_merge", "last_merge")
 
     def _merge(self, rows: DataFrame) -> None:
-        content = ("export_id", *DETAILS, "image_embedding", "reason")
         no_pair = F.isnull("edition_key") | F.isnull("isbn_single")
         reason = F.when(no_pair, "no_pair").when(~is_valid_vector("image_embedding"), "bad_vector")
-        new = rows.withColumn("reason", reason).select(
-            *PAIR, F.lit("new").alias("action"), "cover_id", *content
-        )
-        is_new = F.col("action") == "new"
-        precedence = F.struct(is_new, "export_id", "cover_id")
-        action = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated")
-        # A rejected row competes with nothing but its own copies.
-        copies = F.when(F.isnotnull("reason"), fingerprint("cover_id", *content))
-        merged = (
-            self._table.together_with(with_part(new, F.isnull("reason")))
-            .groupBy(PART, *PAIR, copies)
-            .agg(
-                action.otherwise("kept").alias("action"),
-                F.max("cover_id").alias("cover_id"),
-                F.max_by(F.struct(*content), precedence).alias("winner"),
-            )
-            .select(*PAIR, "action", "cover_id", "winner.*", PART)
+        new = rows.withColumn("reason", reason).select(*PAIR, "cover_id", *_CONTENT)
+        number = F.lit(self._table.merges() + 1)
+        new = new.withColumns({"first_merge": number, "last_merge": number})
+        self._table.merge(with_part(new, F.isnull("reason")))
+
+
+def _settle_pairs(rows: DataFrame) -> DataFrame:
+    precedence = F.struct("last_merge", "export_id", "cover_id")
+    # A rejected row competes with nothing but its own copies.
+    copies = F.when(F.isnotnull("reason"), fingerprint("cover_id", *_CONTENT))
+    return (
+        rows.groupBy(PART, *PAIR, copies)
+        .agg(
+            F.min("first_merge").alias("first_merge"),
+            F.max("last_merge").alias("last_merge"),
+            F.max("cover_id").alias("cover_id"),
+            F.max_by(F.struct(*_CONTENT), precedence).alias("winner"),
         )
-        self._table.replace(merged, partition_by=[PART])
+        .select(*PAIR, "first_merge", "last_merge", "cover_id", "winner.*", PART)
+    )
 
 
 def prune_stale(corpus: StoredTable, dump: DataFrame, changes: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from dustjacket.operators.editions import (
     parse_editions,
     select_editions,
 )
-from dustjacket.operators.versions import VERSION_ORDER, all_versions, is_edition
+from dustjacket.operators.versions import VERSION_ORDER, all_versions, edited_part, is_edition
 from dustjacket.sources.csv_files import read_csv, write_csv
 
 log = logging.getLogger(__name__)
@@ -147,7 +147,8 @@ def movements(
 
     Only a new title or ISBN list is a change, as nothing else calls for embedding again.
     """
-    versions = all_versions(dump, changes, *CRITERIA_FIELDS, "title", *ISBN_FIELDS)
+    edited = edited_part(dump, changes)
+    versions = all_versions(edited, changes, *CRITERIA_FIELDS, "title", *ISBN_FIELDS)
     version = F.struct(
         *VERSION_ORDER,
         (is_edition() & criteria.passes()).alias("selected"),

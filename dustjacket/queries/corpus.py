@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dustjacket.functions.vectors import norm
 from dustjacket.plans import corpus, quality
+from dustjacket.plans.live_corpus import ENTRY, SHOWN, LiveCorpus
 from dustjacket.queries import inputs
 from dustjacket.sources.scratch import scratch_path
 from dustjacket.sources.stored import StoredTable
@@ -42,6 +43,16 @@ def upsert_cover_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select(*corpus.PAIR, "action", "cover_id", "export_id", "title", "norm")
 
 
+def update_corpus_from_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the change log does to each entry of a stored corpus that was built from the dump."""
+    dump, live = inputs.dump(spark, folder), LiveCorpus(spark, scratch_path(spark, "live-corpus"))
+    covers = inputs.responses(spark, folder), inputs.image_encoder(spark, folder)
+    live.build(dump, *covers)
+    actions = live.update(dump, inputs.changes(spark, folder), *covers)
+    entries = live.rows().join(actions, ENTRY, "full").fillna("kept", "action")
+    return entries.select(*ENTRY, "action", *SHOWN, "image_embedding")
+
+
 def prune_stale_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The rows deleted from a copy of the corpus because their edition or ISBN is gone."""
     copy = StoredTable(spark, scratch_path(spark, "pruned-corpus"))

@@ -1,14 +1,17 @@
 """Parquet tables that stay readable when a job stops halfway through changing them."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dustjacket.sources.folders import Folder, NewFolder
 
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(replace|append)-([\w.-]*)")
+_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(replace|append|from\d+)-([\w.-]*)")
+_FOLDERS_PER_MERGE = 8
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class _Commit(NamedTuple):
@@ -17,6 +20,13 @@ class _Commit(NamedTuple):
     label: str
     folder: str
 
+    @property
+    def first(self) -> int:
+        """The commit takes the place of all earlier ones from this number on."""
+        if self.kind.startswith("from"):
+            return int(self.kind.removeprefix("from"))
+        return 1 if self.kind == "replace" else self.number
+
 
 class StoredTable:
     """A table made of numbered folders, each the output of one Spark write.
@@ -46,13 +56,21 @@ class StoredTable:
         """The numbers of the writes that make up the table now, oldest first."""
         return [commit.number for commit in _live(self._commits())]
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not show up in the returned DataFrame."""
+    def last_label(self) -> str:
+        """The label of the newest write; empty if there is none."""
+        return next((commit.label for commit in reversed(self._commits())), "")
+
+    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
+        """The rows as of now, or those of some ``versions``. Later writes do not show up."""
         live = _live(self._commits())
         if not live:
             raise FileNotFoundError(f"No table is stored at {self.path}")
         reader = self.spark.read.option("basePath", self.path)
-        if self._schema is not None:
+        if versions is not None:
+            # A write of no rows may have left no file to learn the schema from.
+            reader = reader.schema(self._schema or self.read().schema)
+            live = [commit for commit in live if commit.number in versions]
+        elif self._schema is not None:
             reader = reader.schema(self._schema)
         return reader.parquet(*(f"{self.path}/{commit.folder}" for commit in live)).drop("commit")
 
@@ -64,6 +82,23 @@ class StoredTable:
         """Add rows, creating the table if there is none."""
         self._write(rows, "append", label, partition_by)
 
+    def append_compacting(self, rows: DataFrame, label: str = "") -> None:
+        """``append`` for a table that takes very many writes.
+
+        Every eighth write takes in the seven before it, every eighth of those the seven like it,
+        and so on. After n writes, at most 7 * log8(n) folders are live, and no row was written more
+        than log8(n) times.
+        """
+        self.discard_superseded()
+        live, taken, span = _live(self._commits()), [], _FOLDERS_PER_MERGE
+        while len(alike := live[1 - _FOLDERS_PER_MERGE :]) == _FOLDERS_PER_MERGE - 1:
+            if any(commit.number - commit.first + 1 >= span for commit in alike):
+                break
+            live, taken, span = live[: -len(alike)], alike + taken, span * _FOLDERS_PER_MERGE
+        if taken:
+            rows = self.read([commit.number for commit in taken]).unionByName(rows)
+        self._write(rows, f"from{taken[0].first}" if taken else "append", label, ())
+
     def together_with(self, rows: DataFrame) -> DataFrame:
         """The stored rows, if there is a table, and the given ones."""
         return self.read().unionByName(rows) if self.exists() else rows
@@ -75,7 +110,7 @@ class StoredTable:
         """
         commits = self._commits()
         left = []
-        for commit in commits[: len(commits) - len(_live(commits))]:
+        for commit in sorted(set(commits).difference(_live(commits))):
             if commit.folder in self._written:
                 self._written.pop(commit.folder).remove()
             else:
@@ -108,8 +143,12 @@ class StoredTable:
 
 
 def _live(commits: list[_Commit]) -> list[_Commit]:
-    start = max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-    return commits[start:]
+    live = []
+    for commit in commits:
+        while live and live[-1].number >= commit.first:
+            live.pop()
+        live.append(commit)
+    return live
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

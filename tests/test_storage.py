@@ -17,6 +17,7 @@ from dustjacket.sources.quarantine import write_with_quarantine
 from dustjacket.sources.scratch import materialize, scratch_path
 from dustjacket.sources.stored import StoredTable
 from dustjacket.sources.tables import SCHEMAS
+from dustjacket.sources.vector_files import read_export
 from tests.comparing import assert_same_rows, rows_of
 
 CHARACTERS = 'at-,"\\# \t\n\r\0\x1b\N{BYTE ORDER MARK}\N{OPEN BOOK}\N{LINE SEPARATOR}'
@@ -126,6 +127,24 @@ def test_only_folders_of_the_same_run_are_discarded(spark, tmp_path):
         NewFolder(spark, str(tmp_path))
 
 
+def test_many_appends_leave_few_folders(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for number in range(75):
+        table.append_compacting(spark.range(number, number + 1, 1, 1), f"batch-{number}")
+    reopened = StoredTable(spark, str(tmp_path))
+    assert numbers(reopened) == list(range(75)) and reopened.has("batch-74")
+    assert reopened.versions() == [64, 72, 73, 74, 75] and len(list(tmp_path.iterdir())) == 5
+
+
+def test_an_export_without_ids_gets_the_same_ones_in_any_layout(spark, tmp_path):
+    rows = spark.range(50).selectExpr("string(id % 20) AS title")
+    for shards in (1, 4):
+        write_csv(rows, f"{tmp_path}/{shards}", shards)
+    one, four = (read_export(spark, f"{tmp_path}/{shards}") for shards in (1, 4))
+    assert_same_rows(one, rows_of(four))
+    assert_same_rows(one.select("export_id"), [(number,) for number in range(50)])
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(
