@@ -89,6 +89,31 @@ class MeanOfTwoCosines(Cosine):
         return (self.prepare_queries(first) + self.prepare_queries(second)) / 2
 
 
+class CosineOrDistance(Metric):
+    """Each query picks its metric by one more number at its end: 1 for the cosine, 0 for distance.
+
+    The score is a cost under both, so a cosine comes out negated.
+    """
+
+    def prepare_queries(self, vectors):
+        plain, kind = vectors[:, :-1].astype(np.float64), vectors[:, -1:]
+        return np.c_[np.where(kind, COSINE.prepare_queries(plain), plain), kind]
+
+    def prepare_corpus(self, vectors):
+        return np.stack([vectors.astype(np.float64), COSINE.prepare_corpus(vectors)], axis=1)
+
+    def floor(self, queries, corpus):
+        floor = np.empty((len(queries), len(corpus)))
+        for kind, metric in enumerate((SQUARED_DISTANCE, COSINE)):
+            own = queries[:, -1] == kind
+            floor[own] = metric.floor(queries[own, :-1], corpus[:, kind])
+        return floor
+
+    def cost(self, queries, corpus):
+        by_distance = SQUARED_DISTANCE.cost(queries[:, :-1], corpus[:, 0])
+        return np.where(queries[:, -1], COSINE.cost(queries[:, :-1], corpus[:, 1]), by_distance)
+
+
 COSINE = Cosine()
 SQUARED_DISTANCE = SquaredDistance()
 
@@ -104,7 +129,10 @@ def nearest_centroid(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndar
     nearest = floor.argmin(axis=1)
     distance = SQUARED_DISTANCE.cost(points, centroids[nearest])
     floor[np.arange(len(points)), nearest] = np.inf
-    for contested in np.flatnonzero(floor.min(axis=1) <= distance):
-        distances = SQUARED_DISTANCE.cost(points[contested], centroids)
-        nearest[contested], distance[contested] = distances.argmin(), distances.min()
-    return nearest, distance
+    # A point's other centroids are measured only if their floor does not rule them out.
+    point, rival = np.divmod(np.flatnonzero(floor <= distance[:, None]), len(centroids))
+    costs = np.r_[distance, SQUARED_DISTANCE.cost_of_pairs(points, centroids, point, rival)]
+    point, rival = np.r_[np.arange(len(points)), point], np.r_[nearest, rival]
+    order = np.lexsort((rival, costs, point))
+    best = order[np.searchsorted(point[order], np.arange(len(points)))]
+    return rival[best], costs[best]

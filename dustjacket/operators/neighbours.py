@@ -16,7 +16,7 @@ from dustjacket.functions.vectors import DIMENSION, is_valid_vector
 from dustjacket.kernels.matching import BestMatches, CountCloser, MatchesWithin
 from dustjacket.kernels.metrics import COSINE, Metric
 from dustjacket.operators.pairing import FEW_QUERIES, Pairing, match
-from dustjacket.operators.ranking import first_per_key, top_k
+from dustjacket.operators.ranking import first_per_key, top_k, top_k_of_any_depth
 
 # Query columns that steer the search instead of identifying the query.
 _STEERING = ("query_vector", "cells", "shelves", "unlike", "mark_vector", "mark_id")
@@ -84,10 +84,13 @@ def nearest(
     else:
         order = [-F.col("score") if metric.higher_is_better else F.col("score"), *ties]
         hits = first_per_key(found.rows, [*keys, *distinct], order) if distinct else found.rows
-        # When every task reports on every query, the lists are merged in two stages. The shuffle
-        # that merged copies serves as the first if k is a constant.
-        in_two_stages = found.whole_side == "queries" and not (distinct and isinstance(k, int))
-        hits = top_k(hits, keys, order, k, skip, salt_by=ties if in_two_stages else ())
+        if isinstance(k, int):
+            # When every task reports on every query, the lists are merged in two stages. A shuffle
+            # that merged copies serves as the first.
+            in_two_stages = found.whole_side == "queries" and not distinct
+            hits = top_k(hits, keys, order, k, skip, salt_by=ties if in_two_stages else ())
+        else:
+            hits = top_k_of_any_depth(hits, keys, order, k, skip)
     return hits.select(*keys, "rank", *carry, "score")
 
 

@@ -2,24 +2,26 @@
 
 A matcher takes a block of queries and some corpus rows, and yields only what it wants to keep.
 The side that is expected to be small is broadcast once its size has been checked, and the other is
-read in place. Beyond that size, both sides are cut into blocks of bounded size and each pair of
-blocks, a tile, is one group of a cogroup.
+read in place. Beyond that size, both sides are cut into blocks. For each pair of blocks, a tile, a
+task holds the queries and streams the corpus rows past them.
 
 A corpus may be divided into shelves: a row then has a ``shelf``, a query lists the ``shelves`` it
 needs, and only those are read or shuffled for it.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Literal, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dustjacket.operators.joins import collect_if_small
-from dustjacket.sources.scratch import checkpoint
+from dustjacket.operators.joins import store_and_collect_if_small
 
 Matcher = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[dict]]
 Side = Literal["queries", "corpus"]
@@ -28,6 +30,9 @@ Side = Literal["queries", "corpus"]
 MAX_SHELVES = 1 << 20
 
 _OUTPUT_BATCH_ROWS = 10_000
+# Corpus rows are never held together, so their blocks are this many times those of the queries.
+_CORPUS_BLOCK_FACTOR = 2
+_TILE = ("tile_shelf", "query_block", "corpus_block")
 
 
 class Pairing(NamedTuple):
@@ -35,7 +40,7 @@ class Pairing(NamedTuple):
 
     small_side: Side | None = "queries"
     max_broadcast_rows: int = 32_768
-    block_rows: int = 16_384
+    block_rows: int = 65_536
 
 
 FEW_QUERIES = Pairing()
@@ -70,14 +75,13 @@ def match(
 
     context = corpus.sparkSession.sparkContext
     if pairing.small_side == "queries":
-        block = collect_if_small(queries, pairing.max_broadcast_rows)
+        queries, block = store_and_collect_if_small(queries, pairing.max_broadcast_rows)
         if block is not None:
             shared = context.broadcast(block)
             found = _needed(corpus, block).mapInArrow(lambda rows: run(shared.value, rows), schema)
             return Matched(found, "queries")
-        queries = checkpoint(queries)
     elif pairing.small_side == "corpus":
-        block = collect_if_small(corpus, pairing.max_broadcast_rows)
+        corpus, block = store_and_collect_if_small(corpus, pairing.max_broadcast_rows)
         if block is not None:
             shared = context.broadcast(block.to_batches())
 
@@ -112,32 +116,47 @@ def _in_tiles(
         corpus = corpus.withColumn("shelf", F.lit(0))
     queries = queries.withColumn("shelf", F.explode(F.array_distinct("shelves"))).drop("shelves")
 
-    def count_blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("shelf").agg(F.ceil(F.count("*") / block_rows).alias(f"{name}_blocks"))
+    def count_blocks(side: DataFrame, name: str, size: int) -> DataFrame:
+        return side.groupBy("shelf").agg(F.ceil(F.count("*") / size).alias(f"{name}_blocks"))
 
     # A crowded shelf gets more blocks on the side that crowds it, so no tile outgrows a task.
-    grid = count_blocks(queries, "query").join(count_blocks(corpus, "corpus"), "shelf")
+    grid = count_blocks(queries, "query", block_rows).join(
+        count_blocks(corpus, "corpus", block_rows * _CORPUS_BLOCK_FACTOR), "shelf"
+    )
 
-    def deal(side: DataFrame, own: str, other: str) -> GroupedData:
+    def deal(side: DataFrame, own: str, other: str) -> DataFrame:
         """Put each row into one block of its own side, and repeat it for each of the other's."""
         block = F.pmod(F.xxhash64(*side.columns), F.col(f"{own}_blocks"))
         repeats = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_blocks") - 1))
-        # The aliases keep the two sides apart when both come from the same table.
-        dealt = side.join(F.broadcast(grid), "shelf").select(
-            *(F.col(name).alias(name) for name in side.columns),
+        return side.join(F.broadcast(grid), "shelf").select(
+            F.col("shelf").alias("tile_shelf"),
             block.alias(f"{own}_block"),
             repeats.alias(f"{other}_block"),
+            F.lit(own == "corpus").alias("is_corpus"),
+            F.struct(*side.columns).alias(own),
         )
-        return dealt.groupBy("shelf", "query_block", "corpus_block")
 
-    def in_tile(block: pa.Table, rows: pa.Table) -> pa.Table:
-        found = list(run(block.combine_chunks(), _by_cell(rows).to_batches()))
-        return pa.Table.from_batches(found) if found else pa.table({})
-
-    tiles = deal(queries, "query", "corpus").cogroup(deal(corpus, "corpus", "query"))
-    return tiles.applyInArrow(in_tile, schema)
-
-
-def _by_cell(rows: pa.Table) -> pa.Table:
-    """Rows of one cell side by side, so that few queries concern any stretch of them."""
-    return rows.sort_by("cell") if "cell" in rows.column_names else rows
+    def in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_for, block = None, None
+        for (*tile, is_corpus), parts in groupby(_runs(batches), itemgetter(0)):
+            side = "corpus" if is_corpus else "query"
+            rows = (pa.RecordBatch.from_struct_array(part[side]) for _, part in parts)
+            if not is_corpus:
+                held_for, block = tile, pa.Table.from_batches(rows).combine_chunks()
+            elif tile == held_for:
+                yield from run(block, rows)
+
+    both = deal(queries, "query", "corpus").unionByName(deal(corpus, "corpus", "query"), True)
+    # Rows of one cell lie side by side, so that few queries concern any stretch of them.
+    by_cell = ["corpus.cell"] if "cell" in corpus.columns else []
+    arranged = both.repartition(*_TILE).sortWithinPartitions(*_TILE, "is_corpus", *by_cell)
+    return arranged.mapInArrow(in_tiles, schema)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """The batches cut wherever the tile or the side changes, each piece with those two."""
+    for batch in batches:
+        keys = np.stack([np.asarray(batch[name]) for name in (*_TILE, "is_corpus")], axis=1)
+        changes = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+        for start, stop in pairwise([0, *changes, len(keys)]):
+            yield keys[start].tolist(), batch[start:stop]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dustjacket.functions.batched import batched_cosine
 from dustjacket.functions.json_text import plain_description
-from dustjacket.kernels.metrics import SQUARED_DISTANCE
+from dustjacket.kernels.metrics import CosineOrDistance
 from dustjacket.operators.editions import distinct_subjects, with_fields
 from dustjacket.operators.joins import likely_matching
 from dustjacket.operators.neighbours import (
@@ -51,12 +51,17 @@ def metric_agreement(queries: DataFrame, corpus: DataFrame, depth: int = 15) ->
     """Per query, how far the rankings by cosine and by squared distance agree.
 
     ``shared`` counts the covers in the first ``depth`` of both, and ``l2_rank_of_best_cosine`` is
-    where the best cover by cosine stands in the whole ranking by distance.
+    where the best cover by cosine stands in the whole ranking by distance. One pass over the corpus
+    finds both lists, and a second counts that rank.
     """
     keys = query_keys(queries)
     queries, covers = materialize(queries, "queries"), searchable(corpus, "cover_id")
-    by_cosine = materialize(nearest(queries, covers, depth, keep_vector=True), "by-cosine")
-    by_distance = nearest(queries, covers, depth, SQUARED_DISTANCE)
+    both_ways = queries.withColumn("by_cosine", F.explode(F.lit([False, True]))).withColumn(
+        "query_vector", F.array_append("query_vector", F.col("by_cosine").cast("float"))
+    )
+    found = nearest(both_ways, covers, depth, CosineOrDistance(), keep_vector=True)
+    found = materialize(found, "hits")
+    by_cosine, by_distance = found.where("by_cosine"), found.where("NOT by_cosine")
     marks = by_cosine.where(F.col("rank") == 1).select(
         *keys, F.col("cover_id").alias("mark_id"), F.col("vector").alias("mark_vector")
     )

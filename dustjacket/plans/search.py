@@ -12,7 +12,7 @@ from dustjacket.functions.json_text import plain_description
 from dustjacket.functions.vectors import DIMENSION, cosine
 from dustjacket.kernels.metrics import SQUARED_DISTANCE, MeanOfTwoCosines
 from dustjacket.operators.image_encoder import ImageEncoder, embed_pictures
-from dustjacket.operators.joins import lookup_join
+from dustjacket.operators.joins import lookup_join, with_id_among
 from dustjacket.operators.neighbours import (
     as_queries,
     nearest,
@@ -21,11 +21,14 @@ from dustjacket.operators.neighbours import (
     within,
 )
 from dustjacket.operators.text_encoder import TextEncoder
+from dustjacket.sources.scratch import materialize, materialize_measured
 
 # One book listed under several ISBNs shows up as rows of one title and one score.
 COPIES = ("title", "score")
 DEFAULT_HITS = 4
 
+_WIDEST_BAND = 4096
+
 
 def sentence_queries(
     sentences: DataFrame, encoder: TextEncoder, text: str = "sentence"
@@ -80,8 +83,8 @@ def search_editions(
 ) -> DataFrame:
     """Search only the covers of the given editions, showing each edition once with its best."""
     keys = editions.select("edition_key").dropna().distinct()
-    covers = corpus.select("edition_key", "cover_id", "title", "image_embedding")
-    covers = lookup_join(covers, keys, "edition_key", "left_semi")
+    wanted = lookup_join(corpus.select("edition_key", "cover_id"), keys, "edition_key", "left_semi")
+    covers = with_id_among(corpus, wanted, "cover_id")
     candidates = searchable(covers, "edition_key", "cover_id", "title")
     found = nearest(queries, candidates, hits, distinct=["edition_key"])
     return found.withColumnRenamed("score", "cos_sim")
@@ -133,6 +136,7 @@ def answer_requests(
     """Answer each logged request once, with its own ``top_k`` hits.
 
     Requests that ask the same are encoded and searched once, for the most hits any of them wants.
+    The hits are then handed out in bands of ranks, so a request meets at most twice what it wants.
     """
     asked = requests.select(
         "request_id",
@@ -150,9 +154,30 @@ def answer_requests(
         picture_queries(by_picture.select("question", "depth", "body"), image_encoder)
     )
     found = search_covers(queries, corpus, hits="depth", columns=("title", "image_url"))
-    once_each = asked.select("request_id", "question", "top_k").distinct()
+    found, measured = materialize_measured(
+        found.withColumn("band", _rank_band(F.col("rank"))), "hits", deepest=F.max("rank")
+    )
+    last_band = _rank_band(F.least("top_k", F.lit(measured["deepest"] or 1)))
+    once_each = materialize(asked.select("request_id", "question", "top_k").distinct(), "requests")
+    wanted = once_each.withColumn("band", F.explode(F.sequence(F.lit(1), last_band)))
     return (
-        lookup_join(once_each, found, "question", "inner")
+        lookup_join(wanted, found, ["question", "band"], "inner")
         .where(F.col("rank") <= F.col("top_k"))
         .select("request_id", "rank", "cover_id", "title", "image_url", "cos_sim")
     )
+
+
+def batch_queries(
+    requests: DataFrame, pictures: DataFrame, text_encoder: TextEncoder, image_encoder: ImageEncoder
+) -> DataFrame:
+    """Every distinct logged text and every picture, as queries by ``kind`` and ``query_text``."""
+    texts = requests.where(asks_by_text()).select(F.lit("text").alias("kind"), "query_text")
+    texts = texts.distinct().withColumn("sentence", F.col("query_text"))
+    images = pictures.selectExpr("'image' AS kind", "query_url AS query_text", "body")
+    return sentence_queries(texts, text_encoder).unionByName(picture_queries(images, image_encoder))
+
+
+def _rank_band(rank: Column) -> Column:
+    """Bands double in width up to ``_WIDEST_BAND`` ranks, and then keep that width."""
+    doublings = F.length(F.bin(F.least(rank, F.lit(_WIDEST_BAND - 1))))
+    return doublings + F.floor(rank / _WIDEST_BAND).cast("int")

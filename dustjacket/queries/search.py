@@ -6,6 +6,7 @@ from dustjacket.functions.json_text import plain_description
 from dustjacket.plans import end_to_end, quality, search
 from dustjacket.queries import inputs
 from dustjacket.sources.scratch import scratch_path
+from dustjacket.sources.stored import write_table
 from dustjacket.sources.tables import read_table
 
 
@@ -54,6 +55,18 @@ def answer_search_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def store_search_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table of 15 hits for every distinct logged text and every picture."""
+    queries = search.batch_queries(
+        read_table(spark, folder, "search_requests"),
+        read_table(spark, folder, "query_images"),
+        inputs.text_encoder(spark, folder),
+        inputs.image_encoder(spark, folder),
+    )
+    found = search.search_covers(queries, inputs.corpus(spark, folder), 15)
+    return write_table(found, scratch_path(spark, "search-results"))
+
+
 def cosine_similarity_join(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs of a query vector and a cover with a cosine of 0.65 or more."""
     return search.alike_covers(inputs.probes(spark, folder), inputs.corpus(spark, folder))

@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pytest
 
 from dustjacket.plans.covers import COVER_COLUMNS
 from dustjacket.queries import corpus, covers, search, streams, vector_steps
+from dustjacket.queries.shared_sql import CURRENT_RECORDS, PLAIN_DESCRIPTION
 from tests.brute_force import cosine, is_valid, merged_ranking, outcome_of, pixels_of
 from tests.comparing import assert_same_rows
 from tests.made_up_tables import url_of
@@ -52,20 +54,42 @@ def test_stream_embed_covers(spark, folder, tables):
     assert_same_rows(streams.stream_embed_covers(spark, folder), newest.values(), FLOAT32)
 
 
-def embedded_listings(tables) -> list[dict]:
+def embedded_listings(tables, require_both: bool = True) -> list[dict]:
     return [
         {**edition, "isbn_single": isbn, "image_url": url_of(isbn), "vector": vector}
         for edition in tables.selected
         for isbn in edition["isbns"]
-        if edition["both_lists"] and (vector := tables.vector_at(url_of(isbn))) is not None
+        if edition["both_lists"] or not require_both
+        if (vector := tables.vector_at(url_of(isbn))) is not None
     ]
 
 
-def test_embed_covers(spark, folder, tables):
-    expected = [
-        [row[name] for name in (*COVER_COLUMNS, "vector")] for row in embedded_listings(tables)
-    ]
-    assert_same_rows(covers.embed_covers(spark, folder), expected, FLOAT32)
+@pytest.mark.parametrize(
+    "query", [covers.embed_covers, covers.embed_covers_either_list, covers.fetch_embed_export]
+)
+def test_exported_covers(spark, folder, tables, query):
+    listings = embedded_listings(tables, require_both=query is not covers.embed_covers_either_list)
+    expected = [[row[name] for name in (*COVER_COLUMNS, "vector")] for row in listings]
+    assert_same_rows(query(spark, folder).drop("export_id"), expected, FLOAT32)
+
+
+def test_update_corpus_from_changes(spark, folder, tables):
+    def entries(records: str) -> dict:
+        selected = f"SELECT *, {PLAIN_DESCRIPTION} AS text FROM {records} WHERE selected"
+        return {
+            (row["record_key"], isbn): (row["title"], row["text"], vector)
+            for row in tables.sql(f"WITH {CURRENT_RECORDS} {selected}")
+            for isbn in row["isbns"]
+            if row["record_type"] == "/type/edition"
+            if (vector := tables.vector_at(url_of(isbn))) is not None
+        }
+
+    old, new = entries("dumped"), entries("current")
+    expected = [(*key, "removed", None, None, None) for key in old.keys() - new.keys()]
+    for key, entry in new.items():
+        action = "added" if key not in old else "kept" if entry[:2] == old[key][:2] else "updated"
+        expected.append((*key, action, *entry))
+    assert_same_rows(corpus.update_corpus_from_changes(spark, folder), expected, FLOAT32)
 
 
 def test_dump_to_search(spark, folder, tables):
@@ -174,6 +198,24 @@ def test_search_by_image(spark, folder, tables):
     assert_same_rows(search.search_by_image(spark, folder), expected, FLOAT32)
 
 
+def test_store_search_results(spark, folder, tables):
+    queries = {
+        ("text", row["query_text"]): tables.text_vector(row["query_text"])
+        for row in tables.rows("search_requests")
+        if row["search_criterion"] is None or row["search_criterion"].lower() == "text"
+    }
+    for row in tables.rows("query_images"):
+        queries["image", row["query_url"]] = tables.image_vector(row["body"])
+    details = ("cover_id", "title", "description", "image_url")
+    expected = [
+        (*key, rank, *(row[name] for name in details), score)
+        for key, query in queries.items()
+        if query is not None
+        for rank, (row, score) in enumerate(merged_ranking(query, tables.covers)[1:16], start=1)
+    ]
+    assert_same_rows(search.store_search_results(spark, folder), expected, FLOAT32)
+
+
 def test_answer_search_requests(spark, folder, tables):
     bodies = {row["query_url"]: row["body"] for row in tables.rows("query_images")}
     expected = set()

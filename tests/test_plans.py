@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from dustjacket.plans import covers as covers_plan
 from dustjacket.plans import selection
-from dustjacket.queries import catalog, covers, inputs, search
+from dustjacket.queries import catalog, covers, inputs, search, vector_steps
+from dustjacket.sources.stored import StoredTable
 from tests.comparing import plan_of
 
 
@@ -20,6 +22,20 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"[-:] Exchange ", plan))
 
 
+def shuffled_columns(result) -> set[str]:
+    names, nodes = set(), [result._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            names.update(node.schema().fieldNames())
+    return names
+
+
+def embedded(spark, folder):
+    needs = (inputs.corpus, inputs.responses, inputs.image_encoder)
+    return covers_plan.with_cover_vectors(*(read(spark, folder) for read in needs), output="new")
+
+
 def test_the_selection_parses_each_payload_once_in_the_jvm_without_a_shuffle(plan):
     text = plan(lambda spark, folder: selection.selection(inputs.dump(spark, folder)))
     assert text.count("from_json") == 1 and "Python" not in text and shuffles(text) == 0
@@ -53,7 +69,37 @@ def test_a_threshold_join_needs_no_shuffle(plan):
 
 def test_a_filter_on_the_outcome_does_not_encode_twice(plan):
     text = plan(covers.embed_images)
-    assert text.count("ArrowEvalPython") == 1 and shuffles(text) == 1 and "partial_max" in text
+    assert text.count("ArrowEvalPython") == 1 and shuffles(text) == 1
+
+
+@pytest.mark.parametrize("query", [covers.embed_images, vector_steps.corpus_downloads, embedded])
+def test_bodies_are_never_shuffled(spark, sample_tables, query):
+    assert "body" not in shuffled_columns(query(spark, sample_tables))
+
+
+@pytest.mark.parametrize("query", [covers.sql_cover_functions, vector_steps.corpus_isbns_in_sql])
+def test_sql_functions_aggregate_only_the_wanted_bodies(plan, query):
+    below = plan(query).split("partial_max_by")[1].split("FileScan")[0]
+    assert "_bits" in below and shuffles(below) == 0
+
+
+def test_chunks_read_their_own_stored_bodies_and_not_the_log(spark, sample_tables, tmp_path):
+    finished, plans = StoredTable(spark, str(tmp_path)), []
+    append = finished.append
+    finished.append = lambda rows: plans.append(plan_of(rows)) or append(rows)
+    needs = (inputs.selected, inputs.responses, inputs.image_encoder)
+    covers_plan.embed_in_chunks(*(read(spark, sample_tables) for read in needs), finished, 2)
+    assert len(plans) == 2
+    assert all(text.count("FileScan") == 1 and "PartitionFilters: [isnot" in text for text in plans)
+
+
+def test_a_search_within_a_selection_shuffles_no_vector(spark, sample_tables):
+    shuffled = shuffled_columns(search.search_within_selection(spark, sample_tables))
+    assert shuffled and not shuffled & {"vector", "image_embedding"}
+
+
+def test_only_edited_records_of_the_dump_are_parsed(plan):
+    assert "LeftSemi" in plan(catalog.refresh_selection).rpartition("from_json")[2]
 
 
 @pytest.mark.parametrize(
