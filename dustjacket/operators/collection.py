@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, FloatType, LongType, StringType, Struct
 
 from dustjacket.functions.vectors import DIMENSION, is_valid_vector
 from dustjacket.operators.ivf import DEFAULT_PROBES, IvfIndex
-from dustjacket.operators.kmeans import DEFAULT_CELLS
+from dustjacket.operators.kmeans import DEFAULT_CELLS, has_too_few_cells
 from dustjacket.sources.folders import Folder, NewFolder
 from dustjacket.sources.stored import StoredTable
 
@@ -40,8 +40,7 @@ class VectorCollection:
         return self._table.exists()
 
     def rows(self) -> DataFrame:
-        if not self.exists():
-            raise FileNotFoundError(f"The collection {self.name} does not exist")
+        self._require()
         return self._table.read()
 
     def create(
@@ -81,17 +80,18 @@ class VectorCollection:
             .otherwise("bad_title")
         )
 
-    def insert(self, rows: DataFrame) -> None:
+    def insert(self, rows: DataFrame, label: str = "") -> None:
         """Append rows under new ids. If any row breaks a limit, none is added.
 
         Ids start above the highest one stored. They have gaps, so that tasks need not coordinate.
+        An insert with the ``label`` of a finished one is skipped.
         """
         stored = self.rows()
         first_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] + 1
         refusal = F.raise_error(F.concat(F.lit(f"Refused by {self.name}: "), self.verdict()))
         new_id = F.when(self.verdict() == LOADED, F.monotonically_increasing_id() + first_id)
         numbered = rows.withColumn("id", new_id.otherwise(refusal))
-        self._table.append(numbered.to(stored.schema))
+        self._table.append(numbered.to(stored.schema), label)
 
     def search(
         self,
@@ -104,22 +104,38 @@ class VectorCollection:
         return self.index().search(queries, k, probes, columns)
 
     def index(self) -> IvfIndex:
-        """The stored index: built on first use, and brought up to date after later inserts."""
-        rows = self.rows().withColumnRenamed("image_embedding", "vector")
-        *earlier, current = self._table.versions()
-        for version in earlier:
-            index = IvfIndex(self.spark, f"{self._indexes}/{version}")
-            if index.exists() and index.cells:
-                index.append(rows, self.name, label=f"version-{current}")
-                return index
-        path = f"{self._indexes}/{current}"
+        """The stored index, brought up to date.
+
+        Only the inserts that it lacks are read. But once the rows call for more than twice its
+        cells, it is rebuilt, which happens a logarithmic number of times as the collection grows.
+        """
+        self._require()
+        versions = self._table.versions()
+        path, label = f"{self._indexes}/{versions[0]}", str(versions[-1])
         if not Folder(self.spark, path).exists():
             self._own_indexes.append(NewFolder(self.spark, path))
         index = IvfIndex(self.spark, path)
-        if not index.exists():
-            index.build(rows, self.name, self._setting("image_embedding", "index_cells"))
+        if index.last_label() == label:
+            return index
+        max_cells = self._setting("image_embedding", "index_cells")
+        rows = self._vectors(versions)
+        if not index.exists() or has_too_few_cells(rows, len(index.cells), max_cells):
+            return index.rebuild(max_cells, rows.withColumn("batch", F.lit(self.name)), label)
+        covered = int(index.last_label())
+        index.append(self._vectors([n for n in versions if n > covered]), self.name, label)
         return index
 
+    def rebuild_index(self) -> IvfIndex:
+        """Learn the cells anew, for when inserts have made them uneven."""
+        return self.index().rebuild(self._setting("image_embedding", "index_cells"))
+
+    def _require(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"The collection {self.name} does not exist")
+
+    def _vectors(self, versions: Sequence[int]) -> DataFrame:
+        return self._table.read(versions).withColumnRenamed("image_embedding", "vector")
+
     def _discard_old_files(self) -> None:
         """Remove the dropped files that this object wrote, and name those of earlier runs."""
         while self._own_indexes:

@@ -17,9 +17,10 @@ from dustjacket.functions.columns import once
 from dustjacket.kernels.arrays import spans, to_lists, to_matrix
 from dustjacket.kernels.metrics import SQUARED_DISTANCE, nearest_centroid
 from dustjacket.operators.joins import collect_if_small
-from dustjacket.operators.kmeans import DEFAULT_CELLS, MAX_CELLS, cluster
+from dustjacket.operators.kmeans import DEFAULT_CELLS, MAX_CELLS, Clustering, cluster, refine
 from dustjacket.operators.neighbours import nearest
 from dustjacket.operators.pairing import FEW_QUERIES, Pairing, is_among
+from dustjacket.sources.folders import Folder
 from dustjacket.sources.stored import StoredTable
 
 DEFAULT_PROBES = 16
@@ -44,13 +45,24 @@ class Cells:
         cls, rows: DataFrame, max_cells: int = DEFAULT_CELLS, shelf_rows: int = SHELF_ROWS
     ) -> "Cells":
         """Cluster the ``vector`` column."""
-        centroids, sizes, _ = cluster(rows, max_cells)
+        return cls._of(rows.sparkSession, cluster(rows, max_cells), shelf_rows)
+
+    def relearn(self, rows: DataFrame, max_cells: int, cost: float) -> "Cells":
+        """Cluster the rows anew. Should that exceed their ``cost`` in these cells, refine these."""
+        clustering = cluster(rows, max_cells)
+        if clustering.cost > cost and 0 < len(self) <= max_cells:
+            clustering = refine(rows, to_matrix(self._table["centroid"]))
+        return self._of(self._spark, clustering, SHELF_ROWS)
+
+    @classmethod
+    def _of(cls, spark: SparkSession, clustering: Clustering, shelf_rows: int) -> "Cells":
+        centroids, sizes, _ = clustering
         columns = {
             "cell": np.arange(len(sizes), dtype=np.int32),
             "centroid": to_lists(centroids),
             "shelf": _shelve(sizes, shelf_rows),
         }
-        return cls(rows.sparkSession, pa.table(columns))
+        return cls(spark, pa.table(columns))
 
     def __len__(self) -> int:
         return self._table.num_rows
@@ -108,16 +120,26 @@ class IvfIndex:
 
     Rows have an ``id``, a ``vector`` and any further columns. They are added in named batches, and
     an id need only be unique within its batch.
+
+    Each rebuild is a generation in a folder of its own. An object keeps to the newest generation
+    that was complete when it was opened, so a search never sees a mix of two.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._centroids = StoredTable(spark, f"{path}/centroids")
-        self._vectors = StoredTable(spark, f"{path}/vectors")
+    def __init__(self, spark: SparkSession, path: str, generation: int | None = None):
+        self._spark, self._path = spark, path
+        if generation is None:
+            complete = (n for n in self._generations() if IvfIndex(spark, path, n).exists())
+            generation = next(complete, 1)
+        self._centroids = StoredTable(spark, f"{path}/{generation}/centroids")
+        self._vectors = StoredTable(spark, f"{path}/{generation}/vectors")
 
     def exists(self) -> bool:
         return self._vectors.exists()
 
+    def last_label(self) -> str:
+        """The label of the newest append or rebuild."""
+        return self._vectors.last_label()
+
     @cached_property
     def cells(self) -> Cells:
         table = collect_if_small(self._centroids.read(), MAX_CELLS)
@@ -135,20 +157,38 @@ class IvfIndex:
         """Learn centroids from the rows, and store both."""
         if self.exists():
             raise FileExistsError(f"An index is already stored at {self._vectors.path}")
-        self.cells = Cells.learn(rows, max_cells, shelf_rows)
-        self._centroids.replace(self.cells.to_frame().hint("rebalance"))
-        self._store(rows, batch)
-        return self
+        cells = Cells.learn(rows, max_cells, shelf_rows)
+        return self._fill(cells, rows.withColumn("batch", F.lit(batch)))
+
+    def rebuild(
+        self, max_cells: int = DEFAULT_CELLS, rows: DataFrame | None = None, label: str = ""
+    ) -> "IvfIndex":
+        """Store and return a new generation, with centroids learned from all rows.
+
+        Those are the stored ones, unless other ``rows`` with their ``batch`` are given. The old
+        generation stays usable, and is what a later run opens if this one is stopped.
+        """
+        if rows is None:
+            rows, label = self.rows().drop("cell", "sq_distance", "shelf"), self.last_label()
+            cost = self.rows().agg(F.sum("sq_distance")).first()[0]
+            cells = self.cells.relearn(rows, max_cells, cost or 0.0)
+        else:
+            cells = Cells.learn(rows, max_cells)
+        following = IvfIndex(self._spark, self._path, max(self._generations(), default=0) + 1)
+        return following._fill(cells, rows, label)
 
     def append(self, rows: DataFrame, batch: str, label: str = "") -> None:
         """Add the rows whose ids the batch does not hold yet. Nothing stored is moved or rewritten.
 
-        An append with the ``label`` of a finished one is skipped without reading anything.
+        A ``label`` vouches that all the ids are new, so no stored row is read. An append with the
+        label of a finished one is skipped.
         """
         if not self.cells and not rows.isEmpty():
             raise ValueError("The index was built from no rows and has no cell to add to")
-        known = self.rows().where(F.col("batch") == batch).select("id")
-        self._store(rows.join(known, "id", "left_anti"), batch, label)
+        if not label:
+            known = self.rows().where(F.col("batch") == batch).select("id")
+            rows = rows.join(known, "id", "left_anti")
+        self._store(rows.withColumn("batch", F.lit(batch)), label)
 
     def rows(self, cells: Iterable[int] | None = None) -> DataFrame:
         """The stored rows with ``batch``, ``cell``, ``sq_distance`` and ``shelf``.
@@ -180,8 +220,19 @@ class IvfIndex:
         corpus = self.rows().select(*columns, "vector", "cell", "shelf")
         return nearest(probing, corpus, k, SQUARED_DISTANCE, ties=columns, pairing=pairing)
 
-    def _store(self, rows: DataFrame, batch: str, label: str = "") -> None:
-        placed = self.cells.assign(rows.withColumn("batch", F.lit(batch)))
+    def _generations(self) -> list[int]:
+        """The numbers of all generations that were ever begun, newest first."""
+        names = Folder(self._spark, self._path).children()
+        return sorted((int(name) for name in names if name.isdigit()), reverse=True)
+
+    def _fill(self, cells: Cells, rows: DataFrame, label: str = "") -> "IvfIndex":
+        self.cells = cells
+        self._centroids.replace(cells.to_frame().hint("rebalance"))
+        self._store(rows, label)
+        return self
+
+    def _store(self, rows: DataFrame, label: str) -> None:
+        placed = self.cells.assign(rows)
         # Unlike a repartition, a rebalance splits a shelf that is too large for one task.
         arranged = placed.hint("rebalance", "shelf").sortWithinPartitions("shelf", "cell")
         self._vectors.append(arranged, label, partition_by=["shelf"] if self.cells else [])

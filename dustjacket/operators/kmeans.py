@@ -1,6 +1,6 @@
 """Learning the centroids of an inverted-file index by Lloyd's algorithm.
 
-Every step is one distributed pass with one matrix product per batch; only the centroids travel.
+Every step is one distributed pass with two matrix products per batch; only the centroids travel.
 """
 
 import math
@@ -15,11 +15,13 @@ from dustjacket.functions.columns import hash_below
 from dustjacket.kernels.arrays import to_matrix
 from dustjacket.kernels.metrics import SQUARED_DISTANCE, nearest_centroid
 from dustjacket.operators.moments import sum_of_matrices
+from dustjacket.sources.scratch import checkpoint
 
 DEFAULT_CELLS = 768
 # Bounds the centroids that are broadcast and the distances that seeding holds in memory.
 MAX_CELLS = 8192
 VECTORS_PER_CELL = 10
+TOLERANCE = 0.009
 
 _WARM_UP_VECTORS_PER_CELL = 256
 _SEED_CANDIDATES_PER_CELL = 3
@@ -34,7 +36,7 @@ class Clustering(NamedTuple):
 
 
 def cluster(
-    rows: DataFrame, max_cells: int = DEFAULT_CELLS, tolerance: float = 0.009
+    rows: DataFrame, max_cells: int = DEFAULT_CELLS, tolerance: float = TOLERANCE
 ) -> Clustering:
     """Cluster the ``vector`` column until a further step would gain less than ``tolerance``.
 
@@ -67,10 +69,20 @@ def cluster(
         clustering = _settle(warm_up.drop("hash"), seeds, tolerance)
     finally:
         warm_up.unpersist()
-    if share < 1:
-        everything = rows.select("vector", F.lit(1).alias("weight"))
-        clustering = _settle(everything, clustering.centroids, tolerance)
-    return clustering
+    return refine(rows, clustering.centroids, tolerance) if share < 1 else clustering
+
+
+def refine(rows: DataFrame, centroids: np.ndarray, tolerance: float = TOLERANCE) -> Clustering:
+    """Go on from these centroids on all rows, which are read and validated only once."""
+    points = checkpoint(rows.select("vector", F.lit(1).alias("weight")))
+    return _settle(points, centroids, tolerance)
+
+
+def has_too_few_cells(rows: DataFrame, cells: int, max_cells: int) -> bool:
+    """Whether ``cluster`` would make more than twice as many. A large index needs no scan."""
+    if 2 * cells >= max_cells:
+        return False
+    return rows.select(F.xxhash64("vector")).distinct().count() > 2 * cells * VECTORS_PER_CELL
 
 
 def _draw(points: DataFrame, n_points: int, count: int) -> np.ndarray:
@@ -100,11 +112,9 @@ def _step(points: DataFrame, centroids: np.ndarray) -> tuple[Clustering, np.ndar
     def cell_totals(batch: pa.RecordBatch) -> np.ndarray:
         vectors = to_matrix(batch["vector"])
         cell, distance = nearest_centroid(vectors, shared.value)
-        terms = np.c_[np.ones(len(cell)), distance, vectors] * np.asarray(batch["weight"])[:, None]
-        totals = np.zeros((len(shared.value), terms.shape[1]))
-        for number, term in zip(cell, terms):
-            totals[number] += term
-        return totals
+        membership = np.zeros((len(shared.value), len(cell)))
+        membership[cell, np.arange(len(cell))] = np.asarray(batch["weight"])
+        return membership @ np.c_[np.ones(len(cell)), distance, vectors]
 
     totals = sum_of_matrices(points, cell_totals)
     shared.unpersist()

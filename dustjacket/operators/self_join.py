@@ -1,9 +1,8 @@
 """Approximate nearest neighbours of every row of a corpus among the rows with another label.
 
-A fixed number of cells would make this quadratic. Here the cells keep a fixed size instead: a
-random share of the vectors act as leaders, a share of those as their leaders, and so on until the
-top ones are few enough to broadcast. Every vector descends this pyramid along its most similar
-leaders, so the work per vector grows only with the pyramid's height (Chierichetti and others,
+A fixed number of cells would make this quadratic. Here a random share of the vectors act as leaders
+of cells, a share of those as their leaders, and so on. Every vector descends this pyramid along its
+most similar leaders, and is compared only with the members of their cells (Chierichetti and others,
 "Finding Near Neighbors Through Cluster Pruning", 2007).
 
 A crowd of alike rows with one label must not hide everything else from its members. A row
@@ -11,7 +10,7 @@ therefore follows at most one leader per label, and where its nearest leader has
 its own, it can also be found under its second.
 """
 
-import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,51 +22,77 @@ from dustjacket.operators.pairing import BOTH_LARGE, MAX_SHELVES, SMALL_CORPUS
 from dustjacket.operators.ranking import first_per_key, top_k
 from dustjacket.sources.scratch import checkpoint, materialize, materialize_measured
 
-_MAX_CELL_VECTORS = 512
-_MIN_CELL_VECTORS = 16
-_MAX_TOP_LEADERS = 4096
 _SHELF_ROWS = 2048
+_WIDENING = 4
+_RESERVE_POINTS = 4096
 
 
-def similar_rows(
-    corpus: DataFrame,
-    k: int,
-    probes: int = 5,
-    cell_vectors: int | None = None,
-    max_top_leaders: int = _MAX_TOP_LEADERS,
-) -> DataFrame:
+class Pyramid(NamedTuple):
+    """The shape of the search, which is the same for a corpus of any size.
+
+    There are ``height`` levels of leaders, and a row follows ``probes`` leaders on each. A cell has
+    about ``cell_vectors`` members; by default as many as make all levels equally costly. For N
+    vectors, each then meets about probes * (height + 1) * N ** (1 / (height + 1)) others.
+    """
+
+    height: int = 2
+    probes: int = 8
+    cell_vectors: float | None = None
+
+
+def similar_rows(corpus: DataFrame, k: int, pyramid: Pyramid = Pyramid()) -> DataFrame:
     """For each row of ``id``, ``label`` and ``vector``, ``k`` similar rows with another label.
 
-    Returns ``id``, ``rank``, ``similar_id`` and the true cosine as ``score``. A row looks in
-    ``probes`` cells; if those hold fewer than ``k`` candidates, it looks everywhere.
+    Returns ``id``, ``rank``, ``similar_id`` and the true cosine as ``score``. A row whose cells
+    hold fewer than ``k`` candidates tries again with more probes, and then in a reserve of bounded
+    size that is drawn evenly from all labels. No row is compared with the whole corpus.
     """
     rows = corpus.withColumn("point", fingerprint("vector", "label"))
     points = checkpoint(_merge_copies(rows, k))
     n_points, n_vectors = points.agg(F.count("*"), F.approx_count_distinct("hash")).first()
-    if cell_vectors is None:
-        cell_vectors = min(max(math.isqrt(n_vectors) // 2, _MIN_CELL_VECTORS), _MAX_CELL_VECTORS)
-    height = max(math.ceil(math.log(max(n_vectors, 1) / max_top_leaders, cell_vectors)), 1)
+    height, probes, cell_vectors = pyramid
+    cell_vectors = cell_vectors or max(n_vectors / probes, 1) ** (1 / (height + 1))
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     shelves = min(max(n_vectors // _SHELF_ROWS, cores), MAX_SHELVES)
-    placed = points
-    for level in range(height, 0, -1):
-        placed = _descend(placed, cell_vectors**-level, probes, shelves)
 
+    placed, levels = points, []
+    for level in range(height, 0, -1):
+        leading = placed.where(hash_below("hash", cell_vectors**-level))
+        levels.append(first_per_key(leading, ["hash"], ["id"]).drop("point", "ids"))
+        placed = _descend(placed, levels[-1], probes, shelves)
     # A question rules out one label, so the first k + 1 points of a vector always leave it enough.
-    candidates = top_k(placed, ["hash"], ["id"], k + 1).drop("point", "hash", "rank")
-    near = _search_cells(placed, candidates, k, shelves, distinct=["id"], unlike="label")
-    hits, measured = materialize_measured(
-        _best_rows(near, k).where(F.size("best") == k), "hits", points=F.count("*")
-    )
-    if measured["points"] < n_points:
-        rest = _questions(points.join(hits, "point", "left_anti"))
-        exact = nearest(rest, candidates.drop("cells", "homes"), k, ties=["id"], unlike="label")
-        hits = hits.unionByName(_best_rows(exact, k))
+    candidates = top_k(placed, ["hash"], ["id"], k + 1).drop("point", "rank")
+
+    def from_cells(asking: DataFrame) -> tuple[DataFrame, int]:
+        near = _search_cells(asking, candidates, k, shelves, distinct=["id"], unlike="label")
+        full = _best_rows(near, k).where(F.size("best") == k)
+        full, measured = materialize_measured(full, "hits", points=F.count("*"))
+        return full, measured["points"]
+
+    hits, n_served = from_cells(placed)
+    if n_served < n_points:
+        short = points.join(hits, "point", "left_anti")
+        for leaders in levels:
+            short = _descend(short, leaders, probes * _WIDENING, shelves)
+        more, n_more = from_cells(short)
+        hits, n_served = hits.unionByName(more), n_served + n_more
+    if n_served < n_points:
+        rest, reserve = _questions(points.join(hits, "point", "left_anti")), _reserve(points, k)
+        found = nearest(rest, reserve, k, ties=["id"], unlike="label", pairing=SMALL_CORPUS)
+        hits = hits.unionByName(_best_rows(found, k))
 
     members = materialize(rows.select("id", "point"), "members")
     return lookup_join(members, hits, "point", "inner").select("id", F.inline("best"))
 
 
+def _reserve(points: DataFrame, k: int) -> DataFrame:
+    """A point of each label, then a second of each, and so on. Any label leaves ``k`` others."""
+    size = max(_RESERVE_POINTS, 2 * k)
+    in_turn = top_k(points, ["label"], ["hash", "id"], size, salt_by=["id"])
+    chosen = in_turn.orderBy("rank", "hash", "id").limit(size).select("id")
+    return points.join(F.broadcast(chosen), "id").drop("point", "hash")
+
+
 def _merge_copies(rows: DataFrame, k: int) -> DataFrame:
     """One point per vector and label. Its rows ask the same, and only its first ``ids`` can win."""
     merged = (
@@ -83,13 +108,12 @@ def _merge_copies(rows: DataFrame, k: int) -> DataFrame:
     return merged.withColumn("hash", F.xxhash64("vector"))
 
 
-def _descend(points: DataFrame, share: float, probes: int, shelves: int) -> DataFrame:
-    """Go down to the level where this share of the vectors lead a cell, named by their ``hash``.
+def _descend(points: DataFrame, leaders: DataFrame, probes: int, shelves: int) -> DataFrame:
+    """Go down to the level of these leaders, whose cells are named by their ``hash``.
 
     Each point gets the ``cells`` it will look in, and the ``homes`` where others can find it.
     """
-    leaders = first_per_key(points.where(hash_below("hash", share)), ["hash"], ["id"])
-    found = _search_cells(points, leaders.drop("point", "ids"), probes, shelves, distinct=["label"])
+    found = _search_cells(points, leaders, probes, shelves, distinct=["label"])
     routes = found.groupBy("point").agg(
         in_rank_order("hash").alias("cells"), F.min_by("label", "rank").alias("nearest_label")
     )

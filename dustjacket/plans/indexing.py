@@ -19,7 +19,7 @@ from dustjacket.operators.neighbours import (
 )
 from dustjacket.operators.quantized import quantize, search_codes
 from dustjacket.operators.ranking import top_k
-from dustjacket.operators.self_join import similar_rows
+from dustjacket.operators.self_join import Pyramid, similar_rows
 from dustjacket.operators.text_encoder import TextEncoder
 from dustjacket.plans.search import sentence_queries
 from dustjacket.sources.quarantine import write_with_quarantine
@@ -112,6 +112,14 @@ def cell_growth(index: IvfIndex, batch: str) -> DataFrame:
     return index.cells.to_frame().select("cell", "centroid").join(counts, "cell")
 
 
+def describe_cells(index: IvfIndex) -> DataFrame:
+    """Each centroid with the number of its ``members`` and their ``sq_distance_sum``."""
+    totals = index.rows().groupBy("cell").agg(
+        F.count("*").alias("members"), F.sum("sq_distance").alias("sq_distance_sum")
+    )
+    return index.cells.to_frame().select("cell", "centroid").join(totals, "cell")
+
+
 def recall_curve(
     index: IvfIndex, queries: DataFrame, k: int = 3, levels: Sequence[int] = PROBE_LEVELS
 ) -> DataFrame:
@@ -153,10 +161,10 @@ def recall_curve(
     )
 
 
-def more_like_this(corpus: DataFrame, hits: int = 4) -> DataFrame:
+def more_like_this(corpus: DataFrame, hits: int = 4, pyramid: Pyramid = Pyramid()) -> DataFrame:
     """For every cover, similar covers of other titles: ``rank``, ``similar_id`` and ``cos_sim``."""
     rows = as_corpus(corpus, F.col("cover_id").alias("id"), F.col("title").alias("label"))
-    return similar_rows(rows, hits).select(
+    return similar_rows(rows, hits, pyramid).select(
         F.col("id").alias("cover_id"), "rank", "similar_id", F.col("score").alias("cos_sim")
     )
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustjacket.operators.collection import LOADED
+from dustjacket.operators.ivf import IvfIndex
 from dustjacket.operators.neighbours import as_queries
 from dustjacket.plans import indexing
 from dustjacket.queries import inputs
-from dustjacket.sources.scratch import scratch_path
+from dustjacket.sources.scratch import checkpoint, scratch_path
 from dustjacket.sources.tables import read_table
 
 
@@ -62,6 +63,23 @@ def append_to_ivf_index(spark: SparkSession, folder: str) -> DataFrame:
     return indexing.cell_growth(index, batch="export")
 
 
+def rebuild_ivf_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of an index of the export that then took the corpus, before and after a rebuild."""
+    corpus, path = indexing.indexable(inputs.corpus(spark, folder)), scratch_path(spark, "index")
+    export = indexing.indexable(inputs.exported_vectors(spark, folder), "export_id")
+    old = IvfIndex(spark, path).build(checkpoint(export), "export")
+    if old.cells:
+        old.append(corpus, "corpus")
+        old.rebuild()
+    else:
+        old.rebuild(rows=corpus.withColumn("batch", F.lit("corpus")))
+    before, after = (
+        indexing.describe_cells(index).select(F.lit(name).alias("generation"), "*")
+        for name, index in (("old", old), ("new", IvfIndex(spark, path)))
+    )
+    return before.union(after)
+
+
 def ivf_knn_join(spark: SparkSession, folder: str) -> DataFrame:
     """Three near covers for every exported vector, found through the index."""
     export = inputs.exported_vectors(spark, folder)

@@ -88,6 +88,22 @@ def test_appending_moves_nothing_and_adds_nothing_twice(spark, tmp_path):
     assert rows_of(reopened.cells.to_frame()) == centroids
 
 
+def test_a_rebuild_keeps_the_rows_and_a_stopped_one_the_old_index(spark, tmp_path, monkeypatch):
+    old = IvfIndex(spark, str(tmp_path)).build(frame(spark, clustered(15)))
+    old.append(frame(spark, clustered(150, seed=1)), "later")
+    before = rows_of(old.rows())
+    with monkeypatch.context() as stopped, pytest.raises(TypeError):
+        stopped.setattr(IvfIndex, "_store", None)
+        IvfIndex(spark, str(tmp_path)).rebuild()
+    assert len(IvfIndex(spark, str(tmp_path)).cells) == len(old.cells) == 2
+
+    IvfIndex(spark, str(tmp_path)).rebuild()
+    new, kept = IvfIndex(spark, str(tmp_path)), ("batch", "id", "vector")
+    assert len(new.cells) > 6
+    assert_same_rows(new.rows().select(*kept), rows_of(old.rows().select(*kept)))
+    assert_same_rows(old.rows(), before)
+
+
 def titled(spark, *rows):
     return spark.createDataFrame(list(rows), "title string, image_embedding array<float>")
 
@@ -116,6 +132,20 @@ def test_creating_again_needs_consent_and_drops_the_data(spark, tmp_path):
     assert spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).count() == 0
 
 
+def test_the_index_gains_cells_and_otherwise_reads_only_new_inserts(spark, tmp_path):
+    def index_after(count, seed):
+        collection = VectorCollection(spark, str(tmp_path), "books")
+        collection.insert(titled(spark, *(("a", v) for v in clustered(count, seed).tolist())))
+        return collection.index()
+
+    VectorCollection(spark, str(tmp_path), "books").create(dimension=8, index_cells=30)
+    assert len(index_after(8, 0).cells) == 1
+    grown = index_after(600, 1)
+    assert len(grown.cells) >= 15
+    files, appended = set(grown.rows().inputFiles()), index_after(5, 2)
+    assert files < set(appended.rows().inputFiles()) and appended.rows().count() == 613
+
+
 def test_the_index_follows_inserts_and_a_new_setup(spark, tmp_path):
     query = spark.createDataFrame([(0, [9.0])], "query long, query_vector array<float>")
 

@@ -15,7 +15,7 @@ from dustjacket.kernels.metrics import COSINE, SQUARED_DISTANCE, nearest_centroi
 from dustjacket.operators.neighbours import distance_rank, nearest, within
 from dustjacket.operators.pairing import FEW_QUERIES, SMALL_CORPUS, Pairing
 from dustjacket.operators.quantized import quantize, search_codes
-from dustjacket.operators.self_join import similar_rows
+from dustjacket.operators.self_join import Pyramid, similar_rows
 from tests.brute_force import cosine
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
@@ -109,10 +109,24 @@ def test_nearest(sides, pairing, metric, distinct):
         for rank, hit in enumerate(ranking(metric, query, corpus_rows, distinct)[1:5], start=1)
     ]
     found = nearest(queries, corpus, 4, metric, skip=1, distinct=distinct, pairing=pairing)
-    assert ("CoGroups" in plan_of(found)) == (pairing.max_broadcast_rows == 5)
+    assert ("query_block" in plan_of(found)) == (pairing.max_broadcast_rows == 5)
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("name", ["few queries", "too many queries"])
+def test_each_query_vector_is_computed_once(spark, sides, name):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    queries = sides[0].mapInArrow(counting, sides[0].schema)
+    assert nearest(queries, sides[1], 2, pairing=PAIRINGS[name]).count() == 80
+    assert computed.value == 40
+
+
 @pytest.mark.parametrize("pairing", PAIRINGS.values(), ids=PAIRINGS)
 def test_within(sides, pairing):
     queries, corpus, query_rows, corpus_rows = sides
@@ -170,9 +184,7 @@ def test_a_code_takes_under_an_eighth_of_its_vector(spark):
     assert len(rows.select(quantize("vector")).first()[0]) <= 512 * 4 / 8
 
 
-@pytest.mark.parametrize(
-    "pyramid", [{}, {"cell_vectors": 5, "max_top_leaders": 12}], ids=["flat", "tall"]
-)
+@pytest.mark.parametrize("pyramid", [Pyramid(height=1), Pyramid(3, probes=5, cell_vectors=5)])
 def test_similar_rows(spark, pyramid):
     dice = np.random.default_rng(0)
     centres = dice.normal(size=(30, 16))
@@ -182,7 +194,7 @@ def test_similar_rows(spark, pyramid):
     table = pa.table(
         {"id": np.arange(1500), "label": labels, "vector": to_lists(vectors.astype("f"))}
     )
-    found = sorted(rows_of(similar_rows(spark.createDataFrame(table), 4, **pyramid)))
+    found = sorted(rows_of(similar_rows(spark.createDataFrame(table), 4, pyramid)))
     assert [hit[:2] for hit in found] == [
         (row, rank) for row in range(1500) for rank in (1, 2, 3, 4)
     ]
@@ -195,12 +207,12 @@ def test_similar_rows(spark, pyramid):
     assert np.mean([hit[3] >= fourth[hit[0]] - 1e-6 for hit in found]) >= 0.9
 
 
-def test_similar_rows_look_everywhere_when_their_cells_hold_only_their_own_label(spark):
+def test_similar_rows_look_further_when_their_cells_hold_only_their_own_label(spark):
     vectors = np.random.default_rng(0).normal(size=(600, 8)).astype(np.float32)
     table = pa.table(
         {"id": np.arange(600), "label": np.arange(600) < 3, "vector": to_lists(vectors)}
     )
-    found = similar_rows(spark.createDataFrame(table), 4, probes=1)
+    found = similar_rows(spark.createDataFrame(table), 4, Pyramid(probes=1, cell_vectors=8))
     assert_same_rows(
         found.groupBy("id").count(), [(row, 4 if row < 3 else 3) for row in range(600)]
     )
