@@ -3,7 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dustjacket.plans.indexing import describe_cells
 from dustjacket.queries import inputs
 from dustjacket.sources.tables import read_table
 from dustjacket.streaming import jobs
@@ -36,6 +38,16 @@ def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     return replay(read_table(spark, folder, "cover_responses"), jobs.fetch_health)
 
 
+def stream_grow_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of a collection that started empty and took the corpus in growing deliveries."""
+    corpus, collection = inputs.corpus(spark, folder), inputs.new_collection(spark)
+    collection.create()
+    bounds = corpus.approxQuantile("cover_id", [0.05, 0.7], 0.001)
+    delivery = sum(((F.col("cover_id") > bound).cast("int") for bound in bounds), F.lit(0))
+    replay(corpus, partial(jobs.growing_collection, collection=collection), delivery)
+    return describe_cells(collection.index())
+
+
 def stream_saved_searches(spark: SparkSession, folder: str) -> DataFrame:
     """Each saved sentence's 15 best covers, kept current while the corpus arrives."""
     job = partial(jobs.saved_searches, queries=inputs.sentences(spark, folder))

@@ -3,12 +3,14 @@
 For the same reason, the jobs that drop repeated deliveries keep every id they have seen.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustjacket.functions.columns import fingerprint
 from dustjacket.functions.text import mentions
-from dustjacket.operators.collection import MAX_TITLE_LENGTH
+from dustjacket.operators.collection import LOADED, MAX_TITLE_LENGTH, VectorCollection
 from dustjacket.operators.editions import (
     RECENT_FICTION,
     Criteria,
@@ -17,7 +19,7 @@ from dustjacket.operators.editions import (
     with_fields,
 )
 from dustjacket.operators.image_encoder import ImageEncoder, embed_pictures
-from dustjacket.operators.joins import lookup_join
+from dustjacket.operators.joins import likely_matching, lookup_join
 from dustjacket.operators.neighbours import in_rank_order, title_listing
 from dustjacket.operators.pictures import is_usable
 from dustjacket.operators.ranking import first_per_key, top_k
@@ -25,7 +27,8 @@ from dustjacket.operators.text_encoder import TextEncoder
 from dustjacket.operators.versions import is_edition, version_fault
 from dustjacket.plans.search import asks_by_text, closest_covers, search_covers, sentence_queries
 from dustjacket.sources.cover_service import FIRST_SERVER_ERROR, RESPONSE_ORDER, THROTTLED
-from dustjacket.streaming.sinks import Sink, StreamJob, SummarySink, UpsertSink
+from dustjacket.sources.stored import StoredTable
+from dustjacket.streaming.sinks import CollectionSink, Sink, StreamJob, SummarySink, UpsertSink
 
 _NOT_FOUND = 404
 
@@ -104,6 +107,12 @@ def fetch_health(responses: DataFrame, path: str) -> StreamJob:
     return StreamJob(sink, hours, "update")
 
 
+def growing_collection(covers: DataFrame, path: str, collection: VectorCollection) -> StreamJob:
+    """Insert the covers that fit into a collection, whose index gains cells as they arrive."""
+    fitting = covers.where(collection.verdict() == LOADED)
+    return StreamJob(CollectionSink(collection, path), fitting)
+
+
 def saved_searches(covers: DataFrame, path: str, queries: DataFrame, hits: int = 15) -> StreamJob:
     """Keep each ``query_id``'s best covers while covers arrive.
 
@@ -125,20 +134,34 @@ def saved_searches(covers: DataFrame, path: str, queries: DataFrame, hits: int =
 def text_answers(
     requests: DataFrame, path: str, corpus: DataFrame, encoder: TextEncoder, hits: int = 3
 ) -> StreamJob:
-    """Append, once per text request, the ``titles`` of the nearest covers and the best one's id."""
+    """Append, once per text request, the ``titles`` of the nearest covers and the best one's id.
+
+    Answers are kept by text, so the corpus is searched only for batches that bring a new text.
+    They are worked out anew once the job starts on a corpus with other files.
+    """
     titled = corpus.where(F.length("title") <= MAX_TITLE_LENGTH)
+    edition = sha256(repr((hits, sorted(corpus.inputFiles()))).encode()).hexdigest()[:16]
+    known = StoredTable(requests.sparkSession, f"{path}/answers/{edition}")
 
-    def answer(batch: DataFrame) -> DataFrame:
-        questions = batch.select("question", "query_text").distinct()
+    def search(questions: DataFrame) -> DataFrame:
         found = closest_covers(sentence_queries(questions, encoder, "query_text"), titled, hits)
         answers = found.groupBy("question").agg(
             F.min_by("cover_id", "rank").alias("best_cover_id"),
             in_rank_order("title").alias("titles"),
         )
-        return lookup_join(batch, answers, "question").select(
-            "request_id", "best_cover_id", title_listing(F.col("titles")).alias("titles")
+        return questions.join(answers, "question", "left").select(
+            "question", "best_cover_id", title_listing(F.col("titles")).alias("titles")
         )
 
+    def answer(batch: DataFrame) -> DataFrame:
+        questions = batch.select("question", "query_text").distinct()
+        if known.exists():
+            questions = questions.join(known.read(), "question", "left_anti")
+        if not known.exists() or not questions.isEmpty():
+            known.append_compacting(search(questions))
+        answers = likely_matching(known.read(), batch, "question")
+        return lookup_join(batch, answers, "question").drop("question", "query_text")
+
     asked = requests.where(asks_by_text()).select(
         "request_id", "query_text", fingerprint("query_text").alias("question")
     )

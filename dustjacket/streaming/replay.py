@@ -7,7 +7,7 @@ delivery and stops when it has caught up, exactly as under a scheduler.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustjacket.sources.dump_files import stream_dump, write_dump
@@ -20,8 +20,13 @@ DELIVERIES = 3
 JobFactory = Callable[[DataFrame, str], StreamJob]
 
 
-def replay(rows: DataFrame, make_job: JobFactory, deliveries: int = DELIVERIES) -> DataFrame:
-    """Deliver all rows as Parquet files to ``make_job(stream, path)``, and return its result."""
+def replay(
+    rows: DataFrame, make_job: JobFactory, deliveries: int | Column = DELIVERIES
+) -> DataFrame:
+    """Deliver all rows as Parquet files to ``make_job(stream, path)``, and return its result.
+
+    ``deliveries`` is a number of equal ones, or says for each row in which it comes, from 0 to 9.
+    """
 
     def write(part: DataFrame, path: str, partition_by: str | None = None) -> None:
         part.write.parquet(path, partitionBy=partition_by)
@@ -39,12 +44,13 @@ def replay_dump(dump: DataFrame, make_job: JobFactory, deliveries: int = DELIVER
 
 
 def _replay(
-    rows: DataFrame, make_job: JobFactory, deliveries: int, write: Callable, stream: Callable
+    rows: DataFrame, make_job: JobFactory, delivery: int | Column, write: Callable, stream: Callable
 ) -> DataFrame:
     spark = rows.sparkSession
     work = scratch_path(spark, "replay")
     outbox, inbox = f"{work}/outbox", f"{work}/inbox"
-    delivery = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
+    if isinstance(delivery, int):
+        delivery = F.pmod(F.monotonically_increasing_id(), F.lit(delivery))
     write(rows.withColumn("delivery", delivery), outbox, "delivery")
     waiting = [name for name in Folder(spark, outbox).children() if name.startswith("delivery=")]
     if not waiting:

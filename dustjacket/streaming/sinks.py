@@ -4,17 +4,22 @@ Spark saves which input belongs to each micro-batch and replays a batch that did
 write here is labelled with the batch number, so a replayed batch is recognised and skipped.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dustjacket.operators.collection import VectorCollection
+from dustjacket.operators.keyed_table import KeyedTable
 from dustjacket.operators.ranking import last_per_key
-from dustjacket.sources.stored import StoredTable
+from dustjacket.sources.stored import StoredTable, Transform
 
-Transform = Callable[[DataFrame], DataFrame]
+log = logging.getLogger(__name__)
 
 # State that only grows belongs on the executors' disks, and only its changes on shared storage.
 _STATE_DEFAULTS = {
@@ -36,16 +41,16 @@ class Sink:
         """The result so far."""
         return self.table.read()
 
+    def has(self, label: str) -> bool:
+        """Whether nothing is left to do for the batch with this label."""
+        return self.table.has(label)
+
     def store(self, rows: DataFrame, label: str) -> None:
-        self.table.append(rows, label)
+        self.table.append_compacting(rows, label)
 
 
 class UpsertSink(Sink):
-    """Keeps, for each key, the row with the greatest ``order`` columns.
-
-    A batch writes only its own winners, so its cost does not grow with the table. Reading settles
-    keys that several batches wrote, and every ``merge_every`` batches they are settled on storage.
-    """
+    """Keeps, for each key, the row with the greatest ``order`` columns, in a ``KeyedTable``."""
 
     def __init__(
         self,
@@ -56,18 +61,33 @@ class UpsertSink(Sink):
         merge_every: int = 32,
     ):
         super().__init__(spark, path)
-        self._keys, self._order, self._merge_every = keys, order, merge_every
+        settle = partial(last_per_key, keys=keys, order=order)
+        self._keyed = KeyedTable(spark, self.table.path, keys, settle, rewrite_every=merge_every)
+        self.table = self._keyed.stored
 
     def read(self) -> DataFrame:
-        return last_per_key(self.table.read(), self._keys, self._order)
+        return self._keyed.read()
 
     def store(self, rows: DataFrame, label: str) -> None:
-        if len(self.table.versions()) < self._merge_every:
-            self.table.append(last_per_key(rows, self._keys, self._order), label)
-        else:
-            self.table.discard_superseded()
-            merged = last_per_key(self.table.together_with(rows), self._keys, self._order)
-            self.table.replace(merged, label)
+        self._keyed.merge(rows, label)
+
+
+class CollectionSink(Sink):
+    """Inserts every batch into a collection, and brings its index up to date."""
+
+    def __init__(self, collection: VectorCollection, path: str):
+        super().__init__(collection.spark, path)
+        self._collection = collection
+        # Other streams may have filled the same collection, under the same batch numbers.
+        self._stream = sha256(path.rstrip("/").encode()).hexdigest()[:16]
+
+    def read(self) -> DataFrame:
+        return self._collection.rows()
+
+    def store(self, rows: DataFrame, label: str) -> None:
+        self._collection.insert(rows, f"{self._stream}-{label}")
+        cells = len(self._collection.index().cells)
+        log.info("After %s: %d rows in %d cells", label, self.read().count(), cells)
 
 
 class SummarySink(Sink):
@@ -103,7 +123,7 @@ class StreamJob:
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         label = f"batch-{number}"
-        if self.sink.table.has(label):
+        if self.sink.has(label):
             # Stateful steps only save their state when the batch is actually computed.
             batch.write.format("noop").mode("append").save()
         elif self.per_batch:

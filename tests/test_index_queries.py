@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from dustjacket.queries import index, vector_steps
+from dustjacket.queries import index, streams, vector_steps
 from tests.brute_force import cosine, squared_distances
 from tests.comparing import assert_same_rows, rows_of
 
@@ -95,6 +95,37 @@ def test_append_to_ivf_index(spark, folder, tables):
     assert all(cell[2] > 0 for cell in cells)
 
 
+def assert_cells_describe(cells: list, points: np.ndarray, learned_from: np.ndarray) -> float:
+    """Check rows of cell, centroid, members and cost; return the cost around the members' means."""
+    budget = min(768, math.ceil(len(np.unique(learned_from + 0.0, axis=0)) / 10))
+    assert budget / 2 <= len(cells) and all(cell[0] < budget for cell in cells)
+    distances, around_means = squared_distances(points, [cell[1] for cell in cells]), 0
+    for number, (_, _, members, total) in enumerate(cells):
+        inside = distances.argmin(axis=1) == number
+        assert members == inside.sum() > 0
+        assert total == pytest.approx(distances[inside, number].sum(), abs=1e-9)
+        around_means += ((points[inside] - points[inside].mean(axis=0)) ** 2).sum()
+    return around_means
+
+
+def test_rebuild_ivf_index(spark, folder, tables):
+    exported = np.reshape([row["vector"] for row in tables.exported if row["vector"]], (-1, 512))
+    points = np.vstack([exported, tables.cover_matrix])
+    rows = sorted(rows_of(index.rebuild_ivf_index(spark, folder)))
+    old, new = ([row[1:] for row in rows if row[0] == name] for name in ("old", "new"))
+    assert_cells_describe(old, points, exported)
+    cost = sum(cell[3] for cell in new)
+    assert 0.99 * cost <= assert_cells_describe(new, points, points)
+    assert cost <= sum(cell[3] for cell in old)
+
+
+def test_stream_grow_collection(spark, folder, tables):
+    fits = [row["title"] is not None and len(row["title"]) <= 500 for row in tables.covers]
+    points = tables.cover_matrix[fits]
+    cells = sorted(rows_of(streams.stream_grow_collection(spark, folder)))
+    assert_cells_describe(cells, points, points)
+
+
 def test_export_cells_are_the_nearest_of_the_trained_centroids(spark, folder, tables):
     centroids = [cell[1] for cell in sorted(rows_of(index.train_ivf_centroids(spark, folder)))]
     valid = [row for row in tables.exported if row["vector"]]

@@ -6,12 +6,15 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dustjacket.plans import corpus, covers, end_to_end
+from dustjacket.operators.collection import VectorCollection
+from dustjacket.plans import corpus, covers, end_to_end, selection
 from dustjacket.plans.catalog import EditionStore, validate_dump
+from dustjacket.plans.live_corpus import LiveCorpus
 from dustjacket.queries import inputs, streams
 from dustjacket.sources.cover_service import ResponseLog
 from dustjacket.sources.stored import StoredTable
 from dustjacket.sources.tables import read_table
+from dustjacket.sources.vector_files import read_export
 from dustjacket.streaming import jobs
 from dustjacket.streaming.sinks import UpsertSink
 from tests.comparing import assert_same_rows, rows_of
@@ -29,12 +32,12 @@ class WatchedSource:
     fetches_left: int = 99
     asked: list[str] = field(default_factory=list)
 
-    def fetch(self, urls):
+    def fetch(self, urls, step=None):
         self.fetches_left -= 1
         if self.fetches_left < 0:
             raise Stopped
         self.asked += [row.image_url for row in urls.collect()]
-        return self.source.fetch(urls)
+        return self.source.fetch(urls, step)
 
 
 @pytest.fixture
@@ -63,6 +66,26 @@ def test_an_embedding_run_goes_on_where_it_was_stopped(spark, given, tmp_path):
     assert_same_rows(finished.drop("run_number"), rows_of(uninterrupted.drop("run_number")))
 
 
+def test_covers_are_fetched_once_and_exported_under_stable_ids(spark, given, tmp_path):
+    editions, encoder = selection.selection(given(inputs.dump)), given(inputs.image_encoder)
+    source = WatchedSource(given(inputs.responses), fetches_left=1)
+    covers.fetch_covers(editions, source, f"{tmp_path}/bodies")
+    assert len(source.asked) == len(set(source.asked))
+
+    bodies = ResponseLog(spark.read.parquet(f"{tmp_path}/bodies"))
+    finished = StoredTable(spark, f"{tmp_path}/vectors")
+    partial_work = covers.embed_in_chunks(editions, bodies, encoder, finished, 3, stop_after=1)
+    with pytest.raises(ValueError, match="yet to be embedded"):
+        covers.join_finished(editions, partial_work)
+    all_work = covers.embed_in_chunks(editions, bodies, encoder, finished, 2)
+    exported = covers.export_covers(covers.join_finished(editions, all_work), f"{tmp_path}/export")
+
+    direct = covers.embed_covers(editions.repartition(5), source.source, encoder, numbered=True)
+    assert_same_rows(exported, rows_of(direct))
+    ids = read_export(spark, f"{tmp_path}/export").select("export_id")
+    assert_same_rows(ids.distinct(), rows_of(exported.select("export_id")))
+
+
 def test_finished_stages_are_not_redone(given, tmp_path):
     def run(dump, source):
         encoders = given(inputs.image_encoder), given(inputs.text_encoder)
@@ -108,6 +131,22 @@ def test_merging_an_export_again_keeps_titles_and_vectors(spark, given, tmp_path
     assert store.rejected().count() == rejected > 0
 
 
+def test_a_corpus_update_fetches_only_new_covers_and_happens_once(spark, given, tmp_path):
+    catalog, encoder = (given(inputs.dump), given(inputs.changes)), given(inputs.image_encoder)
+    log, path = given(inputs.responses), str(tmp_path)
+    LiveCorpus(spark, path).build(catalog[0], log, encoder)
+    before = LiveCorpus(spark, path).rows()
+    with pytest.raises(Stopped):
+        LiveCorpus(spark, path).update(*catalog, WatchedSource(log, 0), encoder)
+    assert_same_rows(LiveCorpus(spark, path).rows(), rows_of(before))
+
+    source = WatchedSource(log)
+    assert not LiveCorpus(spark, path).update(*catalog, source, encoder).isEmpty()
+    assert not set(source.asked) & {row.image_url for row in before.collect()}
+    assert LiveCorpus(spark, path).update(*catalog, log, encoder).isEmpty()
+    assert len(list(tmp_path.iterdir())) == 2
+
+
 def test_pruning_leaves_the_other_rows_and_then_finds_nothing(spark, given, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(given(inputs.corpus))
@@ -174,6 +213,43 @@ def test_a_stream_survives_stops_before_and_after_a_write(spark, given, tmp_path
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_known_texts_are_answered_without_a_search(spark, given, tmp_path, monkeypatch):
+    requests, inbox = given(read_table, "search_requests"), f"{tmp_path}/inbox"
+    requests.write.parquet(inbox)
+    arriving = spark.readStream.schema(requests.schema).parquet(inbox)
+    standing = given(inputs.corpus), given(inputs.text_encoder)
+    job = jobs.text_answers(arriving, f"{tmp_path}/out", *standing)
+    job.catch_up()
+    answers = rows_of(job.sink.read().drop("request_id"))
+    monkeypatch.setattr(jobs, "closest_covers", None)
+    requests.withColumn("request_id", -1 - requests.request_id).write.parquet(inbox, "append")
+    job.catch_up()
+    assert_same_rows(job.sink.read().drop("request_id"), answers * 2)
+
+
+def test_a_growing_collection_survives_a_stop_between_insert_and_index(spark, given, tmp_path):
+    def restarted():
+        collection = VectorCollection(spark, str(tmp_path), "covers")
+        return collection, jobs.growing_collection(arriving, f"{tmp_path}/work", collection)
+
+    def stop():
+        raise Stopped
+
+    rows = given(inputs.corpus)
+    rows.write.parquet(f"{tmp_path}/inbox")
+    arriving = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/inbox")
+    VectorCollection(spark, str(tmp_path), "covers").create()
+    collection, job = restarted()
+    collection.index = stop
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        job.catch_up()
+    collection, job = restarted()
+    job.catch_up()
+    assert list(tmp_path.glob("covers/indexes/*"))
+    fitting = rows.where(collection.verdict() == "loaded").count()
+    assert collection.rows().count() == collection.index().rows().count() == fitting
+
+
 def test_upserts_are_settled_on_storage_from_time_to_time(spark, tmp_path):
     sink = UpsertSink(spark, str(tmp_path), ["key"], ["version"], merge_every=2)
     for number, version in enumerate([1, 9, 3, 4, 5, 6]):
