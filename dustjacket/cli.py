@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -9,13 +10,15 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from dustjacket.functions.isbn import COVER_URL
+from dustjacket.kernels.codecs import require_jpeg_decoder
 from dustjacket.operators.collection import VectorCollection
 from dustjacket.operators.editions import RECENT_FICTION, Criteria
 from dustjacket.operators.image_encoder import GridImageEncoder, ImageEncoder
-from dustjacket.operators.ivf import DEFAULT_PROBES
+from dustjacket.operators.ivf import DEFAULT_PROBES, IvfIndex
 from dustjacket.operators.pretrained import PretrainedEncoder
 from dustjacket.operators.text_encoder import MeanTokenEncoder, TextEncoder
 from dustjacket.plans import corpus, covers, end_to_end, indexing, profiles, search, selection
+from dustjacket.plans.live_corpus import LiveCorpus
 from dustjacket.queries import AREAS, inputs
 from dustjacket.sources.cover_service import CoverSource, LiveService, ResponseLog
 from dustjacket.sources.csv_files import write_csv
@@ -25,13 +28,12 @@ from dustjacket.sources.stored import StoredTable
 from dustjacket.sources.tables import SCHEMAS, read_table
 from dustjacket.sources.vector_files import read_corpus, read_export
 from dustjacket.streaming import jobs
+from dustjacket.streaming.sinks import StreamJob
 
 log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
-_SHOWN_ROWS = 1000
-
 
 def profile_years(spark: SparkSession, args: Arguments) -> None:
     """Count a language's editions per publication year into a CSV report."""
@@ -49,14 +51,20 @@ def select(spark: SparkSession, args: Arguments) -> None:
     selection.write_selection(_dump(spark, args), args.output, _criteria(args), args.shards)
 
 
+def fetch(spark: SparkSession, args: Arguments) -> None:
+    """Download the covers of a selection into a table that --responses takes."""
+    editions = selection.read_selection(spark, args.selection)
+    covers.fetch_covers(editions, _cover_source(spark, args), args.output, args.cover_url)
+
+
 def embed(spark: SparkSession, args: Arguments) -> None:
     """Embed the covers of a selection into a CSV export."""
     embedded = covers.embed_covers(
         selection.read_selection(spark, args.selection),
-        _cover_source(spark, args),
-        _image_encoder(spark, args),
+        *_source_and_encoder(spark, args),
         require_both=not args.either_list,
         template=args.cover_url,
+        numbered=True,
     )
     covers.export_covers(embedded, args.output)
 
@@ -65,14 +73,31 @@ def embed_resumably(spark: SparkSession, args: Arguments) -> None:
     """Embed the covers of a selection chunk by chunk, going on where an earlier run stopped."""
     covers.embed_in_chunks(
         selection.read_selection(spark, args.selection),
-        _cover_source(spark, args),
-        _image_encoder(spark, args),
+        *_source_and_encoder(spark, args),
         StoredTable(spark, args.work),
         args.chunks,
         template=args.cover_url,
     )
 
 
+def export(spark: SparkSession, args: Arguments) -> None:
+    """Join what embed-resumably stored back to the selection, into a CSV export."""
+    editions = selection.read_selection(spark, args.selection)
+    finished = StoredTable(spark, args.work).read()
+    embedded = covers.join_finished(editions, finished, not args.either_list, args.cover_url)
+    covers.export_covers(embedded, args.output)
+
+
+def update_corpus(spark: SparkSession, args: Arguments) -> None:
+    """Carry catalog edits through to a live corpus, first building it from the dump if absent."""
+    live, dump = LiveCorpus(spark, args.corpus, _criteria(args), args.cover_url), _dump(spark, args)
+    source, encoder = _source_and_encoder(spark, args)
+    if not live.exists():
+        live.build(dump, source, encoder)
+    actions = live.update(dump, spark.read.parquet(args.changes), source, encoder)
+    log.info("Entries changed: %s", dict(sorted(actions.groupBy("action").count().collect())))
+
+
 def import_corpus(spark: SparkSession, args: Arguments) -> None:
     """Turn a CSV export into a Parquet corpus, with a quarantine for bad vectors."""
     corpus.import_export(read_export(spark, args.export), args.output)
@@ -81,13 +106,25 @@ def import_corpus(spark: SparkSession, args: Arguments) -> None:
 def search_sentences(spark: SparkSession, args: Arguments) -> None:
     """Search a corpus exactly, by sentence."""
     queries = search.sentence_queries(_sentences(spark, args), _text_encoder(spark, args))
-    _show_covers(spark, args, queries)
+    _deliver(_search(spark, args, queries), args)
 
 
 def search_pictures(spark: SparkSession, args: Arguments) -> None:
     """Search a corpus exactly, by picture."""
     files = spark.read.load(args.pictures, "binaryFile").selectExpr("path", "content AS body")
-    _show_covers(spark, args, search.picture_queries(files, _image_encoder(spark, args)))
+    queries = search.picture_queries(files, _image_encoder(spark, args))
+    _deliver(_search(spark, args, queries), args)
+
+
+def search_batch(spark: SparkSession, args: Arguments) -> None:
+    """Store the hits of all texts in search_requests and all pictures in query_images."""
+    queries = search.batch_queries(
+        read_table(spark, args.tables, "search_requests"),
+        read_table(spark, args.tables, "query_images"),
+        _text_encoder(spark, args),
+        _image_encoder(spark, args),
+    )
+    _search(spark, args, queries).write.parquet(args.output)
 
 
 def create_collection(spark: SparkSession, args: Arguments) -> None:
@@ -116,13 +153,29 @@ def search_collection(spark: SparkSession, args: Arguments) -> None:
         print(f"# {args.sentences[answer.query_id]}\n{answer.titles}")
 
 
+def rebuild_collection(spark: SparkSession, args: Arguments) -> None:
+    """Learn the cells of a collection's index anew."""
+    VectorCollection(spark, args.root, args.name).rebuild_index()
+
+
+def rebuild_index(spark: SparkSession, args: Arguments) -> None:
+    """Learn the cells of a stored index anew; searches use the old ones until that has finished."""
+    log.info("The index has %d cells", len(IvfIndex(spark, args.index).rebuild().cells))
+
+
+def grow_collection(spark: SparkSession, args: Arguments) -> None:
+    """Insert the cover vectors that arrive in an inbox into a collection, and keep its index."""
+    collection = VectorCollection(spark, args.root, args.name)
+    arriving = _arriving(spark, args, "cover_vectors")
+    _run(jobs.growing_collection(arriving, args.work, collection), args)
+
+
 def run_all(spark: SparkSession, args: Arguments) -> None:
     """Select, embed and search in one go, reusing the stages that the work folder already holds."""
     found = end_to_end.dump_to_search(
         _dump(spark, args),
         _sentences(spark, args),
-        _cover_source(spark, args),
-        _image_encoder(spark, args),
+        *_source_and_encoder(spark, args),
         _text_encoder(spark, args),
         args.work,
         _criteria(args),
@@ -130,7 +183,7 @@ def run_all(spark: SparkSession, args: Arguments) -> None:
         args.skip,
         args.cover_url,
     )
-    found.orderBy("query_id", "rank").show(_SHOWN_ROWS, truncate=False)
+    _deliver(found, args)
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -138,16 +191,8 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     table, make_job, *needs = _STREAMS[args.job]
     if needs and not args.tables:
         raise SystemExit(f"The stream {args.job} needs --tables")
-    if table == "edition_dump":
-        arriving = stream_dump(spark, args.inbox)
-    else:
-        reader = spark.readStream.schema(SCHEMAS[table])
-        arriving = reader.parquet(args.inbox, recursiveFileLookup=True)
-    job = make_job(arriving, args.work, *(read(spark, args.tables) for read in needs))
-    if args.every:
-        job.start(processingTime=args.every).awaitTermination()
-    else:
-        job.catch_up()
+    standing = (read(spark, args.tables) for read in needs)
+    _run(make_job(_arriving(spark, args, table), args.work, *standing), args)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -188,6 +233,8 @@ _OPTIONS = {
     "corpus": {"help": "stored cover vectors"},
     "pictures": {"help": "a picture file, or a folder of them"},
     "tables": {"help": "a folder of input tables"},
+    "changes": {"help": "the Parquet log of all changes since the dump"},
+    "index": {"help": "the folder of a stored index"},
     "inbox": {"help": "the folder in which input files arrive"},
     "output": {"help": "a new folder"},
     "work": {"help": "a folder that keeps the job's progress between runs"},
@@ -208,30 +255,39 @@ _OPTIONS = {
     "--responses": {"help": "a Parquet log of the cover service, used instead of downloading"},
     "--cover-url": {"default": COVER_URL, "help": "a URL template with {isbn} in it"},
     "--either-list": {"action": "store_true", "help": "keep editions with only one kind of ISBN"},
-    "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "of the corpus"},
+    "--format": {"choices": ["parquet", "csv", "live"], "default": "parquet"},
     "--hits": {"type": int, "default": 15},
     "--skip": {"type": int, "default": 1, "help": "how many of the best matches to pass over"},
     "--probes": {"type": int, "default": DEFAULT_PROBES, "help": "index cells to search"},
     "--tables": {"help": "a folder with the models, sentences and corpus that stand still"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as every '1 minute'"},
+    "--batch-bytes": {"type": int, "default": 8 << 30, "help": "the most input of one batch"},
     "--save": {"metavar": "FOLDER", "help": "write the result as Parquet instead of showing it"},
 }
 _CRITERIA = "--no-header --language --require --exclude --min-pages --min-year"
 _COVERS = "--model --responses --cover-url"
+_SEARCH = "--model --format --hits --skip"
 _COMMANDS = {
     profile_years: "dump output --no-header --language",
     profile_subjects: "dump output --no-header --language",
     select: f"dump output {_CRITERIA} --shards",
+    fetch: "selection output --responses --cover-url",
     embed: f"selection output {_COVERS} --either-list",
     embed_resumably: f"selection work {_COVERS} --chunks",
+    export: "selection work output --cover-url --either-list",
     import_corpus: "export output",
-    search_sentences: "corpus sentences --model --format --hits --skip",
-    search_pictures: "corpus pictures --model --format --hits --skip",
+    update_corpus: f"corpus dump changes {_CRITERIA} {_COVERS}",
+    search_sentences: f"corpus sentences {_SEARCH} --save",
+    search_pictures: f"corpus pictures {_SEARCH} --save",
+    search_batch: f"corpus tables output {_SEARCH}",
     create_collection: "root name",
     load_collection: "root name export output",
     search_collection: "root name sentences --model --probes",
-    run_all: f"dump work sentences {_CRITERIA} {_COVERS} --hits --skip",
-    stream: "job inbox work --tables --every",
+    rebuild_collection: "root name",
+    rebuild_index: "index",
+    grow_collection: "root name inbox work --every --batch-bytes",
+    run_all: f"dump work sentences {_CRITERIA} {_COVERS} --hits --skip --save",
+    stream: "job inbox work --tables --every --batch-bytes",
     query: "query tables --save",
 }
 
@@ -266,6 +322,13 @@ def _cover_source(spark: SparkSession, args: Arguments) -> CoverSource:
     return ResponseLog(spark.read.parquet(args.responses)) if args.responses else LiveService()
 
 
+def _source_and_encoder(spark: SparkSession, args: Arguments) -> tuple[CoverSource, ImageEncoder]:
+    """The live service answers in JPEG, so without a decoder nothing is even downloaded."""
+    if not args.responses:
+        require_jpeg_decoder()
+    return _cover_source(spark, args), _image_encoder(spark, args)
+
+
 def _image_encoder(spark: SparkSession, args: Arguments) -> ImageEncoder:
     if Folder(spark, args.model).contains("image_weights.parquet"):
         return GridImageEncoder.from_table(read_table(spark, args.model, "image_weights"))
@@ -282,8 +345,32 @@ def _sentences(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.createDataFrame(list(enumerate(args.sentences)), SCHEMAS["query_sentences"])
 
 
-def _show_covers(spark: SparkSession, args: Arguments, queries: DataFrame) -> None:
-    stored = read_corpus(spark, args.corpus, args.format)
-    shown = ("title", "image_url")
-    found = search.search_covers(queries, stored, args.hits, args.skip, columns=shown)
-    found.orderBy(found.columns[0], "rank").show(_SHOWN_ROWS, truncate=False)
+def _search(spark: SparkSession, args: Arguments, queries: DataFrame) -> DataFrame:
+    if args.format == "live":
+        stored = LiveCorpus(spark, args.corpus).rows()
+    else:
+        stored = read_corpus(spark, args.corpus, args.format)
+    return search.search_covers(queries, stored, args.hits, args.skip)
+
+
+def _deliver(hits: DataFrame, args: Arguments) -> None:
+    """Store all hits, or else print each as a line of JSON."""
+    if args.save:
+        hits.write.parquet(args.save)
+    else:
+        for hit in hits.orderBy(hits.columns[0], "rank").toLocalIterator():
+            print(json.dumps(hit.asDict(), ensure_ascii=False))
+
+
+def _arriving(spark: SparkSession, args: Arguments, table: str) -> DataFrame:
+    if table == "edition_dump":
+        return stream_dump(spark, args.inbox, maxBytesPerTrigger=args.batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", args.batch_bytes)
+    return reader.parquet(args.inbox, recursiveFileLookup=True)
+
+
+def _run(job: StreamJob, args: Arguments) -> None:
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up()

@@ -1,9 +1,12 @@
 """The commands, chained as a user would chain them."""
 
+import json
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from dustjacket.cli import main
+from dustjacket.kernels import codecs
 from dustjacket.queries import catalog_sql, inputs, streams_sql
 from dustjacket.sources.csv_files import read_csv
 from dustjacket.sources.dump_files import write_dump
@@ -30,6 +33,10 @@ def shown_rows(capsys) -> int:
     return sum(line.startswith("|") for line in capsys.readouterr().out.splitlines()) - 1
 
 
+def printed_hits(capsys) -> list[dict]:
+    return [json.loads(line) for line in capsys.readouterr().out.split("\n")[:-1]]
+
+
 def test_profiles(spark, work, awkward_tables, capsys):
     for name, schema, sql in (
         ("years", "year int, count long", catalog_sql.PROFILE_CATALOG_YEARS),
@@ -52,10 +59,38 @@ def test_searching_the_export_and_the_corpus_made_of_it(work, awkward_tables, ca
     options = ["--model", awkward_tables, "--hits", "3"]
     main(["import-corpus", f"{work}/export", f"{work}/corpus"])
     main(["search-sentences", f"{work}/corpus", "salt sea", "dragon", *options])
-    assert shown_rows(capsys) == 6
+    assert [hit["rank"] for hit in printed_hits(capsys)] == [1, 2, 3] * 2
     (work / "cover.png").write_bytes(Tables(awkward_tables).rows("query_images")[0]["body"])
     main(["search-pictures", f"{work}/export", f"{work}/cover.png", "--format", "csv", *options])
-    assert shown_rows(capsys) == 3
+    assert len(printed_hits(capsys)) == 3
+
+
+def test_every_hit_of_a_large_batch_is_delivered(spark, work, sample_tables, capsys):
+    corpus, model = f"{sample_tables}/cover_vectors.parquet", ["--model", sample_tables]
+    sentences = [row["token"] for row in Tables(sample_tables).rows("text_weights")[:100]]
+    main(["search-sentences", corpus, *sentences, *model])
+    main(["search-sentences", corpus, *sentences, *model, "--save", f"{work}/saved"])
+    saved = spark.read.parquet(f"{work}/saved")
+    assert saved.count() == 1500 and "description" in saved.columns
+    assert_same_rows(saved, [tuple(hit.values()) for hit in printed_hits(capsys)])
+    main(["search-batch", corpus, sample_tables, f"{work}/batch", *model, "--hits", "2"])
+    ranks = spark.read.parquet(f"{work}/batch").groupBy("kind").max("rank")
+    assert_same_rows(ranks, [("text", 2), ("image", 2)])
+
+
+def test_a_live_run_without_a_jpeg_decoder_does_not_start(work, awkward_tables, monkeypatch):
+    monkeypatch.setattr(codecs, "find_spec", lambda name: None)
+    with pytest.raises(codecs.MissingDecoder):
+        main(["embed-resumably", f"{work}/selection", f"{work}/live", "--model", awkward_tables])
+    assert not (work / "live").exists()
+
+
+def test_an_updated_corpus_can_be_searched(work, awkward_tables, capsys):
+    catalog = [f"{work}/dump", f"{awkward_tables}/edition_changes.parquet"]
+    main(["update-corpus", f"{work}/current", *catalog, *cover_options(awkward_tables)])
+    options = ["--model", awkward_tables, "--format", "live", "--hits", "2"]
+    main(["search-sentences", f"{work}/current", "salt sea", *options])
+    assert len(printed_hits(capsys)) == 2
 
 
 def test_collection_commands(work, awkward_tables, capsys, caplog):
@@ -63,19 +98,24 @@ def test_collection_commands(work, awkward_tables, capsys, caplog):
     main(["create-collection", *collection])
     assert "Collection covers does not exist" in caplog.text and shown_rows(capsys) == 3
     main(["load-collection", *collection, f"{work}/export", f"{work}/load"])
+    main(["rebuild-collection", *collection])
     main(["search-collection", *collection, "salt sea", "--model", awkward_tables])
     assert capsys.readouterr().out.count("\n\n") == 3
 
 
 def test_run_all(work, awkward_tables, capsys):
     main(["run-all", f"{work}/dump", f"{work}/stages", "salt sea", *cover_options(awkward_tables)])
-    assert shown_rows(capsys) == 15
+    assert len(printed_hits(capsys)) == 15
 
 
-def test_embed_resumably(spark, work, awkward_tables):
-    options = ["--chunks", "2", *cover_options(awkward_tables)]
-    main(["embed-resumably", f"{work}/selection", f"{work}/chunks", *options])
+def test_fetching_embedding_and_exporting_apart_gives_the_same_export(spark, work, awkward_tables):
+    chosen, log = f"{work}/selection", f"{awkward_tables}/cover_responses.parquet"
+    main(["fetch", chosen, f"{work}/bodies", "--responses", log])
+    options = ["--chunks", "2", "--model", awkward_tables, "--responses", f"{work}/bodies"]
+    main(["embed-resumably", chosen, f"{work}/chunks", *options])
     assert len(StoredTable(spark, f"{work}/chunks").versions()) == 2
+    main(["export", chosen, f"{work}/chunks", f"{work}/staged"])
+    assert_same_rows(read_csv(spark, f"{work}/staged"), rows_of(read_csv(spark, f"{work}/export")))
 
 
 def test_stream(spark, work, awkward_tables):
