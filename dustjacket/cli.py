@@ -134,6 +134,12 @@ def create_collection(spark: SparkSession, args: Arguments) -> None:
     indexing.describe_collection(collection).show()
 
 
+def drop_collection(spark: SparkSession, args: Arguments) -> None:
+    """End a collection, and print the folders that its owner can now delete."""
+    for folder in VectorCollection(spark, args.root, args.name).drop():
+        print(folder)
+
+
 def load_collection(spark: SparkSession, args: Arguments) -> None:
     """Insert a CSV export into a collection; rejected rows are kept in the output folder."""
     collection = VectorCollection(spark, args.root, args.name)
@@ -281,6 +287,7 @@ _COMMANDS = {
     search_pictures: f"corpus pictures {_SEARCH} --save",
     search_batch: f"corpus tables output {_SEARCH}",
     create_collection: "root name",
+    drop_collection: "root name",
     load_collection: "root name export output",
     search_collection: "root name sentences --model --probes",
     rebuild_collection: "root name",

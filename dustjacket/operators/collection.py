@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, FloatType, LongType, StringType, Struct
 from dustjacket.functions.vectors import DIMENSION, is_valid_vector
 from dustjacket.operators.ivf import DEFAULT_PROBES, IvfIndex
 from dustjacket.operators.kmeans import DEFAULT_CELLS, has_too_few_cells
-from dustjacket.sources.folders import Folder, NewFolder
+from dustjacket.sources.folders import Folder
 from dustjacket.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 MAX_TITLE_LENGTH = 500
 LOADED = "loaded"
 
+_DROPPED = "dropped-after-"
+
 
 class VectorCollection:
     """The collection ``name`` below the folder ``root``.
@@ -34,10 +36,9 @@ class VectorCollection:
         self.name = name
         self._table = StoredTable(spark, f"{root}/{name}/rows")
         self._indexes = f"{root}/{name}/indexes"
-        self._own_indexes: list[NewFolder] = []
 
     def exists(self) -> bool:
-        return self._table.exists()
+        return self._table.exists() and not self._table.last_label().startswith(_DROPPED)
 
     def rows(self) -> DataFrame:
         self._require()
@@ -71,6 +72,15 @@ class VectorCollection:
         self._discard_old_files()
         return dropped
 
+    def drop(self) -> list[str]:
+        """End the collection, if it exists, and remove the files that this run wrote for it.
+
+        Returns the folders that earlier runs wrote. They are never read again, and can be deleted.
+        """
+        if self.exists():
+            self._table.replace(self.rows().limit(0), f"{_DROPPED}{self._table.versions()[-1]}")
+        return self._discard_old_files()
+
     def verdict(self) -> Column:
         """Whether a row is fit to be ``loaded``, or has a ``bad_vector`` or a ``bad_title``."""
         fits = is_valid_vector("image_embedding", self._setting("image_embedding", "size_limit"))
@@ -112,8 +122,6 @@ class VectorCollection:
         self._require()
         versions = self._table.versions()
         path, label = f"{self._indexes}/{versions[0]}", str(versions[-1])
-        if not Folder(self.spark, path).exists():
-            self._own_indexes.append(NewFolder(self.spark, path))
         index = IvfIndex(self.spark, path)
         if index.last_label() == label:
             return index
@@ -136,14 +144,14 @@ class VectorCollection:
     def _vectors(self, versions: Sequence[int]) -> DataFrame:
         return self._table.read(versions).withColumnRenamed("image_embedding", "vector")
 
-    def _discard_old_files(self) -> None:
-        """Remove the dropped files that this object wrote, and name those of earlier runs."""
-        while self._own_indexes:
-            self._own_indexes.pop().remove()
-        names = Folder(self.spark, self._indexes).children()
-        indexes = [f"{self._indexes}/{name}" for name in names]
-        for folder in self._table.discard_superseded() + indexes:
+    def _discard_old_files(self) -> list[str]:
+        """Remove the dropped files that this run wrote, and name those of earlier runs."""
+        left = self._table.discard_superseded()
+        for name in Folder(self.spark, self._indexes).children():
+            left += IvfIndex(self.spark, f"{self._indexes}/{name}").discard()
+        for folder in left:
             log.info("%s is no longer part of collection %s and can be deleted", folder, self.name)
+        return left
 
     def _setting(self, field: str, name: str) -> int:
         return self.rows().schema[field].metadata[name]

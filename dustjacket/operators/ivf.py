@@ -220,6 +220,12 @@ class IvfIndex:
         corpus = self.rows().select(*columns, "vector", "cell", "shelf")
         return nearest(probing, corpus, k, SQUARED_DISTANCE, ties=columns, pairing=pairing)
 
+    def discard(self) -> list[str]:
+        """Remove what this run wrote of any generation, and return the folders of earlier runs."""
+        generations = [IvfIndex(self._spark, self._path, n) for n in self._generations()]
+        tables = (table for index in generations for table in (index._vectors, index._centroids))
+        return [folder for table in tables for folder in table.discard_all()]
+
     def _generations(self) -> list[int]:
         """The numbers of all generations that were ever begun, newest first."""
         names = Folder(self._spark, self._path).children()

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 class Folder:
     """A path on a Hadoop-compatible file system. It need not exist."""
@@ -33,17 +35,28 @@ class Folder:
         if not self._files.rename(self._path, self._to_path(target)):
             raise OSError(f"Could not move {self._path.toString()} to {target}")
 
+    def remove_if_own(self) -> bool:
+        """Remove the folder if this run made it, and say whether it did."""
+        if (name := self._qualified()) not in _made_in_this_run:
+            return False
+        _made_in_this_run.remove(name)
+        return self._files.delete(self._path, True)
+
+    def _qualified(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
 
 class NewFolder(Folder):
-    """A folder that did not exist before this object did. Only such folders can be removed."""
+    """A folder that this run is about to make. Only such folders can ever be removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
+    def mark_as_made(self) -> None:
+        """Record that this run's own write has made the folder."""
+        _made_in_this_run.add(self._qualified())
 
     def remove_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)

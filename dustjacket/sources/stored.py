@@ -43,7 +43,6 @@ class StoredTable:
         self.path = path.rstrip("/")
         self._schema = None
         self._finished: set[str] = set()
-        self._written: dict[str, NewFolder] = {}
 
     def exists(self) -> bool:
         return bool(self._commits())
@@ -104,18 +103,20 @@ class StoredTable:
         return self.read().unionByName(rows) if self.exists() else rows
 
     def discard_superseded(self) -> list[str]:
-        """Remove the superseded folders that this object wrote, and return the paths of the rest.
+        """Remove the superseded folders that this run wrote, and return the paths of the rest.
 
         Folders of earlier runs are never read again. Deleting them is left to the table's owner.
         """
         commits = self._commits()
-        left = []
-        for commit in sorted(set(commits).difference(_live(commits))):
-            if commit.folder in self._written:
-                self._written.pop(commit.folder).remove()
-            else:
-                left.append(f"{self.path}/{commit.folder}")
-        return left
+        return self._discard(sorted(set(commits).difference(_live(commits))))
+
+    def discard_all(self) -> list[str]:
+        """The same for all folders, when the table itself has been superseded."""
+        return self._discard(self._attempts())
+
+    def _discard(self, commits: list[_Commit]) -> list[str]:
+        paths = (f"{self.path}/{commit.folder}" for commit in commits)
+        return [path for path in paths if not Folder(self.spark, path).remove_if_own()]
 
     def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str]) -> None:
         if label and self.has(label):
@@ -127,7 +128,7 @@ class StoredTable:
         folder = NewFolder(self.spark, f"{self.path}/{name}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
-        self._written[name] = folder
+        folder.mark_as_made()
         self._schema = rows.schema
 
     def _attempts(self) -> list[_Commit]:

@@ -128,10 +128,25 @@ def test_creating_again_needs_consent_and_drops_the_data(spark, tmp_path):
     collection.index()
     with pytest.raises(FileExistsError):
         collection.create()
-    assert collection.create(replace=True) == 2
+    assert VectorCollection(spark, str(tmp_path), "books").create(replace=True) == 2
     assert spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).count() == 0
 
 
+def test_a_later_run_drops_a_collection_but_only_names_its_files(spark, tmp_path, monkeypatch):
+    def opened(name):
+        return VectorCollection(spark, str(tmp_path), name)
+
+    for name in ("books", "books_new"):
+        opened(name).create(dimension=1)
+        opened(name).insert(titled(spark, ("a", [1.0])))
+    folders = sorted(map(str, tmp_path.glob("books/rows/*")))
+    monkeypatch.setattr("dustjacket.sources.folders._made_in_this_run", set())
+    assert opened("books").drop() == opened("books").drop() == folders
+    assert opened("absent").drop() == [] and not (tmp_path / "absent").exists()
+    assert not opened("books").exists() and opened("books_new").rows().count() == 1
+    assert opened("books").create() == 0 and opened("books").rows().isEmpty()
+
+
 def test_the_index_gains_cells_and_otherwise_reads_only_new_inserts(spark, tmp_path):
     def index_after(count, seed):
         collection = VectorCollection(spark, str(tmp_path), "books")

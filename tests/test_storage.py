@@ -116,8 +116,9 @@ def test_unfinished_writes_are_never_read(spark, tmp_path):
     assert numbers(table) == [0, 1, 2]
 
 
-def test_only_folders_of_the_same_run_are_discarded(spark, tmp_path):
+def test_only_folders_of_the_same_run_are_discarded(spark, tmp_path, monkeypatch):
     StoredTable(spark, str(tmp_path)).replace(spark.range(1), "earlier")
+    monkeypatch.setattr("dustjacket.sources.folders._made_in_this_run", set())
     table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(2), "own")
     table.replace(spark.range(3), "current")
