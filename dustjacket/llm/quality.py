@@ -42,7 +42,7 @@ def fit_quality_model(
     enough. A fifth of it is kept apart to turn margins into probabilities at the true class shares.
 
     Other labels, null ids and labels without a document are ignored, and a repeated text counts
-    once per label. With nothing to learn from, the model scores every text 0.5.
+    once per label. With nothing to learn from, the model gives any words 0.5.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).where(F.col("label").isin(0, 1))
     labelled = text_keys(docs, "doc_id").distinct().join(known.distinct(), "doc_id")
@@ -63,12 +63,14 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of label 1 judging by the whole text alone.
 
-    Null and empty texts have no n-grams and get the score of the bias. Equal texts tie exactly.
+    A text that is null or has no words scores 0. Equal texts tie exactly, however long they are.
     """
     shipped = broadcast_model(docs.sparkSession, model)
 
     def score(texts: list[bytes]) -> dict:
         machine, slope, intercept = shipped.value
-        return {"score": sigmoid(slope * machine.margins(ngram_indicators(texts)) + intercept)}
+        features = ngram_indicators(texts)
+        probabilities = sigmoid(slope * machine.margins(features) + intercept)
+        return {"score": probabilities * (features.lengths > 0)}
 
     return add_fields(docs, per_text(score, "score double"))

@@ -71,13 +71,13 @@ def test_unseen_texts_are_told_apart(spark, model):
 def test_odd_texts_have_a_score_and_the_end_of_a_text_counts(spark, model):
     long = f"{prose(1, 30)} " * 10_000
     *odd, plain, spoiled = scores(spark, model, [*ODD_TEXTS * 2, long, long + text_of(4)])
-    assert all(0 <= score <= 1 for score in odd) and odd[0] == odd[1] and odd[:9] == odd[9:]
+    assert all(0 <= score <= 1 for score in odd) and odd[:3] == [0] * 3 and odd[:9] == odd[9:]
     assert spoiled < plain
 
 
 def test_empty_tables_and_a_single_class(spark, model):
     ignorant = fit_quality_model(documents(spark, []), labels(spark, []))
-    assert scores(spark, ignorant, ["words", None]) == [0.5, 0.5]
+    assert scores(spark, ignorant, ["words", None]) == [0.5, 0]
     trusting = fit_quality_model(documents(spark, [(1, "words")]), labels(spark, [(1, 1)]))
     assert scores(spark, trusting, ["other words"])[0] > 0.5
     assert scores(spark, model, []) == []
