@@ -41,7 +41,8 @@ class VectorCollection:
         return self._table.exists() and not self._table.last_label().startswith(_DROPPED)
 
     def rows(self) -> DataFrame:
-        self._require()
+        if not self.exists():
+            raise FileNotFoundError(f"The collection {self.name} does not exist")
         return self._table.read()
 
     def create(
@@ -62,8 +63,10 @@ class VectorCollection:
             raise FileExistsError(f"The collection {self.name} already exists")
         dropped = self.rows().count() if existed else 0
         indexed = {"size_limit": dimension, "index_metric": "L2", "index_cells": index_cells}
+        # Every setup has its own number, and an index of its own under that number.
+        set_up = max(self._table.versions(), default=0) + 1
         fields = [
-            StructField("id", LongType(), metadata={"auto_key": True}),
+            StructField("id", LongType(), metadata={"auto_key": True, "set_up": set_up}),
             StructField("title", StringType(), metadata={"size_limit": max_title_length}),
             StructField("image_embedding", ArrayType(FloatType()), metadata=indexed),
         ]
@@ -96,12 +99,11 @@ class VectorCollection:
         Ids start above the highest one stored. They have gaps, so that tasks need not coordinate.
         An insert with the ``label`` of a finished one is skipped.
         """
-        stored = self.rows()
-        first_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] + 1
-        refusal = F.raise_error(F.concat(F.lit(f"Refused by {self.name}: "), self.verdict()))
-        new_id = F.when(self.verdict() == LOADED, F.monotonically_increasing_id() + first_id)
+        verdict, first_id = self.verdict(), self._highest_id() + 1
+        refusal = F.raise_error(F.concat(F.lit(f"Refused by {self.name}: "), verdict))
+        new_id = F.when(verdict == LOADED, F.monotonically_increasing_id() + first_id)
         numbered = rows.withColumn("id", new_id.otherwise(refusal))
-        self._table.append(numbered.to(stored.schema), label)
+        self._table.append_compacting(numbered.to(self.rows().schema), label)
 
     def search(
         self,
@@ -119,27 +121,30 @@ class VectorCollection:
         Only the inserts that it lacks are read. But once the rows call for more than twice its
         cells, it is rebuilt, which happens a logarithmic number of times as the collection grows.
         """
-        self._require()
+        index = IvfIndex(self.spark, f"{self._indexes}/{self._setting('id', 'set_up')}")
         versions = self._table.versions()
-        path, label = f"{self._indexes}/{versions[0]}", str(versions[-1])
-        index = IvfIndex(self.spark, path)
-        if index.last_label() == label:
+        # The label says up to which version and id the index has the rows.
+        version, highest_id = map(int, (index.last_label() or "0-0").split("-"))
+        if version == versions[-1]:
             return index
+        rows, label = self._vectors(versions), f"{versions[-1]}-{self._highest_id()}"
         max_cells = self._setting("image_embedding", "index_cells")
-        rows = self._vectors(versions)
         if not index.exists() or has_too_few_cells(rows, len(index.cells), max_cells):
             return index.rebuild(max_cells, rows.withColumn("batch", F.lit(self.name)), label)
-        covered = int(index.last_label())
-        index.append(self._vectors([n for n in versions if n > covered]), self.name, label)
+        recent = self._vectors([number for number in versions if number > version])
+        index.append(recent.where(F.col("id") > highest_id), self.name, label)
         return index
 
     def rebuild_index(self) -> IvfIndex:
         """Learn the cells anew, for when inserts have made them uneven."""
         return self.index().rebuild(self._setting("image_embedding", "index_cells"))
 
-    def _require(self) -> None:
-        if not self.exists():
-            raise FileNotFoundError(f"The collection {self.name} does not exist")
+    def _highest_id(self) -> int:
+        """Ids rise from insert to insert, so only the newest one with rows is read."""
+        for version in reversed(self._table.versions()):
+            if highest := self._table.read([version]).agg(F.max("id")).first()[0]:
+                return highest
+        return 0
 
     def _vectors(self, versions: Sequence[int]) -> DataFrame:
         return self._table.read(versions).withColumnRenamed("image_embedding", "vector")

@@ -178,10 +178,10 @@ class IvfIndex:
         return following._fill(cells, rows, label)
 
     def append(self, rows: DataFrame, batch: str, label: str = "") -> None:
-        """Add the rows whose ids the batch does not hold yet. Nothing stored is moved or rewritten.
+        """Add the rows whose ids the batch does not hold yet. No centroid or stored row moves.
 
-        A ``label`` vouches that all the ids are new, so no stored row is read. An append with the
-        label of a finished one is skipped.
+        A ``label`` is for a writer that appends often and vouches that all ids are new. They are
+        then not looked up, small folders are merged now and then, and a retry is skipped.
         """
         if not self.cells and not rows.isEmpty():
             raise ValueError("The index was built from no rows and has no cell to add to")
@@ -238,10 +238,16 @@ class IvfIndex:
         return self
 
     def _store(self, rows: DataFrame, label: str) -> None:
-        placed = self.cells.assign(rows)
-        # Unlike a repartition, a rebalance splits a shelf that is too large for one task.
-        arranged = placed.hint("rebalance", "shelf").sortWithinPartitions("shelf", "cell")
-        self._vectors.append(arranged, label, partition_by=["shelf"] if self.cells else [])
+        placed, folders = self.cells.assign(rows), ["shelf"] if self.cells else []
+        if label:
+            self._vectors.append_compacting(placed, label, folders, _on_shelves)
+        else:
+            self._vectors.append(_on_shelves(placed), partition_by=folders)
+
+
+def _on_shelves(placed: DataFrame) -> DataFrame:
+    # Unlike a repartition, a rebalance splits a shelf that is too large for one task.
+    return placed.hint("rebalance", "shelf").sortWithinPartitions("shelf", "cell")
 
 
 def _nearest_first(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:

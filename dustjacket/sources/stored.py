@@ -81,8 +81,14 @@ class StoredTable:
         """Add rows, creating the table if there is none."""
         self._write(rows, "append", label, partition_by)
 
-    def append_compacting(self, rows: DataFrame, label: str = "") -> None:
-        """``append`` for a table that takes very many writes.
+    def append_compacting(
+        self,
+        rows: DataFrame,
+        label: str = "",
+        partition_by: Sequence[str] = (),
+        arrange: Transform = lambda rows: rows,
+    ) -> None:
+        """``append`` for a table that takes very many writes; ``arrange`` lays out each of them.
 
         Every eighth write takes in the seven before it, every eighth of those the seven like it,
         and so on. After n writes, at most 7 * log8(n) folders are live, and no row was written more
@@ -96,7 +102,8 @@ class StoredTable:
             live, taken, span = live[: -len(alike)], alike + taken, span * _FOLDERS_PER_MERGE
         if taken:
             rows = self.read([commit.number for commit in taken]).unionByName(rows)
-        self._write(rows, f"from{taken[0].first}" if taken else "append", label, ())
+        kind = f"from{taken[0].first}" if taken else "append"
+        self._write(arrange(rows), kind, label, partition_by)
 
     def together_with(self, rows: DataFrame) -> DataFrame:
         """The stored rows, if there is a table, and the given ones."""

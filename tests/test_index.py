@@ -161,6 +161,17 @@ def test_the_index_gains_cells_and_otherwise_reads_only_new_inserts(spark, tmp_p
     assert files < set(appended.rows().inputFiles()) and appended.rows().count() == 613
 
 
+def test_many_small_inserts_leave_few_folders_and_every_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dustjacket.sources.stored._FOLDERS_PER_MERGE", 2)
+    collection = VectorCollection(spark, str(tmp_path), "books")
+    collection.create(dimension=1, index_cells=1)
+    for title in "abcd":
+        collection.insert(titled(spark, (title, [1.0])))
+        index = collection.index()
+    assert_same_rows(index.rows().select("id"), rows_of(collection.rows().select("id")))
+    assert index.rows().count() == 4 and len(index.rows().inputFiles()) == 1
+
+
 def test_the_index_follows_inserts_and_a_new_setup(spark, tmp_path):
     query = spark.createDataFrame([(0, [9.0])], "query long, query_vector array<float>")
 

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from dustjacket.plans import covers as covers_plan
+from dustjacket.plans import search as search_plan
 from dustjacket.plans import selection
 from dustjacket.queries import catalog, covers, inputs, search, vector_steps
 from dustjacket.sources.stored import StoredTable
+from dustjacket.sources.tables import read_table
 from tests.comparing import plan_of
 
 
@@ -98,6 +100,23 @@ def test_a_search_within_a_selection_shuffles_no_vector(spark, sample_tables):
     assert shuffled and not shuffled & {"vector", "image_embedding"}
 
 
+def test_a_deep_request_adds_no_work_for_the_others(spark, sample_tables, monkeypatch):
+    met, join = [], search_plan.lookup_join
+    monkeypatch.setattr(search_plan, "lookup_join", lambda *both: met.append(join(*both)) or met[0])
+    word = read_table(spark, sample_tables, "text_weights").first().token
+    requests = spark.range(2000).selectExpr(
+        "id AS request_id",
+        "'text' AS search_criterion",
+        f"'{word}' AS query_text",
+        "if(id = 0, 2000000000, 4) AS top_k",
+    )
+    needs = (inputs.corpus, inputs.text_encoder, inputs.image_encoder)
+    pictures = read_table(spark, sample_tables, "query_images")
+    standing = (read(spark, sample_tables) for read in needs)
+    hits = search_plan.answer_requests(requests, pictures, *standing)
+    assert 4 * 2000 < hits.count() <= met[0].count() < 2 * hits.count()
+
+
 def test_only_edited_records_of_the_dump_are_parsed(plan):
     assert "LeftSemi" in plan(catalog.refresh_selection).rpartition("from_json")[2]
 
