@@ -104,16 +104,17 @@ def _components(
         .groupBy(*_FINGERPRINT, "n_shingles")
         .agg(F.min(own).alias("first"), F.count("*").alias("copies"))
     )
-    linkable = materialize(
-        distinct.join(_shared_counts(texts, width, total["shingles"] or 0), "high")
-        .where(100 * F.col("shared") >= percent * F.col("n_shingles"))
+    can_link = 100 * F.col("shared") >= percent * F.col("n_shingles")
+    involved = materialize(
+        distinct.join(_shared_counts(texts, width, total["shingles"] or 0), "high", "left")
+        .where(can_link | (F.col("copies") > 1))
         .withColumn("set_id", F.monotonically_increasing_id()),
-        "linkable",
+        "involved",
     )
-    matrix = _matrix(texts, linkable, width)
+    matrix = _matrix(texts, involved.where(can_link), width)
     nodes = _linked_nodes(matrix, percent, count_links, rows_per_block)
 
-    rooted = linkable.join(nodes, "set_id", "left").select(
+    rooted = involved.join(nodes, "set_id", "left").select(
         *_FINGERPRINT,
         "first",
         F.coalesce("root", "set_id").alias("root"),
@@ -144,7 +145,7 @@ def _described(width: int, with_shingles: bool = False) -> Column:
 
 
 def _shared_counts(texts: DataFrame, width: int, n_entries: int) -> DataFrame:
-    """By half its fingerprint, an upper bound on how many of a set's shingles other rows have."""
+    """By half its fingerprint, an upper bound on how many of a set's shingles other sets have."""
     cores = texts.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(n_entries / _ENTRIES_PER_COLUMN_BLOCK), cores)
 
@@ -247,8 +248,9 @@ def _followers(rows: DataFrame, matrix: DataFrame, percent: int, rows_per_block:
     """The sets that link to the most typical set of their family, which is their ``leader``."""
     leads = F.col("set_id") == F.col("typical")
     blocks = F.when(leads, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
-    seats = _in_blocks(rows, rows_per_block).withColumn("block", F.explode(blocks))
-    seats = seats.select(
+    # Only the leader is repeated for each block, so smaller blocks spread a crowd at no cost.
+    seats = _in_blocks(rows, math.ceil(rows_per_block / 8))
+    seats = seats.withColumn("block", F.explode(blocks)).select(
         "set_id",
         F.col("typical").alias("node"),
         F.struct("family", "block").alias("tile"),

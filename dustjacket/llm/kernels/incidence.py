@@ -40,11 +40,13 @@ def fingerprints(sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
 def column_blocks(sets: Ragged, owners: np.ndarray, blocks: int) -> pa.RecordBatch:
     """Cut some rows into blocks of columns, each of which gets 32 bits of a hash as its key.
 
-    A column that several of these rows hold is sent twice and no more, which is enough to show that
-    it is shared. Its other holders are only told how many entries were ``withheld``.
+    Rows with one owner are equal and count once. A column that several owners hold is sent twice
+    and no more, which shows that it is shared. The others just count the entries ``withheld``.
     """
     if len(sets) > 1 << _ROW_BITS:
         raise ValueError(f"At most {1 << _ROW_BITS} rows can be cut at once")
+    owners, first = np.unique(owners, return_index=True)
+    sets = sets.take(first)
     entries = np.sort(sets.values >> _ROW_BITS << _ROW_BITS | sets.owners().view(np.uint64))
     columns = entries >> _ROW_BITS
     is_sent = np.ones(len(entries), bool)
@@ -54,10 +56,10 @@ def column_blocks(sets: Ragged, owners: np.ndarray, blocks: int) -> pa.RecordBat
     cells = (block << _ROW_BITS | entries & ((1 << _ROW_BITS) - 1)).view(np.int64)
     order = np.argsort(cells)
     cells, is_sent = cells[order], is_sent[order]
-    by_cell = Ragged(cells, np.append(np.flatnonzero(starts_run(cells)), len(cells)))
+    by_cell = Ragged(cells, _run_bounds(cells))
     sent = by_cell.sums(is_sent, np.int32)
     block, row = np.divmod(cells[by_cell.offsets[:-1]], 1 << _ROW_BITS)
-    bounds = np.append(np.flatnonzero(starts_run(block)), len(block))
+    bounds = _run_bounds(block)
     keys = columns[order[is_sent]].astype(np.int32)
     return pa.record_batch(
         {
@@ -71,20 +73,23 @@ def column_blocks(sets: Ragged, owners: np.ndarray, blocks: int) -> pa.RecordBat
 
 
 def count_shared(block: pa.Table, row_blocks: int) -> pa.Table:
-    """Per owner, its entries of one column block that another row has too, packed by row block.
+    """Per owner, its entries of one column block that another owner has too, packed by row block.
 
-    Keys that collide can only raise a count, so it is safe as an upper bound on any overlap.
+    Keys that collide and owners that come in several batches can only raise a count, so it is safe
+    as an upper bound on any overlap.
     """
     owners, withheld, sent, keys = (
         Ragged.from_arrow(block[name]).values for name in ("owners", "withheld", "sent", "keys")
     )
+    owners, numbers = np.unique(owners, return_inverse=True)
     entries = np.empty((len(keys), 2), "<u4")
-    entries[:, 0], entries[:, 1] = np.repeat(np.arange(len(sent), dtype=np.uint32), sent), keys
+    entries[:, 0], entries[:, 1] = np.repeat(numbers.astype(np.uint32), sent), keys
     entries.view("<u8").ravel().sort()
-    is_first = starts_run(entries[:, 1])
-    is_alone = is_first & np.append(is_first[1:], True)
-    shared = withheld + np.bincount(entries[~is_alone, 0], minlength=len(sent))
-    owners, shared = _sum_by_owner(owners[shared > 0], shared[shared > 0])
+    holders = Ragged(entries[:, 0], _run_bounds(entries[:, 1]))
+    is_shared = holders.values[holders.offsets[:-1]] != holders.values[holders.offsets[1:] - 1]
+    shared = np.bincount(holders.take(np.flatnonzero(is_shared)).values, minlength=len(owners))
+    np.add.at(shared, numbers, withheld)
+    owners, shared = owners[shared > 0], shared[shared > 0]
     order = np.argsort(owners % row_blocks)
     row_block, sizes = np.unique(owners % row_blocks, return_counts=True)
     return pa.table(
@@ -98,8 +103,9 @@ def count_shared(block: pa.Table, row_blocks: int) -> pa.Table:
 
 def total_shared(row_block: pa.Table) -> pa.Table:
     """Each owner's sum of what ``count_shared`` found in all column blocks."""
-    columns = (Ragged.from_arrow(row_block[name]).values for name in ("owners", "shared"))
-    return pa.table(list(_sum_by_owner(*columns)), ["owner", "shared"])
+    owners, shared = (Ragged.from_arrow(row_block[name]).values for name in ("owners", "shared"))
+    owners, numbers = np.unique(owners, return_inverse=True)
+    return pa.table({"owner": owners, "shared": np.bincount(numbers, shared).astype(np.int64)})
 
 
 def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
@@ -142,9 +148,8 @@ def least_reachable(count: int, ends: np.ndarray) -> np.ndarray:
     return root
 
 
-def _sum_by_owner(owners: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, numbers = np.unique(owners, return_inverse=True)
-    return distinct, np.bincount(numbers, counts).astype(np.int64)
+def _run_bounds(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(starts_run(ordered), True))
 
 
 def _panel(rows: np.ndarray, places: np.ndarray, height: int, width: int) -> np.ndarray:
