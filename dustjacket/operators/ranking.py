@@ -1,6 +1,7 @@
 """Winners, top-k lists and ranks, none of which sorts a whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from dustjacket.operators.joins import lookup_join
 from dustjacket.sources.scratch import materialize
 
 _TOP_K_SLICES = 256
+# In a monotonically increasing id, this many bits count rows and the others name the partition.
+_SERIAL_BITS = 33
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -54,13 +57,17 @@ def top_k(
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Add each row's position from 0 in a total ``order``; every task sorts one range of it."""
-    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    ranges = materialize(ranges, "ranges")
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    earlier = totals_before(ranges, "_range", F.lit(1), "_earlier")
-    position = (F.col("_earlier") + within - 1).alias(name)
-    return ranges.join(F.broadcast(earlier), "_range").select(*rows.columns, position)
+    """Add each row's position from 0 in a total ``order``. The result is stored and cheap to read.
+
+    Every task sorts and numbers one range, and only the ranges' sizes are collected.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = materialize(ranges.withColumn("_serial", F.monotonically_increasing_id()), "ranges")
+    number, within = F.shiftright("_serial", _SERIAL_BITS), F.col("_serial") % (1 << _SERIAL_BITS)
+    sizes = dict(ranges.groupBy(number).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    position = F.expr(f"array({', '.join(map(str, starts))})")[number] + within
+    return ranges.withColumn(name, position).drop("_serial")
 
 
 def number_by_content(rows: DataFrame, name: str) -> DataFrame:
@@ -75,7 +82,7 @@ def top_k_of_any_depth(
 ) -> DataFrame:
     """``top_k`` for a ``k`` that may be huge for some keys: one key's rows can span many tasks."""
     keyed = materialize(rows.withColumn("_group", fingerprint(*keys)), "unranked")
-    placed = materialize(number_rows(keyed, ["_group", *order], "_position"), "positions")
+    placed = number_rows(keyed, ["_group", *order], "_position")
     firsts = placed.groupBy("_group").agg(F.min("_position").alias("_first"))
     placed = lookup_join(placed, firsts, "_group")
     rank = F.col("_position") - F.col("_first") + 1 - skip
