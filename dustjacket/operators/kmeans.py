@@ -24,6 +24,7 @@ VECTORS_PER_CELL = 10
 TOLERANCE = 0.009
 
 _WARM_UP_VECTORS_PER_CELL = 256
+_WARM_UP_VECTORS_PER_TASK = 2048
 _SEED_CANDIDATES_PER_CELL = 3
 
 
@@ -54,11 +55,13 @@ def cluster(
         return Clustering(np.empty((0, 0)), np.empty(0, np.int64), 0.0)
 
     share = max_cells * _WARM_UP_VECTORS_PER_CELL / distinct
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(math.ceil(min(share, 1) * distinct / _WARM_UP_VECTORS_PER_TASK), cores)
     warm_up = (
         hashed.where(hash_below("hash", share))
         .groupBy("hash")
         .agg(F.first("vector").alias("vector"), F.count("*").alias("weight"))
-        .repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 128), "hash")
+        .repartition(tasks, "hash")
         .persist()
     )
     try:
@@ -66,7 +69,7 @@ def cluster(
         cells = min(max_cells, math.ceil(distinct / VECTORS_PER_CELL))
         candidates = _draw(warm_up, distinct, min(cells * _SEED_CANDIDATES_PER_CELL, MAX_CELLS))
         seeds = _seeds(candidates, cells)
-        clustering = _settle(warm_up.drop("hash"), seeds, tolerance)
+        clustering = _settle(warm_up.drop("hash"), seeds, tolerance, tasks)
     finally:
         warm_up.unpersist()
     return refine(rows, clustering.centroids, tolerance) if share < 1 else clustering
@@ -95,17 +98,19 @@ def _draw(points: DataFrame, n_points: int, count: int) -> np.ndarray:
     return to_matrix(drawn["vector"]).astype(np.float64)
 
 
-def _settle(points: DataFrame, centroids: np.ndarray, tolerance: float) -> Clustering:
+def _settle(
+    points: DataFrame, centroids: np.ndarray, tolerance: float, tasks: float = math.inf
+) -> Clustering:
     """The first clustering that the next step is measured to improve by ``tolerance`` at most."""
-    current, means = _step(points, centroids)
+    current, means = _step(points, centroids, tasks)
     while True:
-        following, means = _step(points, means)
+        following, means = _step(points, means, tasks)
         if following.cost >= (1 - tolerance) * current.cost:
             return current
         current = following
 
 
-def _step(points: DataFrame, centroids: np.ndarray) -> tuple[Clustering, np.ndarray]:
+def _step(points: DataFrame, centroids: np.ndarray, tasks: float) -> tuple[Clustering, np.ndarray]:
     """Assign the points to the centroids; also return the means of the cells that got any."""
     shared = points.sparkSession.sparkContext.broadcast(centroids)
 
@@ -116,7 +121,7 @@ def _step(points: DataFrame, centroids: np.ndarray) -> tuple[Clustering, np.ndar
         membership[cell, np.arange(len(cell))] = np.asarray(batch["weight"])
         return membership @ np.c_[np.ones(len(cell)), distance, vectors]
 
-    totals = sum_of_matrices(points, cell_totals)
+    totals = sum_of_matrices(points, cell_totals, tasks * centroids.nbytes)
     shared.unpersist()
     used = totals[:, 0] > 0
     sizes, costs, sums = totals[used, 0], totals[used, 1], totals[used, 2:]

@@ -11,15 +11,17 @@ from dustjacket.kernels.arrays import pieces, to_lists, to_matrix
 
 _MATRIX_ROWS = "line bigint, values array<double>"
 _ROWS_AT_ONCE = 4096
+_MAX_COLLECTED_BYTES = 32 << 20
 
 
 def sum_of_matrices(
-    rows: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray]
+    rows: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray], total_bytes: float = np.inf
 ) -> np.ndarray | None:
     """The sum of ``summarize(batch)`` over all batches, or None if there are no rows.
 
     The matrices must have one fixed shape. Each task adds up its own, the lines of those are added
-    across tasks after a shuffle, and one matrix is collected however many tasks there were.
+    across tasks after a shuffle, and one matrix is collected however many tasks there were. The
+    shuffle is left out if the ``total_bytes`` of all tasks' matrices are known to be few.
     """
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,9 +37,14 @@ def sum_of_matrices(
         if totals:
             yield _as_lines(np.array(list(totals)), np.stack(list(totals.values())))
 
-    partial = rows.mapInArrow(per_task, _MATRIX_ROWS).repartition("line")
-    lines = partial.mapInArrow(per_line, _MATRIX_ROWS).toArrow()
-    return to_matrix(lines.sort_by("line")["values"]) if lines.num_rows else None
+    partial = rows.mapInArrow(per_task, _MATRIX_ROWS)
+    if total_bytes > _MAX_COLLECTED_BYTES:
+        partial = partial.repartition("line").mapInArrow(per_line, _MATRIX_ROWS)
+    lines = partial.toArrow().sort_by("line")
+    if not lines.num_rows:
+        return None
+    values = to_matrix(lines["values"])
+    return values.reshape(len(lines["line"].unique()), -1, values.shape[1]).sum(axis=1)
 
 
 @dataclass(frozen=True)
