@@ -41,7 +41,7 @@ _FINGERPRINT = ["high", "low"]
 # In a block of rows, a row of more shingles than this takes the room of several.
 _SHINGLES_PER_ROW = 512
 _ENTRIES_PER_COLUMN_BLOCK = 1 << 22
-_TRANSPOSED_BYTES_AT_ONCE = 2 << 20
+_TRANSPOSED_BYTES_AT_ONCE = 4 << 20
 
 
 def jaccard_components(

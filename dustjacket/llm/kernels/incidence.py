@@ -41,7 +41,8 @@ def column_blocks(sets: Ragged, owners: np.ndarray, blocks: int) -> pa.RecordBat
     """Cut some rows into blocks of columns, each of which gets 32 bits of a hash as its key.
 
     Rows with one owner are equal and count once. A column that several owners hold is sent twice
-    and no more, which shows that it is shared. The others just count the entries ``withheld``.
+    and no more, which shows that it is shared. The others count as ``withheld``, in a block chosen
+    by their owner, so that a column which most rows hold does not crowd its own block.
     """
     if len(sets) > 1 << _ROW_BITS:
         raise ValueError(f"At most {1 << _ROW_BITS} rows can be cut at once")
@@ -52,8 +53,9 @@ def column_blocks(sets: Ragged, owners: np.ndarray, blocks: int) -> pa.RecordBat
     is_sent = np.ones(len(entries), bool)
     is_sent[2:] = columns[2:] != columns[:-2]
 
-    block = (entries >> 32) * np.uint64(blocks) >> 32
-    cells = (block << _ROW_BITS | entries & ((1 << _ROW_BITS) - 1)).view(np.int64)
+    row = entries.view(np.int64) & ((1 << _ROW_BITS) - 1)
+    by_column = ((entries >> 32) * np.uint64(blocks) >> 32).view(np.int64)
+    cells = np.where(is_sent, by_column, (owners % blocks).take(row)) << _ROW_BITS | row
     order = np.argsort(cells)
     cells, is_sent = cells[order], is_sent[order]
     by_cell = Ragged(cells, _run_bounds(cells))
@@ -85,6 +87,8 @@ def count_shared(block: pa.Table, row_blocks: int) -> pa.Table:
     entries = np.empty((len(keys), 2), "<u4")
     entries[:, 0], entries[:, 1] = np.repeat(numbers.astype(np.uint32), sent), keys
     entries.view("<u8").ravel().sort()
+    is_first = starts_run(entries[:, 1])
+    entries = entries[~(is_first & np.roll(is_first, -1))]
     holders = Ragged(entries[:, 0], _run_bounds(entries[:, 1]))
     is_shared = holders.values[holders.offsets[:-1]] != holders.values[holders.offsets[1:] - 1]
     shared = np.bincount(holders.take(np.flatnonzero(is_shared)).values, minlength=len(owners))

@@ -53,6 +53,11 @@ def test_shared_shingles_are_found_across_batches_and_hot_ones_are_sent_twice():
     assert rows_of(incidence.total_shared(incidence.count_shared(blocks, 3))) == expected
 
 
+def test_a_shingle_of_every_row_crowds_no_column_block():
+    blocks = incidence.column_blocks(incidence.shingle_sets([b"x"] * 800, 1), np.arange(800), 8)
+    assert Ragged.from_arrow(blocks["owners"]).lengths.max() <= 102
+
+
 def test_components_in_small_blocks(spark):
     rows = awkward_rows()
     found = jaccard.jaccard_components(documents(spark, rows), rows_per_block=8)
