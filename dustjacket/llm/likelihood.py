@@ -110,10 +110,11 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     )
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
     log_total = float(np.log10(model.n_tokens + model.n_distinct + 1))
-    return scored.join(known, "row", "left").select(
+    narrow = scored.withColumn("n_frequent", F.col("n_tokens") - F.size("rare")).drop("rare")
+    return narrow.join(known, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.size("rare") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
         (log_counts + F.col("log_per_count")).alias("score"),
     )
