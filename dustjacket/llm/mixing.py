@@ -19,7 +19,7 @@ from dustjacket.llm.sampling import uniform
 from dustjacket.llm.tasks import pack, unpack
 from dustjacket.operators.joins import attach
 from dustjacket.operators.ranking import number_rows
-from dustjacket.sources.scratch import materialize
+from dustjacket.sources.scratch import materialize, materialize_measured
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -50,7 +50,8 @@ def plan_mix(
 
     A null source is a source of its own. Null and empty texts have size 0, and a source without
     words has target 0 and gives no copies. The draw follows from ``seed``, ``doc_id`` (null is an
-    id like any other) and the text, so reruns agree, and repeated rows tie and are taken together.
+    id like any other) and the text, so reruns agree. Repeated rows tie, and where the sample fills
+    among them, only as many are drawn as it has room for.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     measured = pack(
@@ -67,11 +68,16 @@ def plan_mix(
     units = _stratified(materialize(measured.drop("doc"), "sizes"))
     sources = _with_targets(_weighted_sources(units, weights), total_share, max_copies)
     strata = materialize(_allocate(units, sources), "strata")
-    plan = strata.join(_cutoffs(units, strata), list(_STRATUM), "left")
+    cutoffs, found = materialize_measured(
+        _cutoffs(units, strata), "cutoffs", overfull=F.bool_or("overfull")
+    )
+    plan = strata.join(cutoffs, list(_STRATUM), "left")
 
-    is_drawn = F.coalesce(_rank() <= F.col("cutoff"), F.lit(False))
-    copies = (F.col("certain") + is_drawn.cast("int")).alias("copies")
     planned = attach(_stratified(measured), plan, _STRATUM)
+    planned = planned.withColumn("drawn", (_rank() <= F.col("cutoff")).eqNullSafe(True))
+    if found["overfull"]:
+        planned = _break_ties(planned)
+    copies = (F.col("certain") + F.col("drawn").cast("int")).alias("copies")
     return unpack(planned.select("doc", "size", "source_size", "target", copies))
 
 
@@ -172,7 +178,7 @@ def _rank() -> Column:
 
 
 def _cutoffs(units: DataFrame, strata: DataFrame) -> DataFrame:
-    """The rank of the last document drawn in each stratum.
+    """Per stratum, the last rank drawn, the ``room`` left for it, and if it is ``overfull``.
 
     The N ranks of a stratum are counted in about sqrt(N) even bins, and only the bin that holds
     the last document drawn is sorted.
@@ -183,9 +189,14 @@ def _cutoffs(units: DataFrame, strata: DataFrame) -> DataFrame:
     ranked = ranked.withColumn("rank", _rank())
     ranked = ranked.withColumn("bin", F.floor(quantile * F.sqrt("members")))
 
-    last_bins = _holding_last_draw(ranked, "bin")
+    last_bins = _holding_last_draw(ranked, "bin").drop("count")
     contested = attach(ranked.drop("sample_size"), last_bins, [*_STRATUM, "bin"], "inner")
-    return _holding_last_draw(contested, "rank").select(*_STRATUM, F.col("rank").alias("cutoff"))
+    return _holding_last_draw(contested, "rank").select(
+        *_STRATUM,
+        F.col("rank").alias("cutoff"),
+        F.col("sample_size").alias("room"),
+        (F.col("count") > F.col("sample_size")).alias("overfull"),
+    )
 
 
 def _holding_last_draw(ranked: DataFrame, order: str) -> DataFrame:
@@ -193,4 +204,19 @@ def _holding_last_draw(ranked: DataFrame, order: str) -> DataFrame:
     counts = ranked.groupBy(*_STRATUM, "sample_size", order).count()
     before = F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy(order)) - F.col("count")
     left = counts.withColumn("sample_size", F.col("sample_size") - before)
-    return left.where(F.col("sample_size").between(1, F.col("count"))).drop("count")
+    return left.where(F.col("sample_size").between(1, F.col("count")))
+
+
+def _break_ties(planned: DataFrame) -> DataFrame:
+    """Of the rows that tie at an overfull cut-off, draw only as many as there is room for.
+
+    They are numbered by content, and the task that read them splits a crowd of equal rows.
+    """
+    is_tied = (F.col("overfull") & (_rank() == F.col("cutoff"))).eqNullSafe(True)
+    order = {"content": F.xxhash64(F.col("doc").cast("string")), "origin": F.spark_partition_id()}
+    tied = materialize(planned.where(is_tied).withColumns(order), "ties")
+    tied = number_rows(tied, [*_STRATUM, *order], "position")
+    firsts = tied.groupBy(*_STRATUM).agg(F.min("position").alias("first"))
+    has_room = F.col("position") - F.col("first") < F.col("room")
+    decided = attach(tied, firsts, _STRATUM).withColumn("drawn", has_room)
+    return planned.where(~is_tied).union(decided.select(*planned.columns))

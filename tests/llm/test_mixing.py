@@ -61,6 +61,21 @@ def test_the_sample_has_a_fixed_size_and_follows_the_priorities(spark):
     assert copies[1] == pytest.approx(1250, abs=40)
 
 
+def test_a_crowd_of_repeated_rows_gets_only_the_draws_that_are_left(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = [(at, "two words", None, "web") for at in range(200)]
+    rows += [(7, "two words", None, "books")] * 200
+    rows += [(None, "two words", f"lang{at % 7}", None) for at in range(200)]
+    weights = {"web": 1, "books": 1, None: 1}
+    mixed, again = (
+        mix_sources(docs, weights, total_share=1.25).select("source", "doc_id", "lang")
+        for docs in (documents(spark, rows), documents(spark, rows[::-1], partitions=1))
+    )
+    found = rows_of(mixed)
+    assert Counter(source for source, *_ in found) == dict.fromkeys(weights, 250)
+    assert_same_rows(again, found)
+
+
 def test_a_very_long_text_and_an_empty_table(spark):
     planned = plan_mix(documents(spark, [(1, "w " * 500_000)]), (1,), total_share=5)
     assert rows_of(planned.select("size", "target", "copies")) == [(500_000, 1e6, 2)]
