@@ -21,6 +21,7 @@ from dustjacket.operators.kmeans import DEFAULT_CELLS, MAX_CELLS, Clustering, cl
 from dustjacket.operators.neighbours import nearest
 from dustjacket.operators.pairing import FEW_QUERIES, Pairing, is_among
 from dustjacket.sources.folders import Folder
+from dustjacket.sources.scratch import checkpoint
 from dustjacket.sources.stored import StoredTable
 
 DEFAULT_PROBES = 16
@@ -44,7 +45,7 @@ class Cells:
     def learn(
         cls, rows: DataFrame, max_cells: int = DEFAULT_CELLS, shelf_rows: int = SHELF_ROWS
     ) -> "Cells":
-        """Cluster the ``vector`` column."""
+        """Cluster the ``vector`` column of rows that are cheap to read many times."""
         return cls._of(rows.sparkSession, cluster(rows, max_cells), shelf_rows)
 
     def relearn(self, rows: DataFrame, max_cells: int, cost: float) -> "Cells":
@@ -154,9 +155,10 @@ class IvfIndex:
         max_cells: int = DEFAULT_CELLS,
         shelf_rows: int = SHELF_ROWS,
     ) -> "IvfIndex":
-        """Learn centroids from the rows, and store both."""
+        """Learn centroids from the rows, and store both. The rows are computed only once."""
         if self.exists():
             raise FileExistsError(f"An index is already stored at {self._vectors.path}")
+        rows = checkpoint(rows)
         cells = Cells.learn(rows, max_cells, shelf_rows)
         return self._fill(cells, rows.withColumn("batch", F.lit(batch)))
 
@@ -169,10 +171,12 @@ class IvfIndex:
         generation stays usable, and is what a later run opens if this one is stopped.
         """
         if rows is None:
-            rows, label = self.rows().drop("cell", "sq_distance", "shelf"), self.last_label()
+            rows = checkpoint(self.rows().drop("cell", "sq_distance", "shelf"))
+            label = self.last_label()
             cost = self.rows().agg(F.sum("sq_distance")).first()[0]
             cells = self.cells.relearn(rows, max_cells, cost or 0.0)
         else:
+            rows = checkpoint(rows)
             cells = Cells.learn(rows, max_cells)
         following = IvfIndex(self._spark, self._path, max(self._generations(), default=0) + 1)
         return following._fill(cells, rows, label)

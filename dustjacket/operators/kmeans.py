@@ -1,6 +1,7 @@
 """Learning the centroids of an inverted-file index by Lloyd's algorithm.
 
-Every step is one distributed pass with two matrix products per batch; only the centroids travel.
+Every step is one distributed pass with one matrix product per batch; only the centroids travel.
+The rows are read many times, so pass rows that are cheap to read, such as a checkpoint.
 """
 
 import math
@@ -15,7 +16,6 @@ from dustjacket.functions.columns import hash_below
 from dustjacket.kernels.arrays import to_matrix
 from dustjacket.kernels.metrics import SQUARED_DISTANCE, nearest_centroid
 from dustjacket.operators.moments import sum_of_matrices
-from dustjacket.sources.scratch import checkpoint
 
 DEFAULT_CELLS = 768
 # Bounds the centroids that are broadcast and the distances that seeding holds in memory.
@@ -76,9 +76,8 @@ def cluster(
 
 
 def refine(rows: DataFrame, centroids: np.ndarray, tolerance: float = TOLERANCE) -> Clustering:
-    """Go on from these centroids on all rows, which are read and validated only once."""
-    points = checkpoint(rows.select("vector", F.lit(1).alias("weight")))
-    return _settle(points, centroids, tolerance)
+    """Go on from these centroids, with every step on all rows."""
+    return _settle(rows.select("vector", F.lit(1).alias("weight")), centroids, tolerance)
 
 
 def has_too_few_cells(rows: DataFrame, cells: int, max_cells: int) -> bool:
@@ -117,9 +116,9 @@ def _step(points: DataFrame, centroids: np.ndarray, tasks: float) -> tuple[Clust
     def cell_totals(batch: pa.RecordBatch) -> np.ndarray:
         vectors = to_matrix(batch["vector"])
         cell, distance = nearest_centroid(vectors, shared.value)
-        membership = np.zeros((len(shared.value), len(cell)))
-        membership[cell, np.arange(len(cell))] = np.asarray(batch["weight"])
-        return membership @ np.c_[np.ones(len(cell)), distance, vectors]
+        terms = np.c_[np.ones(len(cell)), distance, vectors]
+        terms *= np.asarray(batch["weight"])[:, None]
+        return _sums_by_cell(terms, cell, len(shared.value))
 
     totals = sum_of_matrices(points, cell_totals, tasks * centroids.nbytes)
     shared.unpersist()
@@ -128,6 +127,13 @@ def _step(points: DataFrame, centroids: np.ndarray, tasks: float) -> tuple[Clust
     return Clustering(centroids[used], sizes.astype(np.int64), costs.sum()), sums / sizes[:, None]
 
 
+def _sums_by_cell(terms: np.ndarray, cell: np.ndarray, cells: int) -> np.ndarray:
+    """Each cell's sum of its rows of ``terms``, in one pass however many cells there are."""
+    width = terms.shape[1]
+    places = cell[:, None] * width + np.arange(width)
+    return np.bincount(places.ravel(), terms.ravel(), cells * width).reshape(cells, width)
+
+
 def _seeds(points: np.ndarray, cells: int) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007) over a few candidates per cell."""
     distances = np.maximum(SQUARED_DISTANCE.floor(points, points), 0)

@@ -93,7 +93,7 @@ def search_titles(
 
 def train_centroids(corpus: DataFrame, output: str, max_cells: int = DEFAULT_CELLS) -> DataFrame:
     """Learn and store centroids, with each cell's size, spread and most typical cover."""
-    rows = indexable(corpus)
+    rows = checkpoint(indexable(corpus))
     cells = Cells.learn(rows, max_cells)
     measured = cells.assign(rows).groupBy("cell").agg(
         F.count("*").alias("members"),

@@ -8,7 +8,7 @@ from dustjacket.operators.ivf import IvfIndex
 from dustjacket.operators.neighbours import as_queries
 from dustjacket.plans import indexing
 from dustjacket.queries import inputs
-from dustjacket.sources.scratch import checkpoint, scratch_path
+from dustjacket.sources.scratch import scratch_path
 from dustjacket.sources.tables import read_table
 
 
@@ -67,7 +67,7 @@ def rebuild_ivf_index(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of an index of the export that then took the corpus, before and after a rebuild."""
     corpus, path = indexing.indexable(inputs.corpus(spark, folder)), scratch_path(spark, "index")
     export = indexing.indexable(inputs.exported_vectors(spark, folder), "export_id")
-    old = IvfIndex(spark, path).build(checkpoint(export), "export")
+    old = IvfIndex(spark, path).build(export, "export")
     if old.cells:
         old.append(corpus, "corpus")
         old.rebuild()

@@ -15,7 +15,7 @@ from dustjacket.plans.corpus import PAIR
 from dustjacket.plans.covers import export_covers
 from dustjacket.queries import inputs
 from dustjacket.sources.csv_files import write_csv
-from dustjacket.sources.scratch import scratch_path
+from dustjacket.sources.scratch import checkpoint, scratch_path
 from dustjacket.sources.tables import read_table
 from dustjacket.sources.vector_files import read_corpus
 
@@ -104,7 +104,7 @@ def export_titles_near_sentences(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The cell that each exported vector falls in, under centroids learned from the corpus."""
-    cells = Cells.learn(indexing.indexable(inputs.corpus(spark, folder)))
+    cells = Cells.learn(checkpoint(indexing.indexable(inputs.corpus(spark, folder))))
     placed = cells.assign(as_corpus(inputs.exported_vectors(spark, folder), "export_id"))
     return placed.select("export_id", "cell", "sq_distance")
 

@@ -72,6 +72,20 @@ def test_one_cell_can_be_read_alone(index):
     assert all("shelf=3/" in name for (name,) in rows_of(alone.select(F.input_file_name())))
 
 
+def test_a_build_computes_each_row_once(spark, tmp_path):
+    computed, rows = spark.sparkContext.accumulator(0), frame(spark, clustered(1500))
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    counted = rows.mapInArrow(counting, rows.schema)
+    # So few cells that the first steps see only a share of the rows, and the last ones all.
+    built = IvfIndex(spark, str(tmp_path)).build(counted, max_cells=2)
+    assert computed.value == built.rows().count() == 1500
+
+
 def test_an_index_is_not_built_over_another(spark, index):
     with pytest.raises(FileExistsError):
         index.build(frame(spark, clustered(30)))
