@@ -93,6 +93,9 @@ class BestMatches:
     ) -> np.ndarray:
         """The finite rows in tie order, less the copies of a vector that earlier copies beat."""
         copy_of, order = value_codes(rows_as_bytes(matrix)), self._tie_order(rows)
+        if "cell" in rows.column_names:
+            # A copy beats none in another cell, which a query may probe without probing its own.
+            copy_of = copy_of * rows.num_rows + value_codes(rows["cell"])
         kept = order[np.isin(order, finite)]
         if self.distinct:
             groups = [group[kept] for group in self._groups(rows)]

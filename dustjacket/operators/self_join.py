@@ -8,15 +8,25 @@ most similar leaders, and is compared only with the members of their cells (Chie
 A crowd of alike rows with one label must not hide everything else from its members. A row
 therefore follows at most one leader per label, and where its nearest leader has another label than
 its own, it can also be found under its second.
+
+Vectors are heavy, so they stay in place while they descend past leaders that fit a broadcast. In a
+shuffle, a vector is copied once for each shelf that holds any of its cells. Those cells lie near
+each other, so the cells under one leader share a shelf. Neither choice affects the result.
 """
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from dustjacket.functions.columns import fingerprint, hash_below
-from dustjacket.operators.joins import lookup_join
+from dustjacket.functions.columns import fingerprint, hash_below, once
+from dustjacket.kernels.matching import BestMatches
+from dustjacket.kernels.metrics import COSINE
+from dustjacket.operators.joins import attach, lookup_join, store_and_collect_if_small
 from dustjacket.operators.neighbours import in_rank_order, nearest
 from dustjacket.operators.pairing import BOTH_LARGE, MAX_SHELVES, SMALL_CORPUS
 from dustjacket.operators.ranking import first_per_key, top_k
@@ -25,6 +35,9 @@ from dustjacket.sources.scratch import checkpoint, materialize, materialize_meas
 _SHELF_ROWS = 2048
 _WIDENING = 4
 _RESERVE_POINTS = 4096
+_MAX_BROADCAST_LEADERS = 131_072
+# What a route tells of each leader on it.
+_STOP = ("hash", "own_shelf", "label")
 
 
 class Pyramid(NamedTuple):
@@ -40,6 +53,13 @@ class Pyramid(NamedTuple):
     cell_vectors: float | None = None
 
 
+class _Level(NamedTuple):
+    """The stored leaders of one level, and their broadcast unless they are too many for one."""
+
+    leaders: DataFrame
+    shared: Broadcast | None
+
+
 def similar_rows(corpus: DataFrame, k: int, pyramid: Pyramid = Pyramid()) -> DataFrame:
     """For each row of ``id``, ``label`` and ``vector``, ``k`` similar rows with another label.
 
@@ -58,26 +78,29 @@ def similar_rows(corpus: DataFrame, k: int, pyramid: Pyramid = Pyramid()) -> Dat
     placed, levels = points, []
     for level in range(height, 0, -1):
         leading = placed.where(hash_below("hash", cell_vectors**-level))
-        levels.append(first_per_key(leading, ["hash"], ["id"]).drop("point", "ids"))
-        placed = _descend(placed, levels[-1], probes, shelves)
+        # A shelf that outgrows a block would have its rows repeated for many tiles.
+        by_parent = level < height and cell_vectors ** (level + 1) <= BOTH_LARGE.block_rows
+        levels.append(_elect(leading, shelves, by_parent))
+        placed = _descend(placed, levels[-1], probes)
+    placed = checkpoint(placed)
     # A question rules out one label, so the first k + 1 points of a vector always leave it enough.
-    candidates = top_k(placed, ["hash"], ["id"], k + 1).drop("point", "rank")
+    candidates = _at_home(_first_of_each_vector(placed, k + 1).drop("point", "hash"))
 
     def from_cells(asking: DataFrame) -> tuple[DataFrame, int]:
-        near = _search_cells(asking, candidates, k, shelves, distinct=["id"], unlike="label")
+        near = _search_cells(asking, candidates, k, distinct=["id"], unlike="label")
         full = _best_rows(near, k).where(F.size("best") == k)
         full, measured = materialize_measured(full, "hits", points=F.count("*"))
         return full, measured["points"]
 
     hits, n_served = from_cells(placed)
     if n_served < n_points:
-        short = points.join(hits, "point", "left_anti")
+        short = _unserved(points, hits)
         for leaders in levels:
-            short = _descend(short, leaders, probes * _WIDENING, shelves)
-        more, n_more = from_cells(short)
+            short = _descend(short, leaders, probes * _WIDENING)
+        more, n_more = from_cells(checkpoint(short))
         hits, n_served = hits.unionByName(more), n_served + n_more
     if n_served < n_points:
-        rest, reserve = _questions(points.join(hits, "point", "left_anti")), _reserve(points, k)
+        rest, reserve = _questions(_unserved(points, hits)), _reserve(points, k)
         found = nearest(rest, reserve, k, ties=["id"], unlike="label", pairing=SMALL_CORPUS)
         hits = hits.unionByName(_best_rows(found, k))
 
@@ -108,36 +131,86 @@ def _merge_copies(rows: DataFrame, k: int) -> DataFrame:
     return merged.withColumn("hash", F.xxhash64("vector"))
 
 
-def _descend(points: DataFrame, leaders: DataFrame, probes: int, shelves: int) -> DataFrame:
-    """Go down to the level of these leaders, whose cells are named by their ``hash``.
+def _first_of_each_vector(points: DataFrame, count: int) -> DataFrame:
+    """Each vector's ``count`` points with the lowest ids, chosen without looking at the vectors."""
+    last = top_k(points.select("hash", "id"), ["hash"], ["id"], 1, skip=count - 1)
+    marked = attach(points, last.select("hash", F.col("id").alias("last_id")), "hash")
+    return marked.where(F.coalesce(F.col("id") <= F.col("last_id"), F.lit(True))).drop("last_id")
+
+
+def _unserved(points: DataFrame, hits: DataFrame) -> DataFrame:
+    missing = points.select("point").join(hits, "point", "left_anti")
+    return attach(points, missing, "point", "left_semi")
+
+
+def _elect(leading: DataFrame, shelves: int, by_parent: bool) -> _Level:
+    """One leader for each vector. Its ``hash`` names its cell, which lies on its ``own_shelf``."""
+    family = F.coalesce(F.get("cells", 0), "hash") if by_parent else F.col("hash")
+    leaders = first_per_key(leading, ["hash"], ["id"]).drop("point", "ids")
+    leaders = leaders.withColumn("own_shelf", F.pmod(family, F.lit(shelves)).cast("int"))
+    stored, table = store_and_collect_if_small(_at_home(leaders), _MAX_BROADCAST_LEADERS)
+    if table is None:
+        return _Level(stored, None)
+    table = table.sort_by("cell") if "cell" in table.column_names else table
+    return _Level(stored, leading.sparkSession.sparkContext.broadcast(table))
+
 
-    Each point gets the ``cells`` it will look in, and the ``homes`` where others can find it.
+def _descend(points: DataFrame, level: _Level, probes: int) -> DataFrame:
+    """Go down to this level. The result is costly to read more than once.
+
+    Each point gets the ``cells`` it will look in, their ``shelves``, and the ``homes`` where others
+    can find it.
     """
-    found = _search_cells(points, leaders, probes, shelves, distinct=["label"])
-    routes = found.groupBy("point").agg(
-        in_rank_order("hash").alias("cells"), F.min_by("label", "rank").alias("nearest_label")
-    )
-    n_homes = F.when(F.col("label").eqNullSafe(F.col("nearest_label")), 1).otherwise(2)
-    return checkpoint(
-        points.drop("cells")
-        .join(materialize(routes, "routes"), "point", "left")
-        .withColumn("homes", F.slice("cells", F.lit(1), n_homes))
-        .drop("nearest_label")
+    if level.shared is not None:
+        routed = points.withColumn("route", once(_route_in_place(points, level, probes)))
+    else:
+        points = checkpoint(points)
+        found = _search_cells(points, level.leaders, probes, distinct=["label"])
+        stops = found.withColumn("stop", F.struct(*_STOP))
+        routes = stops.groupBy("point").agg(in_rank_order("stop").alias("route"))
+        routed = points.join(materialize(routes, "routes"), "point", "left")
+    route = F.col("route")
+    n_homes = F.when(F.col("label").eqNullSafe(F.get(route, 0)["label"]), 1).otherwise(2)
+    homes = F.transform(
+        F.slice(route, F.lit(1), n_homes),
+        lambda stop: F.struct(stop["hash"].alias("cell"), stop["own_shelf"].alias("shelf")),
     )
+    places = {"cells": route["hash"], "shelves": route["own_shelf"], "homes": homes}
+    return routed.withColumns(places).drop("route")
 
 
-def _search_cells(points: DataFrame, others: DataFrame, k: int, shelves: int, **rules) -> DataFrame:
-    """Each point's ``k`` nearest others at home in its cells; above the first level, of all."""
-    questions, pairing = _questions(points), SMALL_CORPUS
+def _route_in_place(points: DataFrame, level: _Level, probes: int) -> Column:
+    """Each point's nearest leaders of different labels, best first, from their broadcast."""
+    shared = level.shared
+    matcher = BestMatches(COSINE, ["position"], ["id", *_STOP], ties=["id"], distinct=["label"])
+
+    @F.arrow_udf(ArrayType(level.leaders.select(*_STOP).schema))
+    def routes(questions: pa.Array) -> pa.Array:
+        leaders, count = shared.value, len(questions)
+        asked = pa.Table.from_struct_array(questions)
+        asked = asked.append_column("position", pa.array(np.arange(count)))
+        asked = asked.append_column("wanted", pa.array(np.full(count, probes)))
+        no_hits = {"position": [], **{name: leaders[name][:0] for name in _STOP}}
+        hits = next(matcher(asked, leaders.to_batches()), no_hits)
+        starts = np.searchsorted(np.asarray(hits["position"]), np.arange(count + 1))
+        stops = pa.StructArray.from_arrays([hits[name].combine_chunks() for name in _STOP], _STOP)
+        return pa.ListArray.from_arrays(starts.astype(np.int32), stops)
 
-    def shelf(cell: Column) -> Column:
-        return F.pmod(cell, F.lit(shelves)).cast("int")
+    cells = ["cells"] if "cells" in points.columns else []
+    return routes(F.struct(F.col("vector").alias("query_vector"), *cells))
 
-    if "cells" in points.columns:
-        questions = questions.withColumn("shelves", F.transform("cells", shelf))
-        others = others.withColumn("cell", F.explode("homes")).drop("cells", "homes")
-        others, pairing = others.withColumn("shelf", shelf(F.col("cell"))), BOTH_LARGE
-    return nearest(questions, others, k, ties=["id"], pairing=pairing, **rules)
+
+def _at_home(points: DataFrame) -> DataFrame:
+    """The points once for the ``cell`` and ``shelf`` of each home, if they have descended yet."""
+    if "homes" not in points.columns:
+        return points
+    return points.select("*", F.inline("homes")).drop("cells", "shelves", "homes")
+
+
+def _search_cells(points: DataFrame, others: DataFrame, k: int, **rules) -> DataFrame:
+    """Each point's ``k`` nearest others at home in its cells; above the first level, of all."""
+    pairing = BOTH_LARGE if "cells" in points.columns else SMALL_CORPUS
+    return nearest(_questions(points), others, k, ties=["id"], pairing=pairing, **rules)
 
 
 def _questions(points: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from dustjacket.kernels.arrays import to_lists
 from dustjacket.kernels.matching import BestMatches
 from dustjacket.kernels.metrics import COSINE, SQUARED_DISTANCE, nearest_centroid
+from dustjacket.operators import self_join
 from dustjacket.operators.neighbours import distance_rank, nearest, within
-from dustjacket.operators.pairing import FEW_QUERIES, SMALL_CORPUS, Pairing
+from dustjacket.operators.pairing import BOTH_LARGE, FEW_QUERIES, SMALL_CORPUS, Pairing
 from dustjacket.operators.quantized import quantize, search_codes
 from dustjacket.operators.self_join import Pyramid, similar_rows
 from tests.brute_force import cosine
@@ -226,3 +227,43 @@ def test_a_crowd_of_one_label_does_not_hide_its_neighbours(spark):
     found = similar_rows(spark.createDataFrame(table), 4).where("id < 800")
     hits, lowest_id, worst = found.agg(F.count("*"), F.min("similar_id"), F.min("score")).first()
     assert hits == 800 * 4 and lowest_id >= 800 and worst > 0.8
+
+
+@pytest.fixture(scope="module")
+def clustered(spark):
+    dice = np.random.default_rng(0)
+    vectors = dice.normal(size=(20, 16))[dice.integers(0, 20, 2000)]
+    vectors = to_lists((vectors + dice.normal(0, 0.3, vectors.shape)).astype(np.float32))
+    labels = dice.integers(0, 900, 2000)
+    table = pa.table({"id": np.arange(2000), "label": labels, "vector": vectors})
+    return spark.createDataFrame(table)
+
+
+def test_a_vector_is_not_shuffled_once_for_every_probe(clustered, monkeypatch):
+    copies = []
+
+    def counting(queries, *arguments, pairing, **rules):
+        if pairing == BOTH_LARGE:
+            copies.append(queries.select(F.explode(F.array_distinct("shelves"))).count())
+        return nearest(queries, *arguments, pairing=pairing, **rules)
+
+    monkeypatch.setattr(self_join, "nearest", counting)
+    monkeypatch.setattr(self_join, "_SHELF_ROWS", 16)
+    assert similar_rows(clustered, 4).count() == 2000 * 4
+    assert 2000 <= sum(copies) < 2000 * Pyramid().probes / 2
+
+
+def test_similar_rows_depend_neither_on_shelves_nor_on_broadcasts(clustered, monkeypatch):
+    expected = rows_of(similar_rows(clustered, 4, Pyramid(probes=3)))
+    monkeypatch.setattr(self_join, "_SHELF_ROWS", 16)
+    monkeypatch.setattr(self_join, "_MAX_BROADCAST_LEADERS", 0)
+    assert_same_rows(similar_rows(clustered, 4, Pyramid(probes=3)), expected)
+
+
+def test_a_row_in_two_cells_is_found_through_either():
+    vectors = to_lists(np.ones((2, 4), np.float32))
+    rows = pa.record_batch({"id": [7, 7], "cell": [1, 2], "vector": vectors})
+    queries = {"query": [0, 1], "cells": [[1], [2]], "wanted": [1, 1], "query_vector": vectors}
+    matcher = BestMatches(COSINE, ["query"], ["id"], ["id"], distinct=["id"])
+    (hits,) = matcher(pa.table(queries), [rows])
+    assert hits["query"].to_pylist() == [0, 1]
