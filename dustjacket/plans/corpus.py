@@ -14,7 +14,7 @@ from dustjacket.operators.keyed_table import KeyedTable
 from dustjacket.operators.versions import current_records, is_edition
 from dustjacket.plans.covers import with_cover_vectors
 from dustjacket.sources.cover_service import CoverSource
-from dustjacket.sources.csv_files import read_csv, write_csv
+from dustjacket.sources.csv_files import VECTORS_PER_FILE, read_csv, write_csv
 from dustjacket.sources.quarantine import PART, split_parts, with_part, write_with_quarantine
 from dustjacket.sources.scratch import materialize_measured
 from dustjacket.sources.stored import StoredTable, write_table
@@ -58,7 +58,7 @@ def export_corpus(corpus: DataFrame, output: str) -> DataFrame:
         n_values.alias("n_values"),
         format_vector("image_embedding").alias("image_embedding_str"),
     )
-    write_csv(rows, output)
+    write_csv(rows, output, rows_per_file=VECTORS_PER_FILE)
     return read_csv(corpus.sparkSession, output, rows.schema)
 
 

@@ -12,7 +12,7 @@ from dustjacket.plans.indexing import indexable
 from dustjacket.plans.search import sentence_queries, vector_queries
 from dustjacket.plans.sql_functions import register_cover_functions
 from dustjacket.sources.cover_service import ResponseLog
-from dustjacket.sources.csv_files import read_csv, write_csv
+from dustjacket.sources.csv_files import VECTORS_PER_FILE, read_csv, write_csv
 from dustjacket.sources.dump_files import read_dump, write_dump
 from dustjacket.sources.scratch import scratch_path
 from dustjacket.sources.tables import read_table
@@ -53,7 +53,7 @@ def dump_from_files(spark: SparkSession, folder: str) -> DataFrame:
 def export_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """The embedding export in the form it is handed over in: written as CSV and read from it."""
     rows, path = export(spark, folder), scratch_path(spark, "export")
-    write_csv(rows, path)
+    write_csv(rows, path, rows_per_file=VECTORS_PER_FILE)
     return read_csv(spark, path, rows.schema)
 
 

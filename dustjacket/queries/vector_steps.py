@@ -14,7 +14,7 @@ from dustjacket.plans import indexing, search
 from dustjacket.plans.corpus import PAIR
 from dustjacket.plans.covers import export_covers
 from dustjacket.queries import inputs
-from dustjacket.sources.csv_files import write_csv
+from dustjacket.sources.csv_files import VECTORS_PER_FILE, write_csv
 from dustjacket.sources.scratch import checkpoint, scratch_path
 from dustjacket.sources.tables import read_table
 from dustjacket.sources.vector_files import read_corpus
@@ -70,7 +70,7 @@ def vectors_through_text(spark: SparkSession, folder: str) -> DataFrame:
 def export_as_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV export opened as a corpus; ``norm`` is null where the text is no valid vector."""
     path = scratch_path(spark, "export")
-    write_csv(inputs.export(spark, folder), path)
+    write_csv(inputs.export(spark, folder), path, rows_per_file=VECTORS_PER_FILE)
     corpus = read_corpus(spark, path, "csv")
     return corpus.select("cover_id", "title", "image_url", norm("image_embedding").alias("norm"))
 

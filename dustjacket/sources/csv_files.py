@@ -2,12 +2,19 @@
 
 Line breaks, quotes, backslashes and padding survive. A null is an empty field and the empty string
 is ``""``, so the two stay apart and no ordinary text is reserved as a null marker.
+
+Since a field may hold line breaks, a file cannot be split between the tasks that read it. Files are
+therefore kept short when they are written.
 """
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+ROWS_PER_FILE = 65_536
+# For rows that hold a vector, which takes about 6 KB as text.
+VECTORS_PER_FILE = 4096
+
 _FORMAT = {
     "header": True,
     "escape": '"',
@@ -21,15 +28,21 @@ _FORMAT = {
 _NULL_MARKER = "\0\0null\0\0"
 
 
-def write_csv(rows: DataFrame, path: str, shards: int | None = None) -> int:
+def write_csv(
+    rows: DataFrame, path: str, shards: int | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> int:
     """Write CSV files with headers and return the number of rows. Fails if the folder exists.
 
     With ``shards``, the rows are dealt evenly to that many files; empty ones are left out.
+    Otherwise a task begins a new file after every ``rows_per_file`` rows.
     """
-    if shards is not None:
+    options = dict(_FORMAT)
+    if shards is None:
+        options["maxRecordsPerFile"] = rows_per_file
+    else:
         rows = rows.repartition(shards)
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.options(**_FORMAT).csv(path)
+    rows.observe(written, F.count("*").alias("rows")).write.options(**options).csv(path)
     return written.get["rows"]
 
 

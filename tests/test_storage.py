@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from dustjacket.plans.corpus import export_corpus
 from dustjacket.sources.csv_files import read_csv, write_csv
 from dustjacket.sources.dump_files import DUMP_COLUMNS, read_dump, write_dump
 from dustjacket.sources.folders import NewFolder
@@ -66,6 +67,28 @@ def test_csv_shards_are_even_and_have_headers(spark, tmp_path):
     assert {lines[0] for lines in files} == {"id"}
 
 
+def test_a_large_task_writes_several_csv_files_unless_shards_are_given(spark, tmp_path):
+    for shards, files in ((None, 3), (1, 1)):
+        write_csv(spark.range(150_000, numPartitions=1), f"{tmp_path}/{shards}", shards)
+        written = read_csv(spark, f"{tmp_path}/{shards}", "id long")
+        assert len(written.inputFiles()) == files
+        assert sorted(rows_of(written)) == [(number,) for number in range(150_000)]
+
+
+def test_a_corpus_exported_by_one_task_is_read_back_by_several(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    texts = ("edition_key", "isbn_single", "title", "description", "image_url")
+    corpus = spark.range(10_000, numPartitions=1).select(
+        F.col("id").alias("cover_id"),
+        *(F.lit("two\nlines").alias(name) for name in texts),
+        F.lit([0.5, -2.0]).cast("array<float>").alias("image_embedding"),
+    )
+    written = export_corpus(corpus, f"{tmp_path}/csv")
+    per_task = rows_of(written.groupBy(F.spark_partition_id()).count())
+    assert max(count for _, count in per_task) < 5000
+    assert_same_rows(written, [(n, *["two\nlines"] * 5, 2, "0.5,-2.0") for n in range(10_000)])
+
+
 def test_csv_is_not_written_over_an_existing_folder(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_csv(spark.range(1), str(tmp_path))
