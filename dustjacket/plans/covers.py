@@ -15,7 +15,7 @@ from dustjacket.operators.joins import lookup_join
 from dustjacket.operators.pictures import is_usable
 from dustjacket.operators.ranking import number_by_content
 from dustjacket.sources.cover_service import CoverSource, ResponseLog, Step
-from dustjacket.sources.csv_files import read_csv, write_csv
+from dustjacket.sources.csv_files import VECTORS_PER_FILE, read_csv, write_csv
 from dustjacket.sources.scratch import materialize, materialize_measured
 from dustjacket.sources.stored import StoredTable, write_table
 
@@ -107,7 +107,7 @@ def export_covers(covers: DataFrame, output: str) -> DataFrame:
     """Write covers as CSV with the vector in ``image_embedding_str``, and read them back."""
     text = covers.withColumn("image_embedding_str", format_vector("image_embedding"))
     text = text.drop("image_embedding")
-    write_csv(text, output)
+    write_csv(text, output, rows_per_file=VECTORS_PER_FILE)
     vector = F.split("image_embedding_str", ",").cast("array<float>")
     written = read_csv(covers.sparkSession, output, text.schema)
     return written.withColumn("image_embedding", vector).select(*covers.columns)

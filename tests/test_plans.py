@@ -134,3 +134,13 @@ def test_only_edited_records_of_the_dump_are_parsed(plan):
 )
 def test_no_nested_loops_and_nothing_gathered_in_one_task(plan, query):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan(query))
+
+
+def test_vectors_that_one_task_wrote_as_text_are_read_back_by_several(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    vector = "array(float(id), 0.5F) AS image_embedding"
+    rows = spark.range(10_000, numPartitions=1).selectExpr("id", vector)
+    written = covers_plan.export_covers(rows, f"{tmp_path}/csv")
+    per_task = written.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(count for _, count in per_task.collect()) < 5000
+    assert sorted(written.collect()) == [(number, [number, 0.5]) for number in range(10_000)]
