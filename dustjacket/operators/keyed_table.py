@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dustjacket.operators.joins import likely_matching, surely_unmatched
 from dustjacket.sources.stored import StoredTable, Transform
@@ -14,7 +15,8 @@ class KeyedTable:
 
     It must give the same result on its own output, however the rows were split up before. A merge
     writes only its own settled rows and leaves all other files alone. Reading shuffles only the
-    keys that merges have touched, and every ``rewrite_every`` merges they are settled on storage.
+    keys that merges have touched, and whole rows only where a key has several. Every
+    ``rewrite_every`` merges they are settled on storage.
     """
 
     def __init__(
@@ -36,19 +38,42 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, label: str = "") -> None:
         """Merge the rows, all or none. With the ``label`` of a finished merge, nothing happens."""
+        self._store(self._settle(rows), label)
+
+    def merge_made_of(self, sources: DataFrame, make: Transform, label: str = "") -> None:
+        """``merge(make(sources))`` for heavy rows, which stay in place unless their key repeats.
+
+        ``make`` turns each source row into at most one settled row with the same key. The sources
+        are read three times, so pass rows that are cheap to read.
+        """
+        alone, rivals = self._split(sources, sources)
+        self._store(make(alone).unionByName(self._settle(make(rivals))), label)
+
+    def read(self) -> DataFrame:
+        return self._settled_with() if len(self.stored.versions()) > 1 else self.stored.read()
+
+    def _store(self, settled: DataFrame, label: str) -> None:
         label = label or f"merge-{self.merges() + 1}"
         if len(self.stored.versions()) < self._rewrite_every:
-            self.stored.append(self._settle(rows), label, self._partition_by)
+            self.stored.append(settled, label, self._partition_by)
         else:
             self.stored.discard_superseded()
-            self.stored.replace(self._settled_with(rows), label, self._partition_by)
-
-    def read(self) -> DataFrame:
-        return self._settled_with() if len(self.stored.versions()) > 1 else self.stored.read()
+            try:
+                whole = self._settled_with(settled.persist())
+                self.stored.replace(whole, label, self._partition_by)
+            finally:
+                settled.unpersist()
 
     def _settled_with(self, *new: DataFrame) -> DataFrame:
         first, *later = self.stored.versions()
         base = self.stored.read([first])
         changes = reduce(DataFrame.unionByName, [self.stored.read(later), *new] if later else new)
         touched = likely_matching(base, changes, *self._keys).unionByName(changes)
-        return surely_unmatched(base, changes, *self._keys).unionByName(self._settle(touched))
+        alone, rivals = self._split(base.unionByName(changes), touched)
+        return alone.unionByName(self._settle(rivals))
+
+    def _split(self, rows: DataFrame, counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key surely does not repeat in ``counted``, and all the others."""
+        keys = self._keys
+        repeated = counted.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
+        return surely_unmatched(rows, repeated, *keys), likely_matching(rows, repeated, *keys)

@@ -72,13 +72,13 @@ def edition_states(changes: DataFrame, path: str) -> StreamJob:
 
 def cover_vectors(responses: DataFrame, path: str, encoder: ImageEncoder) -> StreamJob:
     """Keep the vector of each URL's newest usable picture. A later failure does not erase it."""
-    vectors = (
-        embed_pictures(responses, encoder)
-        .where(is_usable())
-        .select("image_url", *RESPONSE_ORDER, "image_embedding")
-    )
-    sink = UpsertSink(responses.sparkSession, path, ["image_url"], RESPONSE_ORDER)
-    return StreamJob(sink, vectors)
+
+    def embed(batch: DataFrame) -> DataFrame:
+        usable = embed_pictures(batch, encoder).where(is_usable())
+        return usable.select("image_url", *RESPONSE_ORDER, "image_embedding")
+
+    sink = UpsertSink(responses.sparkSession, path, ["image_url"], RESPONSE_ORDER, make=embed)
+    return StreamJob(sink, responses.select("image_url", *RESPONSE_ORDER, "body"))
 
 
 def fetch_health(responses: DataFrame, path: str) -> StreamJob:

@@ -50,7 +50,11 @@ class Sink:
 
 
 class UpsertSink(Sink):
-    """Keeps, for each key, the row with the greatest ``order`` columns, in a ``KeyedTable``."""
+    """Keeps, for each key, the row with the greatest ``order`` columns, in a ``KeyedTable``.
+
+    For heavy rows, pass the step that will ``make`` them, at most one of each arriving row and with
+    its key. They are then shuffled only where a key repeats.
+    """
 
     def __init__(
         self,
@@ -59,8 +63,10 @@ class UpsertSink(Sink):
         keys: Sequence[str],
         order: Sequence[str],
         merge_every: int = 32,
+        make: Transform | None = None,
     ):
         super().__init__(spark, path)
+        self._make = make
         settle = partial(last_per_key, keys=keys, order=order)
         self._keyed = KeyedTable(spark, self.table.path, keys, settle, rewrite_every=merge_every)
         self.table = self._keyed.stored
@@ -69,7 +75,13 @@ class UpsertSink(Sink):
         return self._keyed.read()
 
     def store(self, rows: DataFrame, label: str) -> None:
-        self._keyed.merge(rows, label)
+        if self._make is None:
+            self._keyed.merge(rows, label)
+            return
+        try:
+            self._keyed.merge_made_of(rows.persist(), self._make, label)
+        finally:
+            rows.unpersist()
 
 
 class CollectionSink(Sink):

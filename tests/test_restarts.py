@@ -3,10 +3,13 @@
 from dataclasses import dataclass, field
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dustjacket.operators.collection import VectorCollection
+from dustjacket.operators.image_encoder import GridImageEncoder
+from dustjacket.operators.ranking import last_per_key
 from dustjacket.plans import corpus, covers, end_to_end, selection
 from dustjacket.plans.catalog import EditionStore, validate_dump
 from dustjacket.plans.live_corpus import LiveCorpus
@@ -15,9 +18,11 @@ from dustjacket.sources.cover_service import ResponseLog
 from dustjacket.sources.stored import StoredTable
 from dustjacket.sources.tables import read_table
 from dustjacket.sources.vector_files import read_export
-from dustjacket.streaming import jobs
+from dustjacket.streaming import jobs, sinks
+from dustjacket.streaming.replay import replay
 from dustjacket.streaming.sinks import UpsertSink
 from tests.comparing import assert_same_rows, rows_of
+from tests.picture_files import png
 
 
 class Stopped(Exception):
@@ -259,3 +264,37 @@ def test_upserts_are_settled_on_storage_from_time_to_time(spark, tmp_path):
         sink.store(rows, f"batch-{number}")
     assert_same_rows(sink.read(), [("hot", 9), *((str(number), 0) for number in range(6))])
     assert len(sink.table.versions()) == 2 and len(list((tmp_path / "table").iterdir())) == 4
+
+
+def test_streamed_vectors_are_shuffled_only_where_a_url_repeats(spark, monkeypatch):
+    compared = set()
+
+    def watched(rows, keys, order):
+        compared.update(row.image_url for row in rows.collect())
+        return last_per_key(rows, keys, order)
+
+    # The pictures and the broken body are made up for the test.
+    dark, light = (png(np.full((4, 4, 3), shade)) for shade in (0, 255))
+    arrivals = [(number, f"once-{number}", dark) for number in range(60)]
+    arrivals += [(71, "again", light)] * 4 + [(70, "again", dark), (72, "again", b"broken")]
+    responses = spark.createDataFrame(arrivals, "response_id long, image_url string, body binary")
+    responses = responses.selectExpr("*", "timestamp_ntz'2024-06-01' AS fetched_at")
+    monkeypatch.setattr(sinks, "last_per_key", watched)
+    job = partial(jobs.cover_vectors, encoder=GridImageEncoder(np.ones((48, 1))))
+    assert_same_rows(
+        replay(responses, job).drop("fetched_at"),
+        [("again", 71, [24.0]), *((f"once-{number}", number, [-24.0]) for number in range(60))],
+    )
+    assert compared == {"again"}
+
+
+def test_rows_made_in_the_sink_are_settled_on_storage_too(spark, tmp_path):
+    def odd(rows):
+        return rows.where("version % 2 = 1")
+
+    sink = UpsertSink(spark, str(tmp_path), ["key"], ["version"], merge_every=2, make=odd)
+    for number, version in enumerate([1, 9, 10, 3]):
+        rows = [(None, version), (None, 5), (str(number), 1)]
+        sink.store(spark.createDataFrame(rows, "key string, version int"), f"batch-{number}")
+    assert_same_rows(sink.read(), [(None, 9), *((str(number), 1) for number in range(4))])
+    assert len(sink.table.versions()) == 2
