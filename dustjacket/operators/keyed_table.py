@@ -36,9 +36,12 @@ class KeyedTable:
         """The number of the last merge, counted from 1, unless it had a label of its own."""
         return int(self.stored.last_label().removeprefix("merge-") or 0)
 
-    def merge(self, rows: DataFrame, label: str = "") -> None:
-        """Merge the rows, all or none. With the ``label`` of a finished merge, nothing happens."""
-        self._store(self._settle(rows), label)
+    def merge(self, rows: DataFrame, label: str = "", *, is_settled: bool = False) -> None:
+        """Merge the rows, all or none. With the ``label`` of a finished merge, nothing happens.
+
+        A merge ``is_settled`` if ``settle`` would leave its rows as they are; it needs no shuffle.
+        """
+        self._store(rows if is_settled else self._settle(rows), label)
 
     def merge_made_of(self, sources: DataFrame, make: Transform, label: str = "") -> None:
         """``merge(make(sources))`` for heavy rows, which stay in place unless their key repeats.

@@ -18,7 +18,7 @@ from dustjacket.operators.keyed_table import KeyedTable
 from dustjacket.operators.ranking import last_per_key
 from dustjacket.operators.versions import current_records, edited_part, is_edition
 from dustjacket.plans.covers import with_cover_vectors
-from dustjacket.sources.cover_service import CoverSource
+from dustjacket.sources.cover_service import CoverSource, ResponseLog
 from dustjacket.sources.scratch import materialize, materialize_measured
 from dustjacket.sources.tables import SCHEMAS
 
@@ -77,12 +77,17 @@ class LiveCorpus:
 
         needed = differing.dropna(subset="image_url")
         known = likely_matching(stored, needed, "image_url").select("image_url", "image_embedding")
-        known = materialize(known.dropDuplicates(["image_url"]), "known-covers")
-        unknown = lookup_join(needed, known.select("image_url"), "image_url", "left_anti")
+        known = known.dropDuplicates(["image_url"])
+        looked_up = lookup_join(differing, known, "image_url", holds_vectors=True)
+        is_new = F.isnotnull("image_url") & F.isnull("image_embedding")
+        looked_up = materialize(looked_up.withColumn("is_new", is_new), "looked-up")
+
+        ready = looked_up.where(~F.col("is_new")).drop("is_new")
+        unknown = looked_up.where("is_new").drop("is_new", "image_embedding")
+        if isinstance(source, ResponseLog):
+            source = source.excerpt(unknown)
         delta, measured = materialize_measured(
-            with_cover_vectors(materialize(unknown, "new-covers"), source, encoder)
-            .unionByName(lookup_join(needed, known, "image_url", "inner", holds_vectors=True))
-            .unionByName(differing.where(F.isnull("image_url")), allowMissingColumns=True),
+            with_cover_vectors(unknown, source, encoder).unionByName(ready),
             "delta",
             entries=F.count("*"),
         )
@@ -98,8 +103,9 @@ class LiveCorpus:
         return listings.select(*ENTRY, *SHOWN, "image_url").distinct()
 
     def _merge(self, entries: DataFrame) -> None:
-        """An entry without a vector marks a removal."""
-        self._table.merge(entries.withColumn("update", F.lit(self._table.merges() + 1)))
+        """No entry may come twice. One without a vector marks a removal."""
+        numbered = entries.withColumn("update", F.lit(self._table.merges() + 1))
+        self._table.merge(numbered, is_settled=True)
 
 
 def _settle(entries: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import urllib.request
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from http.client import HTTPException
 from typing import NamedTuple, Protocol
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from dustjacket.operators.joins import with_id_among
+from dustjacket.operators.joins import likely_matching, with_id_among
 from dustjacket.operators.ranking import last_per_key
 from dustjacket.sources.scratch import materialize
 
@@ -53,6 +53,15 @@ class ResponseLog:
     responses: DataFrame
     is_settled: bool = False
 
+    def excerpt(self, urls: DataFrame) -> "ResponseLog":
+        """A stored log of all responses to these URLs and to a few others, taken in one scan.
+
+        A fetch reads its log twice and ranks all of it, so take an excerpt first where the URLs are
+        a small part of the log. For a large part, copying the bodies costs more than it saves.
+        """
+        responses = likely_matching(self.responses, urls, "image_url")
+        return replace(self, responses=materialize(responses, "excerpt"))
+
     def narrowed_to(self, urls: DataFrame) -> "ResponseLog":
         """The settled log of these URLs. One that was never fetched gets a row of nulls."""
         wanted = urls.select("image_url").dropna().distinct()

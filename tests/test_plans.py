@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dustjacket.plans import covers as covers_plan
 from dustjacket.plans import search as search_plan
 from dustjacket.plans import selection
+from dustjacket.plans.live_corpus import LiveCorpus
 from dustjacket.queries import catalog, covers, inputs, search, vector_steps
 from dustjacket.sources.stored import StoredTable
 from dustjacket.sources.tables import read_table
@@ -20,6 +22,25 @@ def plan(spark, sample_tables, settings):
     return lambda query: plan_of(query(spark, sample_tables))
 
 
+@pytest.fixture
+def writes(settings, monkeypatch):
+    """The plan of every Parquet write from now on, by its path."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999})
+    plans, write = {}, DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        plans[path] = plan_of(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return plans
+
+
+def scans(writes: dict[str, str], name: str) -> int:
+    """How often the writes read a path that holds the name."""
+    return sum(len(re.findall(rf"Location: \S+ \S+{name}", plan)) for plan in writes.values())
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"[-:] Exchange ", plan))
 
@@ -95,6 +116,19 @@ def test_chunks_read_their_own_stored_bodies_and_not_the_log(spark, sample_table
     assert all(text.count("FileScan") == 1 and "PartitionFilters: [isnot" in text for text in plans)
 
 
+def test_a_corpus_update_reads_the_log_once_and_settles_nothing_twice(
+    spark, awkward_tables, writes, tmp_path
+):
+    needs = (inputs.dump, inputs.changes, inputs.responses, inputs.image_encoder)
+    dump, changes, log, encoder = (read(spark, awkward_tables) for read in needs)
+    live = LiveCorpus(spark, str(tmp_path))
+    live.build(dump, log, encoder)
+    while_building = scans(writes, "cover_responses")
+    live.update(dump, changes, log, encoder)
+    assert scans(writes, "cover_responses") - while_building == 1
+    assert shuffles(writes[f"{tmp_path}/commit=00000002-append-merge-2"]) == 0
+
+
 def test_a_search_within_a_selection_shuffles_no_vector(spark, sample_tables):
     shuffled = shuffled_columns(search.search_within_selection(spark, sample_tables))
     assert shuffled and not shuffled & {"vector", "image_embedding"}

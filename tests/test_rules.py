@@ -1,17 +1,27 @@
 """The rules for ties, order and number spelling, on made-up rows with literal expected results."""
 
 import json
+from datetime import datetime
 
+import numpy as np
 import pytest
 
+from dustjacket.functions.isbn import COVER_URL
 from dustjacket.functions.json_text import json_list
 from dustjacket.operators.editions import with_fields
+from dustjacket.operators.image_encoder import GridImageEncoder
 from dustjacket.plans import catalog, corpus, selection
+from dustjacket.plans.live_corpus import LiveCorpus
 from dustjacket.queries import edition_steps
+from dustjacket.sources.cover_service import ResponseLog
 from dustjacket.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows, rows_of
+from tests.picture_files import png
 
 EDITION, DELETE, REDIRECT = "/type/edition", "/type/delete", "/type/redirect"
+# Pictures made up for the tests. The encoder turns them into [-24.0] and [24.0].
+DARK, LIGHT = (png(np.full((4, 4, 3), shade)) for shade in (0, 255))
+ENCODER = GridImageEncoder(np.ones((48, 1)))
 
 
 def novel(title: str = '"T"', pages: str = "200") -> str:
@@ -22,6 +32,10 @@ def novel(title: str = '"T"', pages: str = "200") -> str:
     )
 
 
+def novel_with(*isbns: str | None, title: str | None = "T") -> str:
+    return json.dumps(json.loads(novel()) | {"title": title, "isbn_13": isbns, "isbn_10": []})
+
+
 def table(spark, name: str, columns: str, rows: list[tuple]):
     return spark.createDataFrame([dict(zip(columns.split(), row)) for row in rows], SCHEMAS[name])
 
@@ -35,6 +49,16 @@ def changes_of(spark, *rows):
     return table(spark, "edition_changes", columns, rows)
 
 
+def log_of(spark, *rows):
+    """A log of ``(response_id, isbn, body)``, all fetched at the same time."""
+    logged = [
+        (number, isbn and COVER_URL.format(isbn=isbn), datetime(2024, 6, 1), body)
+        for number, isbn, body in rows
+    ]
+    columns = "response_id image_url fetched_at body"
+    return ResponseLog(table(spark, "cover_responses", columns, logged))
+
+
 def test_numbers_are_read_as_they_are_written(spark):
     pages = {"1e2": None, "12345678.5": 12345678, "0.0005": 0, "100.0": 100, "-0": 0}
     dump = dump_of(spark, *(("k", "1", EDITION, novel(text, text)) for text in [*pages, "320.50"]))
@@ -116,6 +140,48 @@ def test_which_edits_move_the_selection(spark):
     assert_same_rows(selection.movements(dump, changes), expected)
 
 
+def test_what_edits_do_to_a_stored_corpus(spark, tmp_path):
+    dump = dump_of(
+        spark,
+        *[("kept", "1", EDITION, novel_with("a", "a", None, ""))] * 2,
+        ("untitled", "1", EDITION, novel_with("a")),
+        ("deleted", "1", EDITION, novel_with("a", "b")),
+        (None, "1", EDITION, novel_with("a")),
+    )
+    changes = changes_of(
+        spark,
+        (1, "untitled", 2, EDITION, novel_with("a", title=None)),
+        (2, "deleted", 2, DELETE, "{}"),
+        *[(3, "new", 1, EDITION, novel_with("b", "c", "c", "failed", "unfetched"))] * 2,
+        (4, None, 1, EDITION, novel_with("c")),
+    )
+    live = LiveCorpus(spark, str(tmp_path))
+    live.build(dump, log_of(spark, (1, "a", DARK), (1, "a", DARK), (2, "b", DARK)), ENCODER)
+    assert live.rows().count() == 4
+
+    later = [(3, "b", LIGHT), (4, "c", DARK), (5, "c", LIGHT), (5, "c", LIGHT), (6, None, DARK)]
+    log = log_of(spark, *later, (7, "failed", DARK), (8, "failed", None))
+    assert_same_rows(
+        live.update(dump, changes, log, ENCODER),
+        [
+            ("untitled", "a", "updated"),
+            ("deleted", "a", "removed"),
+            ("deleted", "b", "removed"),
+            ("new", "b", "added"),
+            ("new", "c", "added"),
+        ],
+    )
+    assert_same_rows(
+        live.rows().select("record_key", "isbn_single", "title", "image_embedding"),
+        [
+            ("kept", "a", "T", [-24.0]),
+            ("untitled", "a", None, [-24.0]),
+            ("new", "b", "T", [-24.0]),
+            ("new", "c", "T", [24.0]),
+        ],
+    )
+
+
 def test_where_redirects_end(spark):
     def to(key: str) -> str:
         return json.dumps({"location": key})
