fetch_embed_export: stop re-reading what the step before has stored

Symptom: Half of the rows read were the job's own intermediate tables, and every vector was shuffled to drop copies that the download had already dropped.
Evidence: On the 0.07 GB input, 1,092,120 of 2,108,971 rows read were intermediate. The download and both encoding runs stored their URLs, then read and stored them again with response ids. Bodies were copied even for a single chunk, all finished rows were read for the run number, and the export counted its URLs twice.
Fix: URLs are looked up in the log before they are stored, and the lookup tells whether any can repeat. A single chunk is encoded where its bodies lie, the run number comes from the newest chunk, and one count finds both missing and hot URLs.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 619 -> 442 s, shuffle 1.61 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.26 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 1980 -> 1415 s, shuffle 9.61 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 20.19 -> 19.49 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 685 -> 417 s, shuffle 1.61 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.26 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -15,14 +15,18 @@ _TOP_K_SLICES = 256
 _SERIAL_BITS = 33
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
     """Each key's row with the greatest ``order`` columns, nulls least.
 
-    This is an aggregate, so every task reduces a hot key to one row before the shuffle.
+    This is an aggregate, so every task reduces a hot key to one row before the shuffle. ``totals``
+    are further aggregates over all rows of the key, which are added as columns.
     """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    named = (total.alias(name) for name, total in totals.items())
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_winner"), *named)
+    return winners.select(*keys, "_winner.*", *totals).select(*rows.columns, *totals)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

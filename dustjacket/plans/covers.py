@@ -11,9 +11,9 @@ from dustjacket.functions.isbn import COVER_URL
 from dustjacket.functions.vectors import format_vector
 from dustjacket.operators.editions import explode_isbns
 from dustjacket.operators.image_encoder import ImageEncoder, embed_pictures
-from dustjacket.operators.joins import lookup_join
+from dustjacket.operators.joins import ROWS_PER_SLICE, lookup_join
 from dustjacket.operators.pictures import is_usable
-from dustjacket.operators.ranking import number_by_content
+from dustjacket.operators.ranking import last_per_key, number_by_content
 from dustjacket.sources.cover_service import CoverSource, ResponseLog, Step
 from dustjacket.sources.csv_files import VECTORS_PER_FILE, read_csv, write_csv
 from dustjacket.sources.scratch import materialize, materialize_measured
@@ -44,7 +44,8 @@ def fetch_covers(
     Later stages read that table as a ``ResponseLog``.
     """
     listings = explode_isbns(editions, template=template)
-    urls = materialize(listings.groupBy("image_url").agg(F.count("*").alias("listings")), "urls")
+    urls = listings.groupBy("image_url").agg(F.count("*").alias("listings"))
+    urls = materialize(source.locate(urls) if isinstance(source, ResponseLog) else urls, "urls")
     logged = {"response_id": F.monotonically_increasing_id(), "fetched_at": F.localtimestamp()}
     described = write_table(source.fetch(urls).withColumns(logged), output).select(
         "image_url",
@@ -53,7 +54,7 @@ def fetch_covers(
         F.sha2("body", 256).alias("body_sha256"),
         "error",
     )
-    return urls.join(described, "image_url")
+    return urls.select("image_url", "listings").join(described, "image_url")
 
 
 def with_cover_vectors(
@@ -95,11 +96,23 @@ def join_finished(
     an error if the embedding has not finished, as rows would be missing without a trace.
     """
     listings = _listings(editions, require_both, template, numbered=True)
-    urls = listings.select("image_url").distinct()
-    if missing := urls.join(finished, "image_url", "left_anti").count():
+    # One count finds both the URLs that are missing and those that the join has to salt.
+    urls = (
+        listings.select("image_url", F.lit(False).alias("stored"))
+        .unionByName(finished.select("image_url", F.lit(True).alias("stored")))
+        .groupBy("image_url")
+        .agg(F.count_if(~F.col("stored")).alias("count"), F.bool_or("stored").alias("stored"))
+    )
+    is_missing, is_hot = ~F.col("stored"), F.col("count") > ROWS_PER_SLICE
+    hot, measured = materialize_measured(
+        urls.where(is_missing | is_hot), "hot-urls", missing=F.count_if(is_missing)
+    )
+    if missing := measured["missing"]:
         raise ValueError(f"{missing} cover URLs are yet to be embedded")
     vectors = finished.select("image_url", "image_embedding").dropna()
-    covers = lookup_join(listings, vectors, "image_url", "inner", holds_vectors=True)
+    covers = lookup_join(
+        listings, vectors, "image_url", "inner", holds_vectors=True, key_counts=hot
+    )
     return covers.select(*listings.columns, "image_embedding")
 
 
@@ -134,14 +147,13 @@ def embed_in_chunks(
     stopped, or told to ``stop_after`` some chunks, loses at most the chunk it was working on.
     Returns everything stored so far, with the ``run_number`` that stored each row.
     """
-    urls, run_number = explode_isbns(editions, template=template).select("image_url").distinct(), 1
-    if finished.exists():
-        urls = urls.join(finished.read(), "image_url", "left_anti")
-        run_number += finished.read().agg(F.max("run_number")).first()[0] or 0
+    urls = _unfinished(explode_isbns(editions, template=template).select("image_url"), finished)
     position = F.shiftrightunsigned(F.xxhash64("image_url"), 2)
-    pending, measured = materialize_measured(
-        urls, "pending", low=F.min(position), high=F.max(position)
-    )
+    measures = {"low": F.min(position), "high": F.max(position)}
+    if isinstance(source, ResponseLog):
+        urls = source.locate(urls)
+        measures["repeated"] = F.count_if(F.col("n_responses") > 1)
+    pending, measured = materialize_measured(urls, "pending", **measures)
     if measured["low"] is None and finished.exists():
         return finished.read()
 
@@ -149,26 +161,51 @@ def embed_in_chunks(
     low, high = measured["low"] or 0, measured["high"] or 0
     width = (high - low) // chunks + 1
     chunk = F.call_function("div", position - low, F.lit(width))
-    fetch_chunk = _chunk_fetcher(source, pending, chunk, partial(embed_pictures, encoder=encoder))
+    numbers = range((high - low) // width + 1)[:stop_after]
+    step, may_repeat = partial(embed_pictures, encoder=encoder), bool(measured.get("repeated"))
+    fetch_chunk = _chunk_fetcher(source, pending, chunk, step, len(numbers), may_repeat)
     outcome = F.when(is_usable(), "embedded").otherwise(F.col("outcome")).alias("outcome")
-    for number in range((high - low) // width + 1)[:stop_after]:
+    run_number = _last_run(finished) + 1
+    for number in numbers:
         run = F.lit(run_number).alias("run_number")
         finished.append(fetch_chunk(number).select("image_url", outcome, "image_embedding", run))
         log.info("Run %d stored chunk %d of %d", run_number, number + 1, chunks)
     return finished.read()
 
 
+def _unfinished(urls: DataFrame, finished: StoredTable) -> DataFrame:
+    """The distinct URLs that no run has stored; one aggregate drops repeated and stored ones."""
+    if not finished.exists():
+        return urls.distinct()
+    stored = finished.read().select("image_url", "run_number")
+    both = urls.unionByName(stored, allowMissingColumns=True)
+    last_runs = last_per_key(both, ["image_url"], ["run_number"])
+    return last_runs.where(F.isnull("run_number")).select("image_url")
+
+
+def _last_run(finished: StoredTable) -> int:
+    """Runs store their chunks in turn, so any row of the newest chunk has the highest number."""
+    for version in reversed(finished.versions()):
+        if row := finished.read([version]).select("run_number").first():
+            return row.run_number
+    return 0
+
+
 def _chunk_fetcher(
-    source: CoverSource, urls: DataFrame, chunk: Column, step: Step
+    source: CoverSource, urls: DataFrame, chunk: Column, step: Step, fetches: int, may_repeat: bool
 ) -> Callable[[int], DataFrame]:
-    """Fetches one chunk by its number. A log is read once, and its bodies sorted into chunks."""
+    """Fetches one chunk by its number.
+
+    A log is read once: for several ``fetches``, its bodies are sorted into stored chunks first.
+    """
     if not isinstance(source, ResponseLog):
         return lambda number: source.fetch(urls.where(chunk == number), step)
     wanted = source.narrowed_to(urls).responses.withColumn("chunk", chunk)
-    staged = materialize(wanted, "bodies", partition_by="chunk")
+    staged = materialize(wanted, "bodies", partition_by="chunk") if fetches > 1 else wanted
 
     def from_staged(number: int) -> DataFrame:
-        return ResponseLog(staged.where(F.col("chunk") == number), is_settled=True).latest(step)
+        bodies = staged.where(F.col("chunk") == number)
+        return ResponseLog(bodies, is_settled=True, may_repeat=may_repeat).latest(step)
 
     return from_staged
 

@@ -47,11 +47,13 @@ class ResponseLog:
     """Answers each URL with its latest logged response, so jobs can rerun without the network.
 
     An older picture is no fallback for a newer failure. A log ``is_settled`` if it holds nothing
-    but latest responses, though possibly copies of them.
+    but latest responses, though possibly copies of them. Without ``may_repeat`` it holds no URL
+    twice, and its answers need no shuffle.
     """
 
     responses: DataFrame
     is_settled: bool = False
+    may_repeat: bool = True
 
     def excerpt(self, urls: DataFrame) -> "ResponseLog":
         """A stored log of all responses to these URLs and to a few others, taken in one scan.
@@ -62,10 +64,21 @@ class ResponseLog:
         responses = likely_matching(self.responses, urls, "image_url")
         return replace(self, responses=materialize(responses, "excerpt"))
 
+    def locate(self, urls: DataFrame) -> DataFrame:
+        """Add ``latest_response_id`` and ``n_responses`` to distinct URLs; null if never fetched.
+
+        A job that stores its URLs anyway should store these rows. ``narrowed_to`` and ``fetch`` of
+        the same log take them as they are, instead of looking them up and storing them again.
+        """
+        winners = self._winners().withColumnRenamed("response_id", "latest_response_id")
+        return urls.join(winners, "image_url", "left")
+
     def narrowed_to(self, urls: DataFrame) -> "ResponseLog":
         """The settled log of these URLs. One that was never fetched gets a row of nulls."""
-        wanted = urls.select("image_url").dropna().distinct()
-        winners = materialize(wanted.join(self._winners(), "image_url", "left"), "winners")
+        if "latest_response_id" not in urls.columns:
+            wanted = urls.select("image_url").dropna().distinct()
+            urls = materialize(self.locate(wanted).drop("n_responses"), "winners")
+        winners = urls.select("image_url", F.col("latest_response_id").alias("response_id"))
         unfetched = winners.where(F.isnull("response_id")).select("image_url")
         found = with_id_among(self.responses, winners.dropna(), "response_id")
         return ResponseLog(found.unionByName(unfetched, allowMissingColumns=True), is_settled=True)
@@ -76,7 +89,8 @@ class ResponseLog:
         if not self.is_settled:
             answers = with_id_among(answers, self._winners(), "response_id")
         answers = answers.withColumn("error", F.when(F.isnull("body"), "no_answer"))
-        return (step(answers).drop("body") if step else answers).dropDuplicates(["image_url"])
+        answers = step(answers).drop("body") if step else answers
+        return answers.dropDuplicates(["image_url"]) if self.may_repeat else answers
 
     def fetch(self, urls: DataFrame, step: Step | None = None) -> DataFrame:
         """As for any source; ``response_id`` is added too, null for a URL never fetched."""
@@ -85,7 +99,8 @@ class ResponseLog:
     def _winners(self) -> DataFrame:
         """Which response is each URL's latest, found without reading a body."""
         narrow = self.responses.select("image_url", *RESPONSE_ORDER)
-        return last_per_key(narrow, ["image_url"], RESPONSE_ORDER).drop("fetched_at")
+        winners = last_per_key(narrow, ["image_url"], RESPONSE_ORDER, n_responses=F.count("*"))
+        return winners.drop("fetched_at")
 
 
 class Answer(NamedTuple):

@@ -116,6 +116,19 @@ def test_chunks_read_their_own_stored_bodies_and_not_the_log(spark, sample_table
     assert all(text.count("FileScan") == 1 and "PartitionFilters: [isnot" in text for text in plans)
 
 
+def test_stored_stages_do_not_repeat_each_other(spark, awkward_tables, writes):
+    covers.fetch_embed_export(spark, awkward_tables)
+    assert not [path for path in writes if re.search("/(winners|bodies)-", path)]
+    assert [shuffles(plan) for path, plan in writes.items() if "/vectors/" in path] == [0, 0]
+
+
+def test_the_export_join_reads_its_listings_once(spark, awkward_tables, plan, tmp_path):
+    editions = selection.selection(inputs.dump(spark, awkward_tables))
+    needs = (read(spark, awkward_tables) for read in (inputs.responses, inputs.image_encoder))
+    finished = covers_plan.embed_in_chunks(editions, *needs, StoredTable(spark, str(tmp_path)), 1)
+    assert plan(lambda *_: covers_plan.join_finished(editions, finished)).count("/ranges-") == 1
+
+
 def test_a_corpus_update_reads_the_log_once_and_settles_nothing_twice(
     spark, awkward_tables, writes, tmp_path
 ):

@@ -10,10 +10,11 @@ from dustjacket.functions.isbn import COVER_URL
 from dustjacket.functions.json_text import json_list
 from dustjacket.operators.editions import with_fields
 from dustjacket.operators.image_encoder import GridImageEncoder
-from dustjacket.plans import catalog, corpus, selection
+from dustjacket.plans import catalog, corpus, covers, selection
 from dustjacket.plans.live_corpus import LiveCorpus
 from dustjacket.queries import edition_steps
 from dustjacket.sources.cover_service import ResponseLog
+from dustjacket.sources.stored import StoredTable
 from dustjacket.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows, rows_of
 from tests.picture_files import png
@@ -182,6 +183,29 @@ def test_what_edits_do_to_a_stored_corpus(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("repeats", [[], [(2, "a", LIGHT), (1, "a", DARK), (0, "failed", DARK)]])
+def test_each_url_is_embedded_once_and_exported_for_every_listing(spark, tmp_path, repeats):
+    def editions_with(*isbns):
+        payload = novel_with(*isbns, title=None)
+        return selection.selection(dump_of(spark, *[(None, "1", EDITION, payload)] * 2))
+
+    def run(editions):
+        return covers.embed_in_chunks(editions, log, ENCODER, StoredTable(spark, str(tmp_path)), 1)
+
+    log = log_of(spark, (2, "a", LIGHT), (3, "failed", None), (4, None, DARK), *repeats)
+    editions = editions_with("a", "a", None, "", "failed", "unfetched")
+    assert run(editions_with()).isEmpty()
+    with pytest.raises(ValueError, match="^2 cover URLs"):
+        covers.join_finished(editions, run(editions_with("a")))
+    finished = run(editions)
+    stored = {"a": ("embedded", [24.0], 1)}
+    stored |= dict.fromkeys(["failed", "unfetched"], ("no_body", None, 2))
+    assert_same_rows(finished, [(COVER_URL.format(isbn=isbn), *stored[isbn]) for isbn in stored])
+    exported = covers.join_finished(editions, finished)
+    assert_same_rows(exported.select("title", "image_embedding"), [(None, [24.0])] * 4)
+    assert exported.select("export_id").distinct().count() == 4
+
+
 def test_where_redirects_end(spark):
     def to(key: str) -> str:
         return json.dumps({"location": key})
