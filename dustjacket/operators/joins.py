@@ -174,6 +174,8 @@ def _bloom_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: st
     hashed = f"hash(`{'`, `'.join(keys)}`)"
     # A shift counts only the lowest six bits of its distance.
     bits = F.expr(f"shiftleft(1L, {hashed}) | shiftleft(1L, shiftright({hashed}, 6))")
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    # Nullable bits would get a null test in a semi join, and an anti join could not share them.
+    all_bits = F.coalesce(F.bit_or(bits), F.lit(0))
+    bloom = wanted.groupBy(word.alias("_word")).agg(all_bits.alias("_bits"))
     is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(bloom), is_marked, how)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustjacket.operators.joins import likely_matching, surely_unmatched
+from dustjacket.sources.scratch import materialize
 from dustjacket.sources.stored import StoredTable, Transform
 
 
@@ -14,9 +15,9 @@ class KeyedTable:
     """``settle`` reduces rows that agree in the ``keys`` to what stays of them.
 
     It must give the same result on its own output, however the rows were split up before. A merge
-    writes only its own settled rows and leaves all other files alone. Reading shuffles only the
-    keys that merges have touched, and whole rows only where a key has several. Every
-    ``rewrite_every`` merges they are settled on storage.
+    writes only its own settled rows and leaves all other files alone. Reading shuffles whole rows
+    only where a key has several, and while the first write outweighs the later ones, only the keys
+    that those have touched. Every ``rewrite_every`` merges the rows are settled on storage.
     """
 
     def __init__(
@@ -49,7 +50,9 @@ class KeyedTable:
         ``make`` turns each source row into at most one settled row with the same key. The sources
         are read three times, so pass rows that are cheap to read.
         """
-        alone, rivals = self._split(sources, sources)
+        # Spark shares no shuffle above cached rows, so each half would count the keys anew.
+        repeated = materialize(self._repeated_keys(sources), "repeated-keys")
+        alone, rivals = self._split(sources, repeated)
         self._store(make(alone).unionByName(self._settle(make(rivals))), label)
 
     def read(self) -> DataFrame:
@@ -69,14 +72,20 @@ class KeyedTable:
 
     def _settled_with(self, *new: DataFrame) -> DataFrame:
         first, *later = self.stored.versions()
-        base = self.stored.read([first])
-        changes = reduce(DataFrame.unionByName, [self.stored.read(later), *new] if later else new)
-        touched = likely_matching(base, changes, *self._keys).unionByName(changes)
-        alone, rivals = self._split(base.unionByName(changes), touched)
+        rows = counted = reduce(DataFrame.unionByName, new, self.stored.read([first, *later]))
+        # Sifting out untouched keys costs a pass over the changes, which only a larger base repays.
+        if self.stored.size([first]) > self.stored.size(later):
+            parts = [self.stored.read(later), *new] if later else new
+            base, changes = self.stored.read([first]), reduce(DataFrame.unionByName, parts)
+            counted = likely_matching(base, changes, *self._keys).unionByName(changes)
+        alone, rivals = self._split(rows, self._repeated_keys(counted))
         return alone.unionByName(self._settle(rivals))
 
-    def _split(self, rows: DataFrame, counted: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key surely does not repeat in ``counted``, and all the others."""
+    def _repeated_keys(self, rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy(*self._keys).agg(F.count("*").alias("_rows"))
+        return counts.where("_rows > 1").drop("_rows")
+
+    def _split(self, rows: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key is surely not among the ``repeated`` ones, and all the others."""
         keys = self._keys
-        repeated = counted.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
         return surely_unmatched(rows, repeated, *keys), likely_matching(rows, repeated, *keys)

@@ -55,6 +55,11 @@ class StoredTable:
         """The numbers of the writes that make up the table now, oldest first."""
         return [commit.number for commit in _live(self._commits())]
 
+    def size(self, versions: Sequence[int]) -> int:
+        """The bytes that some ``versions`` take on storage."""
+        folders = (commit.folder for commit in self._commits() if commit.number in versions)
+        return sum(Folder(self.spark, f"{self.path}/{folder}").size() for folder in folders)
+
     def last_label(self) -> str:
         """The label of the newest write; empty if there is none."""
         return next((commit.label for commit in reversed(self._commits())), "")

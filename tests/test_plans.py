@@ -9,10 +9,11 @@ from dustjacket.plans import covers as covers_plan
 from dustjacket.plans import search as search_plan
 from dustjacket.plans import selection
 from dustjacket.plans.live_corpus import LiveCorpus
-from dustjacket.queries import catalog, covers, inputs, search, vector_steps
+from dustjacket.queries import catalog, covers, inputs, search, streams, vector_steps
 from dustjacket.sources.stored import StoredTable
 from dustjacket.sources.tables import read_table
-from tests.comparing import plan_of
+from dustjacket.streaming.sinks import UpsertSink
+from tests.comparing import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -41,6 +42,12 @@ def scans(writes: dict[str, str], name: str) -> int:
     return sum(len(re.findall(rf"Location: \S+ \S+{name}", plan)) for plan in writes.values())
 
 
+def plan_as_run(result) -> str:
+    """The final plan, in which work that branches share appears once."""
+    result.collect()
+    return plan_of(result).partition("== Initial Plan ==")[0]
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"[-:] Exchange ", plan))
 
@@ -142,6 +149,31 @@ def test_a_corpus_update_reads_the_log_once_and_settles_nothing_twice(
     assert shuffles(writes[f"{tmp_path}/commit=00000002-append-merge-2"]) == 0
 
 
+def test_the_cover_stream_finds_repeated_urls_once(spark, awkward_tables, writes):
+    vectors = streams.stream_embed_covers(spark, awkward_tables)
+    batches = [plan for path, plan in writes.items() if "-batch-" in path]
+    assert [plan.count("InMemoryTableScan") for plan in batches] == [2, 2, 2]
+    reading = plan_as_run(vectors)
+    assert reading.count("FileScan") == 3 and reading.count("- BroadcastExchange") == 1
+
+
+@pytest.mark.parametrize(("untouched", "file_scans"), [(0, 3), (5000, 5)])
+def test_untouched_keys_are_sifted_out_of_a_large_base_only(spark, tmp_path, untouched, file_scans):
+    others = [(str(number), 1, "other") for number in range(untouched)]
+    batches = [
+        [(None, 1, "old"), ("tied", 1, "b"), ("twice", 1, None), ("late", 2, "kept"), *others],
+        [],
+        [(None, 2, "new"), ("tied", 1, "a"), *[("twice", 1, None)] * 2, ("late", None, "lost")],
+    ]
+    sink = UpsertSink(spark, str(tmp_path), ["key"], ["version"], make=lambda rows: rows)
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, "key string, version int, text string")
+        sink.store(batch.coalesce(1), f"batch-{number}")
+    winners = [(None, 2, "new"), ("tied", 1, "b"), ("twice", 1, None), ("late", 2, "kept")]
+    assert_same_rows(sink.read(), winners + others)
+    assert plan_as_run(sink.read()).count("FileScan") == file_scans
+
+
 def test_a_search_within_a_selection_shuffles_no_vector(spark, sample_tables):
     shuffled = shuffled_columns(search.search_within_selection(spark, sample_tables))
     assert shuffled and not shuffled & {"vector", "image_embedding"}
