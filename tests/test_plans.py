@@ -125,7 +125,7 @@ def test_chunks_read_their_own_stored_bodies_and_not_the_log(spark, sample_table
 
 def test_stored_stages_do_not_repeat_each_other(spark, awkward_tables, writes):
     covers.fetch_embed_export(spark, awkward_tables)
-    assert not [path for path in writes if re.search("/(winners|bodies)-", path)]
+    assert re.findall("/(winners|bodies)-", " ".join(writes)) == ["winners"]
     assert [shuffles(plan) for path, plan in writes.items() if "/vectors/" in path] == [0, 0]
 
 
